@@ -1,0 +1,153 @@
+"""The terms in which an indicator is declared."""
+
+import re
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from enum import Enum, auto
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from rooftally.codes import TRACT
+from rooftally.functions.text import mentions
+from rooftally.schemas import DIMENSIONS, INDICATOR_VALUES, MEASURES
+
+
+class Total(Enum):
+    """How the selected estimates become an indicator's measures."""
+
+    AS_PUBLISHED = auto()
+    LENIENT_SUM = auto()
+    STRICT_SUM = auto()
+
+
+class Merge(Enum):
+    """What a refresh does with a figure that history holds with another value."""
+
+    KEEP_BOTH = auto()
+    KEEP_LARGEST = auto()
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A text column, worked out from a variable's ``label`` or its code, ``variable``.
+
+    If ``brackets`` are given, any other value is published as null.
+    """
+
+    header: str
+    value: Callable[[Column], Column]
+    source: str = "label"
+    brackets: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A numeric column, fed by percentages only, by counts only, or (``None``) by every row."""
+
+    header: str
+    percent: bool | None = None
+
+
+@dataclass(frozen=True)
+class SortKey:
+    """One key of the order that a dashboard shows. Nulls and unlisted brackets come last."""
+
+    column: str
+    descending: bool = False
+    brackets: tuple[str, ...] = ()
+
+
+NEWEST_PERIOD = SortKey("period", descending=True)
+NEWEST_BATCH = SortKey("batch", descending=True)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Indicator:
+    """Which observations an indicator uses, how it shows them, and how it keeps its history."""
+
+    name: str
+    table_id: str
+    levels: tuple[str, ...]
+    codes: tuple[str, ...] = ()
+    label_has: tuple[str, ...] = ()
+    label_lacks: tuple[str, ...] = ()
+    period_header: str = "Year"
+    dimensions: tuple[Dimension, ...] = ()
+    measures: tuple[Measure, ...]
+    total: Total = Total.AS_PUBLISHED
+    merge: Merge = Merge.KEEP_BOTH
+    order: tuple[SortKey, ...] = (NEWEST_PERIOD, NEWEST_BATCH)
+
+    @property
+    def is_map(self) -> bool:
+        """Whether it feeds a tract map, and so keeps each geography's identifier."""
+        return TRACT in self.levels
+
+    @property
+    def tests_labels(self) -> bool:
+        """Whether a variable needs a label to be selected."""
+        return bool(self.label_has or self.label_lacks)
+
+    @property
+    def reads_labels(self) -> bool:
+        """Whether it needs the catalog at all."""
+        return (
+            self.tests_labels
+            or any(dimension.source == "label" for dimension in self.dimensions)
+            or any(measure.percent is not None for measure in self.measures)
+        )
+
+    @property
+    def headers(self) -> dict[str, str]:
+        """The display header of each column of the common layout that it uses, in order."""
+        place = {"geoid": "GEOID", "geography": "Tract"} if self.is_map else {}
+        return {
+            **(place or {"geography": "Geography"}),
+            "period": self.period_header,
+            **{name: part.header for name, part in zip(DIMENSIONS, self.dimensions)},
+            **{name: part.header for name, part in zip(MEASURES, self.measures)},
+        }
+
+    @property
+    def plain_names(self) -> list[str]:
+        """The display headers as names that need no quoting, such as ``estimated_units``."""
+        return [re.sub(r"\W+", "_", header).lower() for header in self.headers.values()]
+
+    @property
+    def schema(self) -> StructType:
+        """The schema of its published table."""
+        return StructType(
+            [
+                StructField(header, INDICATOR_VALUES[name].dataType)
+                for name, header in self.headers.items()
+            ]
+        )
+
+    def may_use(self) -> Column:
+        """The part of its selection that needs no label, and so can be pushed into the scan."""
+        wanted = (F.col("table_id") == self.table_id) & F.col("geo_level").isin(*self.levels)
+        return wanted & F.col("variable").isin(*self.codes) if self.codes else wanted
+
+    def uses_variable(self, table_id: Column, label: Column) -> Column:
+        """The part of its selection that is the same for every geography."""
+        wanted = (table_id == self.table_id) & mentions(
+            label, *self.label_has, unless=self.label_lacks
+        )
+        return wanted & F.col("variable").isin(*self.codes) if self.codes else wanted
+
+
+def belongs_to(indicators: Iterable[Indicator]) -> Column:
+    """Whether a row in the common layout is of one of ``indicators``."""
+    names = [indicator.name for indicator in indicators]
+    return F.col("indicator").isin(*names) if names else F.lit(False)
+
+
+def has_trait(indicators: Sequence[Indicator], trait: Callable[[Indicator], bool]) -> Column:
+    """For rows known to be of ``indicators``: whether the row's indicator has ``trait``.
+
+    A constant if all or none have it, which lets Spark drop the branches that cannot apply.
+    """
+    chosen = [indicator for indicator in indicators if trait(indicator)]
+    return F.lit(True) if len(chosen) == len(indicators) else belongs_to(chosen)
