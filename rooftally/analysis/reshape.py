@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftally.codes import HOUSING_PROFILE, TRACT
 from rooftally.functions import geography
-from rooftally.functions.labels import is_percent, segment
+from rooftally.functions.labels import DIMENSION_SEGMENTS, is_percent, segment
 from rooftally.functions.measures import lenient_sum, or_zero, strict_sum, value_where
 from rooftally.operators.dedup import distinct_observations
 from rooftally.operators.joins import broadcast_if_small, join_variables, with_state_names
@@ -13,9 +13,6 @@ from rooftally.schemas import OBSERVATION_KEY, VARIABLE_KEY
 from rooftally.sources.extracts import extract
 from rooftally.workspace import checkpoint
 
-# The label segments in which the publisher puts dimensions.
-DIMENSION_SEGMENTS = (2, 4, 5)
-
 
 def with_label_parts(observations: DataFrame, catalog: DataFrame, release: int) -> DataFrame:
     """Each observation with its own release's label, cut into dimensions.

@@ -10,6 +10,9 @@ TRACT = "tract"
 # The area code of all states together.
 NATION = "all"
 
+# The catalogs of the detailed, subject and profile tables.
+DATASETS = ("acs5", "acs5/subject", "acs5/profile")
+
 # The tables fetched for each geography level.
 HOUSING_PROFILE = "DP04"
 TABLES_BY_LEVEL = {

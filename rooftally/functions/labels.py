@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rooftally.functions.text import remove_first, replace_first
 
 SEPARATOR = "!!"
+# The segments in which the publisher puts dimensions.
+DIMENSION_SEGMENTS = (2, 4, 5)
 
 
 def table_of(variable: Column) -> Column:

@@ -39,9 +39,14 @@ def estimate_of(variable: str) -> Column:
     return value_where(F.col("variable") == variable)
 
 
+def positive(value: Column) -> Column:
+    """``value`` if it is above zero, else null."""
+    return F.when(value > 0, value)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole``; null unless ``whole`` is positive."""
-    return part / F.when(whole > 0, whole)
+    return part / positive(whole)
 
 
 def share_margin(part: Column, part_moe: Column, whole: Column, whole_moe: Column) -> Column:

@@ -19,7 +19,7 @@ from rooftally.functions.measures import lenient_sum, strict_sum
 from rooftally.functions.periods import period_label
 from rooftally.functions.text import any_of
 from rooftally.operators.joins import join_variables, with_state_names
-from rooftally.plans.indicators import INDICATORS
+from rooftally.plans.indicators import INDICATORS, MAP_INDICATORS
 from rooftally.plans.spec import Indicator, Total, belongs_to, has_trait
 from rooftally.schemas import COMMON_LAYOUT, DIMENSIONS, FIGURE_KEY, MEASURES, VARIABLE_KEY
 
@@ -102,6 +102,18 @@ def summarize(
     return rows.select(*scope, *COMMON_LAYOUT, "acs_year", "source_order")
 
 
+def map_rows(observations: DataFrame) -> DataFrame:
+    """The tract maps' new rows. They need no lookup table and no shuffle, so streams can use it."""
+    names = [F.when(indicator.may_use(), indicator.name) for indicator in MAP_INDICATORS]
+    return observations.where(any_of(indicator.may_use() for indicator in MAP_INDICATORS)).select(
+        F.coalesce(*names).alias("indicator"),
+        "geoid",
+        geography.tract_name(F.col("geo_name")).alias("geography"),
+        period_label(F.col("acs_year")).alias("period"),
+        F.col("estimate").alias("measure_1"),
+    )
+
+
 def with_geography(
     selected: DataFrame,
     state_names: DataFrame,
@@ -140,6 +152,15 @@ def for_each_indicator(rows: DataFrame, indicators: Sequence[Indicator] = INDICA
     return rows.withColumn("indicator", F.explode(names))
 
 
+def count_by_indicator(
+    rows: DataFrame, indicators: Sequence[Indicator], /, **counts: Column
+) -> DataFrame:
+    """Aggregate ``rows`` by indicator, with zeros for an indicator that has none."""
+    listed = for_each_indicator(rows.sparkSession.range(1, numPartitions=1), indicators)
+    found = rows.groupBy("indicator").agg(*(count.alias(name) for name, count in counts.items()))
+    return listed.select("indicator").join(found, "indicator", "left").fillna(0)
+
+
 def _uses(indicators: Sequence[Indicator], table_id: Column, label: Column) -> Column:
     """An array with one entry for each indicator that selects the row's variable."""
     uses = [F.when(spec.uses_variable(table_id, label), _use(spec, label)) for spec in indicators]

@@ -207,4 +207,5 @@ INDICATORS = (
     UNITS_BY_MOVE_IN_PERIOD,
 )
 
+MAP_INDICATORS = tuple(indicator for indicator in INDICATORS if indicator.is_map)
 BY_NAME = {indicator.name: indicator for indicator in INDICATORS}

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.plans.derive import count_by_indicator
 from rooftally.plans.indicators import INDICATORS
 from rooftally.plans.ordering import in_dashboard_order
 from rooftally.plans.spec import Indicator, belongs_to
@@ -42,6 +43,10 @@ class PublishedTables:
         parts = [self.table(spec).read().selectExpr(*_common_layout(spec)) for spec in indicators]
         return reduce(DataFrame.union, parts)
 
+    def row_counts(self, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
+        """The number of ``rows`` that a reader finds in each table."""
+        return count_by_indicator(self.rows(indicators), indicators, rows=F.count("*"))
+
     def history(self, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
         """The published rows as the history for the next refresh.
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.plans.derive import derive_indicators, for_each_indicator
+from rooftally.plans.derive import count_by_indicator, derive_indicators, for_each_indicator
 from rooftally.plans.indicators import INDICATORS
 from rooftally.plans.merge import merge_history, unmerged
 from rooftally.plans.ordering import in_dashboard_order
@@ -36,19 +36,14 @@ class Outcome:
 
     def changes(self) -> DataFrame:
         """Per indicator, even an empty one: the rows stored, merged, added and dropped."""
-        counts = self.merged.groupBy("indicator").agg(
-            F.sum("stored_copies").alias("stored_rows"),
-            F.count("*").alias("merged_rows"),
-            F.count_if("is_added").alias("added_rows"),
-        )
-        listed = for_each_indicator(counts.sparkSession.range(1, numPartitions=1), self.indicators)
-        dropped = F.col("stored_rows") + F.col("added_rows") - F.col("merged_rows")
-        return (
-            listed.select("indicator")
-            .join(counts, "indicator", "left")
-            .fillna(0)
-            .withColumn("dropped_rows", dropped)
+        counts = count_by_indicator(
+            self.merged,
+            self.indicators,
+            stored_rows=F.sum("stored_copies"),
+            merged_rows=F.count("*"),
+            added_rows=F.count_if("is_added"),
         )
+        return counts.withColumn("dropped_rows", F.expr("stored_rows + added_rows - merged_rows"))
 
     def growth(self, releases: DataFrame) -> DataFrame:
         """Per ``acs_year`` of ``releases`` and indicator: the table's size and the rows added.

@@ -1,10 +1,12 @@
 """The input tables of one data folder, read with their declared schemas."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rooftally.schemas import INDICATOR_HISTORY, INPUT_TABLES, TEXT
+from rooftally.schemas import CODE_SETS, INDICATOR_HISTORY, INPUT_TABLES, OBSERVATIONS, TEXT
 from rooftally.sources import files
 
 
@@ -57,6 +59,24 @@ class Tables:
         return self.read("indicator_history")
 
 
+def read_observations(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Observations stored elsewhere, as Parquet, ORC, JSON lines or CSV with a header."""
+    reader = spark.read.schema(OBSERVATIONS).format(file_format)
+    if file_format == "csv":
+        reader = reader.options(header=True, enforceSchema=False, escape='"')
+    return reader.option("mode", "FAILFAST").load(path).to(OBSERVATIONS)
+
+
+def code_set_table(spark: SparkSession, sets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Labelled lists of variable codes written in Python, as a ``code_sets`` table."""
+    rows = [
+        F.struct(F.lit(set_id), F.lit(label), F.lit(list(variables)))
+        for set_id, (label, variables) in enumerate(sets.items(), start=1)
+    ]
+    listed = F.inline(F.array(*rows)).alias(*CODE_SETS.names)
+    return spark.range(1, numPartitions=1).select(listed).to(CODE_SETS)
+
+
 def require_text_geoid(spark: SparkSession, path: str) -> None:
     """Refuse Parquet files whose GEOID is a number: its leading zeros are already lost."""
     for field in spark.read.parquet(path).schema:

@@ -38,9 +38,11 @@ class VersionedTable:
         """Make ``rows`` the table's contents."""
         self.commit(self.stage(rows))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the table's contents."""
-        self.commit(self.stage(rows), whole=False)
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table's contents, and return them as they were stored."""
+        version = self.stage(rows)
+        self.commit(version, whole=False)
+        return self.read_folders([self._folder(version)]).to(self.schema)
 
     def stage(self, rows: DataFrame) -> int:
         """Write ``rows`` as a version that no reader sees yet, and return its number."""
@@ -100,11 +102,12 @@ class KeyedTable:
             rows = greatest_per_key(rows, self.key, [*self.precedence, VERSION])
         return rows.to(self.versions.schema)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or update ``rows``, which must hold each key once."""
-        self.versions.append(self._gathered(rows))
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or update ``rows``, which must hold each key once, and return them as stored."""
+        stored = self.versions.append(self._gathered(rows))
         if len(self.versions.folders()) >= self.max_versions:
             self.versions.replace(self._gathered(self.read()))
+        return stored
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         return gather_by(rows, self.versions.partition_by)
