@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftally import codes
 from rooftally.analysis.burden import burdened_share
-from rooftally.codes import COST_BURDEN_SHARES, COUNTY, NATION, PLACE
+from rooftally.codes import COUNTY, NATION, PLACE
 from rooftally.functions.measures import estimate_of, or_zero, ratio, value_where
 from rooftally.operators.dedup import distinct_observations
 from rooftally.plans.dashboards import assign_to_dashboards

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftally.codes import COST_BURDEN_SHARES, COUNTY
 from rooftally.functions.labels import parent_path, segment, segments, table_of, without_colons
-from rooftally.functions.measures import estimate_of, ratio, rounded, share_margin, value_where
+from rooftally.functions.measures import estimate_of, ratio, rounded, share_margin
 from rooftally.operators.joins import join_variables
 from rooftally.operators.ranking import with_standings
 from rooftally.schemas import VARIABLE_KEY

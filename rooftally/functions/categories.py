@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rooftally.functions.literals import text_array
+
 
 def if_else(condition: Column, yes: Column | str | None, no: Column | str | None) -> Column:
     """A two-way choice that stays null where the condition is unknown."""
@@ -13,7 +15,7 @@ def if_else(condition: Column, yes: Column | str | None, no: Column | str | None
 
 def in_set(value: Column, members: Sequence[str]) -> Column:
     """Membership that is never null: a missing value is in no set."""
-    return value.isNotNull() & value.isin(*members)
+    return value.isNotNull() & F.array_contains(text_array(members), value)
 
 
 def classify(value: Column, classes: Mapping[str, Sequence[str]]) -> Column:
@@ -23,9 +25,9 @@ def classify(value: Column, classes: Mapping[str, Sequence[str]]) -> Column:
 
 def known_bracket(value: Column, brackets: Sequence[str]) -> Column:
     """``value`` if it is one of ``brackets``, else null."""
-    return F.when(value.isin(*brackets), value)
+    return F.when(F.array_contains(text_array(brackets), value), value)
 
 
 def bracket_rank(value: Column, brackets: Sequence[str]) -> Column:
     """The place of ``value`` in ``brackets``, from 1; null if it is not listed."""
-    return F.nullif(F.array_position(F.lit(list(brackets)), value), F.lit(0)).cast("int")
+    return F.nullif(F.array_position(text_array(brackets), value), F.lit(0)).cast("int")

@@ -18,14 +18,18 @@ def abbreviate_state(name: Column, state_name: Column, state_abbr: Column) -> Co
     return F.when(position > 0, abbreviated).otherwise(name)
 
 
+def without_place_kind(name: Column) -> Column:
+    """``name`` without its first `` city`` and then its first `` town``, even inside a word."""
+    return remove_first(remove_first(name, " city"), " town")
+
+
 def dashboard_name(name: Column, state_name: Column, state_abbr: Column) -> Column:
     """The short name that dashboards show: ``Oak city, Abalia`` gives ``Oak, AB``.
 
-    The words go wherever they first occur, so ``Oak township`` turns into ``Oakship``. Published
-    histories are keyed on these names; ``anchored_name`` is the better choice for new ones.
+    It also turns ``Oak township`` into ``Oakship``. Published histories are keyed on these names;
+    ``anchored_name`` is the better choice for new ones.
     """
-    shortened = remove_first(remove_first(name, " city"), " town")
-    return abbreviate_state(shortened, state_name, state_abbr)
+    return abbreviate_state(without_place_kind(name), state_name, state_abbr)
 
 
 def anchored_name(name: Column, state_name: Column, state_abbr: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.text import remove_first, replace_first
 
 SEPARATOR = "!!"
+PERCENT_MARK = "Percent"
 # The segments in which the publisher puts dimensions.
 DIMENSION_SEGMENTS = (2, 4, 5)
 
@@ -43,7 +44,7 @@ def wording(label: Column) -> Column:
 
 def is_percent(label: Column) -> Column:
     """Whether a label describes a percentage."""
-    return label.contains("Percent")
+    return label.contains(PERCENT_MARK)
 
 
 def is_additive(label: Column) -> Column:

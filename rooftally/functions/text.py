@@ -40,7 +40,8 @@ def matches_whole(text: Column, pattern: str) -> Column:
 def replace_first(text: Column, old: str, new: str) -> Column:
     """``text`` with only its first ``old`` changed to ``new``; Spark's own functions change all."""
     replacement = new.replace("\\", "\\\\").replace("$", "\\$")
-    return F.regexp_replace(text, rf"(?s)\A(.*?){re.escape(old)}", f"$1{replacement}")
+    # The match runs to the end of the text, which leaves no room for a second one.
+    return F.regexp_replace(text, rf"(?s){re.escape(old)}(.*+)", f"{replacement}$1")
 
 
 def remove_first(text: Column, old: str) -> Column:

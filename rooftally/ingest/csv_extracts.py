@@ -13,6 +13,7 @@ from rooftally import schemas
 from rooftally.functions.periods import parse_release
 from rooftally.functions.text import all_of, matches_whole, parse_decimal
 from rooftally.ingest.store import DIVISIONS
+from rooftally.operators.columns import compute_once
 from rooftally.operators.dedup import greatest_per_key
 from rooftally.schemas import INT, LONG, OBSERVATION_KEY, TEXT, TIMESTAMP
 from rooftally.sources.versioned import KeyedTable, VersionedTable
@@ -75,30 +76,20 @@ def parse_extracts(extract_files: DataFrame) -> DataFrame:
     files = _read_headers(extract_files.dropDuplicates(["file_id"]))
     usable_lines = F.when(F.col("file_problem").isNull(), F.split("body", r"\r?\n"))
     is_data = (F.col("index") > F.col("header_index")) & (F.col("line") != "")
-    lines = (
-        files.select("*", F.posexplode_outer(usable_lines).alias("index", "line"))
-        .where(F.col("index").isNull() | is_data)
-        .withColumn("fields", _split_fields(F.col("line")))
-    )
-    texts = lines.withColumns(
+    lines = files.select("*", F.posexplode_outer(usable_lines).alias("index", "line"))
+    lines = lines.where(F.col("index").isNull() | is_data)
+    lines = compute_once(lines, fields=_split_fields(F.col("line")))
+    texts = {name: F.get("fields", F.col("places")[name] - 1) for name in HEADERS.values()}
+    lines = compute_once(lines, **{name: _unquote(text) for name, text in texts.items()})
+    lines = compute_once(lines, reason=F.coalesce("file_problem", _line_problem()))
+    return lines.withColumns(
         {
-            column: _unquote(F.get("fields", F.col("places")[column] - 1))
-            for column in HEADERS.values()
+            "estimate": parse_decimal(F.col("estimate")),
+            "moe": parse_decimal(F.col("moe")),
+            "line_no": F.coalesce(F.col("index") + 1, F.lit(0)),
+            "line": F.when(F.col("reason").isNotNull(), F.col("line")),
         }
-    )
-    reason = F.coalesce(F.col("file_problem"), _line_problem())
-    return (
-        texts.withColumn("reason", reason)
-        .withColumns(
-            {
-                "estimate": parse_decimal(F.col("estimate")),
-                "moe": parse_decimal(F.col("moe")),
-                "line_no": F.coalesce(F.col("index") + 1, F.lit(0)),
-                "line": F.when(F.col("reason").isNotNull(), F.col("line")),
-            }
-        )
-        .select(*ACCEPTED.names, "reason", "line")
-    )
+    ).select(*ACCEPTED.names, "reason", "line")
 
 
 def newest_values(lines: DataFrame) -> DataFrame:
@@ -115,21 +106,21 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def _read_headers(files: DataFrame) -> DataFrame:
     """Add the release, the header's index and the ``places`` of its names, or a file problem."""
     opening = r"\A((?:\r?\n)*+)([^\n]*?)(?:\r?\n|\z)"
-    header = F.regexp_extract("body", opening, 2)
-    names = F.transform(_split_fields(header), _unquote)
+    files = compute_once(
+        files,
+        acs_year=parse_release(F.col("year_text")),
+        header_index=F.regexp_count(F.regexp_extract("body", opening, 1), F.lit("\n")),
+        header=F.coalesce(F.regexp_extract("body", opening, 2), F.lit("")),
+    )
+    files = compute_once(files, names=F.transform(_split_fields(F.col("header")), _unquote))
     places = [F.array_position("names", name).alias(column) for name, column in HEADERS.items()]
     is_complete = all_of(F.array_contains("names", name) for name in HEADERS)
     problem = (
         F.when(F.col("acs_year").isNull(), "bad_year")
-        .when(F.coalesce(header, F.lit("")) == "", "empty")
+        .when(F.col("header") == "", "empty")
         .when(F.col("names").isNull() | ~is_complete, "bad_header")
     )
-    blank_lines = F.regexp_count(F.regexp_extract("body", opening, 1), F.lit("\n"))
-    return files.withColumns(
-        {"acs_year": parse_release(F.col("year_text")), "names": names}
-    ).withColumns(
-        {"header_index": blank_lines, "places": F.struct(*places), "file_problem": problem}
-    )
+    return compute_once(files, places=F.struct(*places), file_problem=problem)
 
 
 def _split_fields(line: Column) -> Column:

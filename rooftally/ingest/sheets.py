@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally import schemas
+from rooftally.functions.literals import text_array
 from rooftally.functions.text import any_of, matches_whole, parse_decimal
+from rooftally.operators.columns import compute_once
 from rooftally.operators.joins import broadcast_if_small
 from rooftally.plans.indicators import INDICATORS
 from rooftally.plans.spec import Indicator, belongs_to
@@ -29,10 +31,10 @@ def parse_sheet_rows(
     """
     places = F.struct(*(_header_place(name, indicators) for name in INDICATOR_VALUES.names))
     headers = sheet_rows.where(F.col("row_no") == 1).select("tab_id", places.alias("places"))
-    texts = (
-        sheet_rows.where((F.col("row_no") != 1) & (F.trim(F.array_join("cells", "")) != ""))
-        .join(broadcast_if_small(headers), "tab_id", "left")
-        .withColumns({name: _cell(name) for name in INDICATOR_VALUES.names})
+    rows = sheet_rows.where((F.col("row_no") != 1) & (F.trim(F.array_join("cells", "")) != ""))
+    texts = compute_once(
+        rows.join(broadcast_if_small(headers), "tab_id", "left"),
+        **{name: _cell(name) for name in INDICATOR_VALUES.names},
     )
     numbers = {name: parse_decimal(F.translate(name, "$,%", "")) for name in MEASURES}
     is_map = belongs_to(indicator for indicator in indicators if indicator.is_map)
@@ -51,7 +53,7 @@ def parse_sheet_rows(
         F.when(F.col("status") == OK, numbers.get(name, F.col(name))).alias(name)
         for name in INDICATOR_VALUES.names
     ]
-    return texts.withColumn("status", status).select(*_SHEET_ROW.names, *values, "cells")
+    return compute_once(texts, status=status).select(*_SHEET_ROW.names, *values, "cells")
 
 
 def import_sheets(sheet_rows: DataFrame, folder: str) -> DataFrame:
@@ -80,8 +82,8 @@ def rejected_sheet_rows(spark: SparkSession, folder: str) -> VersionedTable:
 def _header_place(column: str, indicators: Sequence[Indicator]) -> Column:
     """Where a header row names ``column`` in its indicator's words, from 1; else null."""
     users = [indicator for indicator in indicators if column in indicator.headers]
-    names = F.lit([indicator.name for indicator in users]).cast(TEXTS)
-    headers = F.lit([indicator.headers[column] for indicator in users]).cast(TEXTS)
+    names = text_array(indicator.name for indicator in users)
+    headers = text_array(indicator.headers[column] for indicator in users)
     header = F.try_element_at(F.map_from_arrays(names, headers), F.col("indicator"))
     place = F.array_position(F.transform("cells", lambda cell: F.trim(cell)), header)
     return F.nullif(place, F.lit(0)).alias(column)

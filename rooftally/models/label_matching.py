@@ -1,9 +1,11 @@
 """Suggesting which old variable a new one continues when its wording no longer tells."""
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.analysis.trends import worded_variables
+from rooftally.functions.labels import table_of
 from rooftally.functions.measures import or_zero, ratio
 from rooftally.operators.dedup import distinct_observations
 from rooftally.operators.joins import broadcast_if_few
@@ -23,28 +25,30 @@ def suggest_predecessors(observations: DataFrame, catalog: DataFrame) -> DataFra
     """For each variable with new wording, the likeliest of those whose wording just ended.
 
     ``score`` averages three signs, each from 0 to 1: the words that the labels share, how close
-    the estimates are, and how alike they vary across geographies. ``is_mutual`` says that no other
-    new variable has a better claim to the old one.
+    the estimates are, and how alike they vary across geographies. An old variable is continued at
+    most once, so a variable that is truly new gets no row.
     """
     candidates = checkpoint(_similar_labels(catalog))
     signs = ["label_similarity", "level_agreement", "pattern_agreement"]
-    scored = candidates.join(_agreement(observations, candidates), _PAIR, "left").withColumn(
-        "score", F.round(sum(or_zero(F.col(sign)) for sign in signs) / len(signs), 6)
-    )
-    renumbered = F.col("variable") != F.col("old_variable")
-    is_best = {
-        side: F.row_number().over(
-            Window.partitionBy("acs_year", side).orderBy(F.desc("score"), renumbered, other)
-        )
-        == 1
-        for side, other in (("variable", "old_variable"), ("old_variable", "variable"))
-    }
-    return (
-        scored.withColumns({"is_best": is_best["variable"], "is_mutual": is_best["old_variable"]})
-        .where("is_best")
-        .select(*_PAIR, "label", "old_label", *signs, "score", "is_mutual")
-        .withColumn("code_changed", renumbered)
+    scored = candidates.join(_agreement(observations, candidates), _PAIR, "left").select(
+        *(*_PAIR, "label", "old_label", *signs),
+        F.round(sum(or_zero(F.col(sign)) for sign in signs) / len(signs), 6).alias("score"),
+        (F.col("variable") != F.col("old_variable")).alias("code_changed"),
     )
+    by_table = scored.groupBy("acs_year", table_of(F.col("variable")))
+    return by_table.applyInPandas(_pair_off, scored.schema)
+
+
+def _pair_off(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Take one table's candidate pairs from the best down, skipping those with a side taken."""
+    order = ["score", "code_changed", "variable", "old_variable"]
+    new, old, kept = set(), set(), []
+    for pair in pairs.sort_values(order, ascending=[False, True, True, True]).itertuples():
+        if pair.variable not in new and pair.old_variable not in old:
+            new.add(pair.variable)
+            old.add(pair.old_variable)
+            kept.append(pair.Index)
+    return pairs.loc[kept]
 
 
 def _similar_labels(catalog: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ MEAN_PROFILES = schemas.schema(tract_type=schemas.INT, **dict.fromkeys(PROFILE,
 
 
 def tract_profiles(observations: DataFrame, release: int) -> DataFrame:
-    """The tracts whose profile is complete and possible, with a ``county`` key and the ``point``."""
+    """The tracts with a complete and possible profile, as a ``county`` key and a ``point``."""
     shares = extract(
         observations, releases=[release], levels=[TRACT], variables=list(PROFILE.values())
     )

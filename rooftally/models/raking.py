@@ -37,7 +37,7 @@ _STATE = "state_fips string, county_fips string, target array<double>, log_facto
 
 @dataclass(frozen=True)
 class Raking:
-    """The raked ``units`` per tract and bracket, and the counties that are still ``unconverged``."""
+    """The raked ``units`` per tract and bracket, and the counties still ``unconverged``."""
 
     units: DataFrame
     unconverged: DataFrame
@@ -145,7 +145,7 @@ def _row(county: pa.Table, **values: np.ndarray | float) -> pa.Table:
 
 
 def _products(start: np.ndarray, totals: np.ndarray, log_factors: np.ndarray) -> np.ndarray:
-    """The products of each two brackets' shares, summed over tracts with their totals as weights."""
+    """The products of each two brackets' shares, summed over tracts weighted by their totals."""
     shares = start * np.exp(log_factors)
     shares /= shares.sum(axis=1, keepdims=True)
     return (shares.T * totals) @ shares

@@ -83,7 +83,8 @@ def nearest_outsiders(
     def visit(asking: np.ndarray, visited: np.ndarray) -> None:
         for cell, pairs in _indexes_by_value(visited).items():
             rows, here = asking[pairs], residents.get(cell, asking[:0])
-            squares = sum(np.subtract.outer(*axis) ** 2 for axis in zip(queries[rows].T, points[here].T))
+            axes = zip(queries[rows].T, points[here].T)
+            squares = sum(np.subtract.outer(*axis) ** 2 for axis in axes)
             squares[np.equal.outer(query_groups[rows], groups[here])] = np.inf
             indexes = np.hstack([found[rows], np.broadcast_to(here, squares.shape)])
             squares = np.hstack([best[rows], squares])

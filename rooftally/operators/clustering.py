@@ -80,7 +80,7 @@ def _trial(
 
 
 def _cluster_means(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mean of the rows nearest to each centre, and the share of cost that moving there saves."""
+    """The mean of the rows nearest to each centre, and the share of cost saved by moving there."""
     mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(centres.shape[1])))
     clusters = (
         _assign(rows, centres)

@@ -21,7 +21,9 @@ from rooftally.workspace import checkpoint
 _MAX_DEPTH = 15
 _SAMPLED_PER_CELL = 32
 
-_FOUND = "id string, group long, point array<double>, found array<struct<distance:double,id:string>>"
+_FOUND = (
+    "id string, group long, point array<double>, found array<struct<distance:double,id:string>>"
+)
 
 
 def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 4096) -> DataFrame:
@@ -88,7 +90,8 @@ def _nearby_cells(cells_and_sample: Broadcast, k: int) -> Column:
     @F.arrow_udf("array<long>")
     def nearby_cells(point: pa.Array, group: pa.Array, radius: pa.Array) -> pa.Array:
         cells, sample = cells_and_sample.value
-        points, groups, radii = as_matrix(point), np.array(group), np.array(radius.fill_null(np.inf))
+        points, groups = as_matrix(point), np.array(group)
+        radii = np.array(radius.fill_null(np.inf))
         # A point surrounded by its own group takes its radius from the sample.
         lonely = np.isinf(radii)
         if lonely.any():

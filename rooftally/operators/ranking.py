@@ -40,7 +40,9 @@ def number_rows(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def with_standings(rows: DataFrame, value: str, groupings: Mapping[str, Sequence[str]]) -> DataFrame:
+def with_standings(
+    rows: DataFrame, value: str, groupings: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """Add a struct per named grouping: the group's rows ``below``, ``above`` and in ``total``.
 
     Rows without a ``value`` get null and are not counted. Equal values are tallied before anything
@@ -66,9 +68,9 @@ def with_standings(rows: DataFrame, value: str, groupings: Mapping[str, Sequence
 
 
 def with_exact_median(
-    rows: DataFrame, group: Sequence[str], value: Column, name: str, accuracy: int = 10_000
+    rows: DataFrame, group: str, value: Column, name: str, accuracy: int = 10_000
 ) -> DataFrame:
-    """Add the exact median of ``value`` in each row's group. Reads ``rows`` three times.
+    """Add the exact median of ``value`` in each row's ``group``. Reads ``rows`` three times.
 
     Spark's ``median`` holds all of a group's distinct values in one task. A mergeable sketch first
     finds a narrow band that must contain the middle; moving everything outside it to the band's
@@ -76,11 +78,16 @@ def with_exact_median(
     """
     slack = 3 / accuracy
     edges = F.percentile_approx(value, [0.5 - slack, 0.5 + slack], accuracy)
-    bands = checkpoint(rows.groupBy(*group).agg(edges.alias("_band")))
-    banded = join_null_safe(rows.where(value.isNotNull()), broadcast_if_few(bands), group)
+    bands = checkpoint(rows.groupBy(group).agg(edges.alias("_band")))
     clamped = F.least(F.greatest(value, F.col("_band")[0]), F.col("_band")[1])
-    medians = checkpoint(banded.groupBy(*group).agg(F.median(clamped).alias(name)))
-    return join_null_safe(rows, broadcast_if_few(medians), group, "left")
+    medians = checkpoint(
+        join_null_safe(rows.where(value.isNotNull()), broadcast_if_few(bands), [group])
+        .groupBy(group, clamped.alias("_clamped"))
+        .count()
+        .groupBy(group)
+        .agg(F.percentile("_clamped", 0.5, F.col("count")).alias(name))
+    )
+    return join_null_safe(rows, broadcast_if_few(medians), [group], "left")
 
 
 def _standings(tallies: DataFrame, value: str) -> DataFrame:

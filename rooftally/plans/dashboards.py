@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from rooftally import schemas
 from rooftally.codes import PLACE
 from rooftally.ingest.sheets import OK, parse_sheet_rows, rejected_sheet_rows
-from rooftally.operators.joins import join_on_prefix
+from rooftally.operators.joins import broadcast_if_few, join_on_prefix
 from rooftally.plans.derive import select_observations, summarize
 from rooftally.plans.merge import merge_history
 from rooftally.plans.ordering import in_dashboard_order
 from rooftally.sources.extracts import extract, is_fetched_table
 from rooftally.sources.tables import Tables
 from rooftally.sources.versioned import VersionedTable
+from rooftally.workspace import checkpoint
 
 DASHBOARD_ROWS = schemas.schema(
     schemas.schema(dashboard_id=schemas.LONG, indicator=schemas.TEXT), schemas.INDICATOR_VALUES
@@ -35,11 +36,11 @@ def assign_to_dashboards(observations: DataFrame, dashboards: DataFrame) -> Data
     prefixes = dashboards.withColumn("prefix", F.explode("place_prefixes"))
     places = join_on_prefix(names, prefixes, ["state_fips"], "geo_name", "prefix")
     members = _members(places, "geo_name", is_place=True).distinct()
-    members = members.union(_members(dashboards, "county_fips", is_place=False))
+    members = checkpoint(members.union(_members(dashboards, "county_fips", is_place=False)))
     area = F.when(is_place, F.col("geo_name")).otherwise(F.col("county_fips"))
     return (
         observations.withColumns({"is_place": is_place, "area": area})
-        .join(members, list(_AREA_KEY))
+        .join(broadcast_if_few(members), list(_AREA_KEY))
         .select("dashboard_id", *observations.columns)
     )
 

@@ -7,6 +7,7 @@ observations merely look up what their variable is used for.
 """
 
 from collections.abc import Sequence
+from string import ascii_letters
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +15,21 @@ from pyspark.sql import functions as F
 from rooftally.codes import PLACE
 from rooftally.functions import geography
 from rooftally.functions.categories import known_bracket
-from rooftally.functions.labels import is_percent, table_of
-from rooftally.functions.measures import lenient_sum, strict_sum
+from rooftally.functions.labels import table_of
+from rooftally.functions.literals import sql_list, text_array
+from rooftally.functions.measures import lenient_sum, or_zero, strict_sum
 from rooftally.functions.periods import period_label
-from rooftally.functions.text import any_of
 from rooftally.operators.joins import join_variables, with_state_names
 from rooftally.plans.indicators import INDICATORS, MAP_INDICATORS
-from rooftally.plans.spec import Indicator, Total, belongs_to, has_trait
-from rooftally.schemas import COMMON_LAYOUT, DIMENSIONS, FIGURE_KEY, MEASURES, VARIABLE_KEY
+from rooftally.plans.spec import Indicator, Total, belongs_to, has_trait, may_feed
+from rooftally.schemas import (
+    COMMON_LAYOUT,
+    DIMENSIONS,
+    FIGURE_KEY,
+    MEASURES,
+    OBSERVATION_KEY,
+    VARIABLE_KEY,
+)
 
 
 def derive_indicators(
@@ -46,17 +54,21 @@ def select_observations(
     Adds ``indicator``, ``dim_1`` and ``dim_2`` as the label gives them, and ``measure``: 1 or 2
     for the measure that the estimate feeds.
     """
-    rows = observations.where(any_of(indicator.may_use() for indicator in indicators))
-    by_code = [indicator for indicator in indicators if not indicator.tests_labels]
-    uses = [_uses(by_code, F.col("table_id"), F.lit(None).cast("string"))] if by_code else []
+    uses = {indicator: _use(indicator) for indicator in indicators}
+    # A code that the catalog lacks still feeds the indicators that select by code alone.
+    by_code = [use for indicator, use in uses.items() if not indicator.tests_labels]
+    choices = [F.array(*by_code)] if by_code else []
+    rows = observations.where(may_feed(indicators)).withColumn("label", F.lit(None).cast("string"))
     if any(indicator.reads_labels for indicator in indicators):
-        labelled = _uses(indicators, table_of(F.col("variable")), F.col("label"))
-        rows = join_variables(rows, catalog.select(*VARIABLE_KEY, labelled.alias("uses")), "left")
-        uses.insert(0, F.col("uses"))
+        listed = catalog.withColumn("table_id", table_of(F.col("variable"))).select(
+            *VARIABLE_KEY, F.array_compact(F.array(*uses.values())).alias("uses")
+        )
+        rows = join_variables(rows, listed, "left")
+        choices.insert(0, F.col("uses"))
     return (
-        rows.select(*observations.columns, F.inline(F.coalesce(*uses)))
-        .where(F.array_contains("levels", F.col("geo_level")))
-        .drop("levels")
+        rows.select("*", F.inline(F.coalesce(*choices)))
+        .where("array_contains(levels, geo_level)")
+        .select(*observations.columns, "indicator", *DIMENSIONS, "measure")
     )
 
 
@@ -70,16 +82,12 @@ def summarize(
 ) -> DataFrame:
     """Turn the result of ``select_observations`` into new rows in the common layout.
 
-    The rows also carry their ``acs_year`` and a ``source_order``: counties before places, then by
-    identifier and code. Equal rows may remain; the merge removes them in a shuffle it needs anyway.
+    The rows also carry their ``acs_year`` and, as ``row_id``, their place in the publisher's order.
+    Equal rows may remain; the merge removes them in a shuffle that it needs anyway.
     """
     has_sums = any(indicator.total is not Total.AS_PUBLISHED for indicator in indicators)
-    source = ["geo_level", "geoid", "variable"]
-    rows = selected.select(
-        *scope,
-        *source,
-        *("acs_year", "state_fips", "geo_name", "indicator", *DIMENSIONS, "measure", "estimate"),
-    )
+    needed = ["state_fips", "geo_name", "indicator", *DIMENSIONS, "measure", "estimate"]
+    rows = selected.select(*scope, *OBSERVATION_KEY, *needed)
     as_published = has_trait(indicators, lambda spec: spec.total is Total.AS_PUBLISHED)
     rows = with_geography(
         rows.distinct() if has_sums else rows, state_names, indicators, anchored_names
@@ -87,25 +95,26 @@ def summarize(
         {
             "geoid": F.when(has_trait(indicators, lambda spec: spec.is_map), F.col("geoid")),
             "period": period_label(F.col("acs_year")),
-            "measure_1": F.when(F.col("measure") == 1, F.col("estimate")),
-            "measure_2": F.when(F.col("measure") == 2, F.col("estimate")),
-            "source_order": F.when(as_published, F.concat_ws(" ", *source)),
+            "measure_1": F.expr("if(measure = 1, estimate, NULL)"),
+            "measure_2": F.expr("if(measure = 2, estimate, NULL)"),
+            "row_id": or_zero(F.when(as_published, _publishers_order())),
+            "source": F.when(as_published, F.concat_ws(" ", "geoid", "variable")),
         }
     )
     if has_sums:
-        # Rows shown as published have a source order of their own, so each stays a group of one.
-        rows = rows.groupBy(*scope, *FIGURE_KEY, "acs_year", "source_order").agg(
+        # A row shown as published has a source of its own, so it stays a group of one.
+        rows = rows.groupBy(*scope, *FIGURE_KEY, "acs_year", "row_id", "source").agg(
             *(_total(indicators, F.col(name)).alias(name) for name in MEASURES)
         )
     # Only after summing, or two unlisted brackets would be added together.
     rows = null_unlisted_brackets(rows, indicators)
-    return rows.select(*scope, *COMMON_LAYOUT, "acs_year", "source_order")
+    return rows.select(*scope, *COMMON_LAYOUT, "acs_year", "row_id")
 
 
 def map_rows(observations: DataFrame) -> DataFrame:
     """The tract maps' new rows. They need no lookup table and no shuffle, so streams can use it."""
-    names = [F.when(indicator.may_use(), indicator.name) for indicator in MAP_INDICATORS]
-    return observations.where(any_of(indicator.may_use() for indicator in MAP_INDICATORS)).select(
+    names = [F.when(may_feed([indicator]), indicator.name) for indicator in MAP_INDICATORS]
+    return observations.where(may_feed(MAP_INDICATORS)).select(
         F.coalesce(*names).alias("indicator"),
         "geoid",
         geography.tract_name(F.col("geo_name")).alias("geography"),
@@ -121,16 +130,20 @@ def with_geography(
     anchored_names: bool = False,
 ) -> DataFrame:
     """Add ``geography``, the name under which each row's indicator shows it."""
-    names = (F.col("geo_name"), F.col("state_name"), F.col("state_abbr"))
-    shown = F.when(has_trait(indicators, lambda spec: spec.is_map), geography.tract_name(names[0]))
+    name, state = F.col("geo_name"), (F.col("state_name"), F.col("state_abbr"))
     if anchored_names:
-        shown = shown.otherwise(geography.anchored_name(*names))
+        shortened = geography.anchored_name(name, *state)
     else:
-        has_places = has_trait(indicators, lambda spec: PLACE in spec.levels)
-        shown = shown.when(has_places, geography.dashboard_name(*names))
-        shown = shown.otherwise(geography.abbreviate_state(*names))
-    named = with_state_names(selected, state_names).withColumn("geography", shown)
-    return named.drop("state_name", "state_abbr")
+        shortened = geography.abbreviate_state(F.col("bare_name"), *state)
+    is_map = has_trait(indicators, lambda spec: spec.is_map)
+    has_places = has_trait(indicators, lambda spec: PLACE in spec.levels)
+    bare_name = F.when(has_places, geography.without_place_kind(name)).otherwise(name)
+    return (
+        with_state_names(selected, state_names)
+        .withColumn("bare_name", bare_name)
+        .withColumn("geography", F.when(is_map, geography.tract_name(name)).otherwise(shortened))
+        .drop("state_name", "state_abbr", "bare_name")
+    )
 
 
 def null_unlisted_brackets(
@@ -148,7 +161,7 @@ def null_unlisted_brackets(
 
 def for_each_indicator(rows: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
     """Repeat ``rows`` with each ``indicator``, as a frame for reports that list empty ones too."""
-    names = F.lit([indicator.name for indicator in indicators])
+    names = text_array(indicator.name for indicator in indicators)
     return rows.withColumn("indicator", F.explode(names))
 
 
@@ -161,28 +174,30 @@ def count_by_indicator(
     return listed.select("indicator").join(found, "indicator", "left").fillna(0)
 
 
-def _uses(indicators: Sequence[Indicator], table_id: Column, label: Column) -> Column:
-    """An array with one entry for each indicator that selects the row's variable."""
-    uses = [F.when(spec.uses_variable(table_id, label), _use(spec, label)) for spec in indicators]
-    return F.array_compact(F.array(*uses))
-
-
-def _use(indicator: Indicator, label: Column) -> Column:
-    sources = {"label": label, "variable": F.col("variable")}
-    values = [dimension.value(sources[dimension.source]) for dimension in indicator.dimensions]
-    values += [F.lit(None).cast("string")] * (len(DIMENSIONS) - len(values))
-    feeds = [
-        F.lit(number)
-        if measure.percent is None
-        else F.when(is_percent(label) == measure.percent, number)
+def _use(indicator: Indicator) -> Column:
+    """What ``indicator`` makes of a variable and its label; null if it does not select it."""
+    feeds = " ".join(
+        f"WHEN {measure.label_test} THEN {number}"
         for number, measure in enumerate(indicator.measures, start=1)
-    ]
-    return F.struct(
-        F.lit(indicator.name).alias("indicator"),
-        F.lit(list(indicator.levels)).alias("levels"),
-        *(value.alias(name) for name, value in zip(DIMENSIONS, values)),
-        F.coalesce(*feeds).alias("measure"),
     )
+    use = F.expr(
+        f"""struct(
+            {sql_list([indicator.name])} AS indicator,
+            array({sql_list(indicator.levels)}) AS levels,
+            string(NULL) AS dim_1,
+            string(NULL) AS dim_2,
+            CASE {feeds} END AS measure
+        )"""
+    )
+    for name, dimension in zip(DIMENSIONS, indicator.dimensions):
+        use = use.withField(name, dimension.value(F.col(dimension.source)))
+    return F.when(F.expr(indicator.variable_test), use)
+
+
+def _publishers_order() -> Column:
+    """The geography's and the variable's digits as one number: counties first, then places."""
+    line = F.translate(F.substring_index("variable", "_", -2), ascii_letters + "_", "")
+    return F.concat("geoid", F.lpad(F.right(line, F.lit(5)), 5, "0")).try_cast("bigint")
 
 
 def _total(indicators: Sequence[Indicator], value: Column) -> Column:

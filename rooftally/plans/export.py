@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rooftally.operators.dedup import greatest_per_key
 from rooftally.operators.ranking import cut_into_slices, number_rows
 from rooftally.plans.indicators import INDICATORS
+from rooftally.plans.merge import newest_copy
 from rooftally.plans.ordering import in_dashboard_order
-from rooftally.plans.publish import display_table, side_by_side
 from rooftally.plans.spec import Indicator, belongs_to
+from rooftally.plans.staging import display_table, side_by_side
 from rooftally.schemas import COMMON_LAYOUT
 
 # Standard CSV: quotes are doubled, not escaped with a backslash, and spaces are data.
@@ -30,9 +29,7 @@ def export_csv(
     Returns the exported rows with their ``position``, which is also their place in the folder's
     files when those are read in name order.
     """
-    first_copies = greatest_per_key(
-        history.where(belongs_to(indicators)), COMMON_LAYOUT, ["batch", F.bitwise_not("row_id")]
-    )
+    first_copies = history.where(belongs_to(indicators)).groupBy(*COMMON_LAYOUT).agg(*newest_copy())
     ordered = cut_into_slices(in_dashboard_order(first_copies, indicators).drop("batch"))
 
     def write(indicator: Indicator) -> None:
@@ -50,4 +47,5 @@ def export_csv(
 def read_export(spark: SparkSession, folder: str, indicator: Indicator) -> DataFrame:
     """One indicator's exported rows with their declared types, in no particular order."""
     reader = spark.read.schema(indicator.schema).options(**CSV_OPTIONS, multiLine=True)
-    return reader.csv(f"{folder}/{indicator.name}")
+    # An empty field is still read as null, but a quoted empty text no longer is.
+    return reader.option("nullValue", "\0").csv(f"{folder}/{indicator.name}")

@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.operators.dedup import aggregate_by_key
 from rooftally.plans.indicators import INDICATORS
 from rooftally.plans.spec import Indicator, Merge, belongs_to, has_trait
 from rooftally.schemas import COMMON_LAYOUT, FIGURE_KEY, INDICATOR_VALUES
@@ -31,11 +30,7 @@ def stack(
 ) -> DataFrame:
     """New and stored rows together, matched by column name; ``is_stored`` tells them apart."""
     stacked = new_rows.withColumns(
-        {
-            "batch": F.col("acs_year") + F.lit(_FIRST_NEW_BATCH),
-            "row_id": F.lit(None).cast("bigint"),
-            "is_stored": F.lit(False),
-        }
+        {"batch": F.col("acs_year") + F.lit(_FIRST_NEW_BATCH), "is_stored": F.lit(False)}
     )
     if history is None:
         return stacked
@@ -55,36 +50,42 @@ def merge_history(
     Equal rows become one, null equal to null. A figure with two values keeps both, or under
     ``Merge.KEEP_LARGEST`` only the larger first measure, be it the new or the stored one.
 
-    Beside the common layout, each row has the ``batch``, ``row_id`` and ``source_order`` of its
-    newest copy, for sorting; ``stored_copies``, the number of stored rows that it stands for;
-    ``is_added``, if it equals none of them; and the ``acs_year`` that derived it, if any.
+    Beside the common layout, each row has the ``batch`` and ``row_id`` of its newest copy, for
+    sorting; ``stored_copies``, the number of stored rows that it stands for; ``is_added``, if it
+    equals none of them; and the ``acs_year`` that derived it, if any.
     """
     keeps_both = has_trait(indicators, lambda spec: spec.merge is Merge.KEEP_BOTH)
     value, is_stored = F.col("measure_1"), F.col("is_stored")
-    rows = stack(new_rows, history, indicators).withColumn("_value", F.when(keeps_both, value))
-    order = F.struct("batch", "row_id", "source_order")
-    largest_then_newest = F.struct(
-        value.isNull(), -value, -F.col("batch"), "row_id", "source_order"
-    )
-    merged = aggregate_by_key(
-        rows,
-        [*scope, *FIGURE_KEY, "_value", "measure_2"],
-        F.max(value).alias("measure_1"),
-        F.min_by(order, largest_then_newest).alias("_order"),
-        F.count_if(is_stored).alias("stored_copies"),
-        F.max(F.when(is_stored, value)).alias("_stored_value"),
-        F.max("acs_year").alias("acs_year"),
-    )
-    is_added = (F.col("stored_copies") == 0) | ~value.eqNullSafe(F.col("_stored_value"))
-    return merged.select(
-        *scope, *COMMON_LAYOUT, "_order.*", "stored_copies", is_added.alias("is_added"), "acs_year"
+    copies = F.count_if(is_stored)
+    is_added = (copies == 0) | ~F.max(value).eqNullSafe(F.max(F.when(is_stored, value)))
+    bookkeeping = ["batch", "row_id", "stored_copies", "is_added", "acs_year"]
+    return (
+        stack(new_rows, history, indicators)
+        .groupBy(*scope, *FIGURE_KEY, F.when(keeps_both, value).alias("kept_apart"), "measure_2")
+        .agg(
+            F.max(value).alias("measure_1"),
+            *newest_copy(),
+            copies.alias("stored_copies"),
+            is_added.alias("is_added"),
+            F.max("acs_year").alias("acs_year"),
+        )
+        .select(*scope, *COMMON_LAYOUT, *bookkeeping)
     )
 
 
 def unmerged(new_rows: DataFrame) -> DataFrame:
-    """Derived rows in the form that ``merge_history`` returns, with equal ones left apart.
+    """Derived rows in the form that ``merge_history`` returns, with equal ones left apart."""
+    marks = {"stored_copies": F.lit(0).cast("bigint"), "is_added": F.lit(True)}
+    return stack(new_rows, None).drop("is_stored").withColumns(marks)
 
-    Repeated fetches still count once: only they agree in ``source_order`` too.
+
+def newest_copy() -> list[Column]:
+    """Aggregates: a group's highest ``batch``, and the lowest ``row_id`` within that batch.
+
+    The two are compared as one wide number, because a struct would cost Spark its hash aggregation.
     """
-    marks = {"stored_copies": F.lit(0).cast("bigint"), "is_added": F.lit(True)}
-    return stack(new_rows.distinct(), None).drop("is_stored").withColumns(marks)
+    shift = f"{10**20}BD"
+    return [
+        F.expr("max(batch) AS batch"),
+        F.expr(f"bigint(min(row_id - batch * {shift}) + max(batch) * {shift}) AS row_id"),
+    ]

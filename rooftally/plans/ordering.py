@@ -12,13 +12,16 @@ from rooftally.plans.spec import Indicator, SortKey, belongs_to
 from rooftally.schemas import INDICATOR_VALUES
 
 
+def sort_keys(indicator: Indicator) -> list[Column | str]:
+    """One indicator's order. Ties stay as they were stored or fetched, which ``row_id`` tells."""
+    keys = [_directed(_sort_value(key), key) for key in indicator.order]
+    return [*keys, "row_id", *indicator.headers]
+
+
 def in_dashboard_order(
     rows: DataFrame, indicators: Sequence[Indicator] = INDICATORS, *, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Sort by ``scope``, by indicator and then by that indicator's own keys, in one range shuffle.
-
-    Remaining ties keep their stored order (``row_id``) or, if new, their ``source_order``.
-    """
+    """Sort by ``scope``, by indicator and then by each one's ``sort_keys``, in one shuffle."""
     users: dict[tuple[int, SortKey], list[Indicator]] = defaultdict(list)
     for indicator in indicators:
         for depth, key in enumerate(indicator.order):
@@ -29,11 +32,14 @@ def in_dashboard_order(
     for depth, key in sorted(users, key=lambda entry: entry[0]):
         name = f"_sort_key_{len(values)}"
         values[name] = F.when(belongs_to(users[depth, key]), _sort_value(key))
-        directions.append(F.desc_nulls_last(name) if key.descending else F.asc_nulls_last(name))
+        directions.append(_directed(F.col(name), key))
+
+    ties = ["row_id", *INDICATOR_VALUES.names]
+    return rows.withColumns(values).orderBy(*scope, "indicator", *directions, *ties).drop(*values)
+
 
-    ties = ["row_id", "source_order", *INDICATOR_VALUES.names]
-    directions += [F.asc_nulls_last(name) for name in ties if name in rows.columns]
-    return rows.withColumns(values).orderBy(*scope, "indicator", *directions).drop(*values)
+def _directed(value: Column, key: SortKey) -> Column:
+    return value.desc_nulls_last() if key.descending else value.asc_nulls_last()
 
 
 def _sort_value(key: SortKey) -> Column:

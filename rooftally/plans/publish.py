@@ -1,26 +1,29 @@
 """The published indicator tables: one versioned Parquet table each, under its display headers."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.plans.derive import count_by_indicator
 from rooftally.plans.indicators import INDICATORS
-from rooftally.plans.ordering import in_dashboard_order
-from rooftally.plans.spec import Indicator, belongs_to
+from rooftally.plans.spec import Indicator
+from rooftally.plans.staging import StagedRows, side_by_side
 from rooftally.schemas import INDICATOR_VALUES
 from rooftally.sources.tables import require_text_geoid
 from rooftally.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
-Result = TypeVar("Result")
+
+# A number that grows along files named part-<task>-<job>-c<piece>.parquet, and along their rows.
+_PLACE_IN_FILES = """
+    shiftleft(bigint(substring_index(substring_index(file_name, '-', 2), '-', -1)), 40)
+    + shiftleft(bigint(substring_index(substring_index(file_name, '-c', -1), '.', 1)), 30)
+    + row_index
+"""
 
 
 @dataclass(frozen=True)
@@ -59,52 +62,26 @@ class PublishedTables:
             folders = table.folders()
             if indicator.is_map:
                 require_text_geoid(self.spark, folders[0])
-            columns = [F.expr(column) for column in _common_layout(indicator)]
-            parts.append(table.read_folders(folders).select(*columns, _place_in_files()))
-        return reduce(DataFrame.union, parts).withColumn("batch", -F.col("row_id"))
+            columns = [*_common_layout(indicator), "_metadata.file_name", "_metadata.row_index"]
+            parts.append(table.read_folders(folders).selectExpr(*columns))
+        placed = reduce(DataFrame.union, parts).withColumn("row_id", F.expr(_PLACE_IN_FILES))
+        return placed.withColumn("batch", -F.col("row_id")).drop("file_name", "row_index")
 
-    def publish(
-        self, rows: DataFrame, indicators: Sequence[Indicator] = INDICATORS
-    ) -> dict[str, int]:
-        """Replace the tables of ``indicators`` with ``rows`` and return their row counts.
+    def publish(self, rows: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> StagedRows:
+        """Replace the tables of ``indicators`` with ``rows``; returns those rows and their counts.
 
         The tables are written side by side but committed one after another. After a failure the
         earlier ones are new and the others untouched, and running again completes the set.
         """
-        ordered = in_dashboard_order(rows, indicators).select("indicator", *INDICATOR_VALUES.names)
-
-        def stage(indicator: Indicator) -> int:
-            return self.table(indicator).stage(display_table(ordered, indicator))
-
-        ordered.persist()
-        try:
-            found = dict(ordered.groupBy("indicator").count().collect())
-            counts = {indicator.name: found.get(indicator.name, 0) for indicator in indicators}
-            for indicator, version in side_by_side(self.spark, stage, indicators):
-                self.table(indicator).commit(version)
-                logger.info("Published %s: %d rows", indicator.name, counts[indicator.name])
-        finally:
-            ordered.unpersist()
-        return counts
-
-
-def display_table(rows: DataFrame, indicator: Indicator) -> DataFrame:
-    """One indicator's rows out of the common layout, under its display headers."""
-    columns = [F.col(name).alias(header) for name, header in indicator.headers.items()]
-    return rows.where(belongs_to([indicator])).select(*columns)
-
-
-def side_by_side(
-    spark: SparkSession, action: Callable[[Indicator], Result], indicators: Sequence[Indicator]
-) -> Iterator[tuple[Indicator, Result]]:
-    """Run a Spark action for all indicators at once and yield the results in their order."""
-    with ThreadPoolExecutor(len(indicators)) as pool:
-        pending = [
-            pool.submit(inheritable_thread_target(spark)(action), indicator)
-            for indicator in indicators
-        ]
-        for indicator, future in zip(indicators, pending):
-            yield indicator, future.result()
+        staged = StagedRows.write(rows, indicators)
+
+        def write(indicator: Indicator) -> int:
+            return self.table(indicator).stage(staged.table(indicator))
+
+        for indicator, version in side_by_side(self.spark, write, indicators):
+            self.table(indicator).commit(version)
+            logger.info("Published %s: %d rows", indicator.name, staged.counts[indicator.name])
+        return staged
 
 
 def _common_layout(indicator: Indicator) -> list[str]:
@@ -114,12 +91,3 @@ def _common_layout(indicator: Indicator) -> list[str]:
         f"CAST({sources.get(field.name, 'NULL')} AS {field.dataType.typeName()}) AS {field.name}"
         for field in INDICATOR_VALUES
     ]
-
-
-def _place_in_files() -> Column:
-    """A number that grows along files named ``part-<task>-<job>-c<piece>...`` and their rows."""
-    name = F.col("_metadata.file_name")
-    task = F.substring_index(F.substring_index(name, "-", 2), "-", -1).cast("bigint")
-    piece = F.substring_index(F.substring_index(name, "-c", -1), ".", 1).cast("bigint")
-    place = F.shiftleft(task, 42) + F.shiftleft(piece, 32) + F.col("_metadata.row_index")
-    return place.alias("row_id")

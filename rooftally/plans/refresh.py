@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from rooftally.plans.derive import count_by_indicator, derive_indicators, for_each_indicator
 from rooftally.plans.indicators import INDICATORS
 from rooftally.plans.merge import merge_history, unmerged
-from rooftally.plans.ordering import in_dashboard_order
-from rooftally.plans.publish import PublishedTables, display_table
+from rooftally.plans.publish import PublishedTables
 from rooftally.plans.spec import Indicator, belongs_to
+from rooftally.plans.staging import ordered_table
 from rooftally.sources import files
 from rooftally.sources.extracts import Area, extract
 from rooftally.sources.tables import Tables, require_text_geoid
@@ -31,8 +31,7 @@ class Outcome:
 
     def table(self, indicator: Indicator) -> DataFrame:
         """One indicator's merged table, under its display headers and in dashboard order."""
-        own = self.merged.where(belongs_to([indicator]))
-        return display_table(in_dashboard_order(own, [indicator]), indicator)
+        return ordered_table(self.merged, indicator)
 
     def changes(self) -> DataFrame:
         """Per indicator, even an empty one: the rows stored, merged, added and dropped."""
@@ -101,15 +100,17 @@ class Refresher:
 
         With ``keep_equal_rows``, two observations that come out alike stay two rows.
         """
-        new_rows = self.derive(releases)
         if keep_equal_rows:
-            return self._finish(unmerged(new_rows), preview)
-        return self._finish(merge_history(new_rows, None, self.indicators), preview)
+            return self._finish(unmerged(self.derive(releases, drop_repeats=True)), preview)
+        return self._finish(merge_history(self.derive(releases), None, self.indicators), preview)
 
-    def derive(self, releases: Sequence[int] | None = None) -> DataFrame:
+    def derive(
+        self, releases: Sequence[int] | None = None, *, drop_repeats: bool = False
+    ) -> DataFrame:
         """The new rows of some or all stored releases, before any merge."""
+        observations = extract(self.source.observations, releases=releases, area=self.area)
         return derive_indicators(
-            extract(self.source.observations, releases=releases, area=self.area),
+            observations.distinct() if drop_repeats else observations,
             self.source.catalog,
             self.source.state_names,
             self.indicators,
@@ -129,5 +130,7 @@ class Refresher:
         return reduce(DataFrame.unionByName, parts)
 
     def _finish(self, merged: DataFrame, preview: bool) -> Outcome:
-        counts = {} if preview else self.target.publish(merged, self.indicators)
-        return Outcome(merged, self.indicators, counts)
+        if preview:
+            return Outcome(merged, self.indicators, {})
+        published = self.target.publish(merged, self.indicators)
+        return Outcome(published.rows, self.indicators, published.counts)

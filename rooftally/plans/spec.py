@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rooftally.codes import TRACT
-from rooftally.functions.text import mentions
+from rooftally.functions.labels import PERCENT_MARK
+from rooftally.functions.literals import is_one_of, sql_list
 from rooftally.schemas import DIMENSIONS, INDICATOR_VALUES, MEASURES
 
 
@@ -49,6 +50,13 @@ class Measure:
     header: str
     percent: bool | None = None
 
+    @property
+    def label_test(self) -> str:
+        """As SQL, whether a selected variable feeds this measure."""
+        if self.percent is None:
+            return "true"
+        return f"contains(label, '{PERCENT_MARK}') = {self.percent}"
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -125,23 +133,31 @@ class Indicator:
             ]
         )
 
-    def may_use(self) -> Column:
-        """The part of its selection that needs no label, and so can be pushed into the scan."""
-        wanted = (F.col("table_id") == self.table_id) & F.col("geo_level").isin(*self.levels)
-        return wanted & F.col("variable").isin(*self.codes) if self.codes else wanted
+    @property
+    def observation_test(self) -> str:
+        """As SQL, the part of its selection that needs no label, and so can reach the scan."""
+        return " AND ".join([*self._code_tests(), f"geo_level IN ({sql_list(self.levels)})"])
 
-    def uses_variable(self, table_id: Column, label: Column) -> Column:
-        """The part of its selection that is the same for every geography."""
-        wanted = (table_id == self.table_id) & mentions(
-            label, *self.label_has, unless=self.label_lacks
-        )
-        return wanted & F.col("variable").isin(*self.codes) if self.codes else wanted
+    @property
+    def variable_test(self) -> str:
+        """As SQL, the part of its selection that is the same for every geography."""
+        has = [f"contains(label, {sql_list([text])})" for text in self.label_has]
+        lacks = [f"NOT contains(label, {sql_list([text])})" for text in self.label_lacks]
+        return " AND ".join([*self._code_tests(), *has, *lacks])
+
+    def _code_tests(self) -> list[str]:
+        allowed = {"table_id": [self.table_id], "variable": self.codes}
+        return [f"{name} IN ({sql_list(values)})" for name, values in allowed.items() if values]
 
 
 def belongs_to(indicators: Iterable[Indicator]) -> Column:
     """Whether a row in the common layout is of one of ``indicators``."""
-    names = [indicator.name for indicator in indicators]
-    return F.col("indicator").isin(*names) if names else F.lit(False)
+    return is_one_of("indicator", (indicator.name for indicator in indicators))
+
+
+def may_feed(indicators: Iterable[Indicator]) -> Column:
+    """Whether an observation's table, level and code suit one of ``indicators``."""
+    return F.expr(" OR ".join(f"({indicator.observation_test})" for indicator in indicators))
 
 
 def has_trait(indicators: Sequence[Indicator], trait: Callable[[Indicator], bool]) -> Column:

@@ -7,8 +7,7 @@ from rooftally.functions.measures import DECIMALS, or_zero, rounded
 from rooftally.functions.periods import release_of
 from rooftally.functions.text import all_of
 from rooftally.operators.dedup import aggregate_by_key
-from rooftally.operators.joins import join_null_safe
-from rooftally.schemas import COMMON_LAYOUT, FIGURE_KEY, MEASURES
+from rooftally.schemas import FIGURE_KEY, MEASURES
 
 _AGREEMENT = 10.0**-DECIMALS
 
@@ -68,20 +67,23 @@ def audit_history(history: DataFrame, derived: DataFrame) -> DataFrame:
     Places that share a name give one figure many values on both sides. So that these are not all
     compared with each other, only values in the same or a bordering cell of a fine grid are joined.
     """
-    sources = derived.select(*COMMON_LAYOUT).distinct()
     cells = {f"{name}_cell": name for name in MEASURES}
-    nearby = sources
+    figure = ["figure_hash", "figure"]
+    sources = _by_figure(derived, *MEASURES).distinct()
+    counts = sources.groupBy(*figure).agg(F.count("*").alias("sources"))
     for cell, name in cells.items():
         reach = F.array(*(_grid_cell(F.col(name) + sign * _AGREEMENT) for sign in (-1, 1)))
-        nearby = nearby.withColumn(cell, F.explode(F.array_distinct(reach)))
-    candidates = aggregate_by_key(
-        nearby, [*FIGURE_KEY, *cells], F.collect_list(F.struct(*MEASURES)).alias("candidates")
+        sources = sources.withColumn(cell, F.explode(F.array_distinct(reach)))
+    candidates = sources.groupBy(*figure, *cells).agg(
+        F.collect_list(F.struct(*MEASURES)).alias("candidates")
     )
-    counts = sources.groupBy(*FIGURE_KEY).agg(F.count("*").alias("sources"))
 
-    stored = history.withColumns({cell: _grid_cell(F.col(name)) for cell, name in cells.items()})
-    stored = join_null_safe(stored, counts, FIGURE_KEY, "left")
-    stored = join_null_safe(stored, candidates, [*FIGURE_KEY, *cells], "left")
+    stored = (
+        _by_figure(history, "row_id", *MEASURES)
+        .join(counts, figure, "left")
+        .withColumns({cell: _grid_cell(F.col(name)) for cell, name in cells.items()})
+        .join(candidates, [*figure, *cells], "left")
+    )
     agrees = F.exists(
         "candidates", lambda source: all_of(_agree(source[name], F.col(name)) for name in MEASURES)
     )
@@ -89,14 +91,21 @@ def audit_history(history: DataFrame, derived: DataFrame) -> DataFrame:
         F.when(F.col("sources").isNull(), "no_source").when(agrees, "match").otherwise("differs")
     )
     return stored.select(
-        *("row_id", "indicator", "period"),
+        *("row_id", "figure.indicator", "figure.period"),
         or_zero(F.col("sources")).alias("sources"),
         status.alias("status"),
     )
 
 
+def _by_figure(rows: DataFrame, *columns: str) -> DataFrame:
+    """The key as a struct, in which nulls are equal, behind a hash that is quick to sort by."""
+    key = [F.xxhash64(*FIGURE_KEY).alias("figure_hash"), F.struct(*FIGURE_KEY).alias("figure")]
+    return rows.select(*key, *columns)
+
+
 def _grid_cell(value: Column) -> Column:
-    return F.rint(value / (10 * _AGREEMENT))
+    """A number for the value's cell; missing values share one."""
+    return F.xxhash64(F.rint(value / (10 * _AGREEMENT)))
 
 
 def _agree(one: Column, other: Column) -> Column:

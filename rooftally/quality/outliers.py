@@ -12,32 +12,41 @@ from rooftally.workspace import checkpoint
 MAD_TO_SIGMA = 1.4826
 SMALLEST_SPREAD = 1e-6
 
+_STEP = "struct<acs_year:int,previous:double,estimate:double>"
+
 
 def implausible_jumps(observations: DataFrame, threshold: float = 6.0) -> DataFrame:
     """The estimates whose change on the year is over ``threshold`` robust deviations from usual.
 
     Usual is the median change, in logarithms, of the same variable, release and geography level.
     """
-    # Each estimate counts once in its own release and once as the next one's predecessor.
-    years_on = F.col("years_on")
-    pairs = (
-        observations.where(F.col("estimate") > 0)
-        .withColumn("years_on", F.explode(F.lit([0, 1])))
-        .withColumn("acs_year", F.col("acs_year") + years_on)
-        .groupBy(*OBSERVATION_KEY, "geo_level")
-        .agg(
-            value_where(years_on == 1).alias("previous"),
-            value_where(years_on == 0).alias("estimate"),
-        )
-        .dropna(subset=["previous", "estimate"])
-    )
-    peers = ["acs_year", "geo_level", "variable"]
+    pairs = _year_on_year(observations.where(F.col("estimate") > 0))
+    # Sketching sorts by group, which is several times faster on one number than on three columns.
+    grouped = checkpoint(pairs.withColumn("peers", F.xxhash64("acs_year", "geo_level", "variable")))
     jump = F.log(F.col("estimate") / F.col("previous"))
     excess = jump - F.col("usual")
-    centred = with_exact_median(checkpoint(pairs), peers, jump, "usual")
+    centred = with_exact_median(grouped, "peers", jump, "usual")
     spread = F.when(F.col("spread") >= SMALLEST_SPREAD, F.col("spread"))
     return (
-        with_exact_median(centred, peers, F.abs(excess), "spread")
+        with_exact_median(centred, "peers", F.abs(excess), "spread")
         .select(*pairs.columns, (excess / (MAD_TO_SIGMA * spread)).alias("score"))
         .where(F.abs("score") > threshold)
     )
+
+
+def _year_on_year(observations: DataFrame) -> DataFrame:
+    """Each estimate beside that of the year before, shuffled as one row per series."""
+    years = sorted(row.acs_year for row in observations.select("acs_year").distinct().collect())
+    estimates = {year: value_where(F.col("acs_year") == year) for year in years}
+    steps = [
+        F.struct(F.lit(year), estimates[year - 1], estimates[year]).cast(_STEP)
+        for year in years
+        if year - 1 in estimates
+    ]
+    return (
+        observations.groupBy("geoid", "variable", "geo_level")
+        .agg(F.array(*steps).cast(f"array<{_STEP}>").alias("steps"))
+        .select("*", F.inline("steps"))
+        .dropna(subset=["previous", "estimate"])
+        .select(*OBSERVATION_KEY, "geo_level", "previous", "estimate")
+    )

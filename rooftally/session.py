@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Observations compress to about three bytes a row, so a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # The fourteen tables are written by near-identical plans, which can share compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.codes import PERIOD_YEARS, PLACE, TABLES_BY_LEVEL
+from rooftally.functions.literals import is_one_of
 from rooftally.functions.text import all_of, any_of, starts_with_any
 
 
@@ -37,7 +38,7 @@ def extract(
 ) -> DataFrame:
     """The observations that meet every restriction given, repeated fetches included."""
     allowed = {"acs_year": releases, "table_id": tables, "geo_level": levels, "variable": variables}
-    tests = [F.col(name).isin(*values) for name, values in allowed.items() if values is not None]
+    tests = [is_one_of(name, values) for name, values in allowed.items() if values is not None]
     return observations.where(all_of([*tests, area.covers()] if area else tests))
 
 
@@ -49,6 +50,6 @@ def releases_up_to(last: int, count: int = PERIOD_YEARS) -> range:
 def is_fetched_table() -> Column:
     """Whether an observation's table is one that dashboards fetch at its geography level."""
     return any_of(
-        (F.col("geo_level") == level) & F.col("table_id").isin(*tables)
+        (F.col("geo_level") == level) & is_one_of("table_id", tables)
         for level, tables in TABLES_BY_LEVEL.items()
     )

@@ -10,8 +10,8 @@ from rooftally.operators.joins import join_variables
 from rooftally.plans import indicators
 from rooftally.plans.dashboards import assign_to_dashboards
 from rooftally.plans.derive import map_rows, null_unlisted_brackets, select_observations
-from rooftally.plans.publish import display_table
 from rooftally.plans.spec import Indicator
+from rooftally.plans.staging import display_table
 from rooftally.schemas import DIMENSIONS, OBSERVATION_KEY
 from rooftally.sources.extracts import extract
 from rooftally.sources.tables import Tables

@@ -35,7 +35,8 @@ def owned_homes_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def folded_value_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each geography's value brackets, with the count and the percentage paired by label."""
     tables, label = Tables(spark, data_dir), F.col("label")
-    brackets = tables.catalog.where(mentions(label, codes.VALUE_FRAGMENT, unless=["Median"])).select(
+    is_bracket = mentions(label, codes.VALUE_FRAGMENT, unless=["Median"])
+    brackets = tables.catalog.where(is_bracket).select(
         *VARIABLE_KEY, segment(label, 4).alias("bracket"), is_percent(label).alias("is_percent")
     )
     rows = join_variables(extract(tables.observations, tables=[codes.HOUSING_PROFILE]), brackets)

@@ -26,7 +26,9 @@ TRACT_VALUES = schemas.schema(indicator=TEXT, geoid=TEXT, tract=TEXT, period=TEX
 _COUNTY_RELEASE = schemas.schema(acs_year=INT, state_fips=TEXT, county_fips=TEXT)
 READINESS = schemas.schema(_COUNTY_RELEASE, missing_tables=TEXTS, tracts=LONG, ready=BOOLEAN)
 _ARRIVALS = schemas.schema(_COUNTY_RELEASE, table_id=TEXT, tract=TEXT)
-_SELECTED = schemas.schema(schemas.OBSERVATIONS, indicator=TEXT, dim_1=TEXT, dim_2=TEXT, measure=INT)
+_SELECTED = schemas.schema(
+    schemas.OBSERVATIONS, indicator=TEXT, dim_1=TEXT, dim_2=TEXT, measure=INT
+)
 
 
 def load_extracts(extract_files: DataFrame, target: ExtractTables) -> DataStreamWriter:
