@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rooftally.codes import COUNTY, MEDIAN_GROSS_RENT, MEDIAN_HOME_VALUE, NATION, TRACT
 from rooftally.functions.measures import ratio
 from rooftally.operators.dedup import distinct_observations
+from rooftally.operators.joins import join_uneven
 from rooftally.operators.ranking import with_standings
 from rooftally.schemas import COUNTY_KEY, VARIABLE_KEY
 from rooftally.sources.extracts import extract
@@ -34,7 +35,7 @@ def classify_tracts(observations: DataFrame, release: int) -> DataFrame:
         "estimate",
         {"county": in_county, "national": ["variable"]},
     )
-    return tracts.join(counties, in_county, "left").select(
+    return join_uneven(tracts, counties, in_county, "left", spread_by="geoid").select(
         *("geoid", "variable", "estimate"),
         *(_quantile_class(F.col(name)).alias(f"{name}_class") for name in ("county", "national")),
         ratio(F.col("estimate"), F.col("county_estimate")).alias("county_ratio"),

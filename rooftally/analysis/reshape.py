@@ -8,7 +8,12 @@ from rooftally.functions import geography
 from rooftally.functions.labels import DIMENSION_SEGMENTS, is_percent, segment
 from rooftally.functions.measures import lenient_sum, or_zero, strict_sum, value_where
 from rooftally.operators.dedup import distinct_observations
-from rooftally.operators.joins import broadcast_if_small, join_variables, with_state_names
+from rooftally.operators.joins import (
+    broadcast_if_small,
+    join_uneven,
+    join_variables,
+    with_state_names,
+)
 from rooftally.schemas import OBSERVATION_KEY, VARIABLE_KEY
 from rooftally.sources.extracts import extract
 from rooftally.workspace import checkpoint
@@ -95,7 +100,7 @@ def name_geographies(observations: DataFrame, state_names: DataFrame) -> DataFra
     named = labelled.where(~is_tract)
     sharing = named.groupBy("label").agg(F.count_distinct("geoid").alias("shared_by"))
     return (
-        named.join(sharing, "label")
+        join_uneven(named, sharing, ["label"], spread_by="geoid")
         .unionByName(labelled.where(is_tract), allowMissingColumns=True)
         .select("geoid", "geo_name", "first_year", "last_year", "label", "safe_label", "shared_by")
     )

@@ -5,8 +5,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from rooftally.indicators.definitions import BY_NAME
 from rooftally.plans.export import export_csv
-from rooftally.plans.indicators import BY_NAME
 from rooftally.plans.publish import PublishedTables
 from rooftally.plans.refresh import Refresher
 from rooftally.registry import all_jobs

@@ -8,19 +8,19 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.exists(location) and store.getFileStatus(location).isFile()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    store, location = _locate(spark, folder)
+    store, location = locate(spark, folder)
     if not store.exists(location):
         return []
     return sorted(status.getPath().getName() for status in store.listStatus(location))
@@ -28,16 +28,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file named as ``DataFrame.inputFiles`` names it."""
-    store, location = _locate(spark, unquote(uri))
+    store, location = locate(spark, unquote(uri))
     return store.getFileStatus(location).getLen()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears all at once on any store; fails if it exists."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     store.create(location, False).close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

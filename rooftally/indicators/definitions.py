@@ -9,7 +9,7 @@ from rooftally.codes import COUNTY, HOUSING_PROFILE, PLACE, TRACT
 from rooftally.functions.categories import classify, if_else
 from rooftally.functions.labels import age_band, segment
 from rooftally.functions.text import remove_first, replace_first
-from rooftally.plans.spec import (
+from rooftally.indicators.spec import (
     NEWEST_BATCH,
     NEWEST_PERIOD,
     Dimension,

@@ -6,6 +6,7 @@ Each run writes to a new place in the shared folder and returns what a reader fi
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.codes import CURRENT_RELEASE
+from rooftally.ingest.channels import measure_progress
 from rooftally.ingest.corrections import corrected_table, upsert_corrections, version_history
 from rooftally.ingest.csv_extracts import ExtractTables, parse_extracts, rejected_lines
 from rooftally.ingest.responses import ResponseTables
@@ -37,6 +38,13 @@ def decode_survey_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.decoded.read()
 
 
+def delivery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a new release has arrived, measured by the geographies that the last one had."""
+    tables = Tables(spark, data_dir)
+    raw = (tables.read(name) for name in ("extract_files", "survey_responses"))
+    return measure_progress(*raw, tables.observations)
+
+
 def import_sheet_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move spreadsheet history into typed rows, and say of each row whether it was usable."""
     return import_sheets(Tables(spark, data_dir).read("sheet_rows"), new_folder(spark, "sheets"))

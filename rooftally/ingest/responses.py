@@ -13,6 +13,7 @@ from rooftally import schemas
 from rooftally.codes import COUNTY, PLACE, TRACT
 from rooftally.functions.text import parse_decimal
 from rooftally.ingest.store import DIVISIONS
+from rooftally.operators.columns import compute_once
 from rooftally.operators.dedup import greatest_per_key
 from rooftally.schemas import INT, LONG, OBSERVATION_KEY, TEXT
 from rooftally.sources.versioned import VersionedTable, gather_by
@@ -64,16 +65,15 @@ def split_responses(responses: DataFrame) -> DataFrame:
 
     A bad row has a ``reason`` and its raw ``content``.
     """
-    answers = responses.withColumn("table", _parse_table(F.col("body"))).withColumn(
-        "header", F.get("table", 0)
-    )
-    answers = answers.withColumns({"problem": _answer_problem(), "variables": _variables()})
+    answers = compute_once(responses, table=_parse_table(F.col("body")))
+    answers = compute_once(answers, header=F.get("table", 0))
+    answers = compute_once(answers, problem=_answer_problem(), variables=_variables())
     usable = F.when(F.col("problem").isNull(), F.col("table"))
-    arrays = (
-        answers.select("*", F.posexplode_outer(usable).alias("index", "cells"))
-        .where(F.col("index").isNull() | (F.col("index") > 0))
-        .withColumns({"geoid": _geoid(F.col("cells")), "geo_name": _cell(F.col("cells"), "NAME")})
-    )
+    arrays = compute_once(
+        answers.select("*", F.posexplode_outer(usable).alias("index", "cells")),
+        geoid=_geoid(F.col("cells")),
+        geo_name=_cell(F.col("cells"), "NAME"),
+    ).where("index IS NULL OR index > 0")
     reason = (
         F.when(F.col("problem").isNotNull(), F.col("problem"))
         .when(F.size("cells") != F.size("header"), "bad_length")
@@ -96,8 +96,7 @@ def to_observations(arrays: DataFrame) -> DataFrame:
         .withColumns({"estimate": _number("estimate_index"), "moe": _number("moe_index")})
         .select(*DECODED.names, "fetched_at", "array_no")
     )
-    newest = greatest_per_key(long_rows, OBSERVATION_KEY, ["fetched_at", "response_id", "array_no"])
-    return newest.select(*DECODED.names)
+    return greatest_per_key(long_rows, OBSERVATION_KEY, ["fetched_at", "response_id", "array_no"])
 
 
 def _parse_table(body: Column) -> Column:

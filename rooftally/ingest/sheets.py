@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rooftally import schemas
 from rooftally.functions.literals import text_array
 from rooftally.functions.text import any_of, matches_whole, parse_decimal
+from rooftally.indicators.definitions import INDICATORS
+from rooftally.indicators.spec import Indicator, belongs_to
 from rooftally.operators.columns import compute_once
-from rooftally.operators.joins import broadcast_if_small
-from rooftally.plans.indicators import INDICATORS
-from rooftally.plans.spec import Indicator, belongs_to
+from rooftally.operators.joins import join_uneven
 from rooftally.schemas import INDICATOR_VALUES, INT, LONG, MEASURES, TEXT, TEXTS
 from rooftally.sources.versioned import VersionedTable, gather_by
 
@@ -33,7 +33,7 @@ def parse_sheet_rows(
     headers = sheet_rows.where(F.col("row_no") == 1).select("tab_id", places.alias("places"))
     rows = sheet_rows.where((F.col("row_no") != 1) & (F.trim(F.array_join("cells", "")) != ""))
     texts = compute_once(
-        rows.join(broadcast_if_small(headers), "tab_id", "left"),
+        join_uneven(rows, headers, ["tab_id"], "left", spread_by="row_no"),
         **{name: _cell(name) for name in INDICATOR_VALUES.names},
     )
     numbers = {name: parse_decimal(F.translate(name, "$,%", "")) for name in MEASURES}

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally import files
 from rooftally.schemas import OBSERVATIONS
-from rooftally.sources import files
 from rooftally.sources.versioned import VersionedTable, gather_by
 
 DIVISIONS = ("acs_year", "table_id", "geo_level")

@@ -19,6 +19,7 @@ from rooftally.codes import COUNTY, HOMES_BY_VALUE, OWNED_HOMES, TRACT
 from rooftally.functions.measures import estimate_of
 from rooftally.operators.blocks import as_matrix, block_of, count_blocks
 from rooftally.operators.dedup import aggregate_by_key
+from rooftally.operators.joins import join_uneven
 from rooftally.schemas import COUNTY_KEY
 from rooftally.sources.extracts import extract
 from rooftally.workspace import checkpoint
@@ -78,7 +79,7 @@ def rake_brackets(
     weights = F.zip_with("start", "log_factors", lambda count, factor: count * F.exp(factor))
     scale = F.col("total") / F.aggregate("weights", F.lit(0.0), lambda total, part: total + part)
     units = (
-        tracts.join(fitted, _COUNTY)
+        join_uneven(tracts, fitted, _COUNTY, spread_by="geoid")
         .withColumn("weights", weights)
         .withColumn("scale", scale)
         .select("*", F.posexplode(F.lit(list(HOMES_BY_VALUE))).alias("bracket", "variable"))
@@ -100,7 +101,7 @@ def _fit_factors(
     finished = []
     for _ in range(max_passes):
         stepped = checkpoint(
-            tracts.join(counties.join(blocks, _COUNTY), _COUNTY)
+            join_uneven(tracts, counties.join(blocks, _COUNTY), _COUNTY, spread_by="geoid")
             .withColumn("block", block_of("geoid"))
             .groupBy(*_COUNTY, "block")
             .applyInArrow(_measure_block, f"{_STATE}, products array<double>")

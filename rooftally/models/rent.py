@@ -12,6 +12,7 @@ from rooftally.functions.measures import estimate_of, positive, ratio
 from rooftally.models.features import TEST, TRAIN, role, with_features
 from rooftally.models.profiles import PROFILE
 from rooftally.operators.dedup import aggregate_by_key
+from rooftally.operators.joins import join_uneven
 from rooftally.schemas import COUNTY_KEY
 from rooftally.sources.extracts import extract
 from rooftally.workspace import checkpoint
@@ -37,11 +38,8 @@ def impute_rents(observations: DataFrame, release: int) -> DataFrame:
         .groupBy(*COUNTY_KEY)
         .agg(F.max("rent").alias("county_rent"), F.max("price_level").alias("county_level"))
     )
-    tracts = checkpoint(
-        extract(geographies, levels=[TRACT])
-        .join(counties, list(COUNTY_KEY), "left")
-        .withColumn("role", role(F.col("rent"), "impute"))
-    )
+    tracts = extract(geographies, levels=[TRACT]).withColumn("role", role(F.col("rent"), "impute"))
+    tracts = checkpoint(join_uneven(tracts, counties, COUNTY_KEY, "left", spread_by="geoid"))
     inputs = {
         "level": F.coalesce("price_level", F.log("home_value"), "county_level"),
         "median_gap": F.tanh(F.log("home_value") - F.col("price_level")),

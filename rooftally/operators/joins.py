@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.files import file_size
+from rooftally.operators.blocks import count_blocks
 from rooftally.schemas import VARIABLE_KEY
-from rooftally.sources.files import file_size
+from rooftally.workspace import checkpoint
 
 BROADCAST_BYTES = 4 * 1024 * 1024
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 200_000
+# A key with more rows than this is spread over several tasks.
+ROWS_PER_SALT = 50_000
+_SALTED_KEYS = 10_000
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -31,6 +36,40 @@ def broadcast_if_few(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(summary) if summary.count() <= max_rows else summary
 
 
+def join_uneven(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that is cheap to count: broadcast if small, else salted."""
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how, spread_by=spread_by)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """An inner or left join that deals a busy key's ``rows`` out by ``spread_by``.
+
+    Only busy keys are salted, and their lookup rows copied, in proportion to their size. Spark's
+    own skew handling does not help where the lookup was just aggregated by the same keys.
+    """
+    # Keys are counted by their hash, which is narrow; a collision would just salt one key more.
+    rows, lookup = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    busy = count_blocks(rows, ["_hash"], ROWS_PER_SALT).toDF("_hash", "_salts").where("_salts > 1")
+    # The limit bounds the broadcast. Any other key is a tiny share of the rows and joins as it is.
+    busy = F.broadcast(checkpoint(busy.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    # The partition number separates rows that are copies of each other.
+    salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted, copies = (
+        side.join(busy, "_hash", "left").withColumn("_salt", value).drop("_hash", "_salts")
+        for side, value in ((rows, salt), (lookup, every_salt))
+    )
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_variables(rows: DataFrame, variables: DataFrame, how: str = "inner") -> DataFrame:
     """Join facts from the catalog by release and code, since releases renumber their codes."""
     return rows.join(broadcast_if_small(variables), list(VARIABLE_KEY), how)

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,32 +63,30 @@ def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
 def _search_cells(
     points: DataFrame, candidates: DataFrame, sample: pa.Table, depth: int, k: int, cell_rows: int
 ) -> DataFrame:
-    context = points.sparkSession.sparkContext
     cells = Cells.fit(as_matrix(sample["point"]), depth)
-    home = _home_cell(context.broadcast(cells))
+    home = _home_cell(cells)
     candidates = checkpoint(candidates.withColumn("cell", home))
     at_home = checkpoint(_search(points.withColumn("cell", home), candidates, k, cell_rows))
 
     extremes = candidates.groupBy("cell").agg(F.array(F.min("group"), F.max("group")).alias("ends"))
     held = extremes.select("cell", F.explode("ends").alias("group")).toArrow()
     cells = cells.holding(held["cell"].to_numpy(), held["group"].to_numpy())
-    nearby = _nearby_cells(context.broadcast((cells, sample)), k)
+    nearby = _nearby_cells(cells, sample, k)
     visits = checkpoint(at_home.withColumn("cell", F.explode(nearby)).drop("found"))
     return at_home.union(_search(visits, candidates, k, cell_rows))
 
 
-def _home_cell(cells: Broadcast) -> Column:
+def _home_cell(cells: Cells) -> Column:
     @F.arrow_udf("long")
     def home_cell(points: pa.Array) -> pa.Array:
-        return pa.array(cells.value.home(as_matrix(points)))
+        return pa.array(cells.home(as_matrix(points)))
 
     return home_cell("point")
 
 
-def _nearby_cells(cells_and_sample: Broadcast, k: int) -> Column:
+def _nearby_cells(cells: Cells, sample: pa.Table, k: int) -> Column:
     @F.arrow_udf("array<long>")
     def nearby_cells(point: pa.Array, group: pa.Array, radius: pa.Array) -> pa.Array:
-        cells, sample = cells_and_sample.value
         points, groups = as_matrix(point), np.array(group)
         radii = np.array(radius.fill_null(np.inf))
         # A point surrounded by its own group takes its radius from the sample.

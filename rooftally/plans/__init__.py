@@ -1 +1 @@
-"""The fourteen dashboard indicators: deriving, merging, ordering and publishing them."""
+"""Deriving the indicators, merging them into history, and publishing them."""

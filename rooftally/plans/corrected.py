@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally import schemas
+from rooftally.indicators.definitions import INDICATORS
+from rooftally.indicators.spec import belongs_to
 from rooftally.ingest.corrections import latest_corrections
 from rooftally.operators.joins import broadcast_if_few
 from rooftally.plans.derive import select_observations, summarize, with_geography
-from rooftally.plans.indicators import INDICATORS
-from rooftally.plans.spec import belongs_to
 from rooftally.schemas import COMMON_LAYOUT, OBSERVATION_KEY, OBSERVATIONS
 from rooftally.sources.versioned import VersionedTable
 from rooftally.workspace import checkpoint

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rooftally import schemas
 from rooftally.codes import PLACE
 from rooftally.ingest.sheets import OK, parse_sheet_rows, rejected_sheet_rows
-from rooftally.operators.joins import broadcast_if_few, join_on_prefix
+from rooftally.operators.joins import join_on_prefix, join_uneven
 from rooftally.plans.derive import select_observations, summarize
 from rooftally.plans.merge import merge_history
 from rooftally.plans.ordering import in_dashboard_order
@@ -38,11 +38,9 @@ def assign_to_dashboards(observations: DataFrame, dashboards: DataFrame) -> Data
     members = _members(places, "geo_name", is_place=True).distinct()
     members = checkpoint(members.union(_members(dashboards, "county_fips", is_place=False)))
     area = F.when(is_place, F.col("geo_name")).otherwise(F.col("county_fips"))
-    return (
-        observations.withColumns({"is_place": is_place, "area": area})
-        .join(broadcast_if_few(members), list(_AREA_KEY))
-        .select("dashboard_id", *observations.columns)
-    )
+    located = observations.withColumns({"is_place": is_place, "area": area})
+    covered = join_uneven(located, members, _AREA_KEY, spread_by="geoid")
+    return covered.select("dashboard_id", *observations.columns)
 
 
 def extract_for_dashboards(
@@ -85,32 +83,36 @@ class DashboardTables:
         return VersionedTable(self.spark, f"{self.folder}/dashboard_rows", schema, ["block"])
 
 
-def refresh_every_dashboard(
-    source: Tables, target: DashboardTables, release: int, *, preview: bool = True
-) -> DataFrame:
-    """Merge a release into each dashboard's spreadsheet history and return the merged rows.
-
-    A live run publishes them and sets the damaged spreadsheet rows aside in the same folder.
-    """
+def merge_dashboards(source: Tables, release: int) -> DataFrame:
+    """A release merged into the spreadsheet history of each dashboard, apart from all others."""
     observations = extract(source.observations, releases=[release])
     selected = select_observations(observations, source.catalog)
     covered = assign_to_dashboards(selected, source.dashboards)
     new_rows = summarize(covered, source.state_names, scope=_SCOPE)
 
-    sheet_rows = parse_sheet_rows(source.read("sheet_rows"))
     # A tab is already in dashboard order: each row counts as a batch older than the one above.
     history = (
-        sheet_rows.where(F.col("status") == OK)
+        parse_sheet_rows(source.read("sheet_rows"))
+        .where(F.col("status") == OK)
         .join(source.dashboards, "dashboard_id", "left_semi")
         .select(*DASHBOARD_ROWS.names, F.col("row_no").cast("bigint").alias("row_id"))
         .withColumn("batch", -F.col("row_id"))
     )
-    merged = merge_history(new_rows, history, scope=_SCOPE)
+    return merge_history(new_rows, history, scope=_SCOPE)
+
+
+def refresh_every_dashboard(
+    source: Tables, target: DashboardTables, release: int, *, preview: bool = True
+) -> DataFrame:
+    """Refresh all dashboards and return their rows.
+
+    A live run publishes them and sets the damaged spreadsheet rows aside in the same folder.
+    """
+    merged = merge_dashboards(source, release)
     if preview:
         return merged.to(DASHBOARD_ROWS)
-
-    rejected = sheet_rows.where(F.col("status") != OK)
-    rejected_sheet_rows(target.spark, target.folder).replace(rejected)
+    damaged = parse_sheet_rows(source.read("sheet_rows")).where(F.col("status") != OK)
+    rejected_sheet_rows(target.spark, target.folder).replace(damaged)
     target.publish(merged)
     return target.rows()
 

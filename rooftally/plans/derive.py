@@ -19,9 +19,9 @@ from rooftally.functions.labels import table_of
 from rooftally.functions.literals import sql_list, text_array
 from rooftally.functions.measures import lenient_sum, or_zero, strict_sum
 from rooftally.functions.periods import period_label
+from rooftally.indicators.definitions import INDICATORS, MAP_INDICATORS
+from rooftally.indicators.spec import Indicator, Total, belongs_to, has_trait, may_feed
 from rooftally.operators.joins import join_variables, with_state_names
-from rooftally.plans.indicators import INDICATORS, MAP_INDICATORS
-from rooftally.plans.spec import Indicator, Total, belongs_to, has_trait, may_feed
 from rooftally.schemas import (
     COMMON_LAYOUT,
     DIMENSIONS,
@@ -46,6 +46,15 @@ def derive_indicators(
     return summarize(selected, state_names, indicators, scope=scope, anchored_names=anchored_names)
 
 
+def derive_by_geoid(
+    observations: DataFrame, catalog: DataFrame, state_names: DataFrame
+) -> DataFrame:
+    """All indicators keyed by identifier and under safe names, so namesakes are never combined."""
+    keyed = observations.withColumn("own_geoid", F.col("geoid"))
+    rows = derive_indicators(keyed, catalog, state_names, scope=["own_geoid"], anchored_names=True)
+    return rows.withColumn("geoid", F.col("own_geoid")).select(*COMMON_LAYOUT).distinct()
+
+
 def select_observations(
     observations: DataFrame, catalog: DataFrame, indicators: Sequence[Indicator] = INDICATORS
 ) -> DataFrame:

@@ -1,16 +1,18 @@
-"""CSV copies of the indicator histories, for dashboards that read plain files."""
+"""Indicator tables as CSV files and as spreadsheet tabs, for dashboards that read those."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rooftally.functions.literals import text_array
+from rooftally.indicators.definitions import INDICATORS
+from rooftally.indicators.spec import Indicator, belongs_to
 from rooftally.operators.ranking import cut_into_slices, number_rows
-from rooftally.plans.indicators import INDICATORS
 from rooftally.plans.merge import newest_copy
 from rooftally.plans.ordering import in_dashboard_order
-from rooftally.plans.spec import Indicator, belongs_to
 from rooftally.plans.staging import display_table, side_by_side
-from rooftally.schemas import COMMON_LAYOUT
+from rooftally.schemas import COMMON_LAYOUT, INDICATOR_VALUES, MEASURES, SHEET_ROWS
 
 # Standard CSV: quotes are doubled, not escaped with a backslash, and spaces are data.
 CSV_OPTIONS = {
@@ -49,3 +51,30 @@ def read_export(spark: SparkSession, folder: str, indicator: Indicator) -> DataF
     reader = spark.read.schema(indicator.schema).options(**CSV_OPTIONS, multiLine=True)
     # An empty field is still read as null, but a quoted empty text no longer is.
     return reader.option("nullValue", "\0").csv(f"{folder}/{indicator.name}")
+
+
+def as_sheet_rows(merged: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
+    """Dashboards' merged rows as the text of one tab each per indicator, headers in row 1."""
+    ordered = in_dashboard_order(merged, indicators, scope=["dashboard_id"])
+    tab = ["dashboard_id", "indicator"]
+    texts = (
+        number_rows(cut_into_slices(ordered.select("dashboard_id", *COMMON_LAYOUT)), tab)
+        .withColumns({name: _number_text(F.col(name)) for name in MEASURES})
+        .fillna("", INDICATOR_VALUES.names)
+    )
+    headers = [F.when(belongs_to([spec]), text_array(spec.headers.values())) for spec in indicators]
+    values = [F.when(belongs_to([spec]), F.array(*spec.headers)) for spec in indicators]
+    # A tab's first row brings the header row along.
+    row_numbers = F.expr("if(position = 1, array(1, 2), array(position + 1))")
+    cells = F.when(F.col("row_no") == 1, F.coalesce(*headers)).otherwise(F.coalesce(*values))
+    return (
+        texts.withColumn("row_no", F.explode(row_numbers))
+        .withColumns({"tab_id": F.xxhash64(*tab), "cells": cells})
+        .to(SHEET_ROWS)
+    )
+
+
+def _number_text(value: Column) -> Column:
+    """A number without loss, and without ``.0`` if it is whole."""
+    whole = value.try_cast("bigint")
+    return F.when(whole == value, whole.cast("string")).otherwise(value.cast("string"))

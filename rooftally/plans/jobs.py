@@ -4,22 +4,27 @@ Each run publishes to a new place in the shared folder and returns what a reader
 keep one set of tables up to date, use ``Refresher`` or the command line.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.codes import COUNTY, CURRENT_RELEASE, HOUSING_PROFILE
 from rooftally.functions.periods import period_label
-from rooftally.plans import indicators
+from rooftally.indicators import definitions
+from rooftally.indicators.spec import Indicator
+from rooftally.ingest.channels import newest_delivered
 from rooftally.plans.corrected import change_set_table, indicator_changes
 from rooftally.plans.dashboards import (
     DashboardTables,
     extract_for_dashboards,
+    merge_dashboards,
     refresh_every_dashboard,
 )
-from rooftally.plans.export import export_csv
+from rooftally.plans.derive import derive_by_geoid
+from rooftally.plans.export import as_sheet_rows, export_csv
 from rooftally.plans.publish import PublishedTables
 from rooftally.plans.refresh import Refresher
-from rooftally.plans.spec import Indicator
 from rooftally.sources.extracts import extract, releases_up_to
 from rooftally.sources.tables import Tables
 from rooftally.sources.versioned import gather_by
@@ -44,6 +49,20 @@ def refresh_release_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.catch_up(preview=False).growth(run.source.observations)
 
 
+def refresh_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take a new release all the way from raw extracts and answers to the published tables."""
+    run = new_refresher(spark, data_dir)
+    raw = (run.source.read(name) for name in ("extract_files", "survey_responses"))
+    replace(run, observations=newest_delivered(*raw)).catch_up(preview=False)
+    return run.target.rows()
+
+
+def indicators_by_geoid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every release's indicators keyed by GEOID, for nationwide use where places share names."""
+    tables = Tables(spark, data_dir)
+    return derive_by_geoid(tables.observations, tables.catalog, tables.state_names)
+
+
 def backfill_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all indicators from the last five releases, leaving no outdated value behind."""
     run = new_refresher(spark, data_dir)
@@ -53,9 +72,9 @@ def backfill_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disability_by_poverty_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild poverty by disability from five releases, with one row for every observation."""
-    run = new_refresher(spark, data_dir, indicators.DISABILITY_BY_POVERTY)
+    run = new_refresher(spark, data_dir, definitions.DISABILITY_BY_POVERTY)
     run.backfill(releases_up_to(CURRENT_RELEASE), preview=False, keep_equal_rows=True)
-    return _read_back(run.target, indicators.DISABILITY_BY_POVERTY)
+    return _read_back(run.target, definitions.DISABILITY_BY_POVERTY)
 
 
 def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +83,11 @@ def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_every_dashboard(Tables(spark, data_dir), target, CURRENT_RELEASE, preview=False)
 
 
+def dashboard_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dashboard's refreshed tables as spreadsheet tabs, for those that still read sheets."""
+    return as_sheet_rows(merge_dashboards(Tables(spark, data_dir), CURRENT_RELEASE))
+
+
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dashboard's yearly extract: its county, its tracts and the places it names."""
     tables = Tables(spark, data_dir)
@@ -107,78 +131,78 @@ def refresh_corrected_indicators(spark: SparkSession, data_dir: str) -> DataFram
 
 def income_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh owner and renter households by income bracket, as counts and percentages."""
-    return _refresh_one(spark, data_dir, indicators.INCOME_BY_TENURE)
+    return _refresh_one(spark, data_dir, definitions.INCOME_BY_TENURE)
 
 
 def income_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh each county's median household income by age of householder."""
-    return _refresh_one(spark, data_dir, indicators.INCOME_BY_AGE)
+    return _refresh_one(spark, data_dir, definitions.INCOME_BY_AGE)
 
 
 def disability_by_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the poverty status of each county's people with and without a disability."""
-    return _refresh_one(spark, data_dir, indicators.DISABILITY_BY_POVERTY)
+    return _refresh_one(spark, data_dir, definitions.DISABILITY_BY_POVERTY)
 
 
 def housing_by_tenure_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the owned and rented shares of the homes in each county and place."""
-    return _refresh_one(spark, data_dir, indicators.HOUSING_BY_TENURE_TYPE)
+    return _refresh_one(spark, data_dir, definitions.HOUSING_BY_TENURE_TYPE)
 
 
 def total_housing_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the number of homes in each county and place."""
-    return _refresh_one(spark, data_dir, indicators.TOTAL_HOUSING_UNITS)
+    return _refresh_one(spark, data_dir, definitions.TOTAL_HOUSING_UNITS)
 
 
 def median_home_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the median home value of each county and place."""
-    return _refresh_one(spark, data_dir, indicators.MEDIAN_HOME_VALUE)
+    return _refresh_one(spark, data_dir, definitions.MEDIAN_HOME_VALUE)
 
 
 def median_home_value_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the table behind the map of median home values."""
-    return _refresh_one(spark, data_dir, indicators.MEDIAN_HOME_VALUE_BY_TRACT)
+    return _refresh_one(spark, data_dir, definitions.MEDIAN_HOME_VALUE_BY_TRACT)
 
 
 def median_gross_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the median gross rent of each county and place."""
-    return _refresh_one(spark, data_dir, indicators.MEDIAN_GROSS_RENT)
+    return _refresh_one(spark, data_dir, definitions.MEDIAN_GROSS_RENT)
 
 
 def median_gross_rent_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the table behind the map of median gross rents."""
-    return _refresh_one(spark, data_dir, indicators.MEDIAN_GROSS_RENT_BY_TRACT)
+    return _refresh_one(spark, data_dir, definitions.MEDIAN_GROSS_RENT_BY_TRACT)
 
 
 def owner_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh owned homes by value bracket, as percentages and counts, per county and place."""
-    return _refresh_one(spark, data_dir, indicators.OWNER_VALUE_DISTRIBUTION)
+    return _refresh_one(spark, data_dir, definitions.OWNER_VALUE_DISTRIBUTION)
 
 
 def renter_burden_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh each county's renters who pay 30 percent or more of income, by income bracket."""
-    return _refresh_one(spark, data_dir, indicators.RENTER_BURDEN_BY_INCOME)
+    return _refresh_one(spark, data_dir, definitions.RENTER_BURDEN_BY_INCOME)
 
 
 def cost_burden_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the cost-burdened share of renters and owners; of two values the larger stays."""
-    return _refresh_one(spark, data_dir, indicators.COST_BURDEN_BY_TENURE)
+    return _refresh_one(spark, data_dir, definitions.COST_BURDEN_BY_TENURE)
 
 
 def units_by_decade_built(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh each county's homes by the decade they were built."""
-    return _refresh_one(spark, data_dir, indicators.UNITS_BY_DECADE_BUILT)
+    return _refresh_one(spark, data_dir, definitions.UNITS_BY_DECADE_BUILT)
 
 
 def units_by_move_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh each county's occupied homes by when the householder moved in."""
-    return _refresh_one(spark, data_dir, indicators.UNITS_BY_MOVE_IN_PERIOD)
+    return _refresh_one(spark, data_dir, definitions.UNITS_BY_MOVE_IN_PERIOD)
 
 
 def new_refresher(spark: SparkSession, data_dir: str, *only: Indicator) -> Refresher:
     """A refresher from ``data_dir`` to a new folder, for some indicators or else for all."""
     target = PublishedTables(spark, new_folder(spark, "indicators"))
-    return Refresher(Tables(spark, data_dir), target, only or indicators.INDICATORS)
+    return Refresher(Tables(spark, data_dir), target, only or definitions.INDICATORS)
 
 
 def _refresh_one(spark: SparkSession, data_dir: str, indicator: Indicator) -> DataFrame:

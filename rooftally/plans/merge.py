@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.plans.indicators import INDICATORS
-from rooftally.plans.spec import Indicator, Merge, belongs_to, has_trait
+from rooftally.indicators.definitions import INDICATORS
+from rooftally.indicators.spec import Indicator, Merge, belongs_to, has_trait
 from rooftally.schemas import COMMON_LAYOUT, FIGURE_KEY, INDICATOR_VALUES
 
 # Stored batches are 32-bit numbers. New rows get one above them all, higher for later releases.

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.categories import bracket_rank
-from rooftally.plans.indicators import INDICATORS
-from rooftally.plans.spec import Indicator, SortKey, belongs_to
+from rooftally.indicators.definitions import INDICATORS
+from rooftally.indicators.spec import Indicator, SortKey, belongs_to
 from rooftally.schemas import INDICATOR_VALUES
 
 

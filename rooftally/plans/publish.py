@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.indicators.definitions import INDICATORS
+from rooftally.indicators.spec import Indicator
 from rooftally.plans.derive import count_by_indicator
-from rooftally.plans.indicators import INDICATORS
-from rooftally.plans.spec import Indicator
 from rooftally.plans.staging import StagedRows, side_by_side
 from rooftally.schemas import INDICATOR_VALUES
 from rooftally.sources.tables import require_text_geoid

@@ -10,13 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftally import files
+from rooftally.indicators.definitions import INDICATORS
+from rooftally.indicators.spec import Indicator, belongs_to
 from rooftally.plans.derive import count_by_indicator, derive_indicators, for_each_indicator
-from rooftally.plans.indicators import INDICATORS
 from rooftally.plans.merge import merge_history, unmerged
 from rooftally.plans.publish import PublishedTables
-from rooftally.plans.spec import Indicator, belongs_to
 from rooftally.plans.staging import ordered_table
-from rooftally.sources import files
 from rooftally.sources.extracts import Area, extract
 from rooftally.sources.tables import Tables, require_text_geoid
 
@@ -70,7 +70,8 @@ class Refresher:
     """Derives indicators from ``source`` and publishes them to ``target``.
 
     ``area`` narrows the observations to one county and its places. ``anchored_names`` switches to
-    the safer display names of ``functions.geography.anchored_name``.
+    the safer display names of ``functions.geography.anchored_name``. ``observations``, such as
+    corrected or freshly delivered ones, take the place of those in ``source``.
     """
 
     source: Tables
@@ -78,6 +79,7 @@ class Refresher:
     indicators: Sequence[Indicator] = INDICATORS
     area: Area | None = None
     anchored_names: bool = False
+    observations: DataFrame | None = None
 
     def refresh(self, release: int, *, preview: bool = True) -> Outcome:
         """The yearly run: merge one release into each indicator's history."""
@@ -108,7 +110,8 @@ class Refresher:
         self, releases: Sequence[int] | None = None, *, drop_repeats: bool = False
     ) -> DataFrame:
         """The new rows of some or all stored releases, before any merge."""
-        observations = extract(self.source.observations, releases=releases, area=self.area)
+        observations = self.source.observations if self.observations is None else self.observations
+        observations = extract(observations, releases=releases, area=self.area)
         return derive_indicators(
             observations.distinct() if drop_repeats else observations,
             self.source.catalog,

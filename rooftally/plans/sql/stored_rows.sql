@@ -1,2 +1,2 @@
 -- The history of the fourteen indicators in the common layout.
-SELECT * EXCLUDE (row_id, batch) FROM (${stored_history})
+SELECT * EXCLUDE (row_id, batch) FROM (${used_history})

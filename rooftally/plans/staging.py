@@ -8,8 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftally.indicators.spec import Indicator, belongs_to
 from rooftally.plans.ordering import sort_keys
-from rooftally.plans.spec import Indicator, belongs_to
 from rooftally.workspace import new_folder
 
 Result = TypeVar("Result")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.labels import table_of
 from rooftally.functions.text import any_of
+from rooftally.indicators.definitions import INDICATORS
+from rooftally.indicators.spec import Indicator, belongs_to
 from rooftally.operators.dedup import distinct_observations
 from rooftally.operators.joins import broadcast_if_small, join_variables
 from rooftally.plans.derive import for_each_indicator, null_unlisted_brackets, select_observations
-from rooftally.plans.indicators import INDICATORS
-from rooftally.plans.spec import Indicator, belongs_to
 from rooftally.schemas import DIMENSIONS, OBSERVATION_KEY, VARIABLE_KEY
 
 

@@ -7,7 +7,9 @@ from rooftally.functions.measures import DECIMALS, or_zero, rounded
 from rooftally.functions.periods import release_of
 from rooftally.functions.text import all_of
 from rooftally.operators.dedup import aggregate_by_key
+from rooftally.operators.joins import join_salted, join_uneven
 from rooftally.schemas import FIGURE_KEY, MEASURES
+from rooftally.workspace import checkpoint
 
 _AGREEMENT = 10.0**-DECIMALS
 
@@ -64,28 +66,32 @@ def find_gaps(history: DataFrame, last_release: int) -> DataFrame:
 def audit_history(history: DataFrame, derived: DataFrame) -> DataFrame:
     """For each history row: how many ``derived`` rows show its figure, and whether one agrees.
 
-    Places that share a name give one figure many values on both sides. So that these are not all
-    compared with each other, only values in the same or a bordering cell of a fine grid are joined.
+    Most figures have one source. Places that share a name give a figure many values on both sides;
+    of those, only values in the same or a bordering cell of a fine grid are compared.
     """
-    cells = {f"{name}_cell": name for name in MEASURES}
     figure = ["figure_hash", "figure"]
-    sources = _by_figure(derived, *MEASURES).distinct()
-    counts = sources.groupBy(*figure).agg(F.count("*").alias("sources"))
+    sources = checkpoint(_by_figure(derived, *MEASURES).distinct())
+    summaries = sources.groupBy(*figure).agg(
+        F.count("*").alias("sources"),
+        F.struct(*(F.max(name).alias(name) for name in MEASURES)).alias("sole_source"),
+    )
+    shared = sources.groupBy("figure_hash").count().where("count > 1")
+    rivals = sources.join(shared, "figure_hash", "left_semi")
+    cells = {f"{name}_cell": name for name in MEASURES}
     for cell, name in cells.items():
         reach = F.array(*(_grid_cell(F.col(name) + sign * _AGREEMENT) for sign in (-1, 1)))
-        sources = sources.withColumn(cell, F.explode(F.array_distinct(reach)))
-    candidates = sources.groupBy(*figure, *cells).agg(
-        F.collect_list(F.struct(*MEASURES)).alias("candidates")
+        rivals = rivals.withColumn(cell, F.explode(F.array_distinct(reach)))
+    nearby = checkpoint(
+        rivals.groupBy(*figure, *cells).agg(F.collect_list(F.struct(*MEASURES)).alias("nearby"))
     )
 
-    stored = (
-        _by_figure(history, "row_id", *MEASURES)
-        .join(counts, figure, "left")
-        .withColumns({cell: _grid_cell(F.col(name)) for cell, name in cells.items()})
-        .join(candidates, [*figure, *cells], "left")
-    )
+    stored = _by_figure(history, "row_id", *MEASURES)
+    stored = join_salted(stored, summaries, figure, "left", spread_by="row_id")
+    stored = stored.withColumns({cell: _grid_cell(F.col(name)) for cell, name in cells.items()})
+    stored = join_uneven(stored, nearby, [*figure, *cells], "left", spread_by="row_id")
+    candidates = F.when(F.col("sources") == 1, F.array("sole_source")).otherwise(F.col("nearby"))
     agrees = F.exists(
-        "candidates", lambda source: all_of(_agree(source[name], F.col(name)) for name in MEASURES)
+        candidates, lambda source: all_of(_agree(source[name], F.col(name)) for name in MEASURES)
     )
     status = (
         F.when(F.col("sources").isNull(), "no_source").when(agrees, "match").otherwise("differs")

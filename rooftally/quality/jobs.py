@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.codes import CURRENT_RELEASE
 from rooftally.plans.derive import derive_indicators
-from rooftally.quality import catalog, coverage, history, outliers, sums
+from rooftally.quality import catalog, coverage, dashboards, history, outliers, reliability, sums
 from rooftally.sources.extracts import extract
 from rooftally.sources.tables import Tables
 
@@ -82,3 +82,21 @@ def history_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_jump_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates that jump implausibly from one release to the next."""
     return outliers.implausible_jumps(Tables(spark, data_dir).observations)
+
+
+def indicator_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charts that rest on estimates too noisy to show without a warning."""
+    tables = Tables(spark, data_dir)
+    return reliability.rate_reliability(tables.observations, tables.catalog)
+
+
+def dashboard_scope_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each dashboard's scope finds, since a mistyped county or place just yields no rows."""
+    tables = Tables(spark, data_dir)
+    return dashboards.check_scopes(tables.observations, tables.dashboards, CURRENT_RELEASE)
+
+
+def sheet_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spreadsheet history checked against the central history, before the sheets are retired."""
+    tables = Tables(spark, data_dir)
+    return dashboards.audit_sheets(tables.read("sheet_rows"), tables.history)

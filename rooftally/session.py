@@ -8,6 +8,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One county can hold a third of all rows: split its join partitions even where that costs
     # the following stage a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",

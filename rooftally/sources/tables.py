@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally import files
 from rooftally.schemas import CODE_SETS, INDICATOR_HISTORY, INPUT_TABLES, OBSERVATIONS, TEXT
-from rooftally.sources import files
 
 
 @dataclass(frozen=True)

@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rooftally import schemas
+from rooftally import files, schemas
 from rooftally.operators.dedup import greatest_per_key
-from rooftally.sources import files
 
 VERSION = "version"
 _WHOLE = "whole"

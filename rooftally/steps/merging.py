@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.codes import CURRENT_RELEASE
+from rooftally.indicators.definitions import INCOME_BY_TENURE, INDICATORS, MAP_INDICATORS
+from rooftally.indicators.spec import NEWEST_BATCH, NEWEST_PERIOD, Indicator, Merge
 from rooftally.operators.dedup import greatest_per_key
 from rooftally.operators.ranking import cut_into_slices, number_rows
-from rooftally.plans.indicators import INCOME_BY_TENURE, INDICATORS, MAP_INDICATORS
 from rooftally.plans.jobs import new_refresher
 from rooftally.plans.merge import stack, stored_rows
 from rooftally.plans.ordering import in_dashboard_order
-from rooftally.plans.spec import NEWEST_BATCH, NEWEST_PERIOD, Indicator, Merge
 from rooftally.schemas import COMMON_LAYOUT, FIGURE_KEY
 from rooftally.sources.extracts import releases_up_to
 from rooftally.sources.tables import Tables

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rooftally.codes import COST_BURDEN_SHARES, INCOME_BRACKETS
 from rooftally.functions import categories, geography, labels, periods, text
+from rooftally.indicators.definitions import COST_BURDEN_BY_TENURE
 from rooftally.operators.joins import join_variables, with_state_names
-from rooftally.plans.indicators import COST_BURDEN_BY_TENURE
 from rooftally.schemas import OBSERVATION_KEY, VARIABLE_KEY
 from rooftally.sources.tables import Tables
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from rooftally import codes
 from rooftally.functions.categories import classify
 from rooftally.functions.text import mentions
+from rooftally.indicators import definitions
+from rooftally.indicators.spec import Indicator
 from rooftally.operators.joins import join_variables
-from rooftally.plans import indicators
 from rooftally.plans.dashboards import assign_to_dashboards
 from rooftally.plans.derive import map_rows, null_unlisted_brackets, select_observations
-from rooftally.plans.spec import Indicator
 from rooftally.plans.staging import display_table
 from rooftally.schemas import DIMENSIONS, OBSERVATION_KEY
 from rooftally.sources.extracts import extract
@@ -24,19 +24,19 @@ def home_value_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenure_share_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations of either of two codes: the owned and the rented share of homes."""
-    wanted = indicators.HOUSING_BY_TENURE_TYPE.codes
+    wanted = definitions.HOUSING_BY_TENURE_TYPE.codes
     return extract(Tables(spark, data_dir).observations, variables=wanted)
 
 
 def poverty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations whose label mentions both the poverty level and disability."""
-    fragments = indicators.DISABILITY_BY_POVERTY.label_has
+    fragments = definitions.DISABILITY_BY_POVERTY.label_has
     return _labelled_like(Tables(spark, data_dir), mentions(F.col("label"), *fragments))
 
 
 def building_age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations whose label gives a building period but is not a percentage."""
-    spec = indicators.UNITS_BY_DECADE_BUILT
+    spec = definitions.UNITS_BY_DECADE_BUILT
     wanted = mentions(F.col("label"), *spec.label_has, unless=spec.label_lacks)
     return _labelled_like(Tables(spark, data_dir), wanted)
 
@@ -73,14 +73,14 @@ def published_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_with_headers(
-    spark: SparkSession, data_dir: str, indicator: Indicator = indicators.OWNER_VALUE_DISTRIBUTION
+    spark: SparkSession, data_dir: str, indicator: Indicator = definitions.OWNER_VALUE_DISTRIBUTION
 ) -> DataFrame:
     """One indicator's history under its display headers."""
     return display_table(Tables(spark, data_dir).history, indicator)
 
 
 def rows_per_figure(
-    spark: SparkSession, data_dir: str, indicator: Indicator = indicators.INCOME_BY_TENURE
+    spark: SparkSession, data_dir: str, indicator: Indicator = definitions.INCOME_BY_TENURE
 ) -> DataFrame:
     """How many rows a display table has for each value of its leading, descriptive columns."""
     table = history_with_headers(spark, data_dir, indicator)

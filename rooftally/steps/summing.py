@@ -9,9 +9,9 @@ from rooftally.functions.labels import is_percent, segment
 from rooftally.functions.measures import lenient_sum, strict_sum
 from rooftally.functions.periods import period_label
 from rooftally.functions.text import mentions
+from rooftally.indicators.definitions import COST_BURDEN_BY_TENURE
 from rooftally.operators.dedup import distinct_observations
 from rooftally.operators.joins import join_variables
-from rooftally.plans.indicators import COST_BURDEN_BY_TENURE
 from rooftally.schemas import VARIABLE_KEY
 from rooftally.sources.extracts import extract
 from rooftally.sources.tables import Tables

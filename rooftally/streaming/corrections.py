@@ -11,7 +11,7 @@ from rooftally.operators.dedup import distinct_observations
 from rooftally.operators.joins import broadcast_if_few
 from rooftally.schemas import DATE, DOUBLE, INT, LONG, OBSERVATION_KEY, TEXT, TIMESTAMP
 from rooftally.sources.versioned import KeyedTable, VersionedTable
-from rooftally.streaming.running import for_each_batch, upserting
+from rooftally.streaming.running import first_deliveries, for_each_batch, upserting
 
 _DAY_MICROS = 24 * 60 * 60 * 10**6
 
@@ -34,8 +34,7 @@ ALERTS = schemas.schema(
 def track_current_values(corrections: DataFrame, folder: str) -> DataStreamWriter:
     """Keep each corrected estimate's last issued value, and how often it has been revised."""
     current = (
-        corrections.select(*OBSERVATION_KEY, *ISSUE_ORDER, "estimate", "moe")
-        .dropDuplicates(["correction_id"])
+        first_deliveries(corrections.select(*OBSERVATION_KEY, *ISSUE_ORDER, "estimate", "moe"))
         .groupBy("geoid", "variable", "acs_year")
         .agg(
             F.max(F.struct(*ISSUE_ORDER, "estimate", "moe")).alias("latest"),
@@ -70,7 +69,7 @@ def count_activity(corrections: DataFrame, folder: str) -> DataStreamWriter:
         (is_correction & (received - issued > _DAY_MICROS)).alias("is_late"),
     )
     counts = (
-        events.dropDuplicates([*_DAILY.names, "correction_id", "geoid"])
+        first_deliveries(events)
         .groupBy(*_DAILY.names)
         .agg(
             F.count("correction_id").alias("corrections"),

@@ -6,18 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rooftally import schemas
 from rooftally.codes import COUNTY, TRACT
+from rooftally.indicators.definitions import INDICATORS, MAP_INDICATORS
+from rooftally.indicators.spec import belongs_to
 from rooftally.ingest.csv_extracts import ExtractTables
 from rooftally.operators.joins import join_null_safe
 from rooftally.plans.derive import map_rows, select_observations, summarize
-from rooftally.plans.indicators import INDICATORS, MAP_INDICATORS
 from rooftally.plans.merge import merge_history
 from rooftally.plans.publish import PublishedTables
-from rooftally.plans.spec import belongs_to
 from rooftally.schemas import BOOLEAN, DOUBLE, INT, LONG, OBSERVATION_KEY, TEXT, TEXTS
 from rooftally.sources.extracts import extract
 from rooftally.sources.tables import Tables
 from rooftally.sources.versioned import KeyedTable, VersionedTable
-from rooftally.streaming.running import for_each_batch, resumable
+from rooftally.streaming.running import first_deliveries, for_each_batch, resumable
 
 # The county tables that some indicator needs.
 REQUIRED_TABLES = sorted({spec.table_id for spec in INDICATORS if COUNTY in spec.levels})
@@ -64,12 +64,12 @@ def append_tract_values(
 ) -> DataStreamWriter:
     """Append each tract map value once, unless ``history`` already holds that very row."""
     names = {"geography": "tract", "measure_1": "value"}
-    known = history.where(belongs_to(MAP_INDICATORS)).withColumnsRenamed(names)
-    values = map_rows(observations).withColumnsRenamed(names).select(*TRACT_VALUES.names)
-    unseen = join_null_safe(
-        values, known.select(*TRACT_VALUES.names).distinct(), TRACT_VALUES.names, "left_anti"
+    known, values = (
+        rows.withColumnsRenamed(names).select(*TRACT_VALUES.names)
+        for rows in (history.where(belongs_to(MAP_INDICATORS)), map_rows(observations))
     )
-    writer = resumable(unseen.dropDuplicates(), folder).format("parquet").partitionBy("indicator")
+    unseen = join_null_safe(first_deliveries(values), known.distinct(), values.columns, "left_anti")
+    writer = resumable(unseen, folder).format("parquet").partitionBy("indicator")
     return writer.option("path", f"{folder}/tract_values")
 
 

@@ -1,15 +1,16 @@
 """Reading a landing folder as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rooftally.sources import files
+from rooftally import files
 from rooftally.sources.versioned import KeyedTable
 
-# Bounding a batch also bounds how many copies of one row can reach a task's state at once.
+# A backlog is worked off in batches of this size, so that a crash repeats little.
 BATCH_BYTES = 64 * 2**30
 
 
@@ -27,6 +28,21 @@ def read_stream(
     return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however often and however late it comes again.
+
+    Unlike in a batch job, Spark shuffles every copy to the task that holds the row's state. Copies
+    that arrive together are therefore dropped first, where they are read.
+    """
+
+    def distinct_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(distinct_nearby, stream.schema).dropDuplicates()
+
+
 def resumable(stream: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that keeps its progress and state in ``folder``."""
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")

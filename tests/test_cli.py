@@ -3,8 +3,8 @@
 import pytest
 
 from rooftally.cli import main
+from rooftally.indicators.definitions import TOTAL_HOUSING_UNITS
 from rooftally.plans.export import read_export
-from rooftally.plans.indicators import TOTAL_HOUSING_UNITS
 from tests.builders import county, in_order, make_tables, place
 
 

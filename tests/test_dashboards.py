@@ -2,9 +2,17 @@
 
 from pathlib import Path
 
-from rooftally.ingest.sheets import rejected_sheet_rows
-from rooftally.plans.dashboards import DashboardTables, refresh_every_dashboard
-from rooftally.plans.jobs import refresh_corrected_indicators
+from pyspark.sql import functions as F
+
+from rooftally.ingest.sheets import parse_sheet_rows, rejected_sheet_rows
+from rooftally.plans.dashboards import (
+    DASHBOARD_ROWS,
+    DashboardTables,
+    merge_dashboards,
+    refresh_every_dashboard,
+)
+from rooftally.plans.jobs import dashboard_sheets, refresh_corrected_indicators
+from rooftally.sources.tables import Tables
 from tests.builders import bag, correction, county, entry, in_order, make_tables, place, sheet_tab
 
 
@@ -67,3 +75,15 @@ def test_corrections_change_only_the_rows_that_show_differently(spark, tmp_path)
         ("removed", "median_home_value", "Oak County, AB", 9, None),
         ("added", "median_home_value", "Ash County, AB", 9, None),
     }
+
+
+def test_written_sheets_import_as_the_rows_they_were_made_from(spark, medium_data):
+    sheets = dashboard_sheets(spark, medium_data)
+    tabs = sheets.groupBy("tab_id").agg(F.count_distinct("row_no"), F.max("row_no"), F.count("*"))
+    assert all(len(set(tab[1:])) == 1 for tab in tabs.collect())
+
+    # A row without any value is written as a blank row, which the import passes over.
+    blank = sheets.where("array_join(cells, '') = ''").select("dashboard_id", "indicator")
+    imported = parse_sheet_rows(sheets).unionByName(blank, allowMissingColumns=True)
+    merged = merge_dashboards(Tables(spark, medium_data), 2019)
+    assert bag(imported.select(*DASHBOARD_ROWS.names)) == bag(merged.select(*DASHBOARD_ROWS.names))

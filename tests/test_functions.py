@@ -49,7 +49,7 @@ CASES = {
         {"a!!b": "b", "a": None, "a!!!!b": "", None: None},
     ),
     "parent path": (labels.parent_path, {"a!!b!!c": "a!!b", "a": None, None: None}),
-    "wording": (labels.wording, {"Total:!!INCOME (2019)!!Median (dollars)": "total!!income !!median "}),
+    "wording": (labels.wording, {"Total:!!RENT (2019)!!Median (dollars)": "total!!rent !!median "}),
     "age band": (labels.age_band, {"25 to 44 years": "25-44", "65 years and over": "65 and over"}),
     "tract name": (geography.tract_name, {"Tract 1.02, Oak, AB": "Tract 1.02", "a; b,c": "a; b,c"}),
     "dashboard name": (

@@ -4,6 +4,7 @@ import json
 
 from rooftally.crosscheck import statement
 from rooftally.ingest import jobs
+from rooftally.ingest.channels import newest_delivered
 from rooftally.ingest.corrections import upsert_corrections
 from rooftally.ingest.csv_extracts import ExtractTables
 from rooftally.ingest.responses import ResponseTables
@@ -113,7 +114,8 @@ def test_answers_are_decoded_or_quarantined(spark, tmp_path):
     ]
     responses.append({**responses[1], "response_id": 99, "fetched_at": at(9), "status_code": 500})
     target = ResponseTables(spark, str(tmp_path / "decoded"))
-    target.rebuild(make_tables(spark, tmp_path, survey_responses=responses).read("survey_responses"))
+    source = make_tables(spark, tmp_path, survey_responses=responses)
+    target.rebuild(source.read("survey_responses"))
 
     decoded = target.decoded.read().select("geoid", "geo_name", "variable", "estimate", "moe")
     assert set(in_order(decoded)) == {
@@ -188,3 +190,22 @@ def test_versions_of_a_much_corrected_estimate_join_up_across_slices(
     source = make_tables(spark, tmp_path, observations=[county("A_1", 5)] * 2, corrections=feed)
     versions = jobs.estimate_versions(spark, source.folder)
     assert_matches_sql(versions, statement("estimate_versions"), source.folder)
+
+
+def test_the_channel_that_fetched_a_value_last_wins(spark, tmp_path):
+    header = ["NAME", "VE", "state", "county"]
+    answer = [header, *(["Oak", "2", "01", code] for code in ("001", "003", "005"))]
+    request = {"acs_year": 2020, "table_id": "V", "geo_level": "county", "state_fips": "01"}
+    response = {"response_id": 1, "fetched_at": at(3), "status_code": 200, **request}
+    source = make_tables(
+        spark,
+        tmp_path,
+        survey_responses=[{**response, "body": json.dumps(answer)}],
+        extract_files=[extract_file(n, f"{HEADER}\n0100{n},Oak,V,1,", hours=n) for n in (1, 3, 5)],
+    )
+    newest = newest_delivered(source.read("extract_files"), source.read("survey_responses"))
+    assert sorted(in_order(newest.select("geoid", "estimate"))) == [
+        ("01001", 2),
+        ("01003", 1),
+        ("01005", 1),
+    ]

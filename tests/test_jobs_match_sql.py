@@ -3,13 +3,15 @@
 import pytest
 
 from rooftally.crosscheck import statement
+from rooftally.operators import joins
 from rooftally.registry import all_jobs
 from tests.comparison import assert_matches_sql
 
-# These are checked against brute force or held-out data in the tests of their own package.
+# Other tests check these against brute force, a round trip or held-out data.
 WITHOUT_SQL = {
     "approx_geography_coverage",
     "approx_map_breaks",
+    "dashboard_sheets",
     "home_value_forecast",
     "home_value_index",
     "impute_suppressed_rent",
@@ -29,3 +31,16 @@ JOBS = all_jobs()
 def test_job_matches_its_sql(spark, messy_data, name):
     sql = statement(SAME_ROWS_AS.get(name, name))
     assert_matches_sql(JOBS[name](spark, messy_data), sql, messy_data)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["dashboard_extract", "geography_labels", "sheet_history_audit", "tract_map_classes"],
+)
+def test_job_still_matches_when_its_lookups_are_too_large_to_broadcast(
+    spark, messy_data, configure, monkeypatch, name
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    assert_matches_sql(JOBS[name](spark, messy_data), statement(name), messy_data)

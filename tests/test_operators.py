@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rooftally.operators import joins
 from rooftally.operators.cells import nearest_outsiders
 from rooftally.operators.clustering import k_means
 from rooftally.operators.dedup import greatest_per_key
@@ -49,6 +50,18 @@ def test_null_safe_join_matches_null_keys(spark):
     assert set(in_order(joined)) == {(None, 1, 3), ("", 2, None)}
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_uneven_join_spreads_a_busy_key(skewed, many_partitions, configure, monkeypatch, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    lookup = skewed.where("team <> '7'").groupBy("team").count()
+    joined = joins.join_uneven(skewed, lookup, ["team"], how, spread_by="id")
+    assert bag(joined) == bag(skewed.join(lookup, "team", how))
+    sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
+    assert max(size for _, size in sizes) < 750
+
+
 def test_prefix_join_is_literal_and_anchored(spark):
     names = ["Oak town", "New Oak town", "St. Ives", "Sta Ives", "Élan (x)", "Oa"]
     starts = ["Oak", "Oak town", "oak", "St.", "Élan (", "", None, "Oak town and more"]

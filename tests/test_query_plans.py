@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rooftally.indicators.definitions import MEDIAN_HOME_VALUE
 from rooftally.ingest.csv_extracts import parse_extracts, rejected_lines
 from rooftally.ingest.store import ObservationStore
 from rooftally.operators.joins import broadcast_if_few, broadcast_if_small
-from rooftally.plans.indicators import MEDIAN_HOME_VALUE
 from rooftally.plans.jobs import new_refresher
 from rooftally.registry import all_jobs
 from rooftally.sources.extracts import extract

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftally.codes import VALUE_BRACKETS
-from rooftally.plans import indicators, staging
+from rooftally.indicators import definitions
+from rooftally.indicators.definitions import INDICATORS, TOTAL_HOUSING_UNITS
+from rooftally.plans import staging
 from rooftally.plans.export import export_csv, read_export
-from rooftally.plans.indicators import INDICATORS, TOTAL_HOUSING_UNITS
 from rooftally.plans.publish import PublishedTables
 from rooftally.plans.refresh import Refresher
 from rooftally.schemas import COMMON_LAYOUT
@@ -69,7 +70,7 @@ def test_unlisted_income_brackets_stay_apart_and_come_last(refreshed):
         for n, (who, bracket) in enumerate(lines)
     ]
     rows = [county(f"S2503_{n}", value) for n, value in enumerate(lines.values())] * 2
-    table = refreshed(indicators.INCOME_BY_TENURE, observations=rows, variable_catalog=catalog)
+    table = refreshed(definitions.INCOME_BY_TENURE, observations=rows, variable_catalog=catalog)
     assert [row[2:] for row in table] == [
         ("Owner Occupied", "Less than $5,000", 9, 47.4),
         ("Owner Occupied", "$150,000 or more", 0, 0),
@@ -85,7 +86,7 @@ def test_value_brackets_rise_and_places_of_one_name_add_up(refreshed):
         for n, bracket in enumerate(sorted(VALUE_BRACKETS))
     ]
     rows = [place(name, f"DP04_{n}", 2) for n in range(8) for name in ("Elm city", "Elm town")]
-    spec = indicators.OWNER_VALUE_DISTRIBUTION
+    spec = definitions.OWNER_VALUE_DISTRIBUTION
     table = refreshed(spec, observations=rows, variable_catalog=catalog)
     assert table == [("Elm, AB", "2015-2019", bracket, 0, 4) for bracket in VALUE_BRACKETS]
     assert spec.schema.names == ["Geography", "Years", "Value", "Distribution", "Estimated # units"]
@@ -93,7 +94,7 @@ def test_value_brackets_rise_and_places_of_one_name_add_up(refreshed):
 
 def test_a_code_without_a_label_keeps_its_row(refreshed):
     table = refreshed(
-        indicators.HOUSING_BY_TENURE_TYPE,
+        definitions.HOUSING_BY_TENURE_TYPE,
         observations=[county("DP04_0047P", 40), county("DP04_0046P", 60)],
         variable_catalog=[entry("DP04_0046P", "Percent!!TENURE!!Homes!!Owner-occupied")],
     )
@@ -129,7 +130,8 @@ def test_cost_burden_keeps_the_larger_value_per_county(refreshed):
         {"dim_1": "Owners with a Mortgage", "measure_1": 45},
         {"dim_1": "Renters", "geography": "Ash County, AB", "measure_1": None},
     )
-    table = refreshed(indicators.COST_BURDEN_BY_TENURE, observations=rows, indicator_history=stored)
+    spec = definitions.COST_BURDEN_BY_TENURE
+    table = refreshed(spec, observations=rows, indicator_history=stored)
     assert [(row[0][:3], *row[2:]) for row in table] == [
         ("Oak", "Owners with a Mortgage", 45),
         ("Oak", "Renters", 43.7),
@@ -139,7 +141,7 @@ def test_cost_burden_keeps_the_larger_value_per_county(refreshed):
 
 
 def test_backfill_labels_each_release_with_its_own_catalog(spark, tmp_path, target):
-    spec, statuses = indicators.DISABILITY_BY_POVERTY, ["With a Disability", "No Disability"]
+    spec, statuses = definitions.DISABILITY_BY_POVERTY, ["With a Disability", "No Disability"]
     catalog = [
         entry(f"S1811_{n}", f"Estimate!!{status}!!MEANS!!All!!Under the poverty level", year)
         for year, order in ((2018, statuses), (2019, statuses[::-1]))
@@ -182,7 +184,7 @@ def test_a_first_run_needs_no_history_and_keeps_leading_zeros(spark, tmp_path, t
     complete = make_tables(spark, tmp_path, observations=[tract(7, "DP04_0089", 1000)])
     shutil.copytree(complete.folder, tmp_path / "new", ignore=shutil.ignore_patterns("indicator_*"))
     outcome = Refresher(Tables(spark, str(tmp_path / "new")), target).refresh(2019, preview=False)
-    table = target.table(indicators.MEDIAN_HOME_VALUE_BY_TRACT)
+    table = target.table(definitions.MEDIAN_HOME_VALUE_BY_TRACT)
     assert in_order(table.read()) == [("01001000007", "Census Tract 7", "2015-2019", 1000)]
     assert sorted(outcome.published_counts.values()) == [0] * 13 + [1]
     assert dict(in_order(target.row_counts())) == outcome.published_counts
@@ -193,7 +195,7 @@ def test_a_history_with_numeric_geoids_is_refused(spark, tmp_path, target):
     numeric = source.history.withColumn("geoid", F.lit(1001000007)).toPandas()
     numeric.to_parquet(source.path("indicator_history"))
     with pytest.raises(TypeError, match="GEOID must be text"):
-        Refresher(source, target, [indicators.MEDIAN_GROSS_RENT_BY_TRACT]).refresh(2019)
+        Refresher(source, target, [definitions.MEDIAN_GROSS_RENT_BY_TRACT]).refresh(2019)
 
 
 def test_a_preview_writes_nothing_and_a_rerun_changes_nothing(spark, small_data, target):
@@ -250,7 +252,7 @@ def test_a_run_that_fails_midway_is_completed_by_the_next(spark, small_data, tar
 def test_a_table_spread_over_many_files_keeps_its_order(
     spark, small_data, target, monkeypatch, configure, many_partitions
 ):
-    spec = indicators.INCOME_BY_TENURE
+    spec = definitions.INCOME_BY_TENURE
     run = Refresher(Tables(spark, small_data), target, [spec])
     run.refresh(2019, preview=False)
     in_one_file = stored_order(target.table(spec))
@@ -278,7 +280,7 @@ def test_csv_files_in_name_order_follow_the_positions(spark, small_data, tmp_pat
 
 
 def test_awkward_values_survive_the_csv_round_trip(spark, tmp_path):
-    spec = indicators.MEDIAN_HOME_VALUE_BY_TRACT
+    spec = definitions.MEDIAN_HOME_VALUE_BY_TRACT
     names = ['The "Narrows", east', " Zélal ", "back\\slash", "two\nlines", "", None]
     rows = [{"geoid": "01001000007", "geography": name, "measure_1": 0.1 + 0.2} for name in names]
     source = make_tables(spark, tmp_path, indicator_history=history(spec.name, *rows, {}))

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rooftally.crosscheck import statement
+from rooftally.indicators.definitions import COST_BURDEN_BY_TENURE, TOTAL_HOUSING_UNITS
 from rooftally.ingest.csv_extracts import ExtractTables
-from rooftally.plans.indicators import COST_BURDEN_BY_TENURE, TOTAL_HOUSING_UNITS
 from rooftally.plans.publish import PublishedTables
 from rooftally.schemas import INPUT_TABLES, OBSERVATIONS
 from rooftally.sources.tables import Tables
