@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftally import schemas
 from rooftally.operators.dedup import aggregate_by_key, greatest_per_key
+from rooftally.operators.joins import observations_for
 from rooftally.operators.ranking import SLICE, cut_into_slices
 from rooftally.schemas import LONG, OBSERVATION_KEY, OBSERVATIONS, TEXT, TIMESTAMP
 from rooftally.sources.versioned import VersionedTable
@@ -61,7 +62,7 @@ def version_history(observations: DataFrame, corrections: DataFrame) -> DataFram
     issued = corrections.select(
         *key, value, F.col("issued_at").alias("valid_from"), "correction_id"
     )
-    fetched = observations.join(corrections.select(*key).distinct(), key, "left_semi")
+    fetched = observations_for(observations, corrections, "estimate", "moe")
     candidates = issued.unionByName(fetched.select(*key, value), allowMissingColumns=True)
     timeline = greatest_per_key(candidates, [*key, "valid_from"], ["correction_id"])
 

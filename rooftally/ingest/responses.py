@@ -65,7 +65,8 @@ def split_responses(responses: DataFrame) -> DataFrame:
 
     A bad row has a ``reason`` and its raw ``content``.
     """
-    answers = compute_once(responses, table=_parse_table(F.col("body")))
+    # An answer unfolds into thousands of rows, so a small file of them is work for many tasks.
+    answers = compute_once(responses.repartition("response_id"), table=_parse_table(F.col("body")))
     answers = compute_once(answers, header=F.get("table", 0))
     answers = compute_once(answers, problem=_answer_problem(), variables=_variables())
     usable = F.when(F.col("problem").isNull(), F.col("table"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rooftally.analysis.burden import burdened_share
 from rooftally.codes import COST_BURDEN_SHARES, TRACT
 from rooftally.functions.measures import estimate_of, rounded, value_where
+from rooftally.models.evaluation import Predictions, report
 from rooftally.models.features import TEST, TRAIN, role, with_features
 from rooftally.operators.dedup import aggregate_by_key
 from rooftally.sources.extracts import extract
@@ -21,8 +22,8 @@ logger = logging.getLogger(__name__)
 BURDENED_FROM = 50
 
 
-def score_burden_risk(observations: DataFrame, release: int) -> DataFrame:
-    """The tracts of the year before ``release``, with outcome and risk; logs the held-out ranking.
+def score_burden_risk(observations: DataFrame, release: int) -> Predictions:
+    """The tracts of the year before ``release``, with outcome and risk, and how well it ranks.
 
     A logistic regression on each tract's earlier burdens; ``release`` only supplies the outcome.
     """
@@ -60,16 +61,23 @@ def score_burden_risk(observations: DataFrame, release: int) -> DataFrame:
     )
     scored = _score(with_features(tracts, {name: F.col(name) for name in inputs}))
     held_out = scored.where(F.col("role") == TEST)
-    quality = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(held_out)
-    logger.info("Burden risk model: area under the ROC curve %.3f on the test tracts", quality)
-    return scored.select("geoid", "role", "burdened", "risk")
+    count, burdened = _outcomes(held_out)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
+    quality = evaluator.evaluate(held_out) if 0 < burdened < count else None
+    scores = {"test_tracts": count, "area_under_roc": quality}
+    return report("Burden risk model", scored.select("geoid", "role", "burdened", "risk"), scores)
+
+
+def _outcomes(tracts: DataFrame) -> tuple[int, int]:
+    """How many tracts there are, and how many of them are burdened."""
+    return tuple(tracts.agg(F.count("*"), F.count_if("burdened")).first())
 
 
 def _score(tracts: DataFrame) -> DataFrame:
     training = tracts.where(F.col("role") == TRAIN)
-    count, burdened = training.agg(F.count("*"), F.count_if("burdened")).first()
+    count, burdened = _outcomes(training)
     if burdened in (0, count):
         logger.warning("The training tracts lack one outcome; giving all tracts the same risk")
         return tracts.withColumn("risk", F.lit((burdened + 1) / (count + 2)))
     model = LogisticRegression(regParam=0.001, tol=1e-3).fit(training)
-    return model.transform(tracts).withColumn("risk", vector_to_array("probability")[1])
+    return model.transform(tracts).withColumn("risk", F.round(vector_to_array("probability")[1], 8))

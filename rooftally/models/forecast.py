@@ -1,18 +1,15 @@
 """Forecasting each geography's median home value one release ahead."""
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.codes import MEDIAN_HOME_VALUE
-from rooftally.functions.measures import or_zero, ratio
+from rooftally.functions.measures import or_zero, ratio, rounded
+from rooftally.models.evaluation import Predictions, report
 from rooftally.operators.dedup import distinct_observations
 from rooftally.sources.extracts import extract
 from rooftally.workspace import checkpoint
 
-logger = logging.getLogger(__name__)
-
 # A forecast starts from the middle one of this many recent values, so one typo cannot spoil it.
 RECENT_VALUES = 3
 # A state's growth weighs as much as this many years of a geography's own.
@@ -21,10 +18,10 @@ _STATE_YEARS = 3
 _TYPO_CHANGE = 1.0
 
 
-def forecast_home_values(observations: DataFrame, release: int) -> DataFrame:
+def forecast_home_values(observations: DataFrame, release: int) -> Predictions:
     """A forecast for the release after ``release``, beside a backtest that predicts ``release``.
 
-    Logs the backtest's error and that of simply repeating the last value.
+    The scores are the backtest's median error and that of simply repeating the last value.
     """
     values = extract(observations, variables=[MEDIAN_HOME_VALUE]).where("estimate > 0")
     values = distinct_observations(values, "state_fips", "estimate")
@@ -41,15 +38,12 @@ def forecast_home_values(observations: DataFrame, release: int) -> DataFrame:
         )
         .dropna(subset=[backtest])
     )
+    guesses = {"backtest_percent_error": backtest, "last_value_percent_error": "last_value"}
     errors = (
-        F.percentile_approx(100 * F.abs(F.col(name) / F.col(actual) - 1), 0.5)
-        for name in (backtest, "last_value")
-    )
-    logger.info(
-        "Home value backtest: median error %s percent, against %s for the last value",
-        *result.agg(*errors).first(),
+        F.percentile_approx(100 * F.abs(F.col(guess) / F.col(actual) - 1), 0.5).alias(name)
+        for name, guess in guesses.items()
     )
-    return result
+    return report("Home value forecast", result, result.agg(*errors).first().asDict())
 
 
 def _predict(values: DataFrame, targets: list[int]) -> DataFrame:
@@ -87,6 +81,6 @@ def _predict(values: DataFrame, targets: list[int]) -> DataFrame:
             "geoid",
             "target",
             F.get("recent", 0).alias("last"),
-            F.get(F.sort_array(carried_forward), RECENT_VALUES // 2).alias("prediction"),
+            rounded(F.get(F.sort_array(carried_forward), RECENT_VALUES // 2)).alias("prediction"),
         )
     )

@@ -44,17 +44,17 @@ def tract_typology(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_suppressed_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted median rent for every tract, to fill the holes in the rent map."""
-    return impute_rents(Tables(spark, data_dir).observations, CURRENT_RELEASE)
+    return impute_rents(Tables(spark, data_dir).observations, CURRENT_RELEASE).rows
 
 
 def home_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next release's median home value for every geography, backtested on the current one."""
-    return forecast_home_values(Tables(spark, data_dir).observations, CURRENT_RELEASE)
+    return forecast_home_values(Tables(spark, data_dir).observations, CURRENT_RELEASE).rows
 
 
 def rent_burden_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tract's risk, seen a release earlier, that half its renters are cost-burdened."""
-    return score_burden_risk(Tables(spark, data_dir).observations, CURRENT_RELEASE)
+    return score_burden_risk(Tables(spark, data_dir).observations, CURRENT_RELEASE).rows
 
 
 def match_drifted_labels(spark: SparkSession, data_dir: str) -> DataFrame:

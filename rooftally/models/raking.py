@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rooftally.codes import COUNTY, HOMES_BY_VALUE, OWNED_HOMES, TRACT
 from rooftally.functions.measures import estimate_of
-from rooftally.operators.blocks import as_matrix, block_of, count_blocks
+from rooftally.operators.blocks import as_matrix, as_rows, block_of, count_blocks
 from rooftally.operators.dedup import aggregate_by_key
 from rooftally.operators.joins import join_uneven
 from rooftally.schemas import COUNTY_KEY
@@ -33,7 +33,6 @@ TOLERANCE = 1e-10
 _MAX_STEPS_IN_TASK = 200
 
 _COUNTY = list(COUNTY_KEY)
-_STATE = "state_fips string, county_fips string, target array<double>, log_factors array<double>"
 
 
 @dataclass(frozen=True)
@@ -45,7 +44,7 @@ class Raking:
 
 
 def rake_brackets(
-    observations: DataFrame, release: int, block_tracts: int = 100_000, max_passes: int = 40
+    observations: DataFrame, release: int, block_tracts: int = 50_000, max_passes: int = 40
 ) -> Raking:
     """Rake the tracts that have owned homes, in the counties whose brackets are all positive."""
     rows = extract(
@@ -97,16 +96,22 @@ def _fit_factors(
     tracts: DataFrame, counties: DataFrame, block_tracts: int, max_passes: int
 ) -> DataFrame:
     """Each county's ``log_factors`` and the ``miss`` that was last measured."""
-    blocks = count_blocks(tracts, _COUNTY, block_tracts)
+    blocks = (
+        join_uneven(tracts, count_blocks(tracts, _COUNTY, block_tracts), _COUNTY, spread_by="geoid")
+        .groupBy(*_COUNTY, "blocks", block_of("geoid"))
+        .agg(F.collect_list(F.struct("start", "total")).alias("tracts"))
+    )
+    measure = F.arrow_udf(_measure_blocks, "log_factors array<double>, products array<double>")
+    step = F.arrow_udf(_step_counties, "log_factors array<double>, miss double")
     finished = []
     for _ in range(max_passes):
         stepped = checkpoint(
-            join_uneven(tracts, counties.join(blocks, _COUNTY), _COUNTY, spread_by="geoid")
-            .withColumn("block", block_of("geoid"))
-            .groupBy(*_COUNTY, "block")
-            .applyInArrow(_measure_block, f"{_STATE}, products array<double>")
-            .groupBy(*_COUNTY)
-            .applyInArrow(_step_county, f"{_STATE}, miss double")
+            blocks.join(counties, _COUNTY)
+            .withColumn("sums", measure("tracts", "target", "log_factors", F.col("blocks") == 1))
+            .groupBy(*_COUNTY, "target")
+            .agg(F.collect_list("sums").alias("sums"))
+            .withColumn("step", step("sums", "target"))
+            .select(*_COUNTY, "target", "step.*")
         )
         finished.append(stepped.where(F.col("miss") <= TOLERANCE))
         counties = stepped.where(F.col("miss") > TOLERANCE)
@@ -117,49 +122,53 @@ def _fit_factors(
     return reduce(DataFrame.union, finished, counties)
 
 
-def _measure_block(block: pa.Table) -> pa.Table:
-    """A block's sums under its county's factors; a block that is a whole county solves it first."""
-    county = block.slice(0, 1)
-    start, totals = as_matrix(block["start"]), block["total"].to_numpy()
-    target, log_factors = (as_matrix(county[name])[0] for name in ("target", "log_factors"))
-    products = _products(start, totals, log_factors)
-    for _ in range(_MAX_STEPS_IN_TASK if county["blocks"][0].as_py() == 1 else 0):
-        step, miss = _newton_step(products, target)
-        if miss <= TOLERANCE:
-            break
-        log_factors = log_factors + step
-        products = _products(start, totals, log_factors)
-    return _row(county, target=target, log_factors=log_factors, products=products.ravel())
-
-
-def _step_county(blocks: pa.Table) -> pa.Table:
-    county = blocks.slice(0, 1)
-    target, log_factors = (as_matrix(county[name])[0] for name in ("target", "log_factors"))
-    products = as_matrix(blocks["products"]).sum(axis=0).reshape(len(target), -1)
-    step, miss = _newton_step(products, target)
-    return _row(county, target=target, log_factors=log_factors + step, miss=miss)
-
+def _measure_blocks(
+    tracts: pa.Array, target: pa.Array, log_factors: pa.Array, is_whole_county: pa.Array
+) -> pa.Array:
+    """Each block's ``products`` under its county's factors; whole counties are solved first.
 
-def _row(county: pa.Table, **values: np.ndarray | float) -> pa.Table:
-    key = county.select(_COUNTY).to_pydict()
-    return pa.table({**key, **{name: [value] for name, value in values.items()}})
+    These are the products of each two brackets' shares, summed over tracts weighted by their total.
+    """
+    sizes, flat = np.asarray(tracts.value_lengths()), tracts.flatten()
+    start, totals = as_matrix(flat.field("start")), np.asarray(flat.field("total"))
+    factors, may_move = as_matrix(log_factors).copy(), np.asarray(is_whole_county)
+    for steps_left in reversed(range(_MAX_STEPS_IN_TASK)):
+        shares = start * np.repeat(np.exp(factors), sizes, axis=0)
+        shares /= shares.sum(axis=1, keepdims=True)
+        rows = [_sum_runs(shares * (totals * share)[:, None], sizes) for share in shares.T]
+        products = np.stack(rows, axis=1)
+        steps, misses = _newton_steps(products, as_matrix(target))
+        moves = may_move & (misses > TOLERANCE)
+        if not (steps_left and moves.any()):
+            break
+        factors[moves] += steps[moves]
+    columns = [as_rows(factors), as_rows(products)]
+    return pa.StructArray.from_arrays(columns, ["log_factors", "products"])
 
 
-def _products(start: np.ndarray, totals: np.ndarray, log_factors: np.ndarray) -> np.ndarray:
-    """The products of each two brackets' shares, summed over tracts weighted by their totals."""
-    shares = start * np.exp(log_factors)
-    shares /= shares.sum(axis=1, keepdims=True)
-    return (shares.T * totals) @ shares
+def _step_counties(sums: pa.Array, target: pa.Array) -> pa.Array:
+    """Add up each county's blocks and take one step."""
+    sizes, flat, targets = np.asarray(sums.value_lengths()), sums.flatten(), as_matrix(target)
+    products = _sum_runs(as_matrix(flat.field("products")), sizes).reshape(*targets.shape, -1)
+    steps, misses = _newton_steps(products, targets)
+    factors = as_matrix(flat.field("log_factors"))[np.cumsum(sizes) - 1] + steps
+    return pa.StructArray.from_arrays([as_rows(factors), misses], ["log_factors", "miss"])
 
 
-def _newton_step(products: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
-    """The next change to the log factors, and by how much the present ones miss the target.
+def _newton_steps(products: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per county: the next change to the log factors, and by how much the present ones miss.
 
     Shortening a step of range r by log(1 + r) / r is enough to make it go downhill, so no extra
     passes are spent on a line search.
     """
-    homes = products.sum(axis=1)
-    wanted = target * homes.sum() / target.sum()
-    step = np.linalg.solve(np.diag(homes) - products + homes.mean(), wanted - homes)
-    reach = np.ptp(step)
-    return step * (np.log1p(reach) / reach if reach else 1.0), np.abs(homes / wanted - 1).max()
+    homes = products.sum(axis=2)
+    wanted = targets * (homes.sum(axis=1) / targets.sum(axis=1))[:, None]
+    # Scaling all factors alike changes nothing; the constant term rules that direction out.
+    curvature = homes[:, None] * np.eye(homes.shape[1]) - products + homes.mean(1)[:, None, None]
+    steps = np.linalg.solve(curvature, (wanted - homes)[..., None])[..., 0]
+    reach = np.maximum(np.ptp(steps, axis=1, keepdims=True), np.finfo(float).tiny)
+    return steps * (np.log1p(reach) / reach), np.abs(homes / wanted - 1).max(axis=1)
+
+
+def _sum_runs(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, np.cumsum(sizes) - sizes)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rooftally import codes
 from rooftally.codes import COUNTY, HOMES_BY_VALUE, TRACT
-from rooftally.functions.measures import estimate_of, positive, ratio
+from rooftally.functions.measures import estimate_of, positive, ratio, rounded
+from rooftally.models.evaluation import Predictions, report
 from rooftally.models.features import TEST, TRAIN, role, with_features
 from rooftally.models.profiles import PROFILE
 from rooftally.operators.dedup import aggregate_by_key
@@ -27,8 +28,8 @@ _TYPO_RESIDUAL = 1.0
 _NOMINAL_RENT = 1000.0
 
 
-def impute_rents(observations: DataFrame, release: int) -> DataFrame:
-    """Every tract's published and predicted rent, with its ``role``; logs the held-out error.
+def impute_rents(observations: DataFrame, release: int) -> Predictions:
+    """Every tract's published and predicted rent, with its ``role``, and the held-out error.
 
     Log rent is regressed on the tract's home values and profile and on its county's value and rent.
     """
@@ -49,10 +50,11 @@ def impute_rents(observations: DataFrame, release: int) -> DataFrame:
     }
     predicted = _predict(with_features(tracts, inputs).withColumn("label", F.log("rent")))
     result = predicted.select("geoid", "role", "rent", "predicted_rent")
-    error = F.avg(F.abs(F.col("predicted_rent") - F.col("rent")))
-    count, mean_error = result.where(F.col("role") == TEST).agg(F.count("*"), error).first()
-    logger.info("Rent model: mean absolute error %s on %d test tracts", mean_error, count)
-    return result
+    scores = result.where(F.col("role") == TEST).agg(
+        F.count("*").alias("test_tracts"),
+        F.avg(F.abs(F.col("predicted_rent") - F.col("rent"))).alias("mean_absolute_error"),
+    )
+    return report("Rent model", result, scores.first().asDict())
 
 
 def _describe(observations: DataFrame, release: int) -> DataFrame:
@@ -94,4 +96,4 @@ def _predict(tracts: DataFrame) -> DataFrame:
     is_plausible = F.abs(F.col("label") - F.col("prediction")) < _TYPO_RESIDUAL
     weighted = first_fit.withColumn("weight", F.when(is_plausible, 1.0).otherwise(0.001))
     model = regression.setWeightCol("weight").fit(weighted.drop("prediction"))
-    return model.transform(tracts).withColumn("predicted_rent", F.exp("prediction"))
+    return model.transform(tracts).withColumn("predicted_rent", rounded(F.exp("prediction")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.labels import parent_path, table_of, without_colons
 from rooftally.operators.blocks import as_lists
 from rooftally.operators.dedup import aggregate_by_key
-from rooftally.operators.joins import broadcast_if_small
+from rooftally.operators.joins import broadcast_if_small, join_variables
 from rooftally.sources.extracts import extract
 
 NESTED_TABLES = ("B25095", "B25106")
@@ -33,11 +33,14 @@ def fill_from_totals(observations: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
         .select("acs_year", "table_id", F.col("nodes.variable").alias("codes"), parents.alias("up"))
     )
-    known = F.map_from_entries(F.collect_set(F.struct("variable", "estimate"))).alias("known")
+    nodes = trees.select("acs_year", F.posexplode("codes").alias("node", "variable"))
+    listed = F.when(F.col("node").isNotNull(), F.struct("node", "estimate"))
     geographies = aggregate_by_key(
-        extract(observations, tables=NESTED_TABLES), ["acs_year", "table_id", "geoid"], known
+        join_variables(extract(observations, tables=NESTED_TABLES), nodes, "left"),
+        ["acs_year", "table_id", "geoid"],
+        F.map_from_entries(F.collect_set(listed)).alias("known"),
     )
-    counts = F.transform("codes", lambda code: F.try_element_at("known", code))
+    counts = F.transform("codes", lambda _, index: F.try_element_at("known", index))
     return (
         geographies.join(broadcast_if_small(trees), ["acs_year", "table_id"])
         .select("*", F.inline(F.arrow_udf(_fill, _FILLED)(counts, "up")))

@@ -27,3 +27,8 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def as_rows(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of ``as_matrix``; any further axes are flattened into the lists."""
+    return as_lists(matrix.ravel(), np.full(len(matrix), matrix[0].size))

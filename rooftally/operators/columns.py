@@ -11,5 +11,6 @@ def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     place that mentions it, and layers of parsing multiply those copies. No filter passes a
     generator, even one that yields a single row.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    values = F.array(F.struct(*(column.alias(name) for name, column in columns.items())))
+    # A projection, unlike a generator, also shares the parts that occur twice in the expressions.
+    return rows.withColumn("_once", values).select(*rows.columns, F.inline_outer("_once"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rooftally.files import file_size
 from rooftally.operators.blocks import count_blocks
-from rooftally.schemas import VARIABLE_KEY
+from rooftally.schemas import OBSERVATION_KEY, VARIABLE_KEY
 from rooftally.workspace import checkpoint
 
 BROADCAST_BYTES = 4 * 1024 * 1024
 BROADCAST_ROWS = 200_000
+BROADCAST_HASHES = 4_000_000
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 50_000
 _SALTED_KEYS = 10_000
@@ -70,6 +71,20 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def observations_for(observations: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """The key and ``columns`` of the distinct observations whose key occurs in ``wanted``.
+
+    Hashes of the keys are small enough to broadcast by the million, and rule out nearly all other
+    observations during the scan. Beyond that, repeats are removed first and the join shuffles.
+    """
+    key, fingerprint = list(OBSERVATION_KEY), F.xxhash64(*OBSERVATION_KEY)
+    if wanted.count() <= BROADCAST_HASHES:
+        hashes = F.broadcast(wanted.select(fingerprint.alias("_wanted")).distinct())
+        observations = observations.join(hashes, fingerprint == F.col("_wanted"), "left_semi")
+    candidates = observations.select(*key, *columns).distinct()
+    return candidates.join(wanted.select(*key).distinct(), key)
+
+
 def join_variables(rows: DataFrame, variables: DataFrame, how: str = "inner") -> DataFrame:
     """Join facts from the catalog by release and code, since releases renumber their codes."""
     return rows.join(broadcast_if_small(variables), list(VARIABLE_KEY), how)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally import schemas
-from rooftally.indicators.definitions import INDICATORS
+from rooftally.indicators.definitions import MAP_INDICATORS
 from rooftally.indicators.spec import belongs_to
 from rooftally.ingest.corrections import latest_corrections
-from rooftally.operators.joins import broadcast_if_few
+from rooftally.operators.joins import BROADCAST_HASHES, broadcast_if_few
 from rooftally.plans.derive import select_observations, summarize, with_geography
 from rooftally.schemas import COMMON_LAYOUT, OBSERVATION_KEY, OBSERVATIONS
 from rooftally.sources.versioned import VersionedTable
@@ -38,7 +38,7 @@ def indicator_changes(
 
     sides = F.when(F.col("is_replaced"), F.lit(["removed"])).otherwise(F.lit(["removed", "added"]))
     both_ways = (
-        published.join(broadcast_if_few(touched), "unit", "left_semi")
+        published.join(broadcast_if_few(touched, BROADCAST_HASHES), "unit", "left_semi")
         .join(corrected_keys, key, "left")
         .select(*corrected.columns, F.explode(sides).alias("change"))
         .union(corrected.withColumn("change", F.lit("added")))
@@ -64,7 +64,7 @@ def _selected_with_unit(rows: DataFrame, catalog: DataFrame, state_names: DataFr
 
     Should two units share a hash, an untouched one is derived too and simply shows no change.
     """
-    is_map = belongs_to(indicator for indicator in INDICATORS if indicator.is_map)
+    is_map = belongs_to(MAP_INDICATORS)
     shown_as = F.when(is_map, F.col("geoid")).otherwise(F.col("geography"))
     named = with_geography(select_observations(rows, catalog), state_names)
     return named.withColumn("unit", F.xxhash64("indicator", shown_as)).drop("geography")

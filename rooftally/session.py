@@ -13,6 +13,11 @@ SETTINGS = {
     # the following stage a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No delivery is ever too late, so stream state only grows; keep it off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Observations compress to about three bytes a row, so a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # The fourteen tables are written by near-identical plans, which can share compiled code.

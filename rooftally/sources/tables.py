@@ -24,7 +24,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """The table ``name``, with its columns in the declared order."""
         schema = INPUT_TABLES[name]
-        return self.spark.read.schema(schema).parquet(self.path(name)).to(schema)
+        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     @property
     def observations(self) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rooftally import schemas
 from rooftally.functions.measures import or_zero, rounded
 from rooftally.ingest.corrections import ISSUE_ORDER
-from rooftally.operators.dedup import distinct_observations
-from rooftally.operators.joins import broadcast_if_few
+from rooftally.operators.joins import observations_for
 from rooftally.schemas import DATE, DOUBLE, INT, LONG, OBSERVATION_KEY, TEXT, TIMESTAMP
 from rooftally.sources.versioned import KeyedTable, VersionedTable
 from rooftally.streaming.running import first_deliveries, for_each_batch, upserting
@@ -107,21 +106,17 @@ def find_alerts(corrections: DataFrame, observations: DataFrame) -> DataFrame:
 
     For a batch of ordinary size the observations are only scanned, never shuffled.
     """
-    key = list(OBSERVATION_KEY)
-    corrected_keys = broadcast_if_few(corrections.select(*key).distinct())
-    published = distinct_observations(
-        observations.dropna(subset=["estimate"]).join(corrected_keys, key, "left_semi"),
-        F.col("estimate").alias("published"),
-        F.col("moe").alias("published_moe"),
+    published = observations_for(observations, corrections, "estimate", "moe").withColumnsRenamed(
+        {"estimate": "published", "moe": "published_moe"}
     )
     corrected = F.col("corrected")
     is_beyond = rounded(F.abs(corrected - F.col("published"))) > or_zero(F.col("published_moe"))
     reason = F.when(corrected.isNull(), "withdrawn").when(is_beyond, "beyond_margin")
     return (
         corrections.withColumnRenamed("estimate", "corrected")
-        .join(published, key)
+        .join(published, list(OBSERVATION_KEY))
         .withColumn("reason", reason)
-        .dropna(subset=["reason"])
+        .dropna(subset=["published", "reason"])
         .select(*ALERTS.names)
     )
 

@@ -1,6 +1,5 @@
 """The models against brute force, known answers and held-out tracts."""
 
-import logging
 from collections import defaultdict
 
 import numpy as np
@@ -221,27 +220,30 @@ def test_types_are_tight_repeatable_and_stored(spark, large_data, tmp_path):
     assert again.tract_type.equals(typed.tract_type)
 
 
-def test_rent_model_beats_the_median_without_seeing_test_rents(spark, large_data, caplog):
+def test_rent_model_beats_the_median_without_seeing_test_rents(spark, large_data):
     observations = Tables(spark, large_data).observations
-    with caplog.at_level(logging.INFO, "rooftally"):
-        rents = by_geoid(impute_rents(observations, 2019))
+    predictions = impute_rents(observations, 2019)
+    rents = by_geoid(predictions.rows)
     published = wide(large_data, "tract").DP04_0134
     sides = np.where(is_held_out(published.index), "test", "train")
     assert rents.role.tolist() == np.where(published > 0, sides, "impute").tolist()
     assert (rents.predicted_rent > 0).all()
 
     test, usual = rents[rents.role == "test"], rents[rents.role == "train"].rent.median()
-    assert (test.predicted_rent - test.rent).abs().mean() < 0.5 * (test.rent - usual).abs().mean()
-    assert f"on {len(test)} test tracts" in caplog.text
+    error = (test.predicted_rent - test.rent).abs().mean()
+    assert error < 0.5 * (test.rent - usual).abs().mean()
+    scores = {"test_tracts": len(test), "mean_absolute_error": error}
+    assert predictions.scores == pytest.approx(scores)
 
     is_test_rent = F.col("geoid").isin(*test.index) & (F.col("variable") == "DP04_0134")
-    again = by_geoid(impute_rents(scaled_where(observations, is_test_rent, 7), 2019))
+    again = by_geoid(impute_rents(scaled_where(observations, is_test_rent, 7), 2019).rows)
     np.testing.assert_allclose(again.predicted_rent, rents.predicted_rent)
 
 
 def test_risk_ranks_test_tracts_without_seeing_their_outcome(spark, large_data):
     observations = Tables(spark, large_data).observations
-    risks = by_geoid(score_burden_risk(observations, 2019))
+    predictions = score_burden_risk(observations, 2019)
+    risks = by_geoid(predictions.rows)
     outcome = wide(large_data, "tract").reindex(wide(large_data, "tract", 2018).index)
     share = (outcome.DP04_0141P + outcome.DP04_0142P).round(4)
     assert risks.burdened.tolist() == [None if np.isnan(s) else s >= 50 for s in share]
@@ -250,16 +252,19 @@ def test_risk_ranks_test_tracts_without_seeing_their_outcome(spark, large_data):
 
     test = risks[risks.role == "test"]
     burdened = test.burdened.astype(bool)
-    assert np.greater.outer(test.risk[burdened].values, test.risk[~burdened].values).mean() > 0.95
+    ranked_right = np.greater.outer(test.risk[burdened].values, test.risk[~burdened].values).mean()
+    assert ranked_right > 0.95
+    assert predictions.scores["area_under_roc"] == pytest.approx(ranked_right, abs=1e-3)
 
     is_test_outcome = F.col("geoid").isin(*test.index) & (F.col("acs_year") == 2019)
-    again = by_geoid(score_burden_risk(scaled_where(observations, is_test_outcome, 0.1), 2019))
+    again = by_geoid(score_burden_risk(scaled_where(observations, is_test_outcome, 0.1), 2019).rows)
     np.testing.assert_allclose(again.risk, risks.risk, atol=1e-9)
 
 
 def test_forecast_beats_the_last_value_without_seeing_the_future(spark, large_data):
     observations = Tables(spark, large_data).observations
-    forecasts = by_geoid(forecast_home_values(observations, 2019))
+    predictions = forecast_home_values(observations, 2019)
+    forecasts = by_geoid(predictions.rows)
     expected = frame(
         "SELECT geoid, arg_max(estimate, acs_year) FILTER (acs_year < 2019) AS last_value, "
         "max(estimate) FILTER (acs_year = 2019) AS actual_2019 FROM observations "
@@ -272,9 +277,11 @@ def test_forecast_beats_the_last_value_without_seeing_the_future(spark, large_da
 
     errors = (forecasts.div(forecasts.actual_2019, axis=0) - 1).abs().median()
     assert errors.backtest_2019 < 0.85 * errors.last_value
+    percents = [100 * errors.backtest_2019, 100 * errors.last_value]
+    assert list(predictions.scores.values()) == pytest.approx(percents, rel=0.01)
 
     changed = scaled_where(observations, F.col("acs_year") == 2019, 1.5)
-    again = by_geoid(forecast_home_values(changed, 2019))
+    again = by_geoid(forecast_home_values(changed, 2019).rows)
     np.testing.assert_allclose(again.backtest_2019, forecasts.backtest_2019)
 
 
