@@ -7,7 +7,7 @@ from rooftally.ingest.csv_extracts import newest_values, parse_extracts
 from rooftally.ingest.responses import split_responses, to_observations
 from rooftally.operators.dedup import greatest_per_key
 from rooftally.schemas import OBSERVATION_KEY, OBSERVATIONS
-from rooftally.sources.extracts import extract
+from rooftally.sources.extracts import extract, releases_in
 from rooftally.workspace import checkpoint
 
 
@@ -24,7 +24,7 @@ def measure_progress(
     request = ["acs_year", "state_fips", "table_id", "geo_level"]
     delivered = _both_channels(extract_files, responses).select(*request, "geoid")
     delivered = checkpoint(delivered.distinct())
-    earlier = [row.acs_year - 1 for row in delivered.select("acs_year").distinct().collect()]
+    earlier = [release - 1 for release in releases_in(delivered)]
     expected = extract(observations, releases=earlier).withColumn("acs_year", F.col("acs_year") + 1)
     return (
         delivered.withColumn("is_delivered", F.lit(True))

@@ -7,6 +7,7 @@ from rooftally.codes import MEDIAN_HOME_VALUE
 from rooftally.functions.measures import or_zero, ratio, rounded
 from rooftally.models.evaluation import Predictions, report
 from rooftally.operators.dedup import distinct_observations
+from rooftally.operators.joins import join_uneven
 from rooftally.sources.extracts import extract
 from rooftally.workspace import checkpoint
 
@@ -74,13 +75,10 @@ def _predict(values: DataFrame, targets: list[int]) -> DataFrame:
     carried_forward = F.transform(
         "recent", lambda value: value.estimate * F.exp(growth * (F.col("target") - value.acs_year))
     )
-    return (
-        series.where(F.size("recent") == RECENT_VALUES)
-        .join(states, ["target", "state_fips"])
-        .select(
-            "geoid",
-            "target",
-            F.get("recent", 0).alias("last"),
-            rounded(F.get(F.sort_array(carried_forward), RECENT_VALUES // 2)).alias("prediction"),
-        )
+    long_enough = series.where(F.size("recent") == RECENT_VALUES)
+    return join_uneven(long_enough, states, ["target", "state_fips"], spread_by="geoid").select(
+        "geoid",
+        "target",
+        F.get("recent", 0).alias("last"),
+        rounded(F.get(F.sort_array(carried_forward), RECENT_VALUES // 2)).alias("prediction"),
     )

@@ -10,6 +10,7 @@ from rooftally.operators.blocks import count_blocks
 from rooftally.schemas import OBSERVATION_KEY, VARIABLE_KEY
 from rooftally.workspace import checkpoint
 
+# The most that is ever broadcast: bytes of stored files, narrow rows, and bare 64-bit hashes.
 BROADCAST_BYTES = 4 * 1024 * 1024
 BROADCAST_ROWS = 200_000
 BROADCAST_HASHES = 4_000_000
@@ -33,7 +34,7 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
 
 
 def broadcast_if_few(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a checkpointed, narrow frame and mark it for broadcast if it has few enough rows."""
+    """Mark a narrow frame that is cheap to count for broadcast if it has few enough rows."""
     return F.broadcast(summary) if summary.count() <= max_rows else summary
 
 
@@ -115,7 +116,7 @@ def join_on_prefix(
     usable = prefixes.where(F.col(prefix) != "")
     lengths = usable.select(*keys, F.length(prefix).alias("_length")).distinct()
     cuts = (
-        texts.join(lengths, list(keys))
+        join_uneven(texts, lengths, keys, spread_by=text)
         .where(F.col("_length") <= F.length(text))
         .withColumn(prefix, F.left(F.col(text), F.col("_length")))
     )

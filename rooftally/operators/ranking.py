@@ -46,7 +46,8 @@ def with_standings(
     """Add a struct per named grouping: the group's rows ``below``, ``above`` and in ``total``.
 
     Rows without a ``value`` get null and are not counted. Equal values are tallied before anything
-    is sorted, and all groupings share one sort. Reads ``rows`` twice.
+    is sorted, and all groupings share one sort. Where many rows share a value, adaptive execution
+    splits the join that hands them their standing. Reads ``rows`` twice.
     """
     keys = sorted({key for grouping in groupings.values() for key in grouping})
     groups = {

@@ -69,9 +69,10 @@ class Outcome:
 class Refresher:
     """Derives indicators from ``source`` and publishes them to ``target``.
 
-    ``area`` narrows the observations to one county and its places. ``anchored_names`` switches to
-    the safer display names of ``functions.geography.anchored_name``. ``observations``, such as
-    corrected or freshly delivered ones, take the place of those in ``source``.
+    ``area`` narrows the observations, but not the history, to one county and its places; give such
+    a run a ``target`` of its own. ``anchored_names`` switches to the safer display names of
+    ``functions.geography.anchored_name``. ``observations``, such as corrected or freshly delivered
+    ones, take the place of those in ``source``.
     """
 
     source: Tables

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.measures import value_where
 from rooftally.operators.ranking import with_exact_median
 from rooftally.schemas import OBSERVATION_KEY
+from rooftally.sources.extracts import releases_in
 from rooftally.workspace import checkpoint
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -36,7 +37,7 @@ def implausible_jumps(observations: DataFrame, threshold: float = 6.0) -> DataFr
 
 def _year_on_year(observations: DataFrame) -> DataFrame:
     """Each estimate beside that of the year before, shuffled as one row per series."""
-    years = sorted(row.acs_year for row in observations.select("acs_year").distinct().collect())
+    years = releases_in(observations)
     estimates = {year: value_where(F.col("acs_year") == year) for year in years}
     steps = [
         F.struct(F.lit(year), estimates[year - 1], estimates[year]).cast(_STEP)

@@ -42,6 +42,11 @@ def extract(
     return observations.where(all_of([*tests, area.covers()] if area else tests))
 
 
+def releases_in(rows: DataFrame) -> list[int]:
+    """The releases that occur in ``rows``, oldest first: one number a year, however many rows."""
+    return sorted(row.acs_year for row in rows.select("acs_year").distinct().collect())
+
+
 def releases_up_to(last: int, count: int = PERIOD_YEARS) -> range:
     """The ``count`` releases that end with ``last``."""
     return range(last - count + 1, last + 1)

@@ -35,12 +35,19 @@ def test_job_matches_its_sql(spark, messy_data, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["dashboard_extract", "geography_labels", "sheet_history_audit", "tract_map_classes"],
+    [
+        "dashboard_extract",
+        "estimate_versions",
+        "geography_labels",
+        "sheet_history_audit",
+        "tract_map_classes",
+    ],
 )
 def test_job_still_matches_when_its_lookups_are_too_large_to_broadcast(
     spark, messy_data, configure, monkeypatch, name
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_HASHES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     assert_matches_sql(JOBS[name](spark, messy_data), statement(name), messy_data)

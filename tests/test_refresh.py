@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from rooftally.codes import VALUE_BRACKETS
 from rooftally.indicators import definitions
 from rooftally.indicators.definitions import INDICATORS, TOTAL_HOUSING_UNITS
+from rooftally.indicators.spec import Indicator, Measure
 from rooftally.plans import staging
 from rooftally.plans.export import export_csv, read_export
+from rooftally.plans.merge import newest_copy
 from rooftally.plans.publish import PublishedTables
 from rooftally.plans.refresh import Refresher
 from rooftally.schemas import COMMON_LAYOUT
@@ -120,6 +122,13 @@ def test_a_revised_value_goes_before_the_stored_one_and_equal_nulls_merge(refres
     ]
 
 
+def test_the_newest_copy_is_exact_for_extreme_numbers(spark):
+    low, high = -(2**63), 2**63 - 1
+    rows = [(1, 2**31 - 1, high), (1, 2**31 - 2, low), (2, -5, low + 1), (2, -5, 0), (2, -6, low)]
+    copies = spark.createDataFrame(rows, "key int, batch int, row_id long").groupBy("key")
+    assert sorted(in_order(copies.agg(*newest_copy()))) == [rows[0], rows[2]]
+
+
 def test_cost_burden_keeps_the_larger_value_per_county(refreshed):
     shares = {"0141P": 5.3, "0142P": 38.4, "0114P": 4, "0115P": 40, "0123P": 9, "0124P": None}
     rows = [county(f"DP04_{line}", share) for line, share in shares.items()]
@@ -140,6 +149,23 @@ def test_cost_burden_keeps_the_larger_value_per_county(refreshed):
     ]
 
 
+def test_a_new_indicator_needs_only_its_declaration(refreshed):
+    vacancy = Indicator(
+        name="vacancy_rate",
+        table_id="DP04",
+        levels=("county",),
+        label_has=("Percent", "!!Standing empty"),
+        measures=(Measure("Vacant (%)"),),
+    )
+    table = refreshed(
+        vacancy,
+        observations=[county("DP04_0003P", 7.5), county("DP04_0003", 300)],
+        variable_catalog=[entry("DP04_0003P", "Percent!!STOCK!!Standing empty")],
+        indicator_history=history("vacancy_rate", {"period": "2009-2013", "measure_1": 9}),
+    )
+    assert table == [("Oak County, AB", "2015-2019", 7.5), ("Oak County, AB", "2009-2013", 9)]
+
+
 def test_backfill_labels_each_release_with_its_own_catalog(spark, tmp_path, target):
     spec, statuses = definitions.DISABILITY_BY_POVERTY, ["With a Disability", "No Disability"]
     catalog = [
