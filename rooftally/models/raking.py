@@ -53,6 +53,9 @@ def rake_brackets(
         levels=[COUNTY, TRACT],
         variables=[OWNED_HOMES, *HOMES_BY_VALUE],
     )
+    # A figure to be met has to name its county; a tract's brackets are found by its identifier.
+    is_target = (F.col("geo_level") == COUNTY) | (F.col("variable") == OWNED_HOMES)
+    rows = rows.where(~is_target | F.col("county_fips").isNotNull())
     counts = F.array(*(F.greatest(estimate_of(code), F.lit(0.0)) for code in HOMES_BY_VALUE))
     geographies = checkpoint(
         aggregate_by_key(

@@ -1,5 +1,7 @@
 """Streams over arriving extracts and observations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rooftally import schemas
 from rooftally.codes import COUNTY, TRACT
 from rooftally.indicators.definitions import INDICATORS, MAP_INDICATORS
-from rooftally.indicators.spec import belongs_to
+from rooftally.indicators.spec import Indicator, belongs_to
 from rooftally.ingest.csv_extracts import ExtractTables
 from rooftally.operators.joins import join_null_safe
 from rooftally.plans.derive import map_rows, select_observations, summarize
@@ -39,7 +41,7 @@ def load_extracts(extract_files: DataFrame, target: ExtractTables) -> DataStream
 def refresh_continuously(
     observations: DataFrame, static: Tables, target: PublishedTables, release: int
 ) -> DataStreamWriter:
-    """Republish, after each batch, the indicators that it brought observations for.
+    """Publish the history at once, then republish the indicators that each batch has rows for.
 
     A table is always the static history merged with everything received so far, never with its
     own last version. That way a sum whose parts arrive apart leaves no partial total behind.
@@ -47,14 +49,17 @@ def refresh_continuously(
     versions = VersionedTable(target.spark, f"{target.folder}/received", _SELECTED)
     received = KeyedTable(versions, [*OBSERVATION_KEY, "indicator"])
 
-    def refresh(selected: DataFrame) -> None:
-        arrived = received.upsert(selected.distinct())
-        touched = {row.indicator for row in arrived.select("indicator").distinct().collect()}
-        due = [spec for spec in INDICATORS if spec.name in touched or not target.has(spec)]
+    def publish(due: Sequence[Indicator]) -> None:
         if due:
             new_rows = summarize(received.read().where(belongs_to(due)), static.state_names, due)
             target.publish(merge_history(new_rows, static.history, due), due)
 
+    def refresh(selected: DataFrame) -> None:
+        arrived = received.upsert(selected.distinct())
+        touched = {row.indicator for row in arrived.select("indicator").distinct().collect()}
+        publish([indicator for indicator in INDICATORS if indicator.name in touched])
+
+    publish([indicator for indicator in INDICATORS if not target.has(indicator)])
     selected = select_observations(extract(observations, releases=[release]), static.catalog)
     return for_each_batch(selected, target.folder, refresh)
 

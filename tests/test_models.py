@@ -23,12 +23,10 @@ def frame(sql, data_dir):
     return run_sql(sql, data_dir).to_pandas()
 
 
-def wide(data_dir, level, release=2019):
+def wide(data_dir, level, release=2019, keep="true"):
     """One release's estimates with a row per geography and a column per variable."""
-    rows = frame(
-        f"SELECT DISTINCT * FROM observations WHERE acs_year = {release} AND geo_level = '{level}'",
-        data_dir,
-    )
+    wanted = f"acs_year = {release} AND geo_level = '{level}' AND ({keep})"
+    rows = frame(f"SELECT DISTINCT * FROM observations WHERE {wanted}", data_dir)
     return rows.pivot(index="geoid", columns="variable", values="estimate")
 
 
@@ -119,8 +117,11 @@ def scale_alternately(start, totals, target):
 def test_raking_matches_alternate_scaling(spark, messy_data, block_tracts):
     raking = rake_brackets(Tables(spark, messy_data).observations, 2019, block_tracts)
     raked = by_geoid(raking.units).pivot(columns="variable", values="raked_units")
-    tracts, checked = wide(messy_data, "tract").query(f"{OWNED_HOMES} > 0"), 0
-    for geoid, target in wide(messy_data, "county")[list(HOMES_BY_VALUE)].iterrows():
+    has_county = "county_fips IS NOT NULL"
+    counties = wide(messy_data, "county", keep=has_county)[list(HOMES_BY_VALUE)]
+    tracts = wide(messy_data, "tract", keep=f"{has_county} OR variable <> '{OWNED_HOMES}'")
+    tracts, checked = tracts[tracts[OWNED_HOMES] > 0], 0
+    for geoid, target in counties.iterrows():
         own = tracts[tracts.index.str.startswith(geoid)]
         if (target > 0).all() and len(own):
             start = own[list(HOMES_BY_VALUE)].fillna(0).to_numpy() + 0.5
