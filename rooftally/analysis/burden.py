@@ -37,7 +37,11 @@ def most_burdened_counties(observations: DataFrame, top: int = 10) -> DataFrame:
         shares, "percentage", {"state": [*nation, "state_fips"], "national": nation}
     )
     return ranked.select(
-        *("acs_year", "population", "geoid", "state_fips", "percentage"),
+        "acs_year",
+        "population",
+        "geoid",
+        "state_fips",
+        "percentage",
         *((F.col(f"{name}.above") + 1).alias(f"{name}_rank") for name in ("state", "national")),
     ).where(F.col("state_rank") <= top)
 
@@ -73,7 +77,11 @@ def burden_rates(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     part, whole = F.col("part"), F.col("whole")
     return pairs.where(part.isNotNull()).select(
-        *("acs_year", "geoid", F.col("line").alias("variable"), "tenure", "income_bracket"),
+        "acs_year",
+        "geoid",
+        F.col("line").alias("variable"),
+        "tenure",
+        "income_bracket",
         part.estimate.alias("burdened"),
         whole.estimate.alias("households"),
         ratio(100 * part.estimate, whole.estimate).alias("rate"),

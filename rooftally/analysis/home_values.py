@@ -36,8 +36,12 @@ def cumulative_shares(observations: DataFrame, catalog: DataFrame) -> DataFrame:
         in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     return distinct_observations(counts, "bracket", "rank", units).select(
-        *("acs_year", "geoid", F.row_number().over(in_order).alias("position")),
-        *("variable", "bracket", "units"),
+        "acs_year",
+        "geoid",
+        F.row_number().over(in_order).alias("position"),
+        "variable",
+        "bracket",
+        "units",
         ratio(100 * so_far, in_all).alias("cumulative_share"),
     )
 

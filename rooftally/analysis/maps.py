@@ -36,7 +36,9 @@ def classify_tracts(observations: DataFrame, release: int) -> DataFrame:
         {"county": in_county, "national": ["variable"]},
     )
     return join_uneven(tracts, counties, in_county, "left", spread_by="geoid").select(
-        *("geoid", "variable", "estimate"),
+        "geoid",
+        "variable",
+        "estimate",
         *(_quantile_class(F.col(name)).alias(f"{name}_class") for name in ("county", "national")),
         ratio(F.col("estimate"), F.col("county_estimate")).alias("county_ratio"),
     )

@@ -27,7 +27,10 @@ def with_label_parts(observations: DataFrame, catalog: DataFrame, release: int)
     label = F.col("label")
     compared = catalog.where(F.col("acs_year") == release).select("variable", label.alias("other"))
     labels = catalog.join(compared, "variable", "left").select(
-        *(*VARIABLE_KEY, "dataset", "concept", "label"),
+        *VARIABLE_KEY,
+        "dataset",
+        "concept",
+        "label",
         *(segment(label, number).alias(f"segment_{number}") for number in DIMENSION_SEGMENTS),
         is_percent(label).alias("is_percent"),
         (~label.eqNullSafe(F.col("other"))).alias(f"differs_from_{release}"),

@@ -81,8 +81,14 @@ def split_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("geoid").isNull() | F.col("geo_name").isNull(), "missing_geography")
     )
     return arrays.select(
-        *("response_id", "acs_year", *schemas.REQUEST.names, "fetched_at"),
-        *("geoid", "geo_name", "variables", "cells"),
+        "response_id",
+        "acs_year",
+        *schemas.REQUEST.names,
+        "fetched_at",
+        "geoid",
+        "geo_name",
+        "variables",
+        "cells",
         F.coalesce("index", F.lit(0)).alias("array_no"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.coalesce(F.to_json("cells"), "body")).alias("content"),

@@ -31,7 +31,10 @@ def suggest_predecessors(observations: DataFrame, catalog: DataFrame) -> DataFra
     candidates = checkpoint(_similar_labels(catalog))
     signs = ["label_similarity", "level_agreement", "pattern_agreement"]
     scored = candidates.join(_agreement(observations, candidates), _PAIR, "left").select(
-        *(*_PAIR, "label", "old_label", *signs),
+        *_PAIR,
+        "label",
+        "old_label",
+        *signs,
         F.round(sum(or_zero(F.col(sign)) for sign in signs) / len(signs), 6).alias("score"),
         (F.col("variable") != F.col("old_variable")).alias("code_changed"),
     )

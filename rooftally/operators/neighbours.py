@@ -35,8 +35,8 @@ def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 4096) ->
     count = candidates.count()
     depth = min(depth_for(count, cell_rows), _MAX_DEPTH)
     if depth == 0:
-        one_cell = [rows.withColumn("cell", F.lit(1)) for rows in (points, candidates)]
-        found = _search(*one_cell, k, cell_rows)
+        one_cell = {"cell": F.lit(1), "blocks": F.lit(1 + points.count() // cell_rows).cast("long")}
+        found = _search_blocks(points.withColumns(one_cell), candidates.withColumns(one_cell), k)
     else:
         share = min(1.0, (_SAMPLED_PER_CELL << depth) / count)
         sample = candidates.sample(share, seed=0).select("point", "group").toArrow()
@@ -103,6 +103,13 @@ def _nearby_cells(cells: Cells, sample: pa.Table, k: int) -> Column:
 
 def _search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> DataFrame:
     """Each query's best candidates in its ``cell``. A busy cell is copied to several tasks."""
+    # One row per cell, so never more than two to the power of _MAX_DEPTH.
+    blocks = F.broadcast(count_blocks(queries, ["cell"], block_rows))
+    return _search_blocks(queries.join(blocks, "cell"), candidates.join(blocks, "cell"), k)
+
+
+def _search_blocks(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Deal each cell's queries into its ``blocks``, and search every block against the cell."""
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asking):
@@ -119,11 +126,9 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int)
         asked = asking.select(["id", "group"]).append_column("point", point)
         return asked.append_column("found", as_lists(found, real.sum(axis=1)))
 
-    # One row per cell, so never more than two to the power of _MAX_DEPTH.
-    blocks = F.broadcast(count_blocks(queries, ["cell"], block_rows))
-    asking = queries.join(blocks, "cell").withColumn("block", block_of("id"))
+    asking = queries.withColumn("block", block_of("id"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    offered = candidates.join(blocks, "cell").withColumn("block", every_block)
+    offered = candidates.withColumn("block", every_block)
     # Fresh names for one side, since both descend from the same frame.
     offered = offered.toDF(*offered.columns)
     pairs = asking.groupBy("cell", "block").cogroup(offered.groupBy("cell", "block"))

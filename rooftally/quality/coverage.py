@@ -50,7 +50,10 @@ def incomplete_fetches(observations: DataFrame, catalog: DataFrame) -> DataFrame
         present.join(broadcast_if_small(expected), ["acs_year", "geo_level"])
         .withColumn("missing_variables", absent["variable"])
         .select(
-            *("acs_year", "geoid", "table_id", "geo_level"),
+            "acs_year",
+            "geoid",
+            "table_id",
+            "geo_level",
             F.size("slots").cast("bigint").alias("expected"),
             F.size("missing_variables").cast("bigint").alias("missing"),
             "missing_variables",

@@ -11,7 +11,10 @@ from rooftally.operators.joins import join_salted, join_uneven
 from rooftally.schemas import FIGURE_KEY, MEASURES
 from rooftally.workspace import checkpoint
 
+# Two values agree if they are closer than this.
 _AGREEMENT = 10.0**-DECIMALS
+_FIGURE = ("figure_hash", "figure")
+_CELLS = {f"{name}_cell": name for name in MEASURES}
 
 
 def resolve_revisions(history: DataFrame) -> DataFrame:
@@ -69,26 +72,17 @@ def audit_history(history: DataFrame, derived: DataFrame) -> DataFrame:
     Most figures have one source. Places that share a name give a figure many values on both sides;
     of those, only values in the same or a bordering cell of a fine grid are compared.
     """
-    figure = ["figure_hash", "figure"]
     sources = checkpoint(_by_figure(derived, *MEASURES).distinct())
-    summaries = sources.groupBy(*figure).agg(
+    summaries = sources.groupBy(*_FIGURE).agg(
         F.count("*").alias("sources"),
         F.struct(*(F.max(name).alias(name) for name in MEASURES)).alias("sole_source"),
     )
-    shared = sources.groupBy("figure_hash").count().where("count > 1")
-    rivals = sources.join(shared, "figure_hash", "left_semi")
-    cells = {f"{name}_cell": name for name in MEASURES}
-    for cell, name in cells.items():
-        reach = F.array(*(_grid_cell(F.col(name) + sign * _AGREEMENT) for sign in (-1, 1)))
-        rivals = rivals.withColumn(cell, F.explode(F.array_distinct(reach)))
-    nearby = checkpoint(
-        rivals.groupBy(*figure, *cells).agg(F.collect_list(F.struct(*MEASURES)).alias("nearby"))
-    )
+    nearby = checkpoint(_rival_sources_by_cell(sources))
 
     stored = _by_figure(history, "row_id", *MEASURES)
-    stored = join_salted(stored, summaries, figure, "left", spread_by="row_id")
-    stored = stored.withColumns({cell: _grid_cell(F.col(name)) for cell, name in cells.items()})
-    stored = join_uneven(stored, nearby, [*figure, *cells], "left", spread_by="row_id")
+    stored = join_salted(stored, summaries, _FIGURE, "left", spread_by="row_id")
+    stored = stored.withColumns({cell: _grid_cell(F.col(name)) for cell, name in _CELLS.items()})
+    stored = join_uneven(stored, nearby, [*_FIGURE, *_CELLS], "left", spread_by="row_id")
     candidates = F.when(F.col("sources") == 1, F.array("sole_source")).otherwise(F.col("nearby"))
     agrees = F.exists(
         candidates, lambda source: all_of(_agree(source[name], F.col(name)) for name in MEASURES)
@@ -97,12 +91,25 @@ def audit_history(history: DataFrame, derived: DataFrame) -> DataFrame:
         F.when(F.col("sources").isNull(), "no_source").when(agrees, "match").otherwise("differs")
     )
     return stored.select(
-        *("row_id", "figure.indicator", "figure.period"),
+        "row_id",
+        "figure.indicator",
+        "figure.period",
         or_zero(F.col("sources")).alias("sources"),
         status.alias("status"),
     )
 
 
+def _rival_sources_by_cell(sources: DataFrame) -> DataFrame:
+    """For figures with several sources: per grid cell, the few that a value in it could match."""
+    shared = checkpoint(sources.groupBy("figure_hash").count().where("count > 1"))
+    rivals = join_uneven(sources, shared, ["figure_hash"], spread_by="measure_1")
+    for cell, name in _CELLS.items():
+        reach = F.array(*(_grid_cell(F.col(name) + sign * _AGREEMENT) for sign in (-1, 1)))
+        rivals = rivals.withColumn(cell, F.explode(F.array_distinct(reach)))
+    values = F.collect_list(F.struct(*MEASURES))
+    return rivals.groupBy(*_FIGURE, *_CELLS).agg(values.alias("nearby"))
+
+
 def _by_figure(rows: DataFrame, *columns: str) -> DataFrame:
     """The key as a struct, in which nulls are equal, behind a hash that is quick to sort by."""
     key = [F.xxhash64(*FIGURE_KEY).alias("figure_hash"), F.struct(*FIGURE_KEY).alias("figure")]

@@ -6,6 +6,7 @@ write leaves the previous contents in place, and a restart needs no clean-up. A
 writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from rooftally import files, schemas
 from rooftally.operators.dedup import greatest_per_key
 
+logger = logging.getLogger(__name__)
+
 VERSION = "version"
 _WHOLE = "whole"
 _ADDITION = "addition"
@@ -56,6 +59,7 @@ class VersionedTable:
         """Show a staged version to readers, in place of the earlier ones or beside them."""
         kind = _WHOLE if whole else _ADDITION
         files.create_marker(self.spark, f"{self.path}/_commits/{version:010d}.{kind}")
+        logger.info("Committed %s", self._folder(version))
 
     def folders(self) -> list[str]:
         """The version folders that make up the table now, oldest first. Others can be expired."""

@@ -1,6 +1,9 @@
 """Loading raw deliveries. The damaged files, answers and cells are made up for these tests."""
 
 import json
+import random
+
+import pytest
 
 from rooftally.crosscheck import statement
 from rooftally.ingest import jobs
@@ -209,3 +212,21 @@ def test_the_channel_that_fetched_a_value_last_wins(spark, tmp_path):
         ("01003", 1),
         ("01005", 1),
     ]
+
+
+@pytest.mark.parametrize("job", [jobs.ingest_extract_files, jobs.extract_rejects])
+def test_randomly_damaged_extracts_are_read_as_the_sql_reads_them(spark, tmp_path, job):
+    chance = random.Random(11)
+    noise = ['"', '""', ",", "\n", "\r\n", "\r", " ", "NA", "e", "-", ".", "é", "\\", ""]
+
+    def damaged_body():
+        lines = [f'0{chance.randrange(60)},"Oak, AB",V{n},1.5e2,' for n in range(4)]
+        body = "\n".join([HEADER, *lines])
+        for _ in range(chance.randrange(5)):
+            start = chance.randrange(len(body) + 1)
+            body = body[:start] + chance.choice(noise) + body[start + chance.randrange(2) :]
+        return body
+
+    files = [extract_file(n, damaged_body(), hours=chance.randrange(3)) for n in range(1500)]
+    folder = make_tables(spark, tmp_path, extract_files=files).folder
+    assert_matches_sql(job(spark, folder), statement(job.__name__), folder)

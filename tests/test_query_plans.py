@@ -17,7 +17,7 @@ from rooftally.sources.tables import Tables
 REPORTS = {
     name: job
     for name, job in all_jobs().items()
-    if job.__module__.startswith(("rooftally.quality", "rooftally.analysis"))
+    if job.__module__.startswith(("rooftally.quality", "rooftally.analysis", "rooftally.models"))
 }
 
 
