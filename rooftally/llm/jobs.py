@@ -4,15 +4,19 @@ The folder holds ``documents.parquet``, and for some jobs ``labels.parquet`` or
 ``embeddings.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.llm.frames import read_table
+from rooftally.llm.line_dedup import dedupe_lines
 from rooftally.llm.mixing import plan_mix
+from rooftally.llm.neighbour_graph import nearest_neighbours, usable_vectors
 from rooftally.llm.packing import cut_pieces, lanes_for, pack_pieces
 from rooftally.llm.simhash import near_duplicate_groups
+from rooftally.llm.substring_dedup import remove_repeated_passages
 from rooftally.llm.token_store import TokenStore
 from rooftally.llm.tokenizing import tokenizer_file
+from rooftally.llm.toxicity import ToxicityModel, fit_toxicity
 from rooftally.workspace import new_folder
 
 MIX = {"weights": (3, 1, 2), "budget_share": 1.5, "max_epochs": 2}
@@ -20,6 +24,11 @@ SIMHASH = {"shingle_words": 3, "max_distance": 2}
 STORE_VOCABULARY, STORE_END_ID = "byte_bpe_50k.json", 0
 PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
 SEQUENCE_TOKENS = 4096
+LINE_SIMILARITY = 0.8
+WINDOW_WORDS = 20
+TOXIC_FROM = 0.5
+FOLDS = 5
+NEIGHBOURS, QUERY_EVERY = 20, 20
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +36,11 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, data_dir, "documents"), **MIX)
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that closely repeat an earlier line of the corpus."""
+    return dedupe_lines(read_table(spark, data_dir, "documents"), LINE_SIMILARITY)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash and its group of near duplicates."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), **SIMHASH)
@@ -43,6 +57,21 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was ``held_out`` from training."""
+    docs = read_table(spark, data_dir, "documents")
+    score = trained_toxicity(docs, data_dir).score(F.col("text"))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each text repeat an earlier passage, which, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), WINDOW_WORDS)
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
+
+
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
@@ -52,5 +81,22 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(_with_checksum(pieces), capacity=SEQUENCE_TOKENS, lanes=lanes_for(docs))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others of largest inner product that are found."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, queries, NEIGHBOURS)
+
+
+def trained_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of ``docs`` that has seen the folder's labels, but for the held-out fifth."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

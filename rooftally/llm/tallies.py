@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from rooftally.llm.words import in_portions
 
+MAX_BITS = 26
 # The table is summed in this many strips, by as many tasks.
 _STRIPS = 256
 
@@ -21,8 +22,8 @@ def tally_hashes(
     texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], bits: int
 ) -> np.ndarray:
     """How often ``hashes_of`` names each of ``2 ** bits`` slots, over the column ``text``."""
-    if not 8 <= bits <= 26:
-        raise ValueError("A count table has between 8 and 26 bits")
+    if not 8 <= bits <= MAX_BITS:
+        raise ValueError(f"A count table has between 8 and {MAX_BITS} bits")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.uint32)
@@ -45,6 +46,11 @@ def tally_hashes(
     return table.ravel()
 
 
+def bits_for(texts: DataFrame) -> int:
+    """A table size that gives each of the ``texts`` sixteen slots or more, up to the largest."""
+    return min(max(texts.count().bit_length() + 4, 16), MAX_BITS)
+
+
 def slots_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     """The slot of each unsigned 64-bit hash."""
     return (hashes >> (64 - bits)).view(np.int64)
