@@ -23,8 +23,8 @@ from rooftally.llm import line_filters
 from rooftally.llm.arrays import gathered
 from rooftally.llm.frames import id_and_text, identified, stored, tasks_for, wrapped
 from rooftally.llm.line_filters import INDEXED, PAIR_SCHEMA, PROBES, SIGNATURE_SCHEMA, SPLIT
-from rooftally.llm.tallies import bits_for, tally_hashes
-from rooftally.llm.words import WORD_PATTERN, in_portions, split_words
+from rooftally.llm.tallies import bits_for, look_up, tally_hashes
+from rooftally.llm.words import WORD_PATTERN, in_portions
 from rooftally.operators.columns import compute_once
 from rooftally.operators.joins import broadcast_if_few
 
@@ -94,7 +94,7 @@ class _LineJoin:
 
     @classmethod
     def over(cls, texts: DataFrame, threshold: Fraction, cell_lines: int) -> "_LineJoin":
-        counts = tally_hashes(texts, lambda part: split_words(part).hashes(), bits_for(texts))
+        counts = tally_hashes(texts, line_filters.word_hashes, bits_for(texts))
         classes = texts.sparkSession.sparkContext.broadcast(line_filters.frequency_classes(counts))
         return cls(texts, classes, threshold, cell_lines)
 
@@ -131,26 +131,24 @@ class _LineJoin:
     def _suspects(self, leads: DataFrame) -> DataFrame:
         """The text and signature of each line that may have a match, and if it is ``unsettled``."""
         classes, threshold, crowd = self.classes, self.threshold, self.cell_lines
+        wanted = leads.groupBy(*_LINE).agg(F.max("unsettled").alias("unsettled"))
+        # A table of hashed lines rules out most others where they are read, ahead of the join.
+        counts = tally_hashes(
+            leads.select(_LINE), lambda lines: [line_filters.line_hashes(lines)], bits_for(wanted)
+        )
+        may_be_wanted = leads.sparkSession.sparkContext.broadcast(counts > 0)
+
+        def likely_lines(docs: pa.RecordBatch) -> pa.RecordBatch:
+            lines = line_filters.split_lines(docs)
+            return lines.filter(look_up(may_be_wanted.value, line_filters.line_hashes(lines)))
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for lines in in_portions(batches):
+            for lines in in_portions(map(likely_lines, batches)):
                 yield line_filters.with_signatures(lines, classes.value, threshold, crowd)
 
-        wanted = (
-            leads.repartition("doc_id")
-            .groupBy(*_LINE)
-            .agg(F.max("unsettled").alias("unsettled"))
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("line_no", "unsettled")).alias("wanted"))
-        )
-        docs = self.texts.join(wanted, "doc_id")
-        docs = compute_once(docs, lines=F.split(F.col("text").cast("string"), "\n"))
-        with_text = F.transform(
-            "wanted", lambda w: w.withField("text", F.get("lines", w.line_no).cast("binary"))
-        )
-        schema = f"doc_id long, line_no int, unsettled boolean, text binary, {SIGNATURE_SCHEMA}"
-        signed = docs.select("doc_id", F.inline(with_text)).mapInArrow(sign, schema)
-        return stored(signed.drop("digest", "top"), "suspect-lines")
+        schema = f"doc_id long, line_no int, text binary, {SIGNATURE_SCHEMA}"
+        signed = self.texts.mapInArrow(sign, schema).drop("digest", "top")
+        return stored(signed.join(wanted, _LINE), "suspect-lines")
 
     def _leads(self, lines: DataFrame) -> DataFrame:
         """``best_leads`` of all ``lines``, each of which joins one cell of every prefix word."""

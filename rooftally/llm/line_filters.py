@@ -23,8 +23,8 @@ from rooftally.llm.arrays import (
     raw_bytes,
     run_starts,
 )
-from rooftally.llm.tallies import slots_of
-from rooftally.llm.words import split_words
+from rooftally.llm.tallies import look_up
+from rooftally.llm.words import in_portions, split_words
 from rooftally.operators.blocks import as_lists
 
 SIGNATURE_SCHEMA = "digest long, top long, size int, prefix array<int>, rare int, bitmap binary"
@@ -48,6 +48,17 @@ _ENTRY = np.dtype(
 )
 
 
+def word_hashes(docs: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """A hash of every word in the column ``text``."""
+    return (split_words(portion["text"]).hashes() for portion in in_portions([docs]))
+
+
+def line_hashes(lines: pa.RecordBatch) -> np.ndarray:
+    """A hash of each ``doc_id`` and ``line_no``."""
+    doc_ids, numbers = (np.asarray(lines[name]).astype(np.uint64) for name in ("doc_id", "line_no"))
+    return mixed(mixed(doc_ids) + numbers)
+
+
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
     """Counts on a scale of two steps per doubling, from 0 to 63."""
     return np.minimum(2 * np.log2(np.maximum(counts, 1), dtype=np.float32), 63).astype(np.uint8)
@@ -78,7 +89,7 @@ def with_signatures(
     words = split_words(lines["text"])
     hashes, counts = words.hashes(), np.diff(words.firsts)
     filled = np.flatnonzero(counts)
-    keys = classes.take(slots_of(hashes, len(classes).bit_length() - 1)).astype(np.uint64)
+    keys = look_up(classes, hashes).astype(np.uint64)
     keys <<= _HASH_BITS
     keys |= hashes & np.uint64(2**_HASH_BITS - 1)
     line_keys = np.arange(len(filled), dtype=np.uint64) << _WORD_BITS

@@ -32,7 +32,7 @@ from rooftally.llm.arrays import (
     run_starts,
 )
 from rooftally.llm.frames import stored, tasks_for, texts_by_id
-from rooftally.llm.tallies import bits_for, slots_of, tally_hashes
+from rooftally.llm.tallies import bits_for, look_up, tally_hashes
 from rooftally.llm.words import gram_hashes, in_portions, portions, split_words
 
 # A bucket holds about this many strings, and a minimiser that has a quarter as many is split.
@@ -57,11 +57,12 @@ class _Windows:
     size: int
     minimiser: int
 
-    def minimisers(self, texts: pa.Array) -> np.ndarray:
+    def minimisers(self, docs: pa.RecordBatch) -> Iterator[np.ndarray]:
         """The minimiser of each stretch."""
-        words = split_words(texts)
-        doc, _, keys = self._of(words.hashes(), words.firsts)
-        return keys[run_starts(doc, keys)]
+        for portion in in_portions([docs]):
+            words = split_words(portion["text"])
+            doc, _, keys = self._of(words.hashes(), words.firsts)
+            yield keys[run_starts(doc, keys)]
 
     def stretches(self, docs: pa.RecordBatch, frequent: np.ndarray) -> pa.RecordBatch:
         """The stretches of some documents, each with the ``key`` that chooses its bucket."""
@@ -69,7 +70,7 @@ class _Windows:
         words = split_words(pa.array(spaced, pa.binary()))
         hashes = words.hashes()
         doc, first_word, keys = self._of(hashes, words.firsts)
-        alone = frequent.take(slots_of(keys, len(frequent).bit_length() - 1))
+        alone = look_up(frequent, keys)
         if alone.any():
             keys[alone] = gram_hashes(hashes, self.size)[first_word[alone]]
 

@@ -4,31 +4,30 @@ A key is counted in the slot that its top bits name, so a slot's count is an upp
 of its keys. The table can be broadcast where a vocabulary could not.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from rooftally.llm.words import in_portions
-
 MAX_BITS = 26
 # The table is summed in this many strips, by as many tasks.
 _STRIPS = 256
 
 
 def tally_hashes(
-    texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], bits: int
+    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int
 ) -> np.ndarray:
-    """How often ``hashes_of`` names each of ``2 ** bits`` slots, over the column ``text``."""
+    """How often the arrays of ``hashes_of`` name each of ``2 ** bits`` slots, over all ``rows``."""
     if not 8 <= bits <= MAX_BITS:
         raise ValueError(f"A count table has between 8 and {MAX_BITS} bits")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.uint32)
-        for portion in in_portions(batches):
-            np.add.at(counts, slots_of(hashes_of(portion["text"]), bits), np.uint32(1))
+        for hashes in chain.from_iterable(map(hashes_of, batches)):
+            np.add.at(counts, _slots(hashes, bits), np.uint32(1))
         if counts.any():
             strips = [_deflated(strip) for strip in counts.reshape(_STRIPS, -1)]
             yield pa.record_batch({"strip": np.arange(_STRIPS), "counts": strips})
@@ -41,18 +40,22 @@ def tally_hashes(
 
     schema = "strip long, counts binary"
     table = np.zeros((_STRIPS, (1 << bits) // _STRIPS), np.int64)
-    for row in texts.mapInArrow(count, schema).groupBy("strip").applyInArrow(add, schema).collect():
+    for row in rows.mapInArrow(count, schema).groupBy("strip").applyInArrow(add, schema).collect():
         table[row.strip] = _inflated(row.counts)
     return table.ravel()
 
 
-def bits_for(texts: DataFrame) -> int:
-    """A table size that gives each of the ``texts`` sixteen slots or more, up to the largest."""
-    return min(max(texts.count().bit_length() + 4, 16), MAX_BITS)
+def bits_for(rows: DataFrame) -> int:
+    """A table size that gives each of the ``rows`` sixteen slots or more, up to the largest."""
+    return min(max(rows.count().bit_length() + 4, 16), MAX_BITS)
+
+
+def look_up(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """What a table of counts, or one derived from it, holds for each hash."""
+    return table.take(_slots(hashes, len(table).bit_length() - 1))
 
 
-def slots_of(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The slot of each unsigned 64-bit hash."""
+def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> (64 - bits)).view(np.int64)
 
 
