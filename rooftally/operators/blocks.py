@@ -1,4 +1,4 @@
-"""Handing groups to NumPy in blocks of bounded size."""
+"""Dealing rows into blocks of bounded size, and handing those to NumPy."""
 
 from collections.abc import Sequence
 
@@ -19,6 +19,14 @@ def block_of(member: str) -> Column:
     return F.pmod(F.xxhash64(member), F.col("blocks"))
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that each unfold into thousands, over all of the session's partitions.
+
+    Adaptive execution goes by bytes shuffled, and would hand them to a single task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists, with one matrix row per list."""
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)

@@ -103,10 +103,12 @@ def depth_for(points: int, per_cell: int) -> int:
 
 
 def _cut(points: np.ndarray) -> tuple[int, float]:
-    axis = int(points.var(axis=0).argmax())
+    """An axis and a value on it that leaves points on either side, unless all are equal."""
+    # Measured from the least value, so that rounding cannot make a constant axis seem to vary.
+    axis = int((points - points.min(axis=0)).var(axis=0).argmax())
     values = points[:, axis]
-    median = np.median(values)
-    return axis, median if median > values.min() else values.mean()
+    second_least = values[values > values.min()].min(initial=values.max())
+    return axis, max(np.median(values), second_least)
 
 
 def _indexes_by_value(values: np.ndarray) -> dict[int, np.ndarray]:

@@ -1,104 +1,128 @@
 """k-means that gives the same clusters however its input is ordered or partitioned.
 
-MLlib draws its start per partition, so its clusters change with the layout of the files. Here the
-start is the best of several trials on a bounded sample chosen by hash, and Spark refines it on all
-rows, which from so good a start takes only a few passes.
+MLlib draws its start per partition, so its clusters change with the layout of the files. Here several
+k-means++ runs draw their centres from all rows by hash. The runs advance together, one pass over
+the rows per step, and the one with the lowest cost on all rows wins. Only centres and sums leave
+the executors.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.operators.blocks import as_matrix
+from rooftally.operators.blocks import as_matrix, as_rows
 
-_SAMPLE_ROWS = 1000
-_TRIALS = 20
-_TRIAL_STEPS = 15
-# Means are cut to this many decimals, so that the order of summation cannot move a border.
-_DECIMALS = 9
+RUNS = 12
+# Means and costs are cut to this many digits, so that the order of summation decides nothing.
+_DIGITS = 9
 
 
 def k_means(
-    rows: DataFrame, k: int, *, seed: int = 0, max_passes: int = 20, tolerance: float = 1e-3
+    rows: DataFrame, k: int, *, seed: int = 0, max_passes: int = 30, tolerance: float = 3e-3
 ) -> tuple[DataFrame, np.ndarray]:
     """Cluster ``rows`` by their array column ``point``; they should be checkpointed.
 
-    Returns the rows with their ``cluster`` and their ``distance`` from its mean, and the means.
-    Stops once a pass would lower the sum of squared distances by less than ``tolerance`` of it.
+    Returns the rows with their ``cluster`` and their ``distance`` from its mean, and the means. A
+    run stops once a pass lowers its sum of squared distances by less than ``tolerance`` of it.
     """
     centres = _starting_centres(rows, k, seed)
-    if not len(centres):
-        return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}), centres
+    if not centres.size:
+        return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}), centres[0]
 
-    means, gain = _cluster_means(rows, centres)
+    means, costs, gains = _cluster_means(rows, centres)
+    moving = np.flatnonzero(gains > tolerance)
     for _ in range(max_passes):
-        if gain <= tolerance:
-            break
-        following, gain = _cluster_means(rows, means)
-        if len(following) < len(means):
+        if not len(moving):
             break
-        centres, means = means, following
-    distance = F.sqrt(_squared_distances(means)[F.col("cluster")])
-    return _assign(rows, centres).withColumn("distance", distance).drop("cost"), means
-
+        following, lowered, gains = _cluster_means(rows, means[moving])
+        # A run that would lose a cluster stays where it is.
+        is_whole = ~np.isnan(lowered)
+        moving, gains = moving[is_whole], gains[is_whole]
+        centres[moving] = means[moving]
+        means[moving], costs[moving] = following[is_whole], lowered[is_whole]
+        moving = moving[gains > tolerance]
 
-def _starting_centres(rows: DataFrame, k: int, seed: int) -> np.ndarray:
-    # Priority sampling: distinct points are drawn in proportion to their copies.
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "point"), 11) + 1) / 2.0**53
-    drawn = rows.groupBy("point").count().withColumn("priority", F.col("count") / chance)
-    sample = drawn.orderBy(F.desc("priority"), "point").limit(_SAMPLE_ROWS).toArrow()
-    if not len(sample):
-        return np.empty((0, 0))
-    threshold = sample["priority"][-1].as_py() if len(sample) == _SAMPLE_ROWS else 0.0
-    points, weights = as_matrix(sample["point"]), np.maximum(sample["count"].to_numpy(), threshold)
-    random = np.random.default_rng(seed)
-    trials = [_trial(points, weights, min(k, len(points)), random) for _ in range(_TRIALS)]
-    return np.unique(min(trials, key=lambda trial: trial[0])[1], axis=0)
-
-
-def _trial(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One run of k-means++ on the sample: its cost, and centres that all have a point."""
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = points[:0], weights
-    for _ in range(k):
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * squares(centres).min(axis=1)
-    clusters = squares(centres).argmin(axis=1)
-    for _ in range(_TRIAL_STEPS):
-        members = np.equal.outer(np.arange(k), clusters) * weights
-        means = members @ points / members.sum(axis=1, keepdims=True)
-        clusters = squares(means).argmin(axis=1)
-        if np.array_equal(means, centres) or len(np.unique(clusters)) < k:
-            break
-        centres = means
-    return weights @ squares(centres).min(axis=1), centres
+    best = np.argmin([float(f"{cost:.{_DIGITS}g}") for cost in costs])
+    squares = _squared_distances(centres[best])
+    cluster = (F.array_position(squares, F.array_min(squares)) - 1).cast("int")
+    distance = F.sqrt(_squared_distances(means[best])[F.col("cluster")])
+    return rows.withColumn("cluster", cluster).withColumn("distance", distance), means[best]
 
 
-def _cluster_means(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mean of the rows nearest to each centre, and the share of cost saved by moving there."""
-    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(centres.shape[1])))
-    clusters = (
-        _assign(rows, centres)
-        .groupBy("cluster")
-        .agg(mean.alias("mean"), F.count("*").alias("size"), F.sum("cost").alias("cost"))
+def _starting_centres(rows: DataFrame, k: int, seed: int) -> np.ndarray:
+    """For each run, ``k`` distinct points, or all if there are fewer."""
+    centres = np.empty((RUNS, 0, 0))
+    # Equal points draw the same number, so they draw once, with the weight of all.
+    distinct = rows.groupBy("point").count().persist()
+    try:
+        for step in range(k):
+            drawn = _draw(distinct, centres, f"{seed}, {step}")
+            if drawn is None:
+                break
+            centres = np.concatenate([centres, drawn], axis=1) if step else drawn
+    finally:
+        distinct.unpersist()
+    return centres.copy()
+
+
+def _draw(distinct: DataFrame, centres: np.ndarray, seeds: str) -> np.ndarray | None:
+    """One more point per run, in proportion to its squared distance from that run's centres."""
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, odds = as_matrix(batch["point"]), np.asarray(batch["count"])[:, None]
+            if centres.size:
+                odds = odds * _squares(points, centres).min(axis=2)
+            speeds = odds / -np.log(as_matrix(batch["chances"]))
+            winners = as_rows(points[speeds.argmax(axis=0)])
+            yield pa.record_batch({"run": range(RUNS), "speed": speeds.max(axis=0), "point": winners})
+
+    chances = (
+        f"(shiftrightunsigned(xxhash64({seeds}, {run}, point), 12) + 0.5D) / {2.0**52}D"
+        for run in range(RUNS)
+    )
+    drawn = (
+        distinct.withColumn("chances", F.expr(f"array({', '.join(chances)})"))
+        .mapInArrow(earliest, "run long, speed double, point array<double>")
+        .where("speed > 0")
+        .groupBy("run")
+        .agg(F.max_by("point", "speed").alias("point"))
         .toArrow()
-        .sort_by("cluster")
     )
-    means = as_matrix(clusters["mean"]).round(_DECIMALS)
-    moves = ((means - centres[clusters["cluster"].to_numpy()]) ** 2).sum(axis=1)
-    cost = clusters["cost"].to_numpy().sum()
-    return means, clusters["size"].to_numpy() @ moves / cost if cost else 0.0
+    return as_matrix(drawn.sort_by("run")["point"])[:, None] if len(drawn) else None
 
 
-def _assign(rows: DataFrame, centres: np.ndarray) -> DataFrame:
-    squares = _squared_distances(centres)
-    cluster = F.array_position(squares, F.array_min(squares)) - 1
-    return rows.withColumns({"cluster": cluster.cast("int"), "cost": F.array_min(squares)})
+def _cluster_means(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per run: the means of its clusters, the cost around them, and the share of cost they save.
+
+    All three are NaN for a run with an empty cluster.
+    """
+    runs, k, axes = centres.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = as_matrix(batch["point"])
+            squares = _squares(points, centres)
+            cluster = (squares.argmin(axis=2) + k * np.arange(runs)).ravel()
+            weights = [None, squares.min(axis=2).ravel(), *points.T.repeat(runs, axis=1)]
+            sums = np.ravel([np.bincount(cluster, weight, runs * k) for weight in weights])
+            yield pa.record_batch({"cell": range(len(sums)), "part": sums})
+
+    cells = rows.select("point").mapInArrow(add_up, "cell long, part double").groupBy("cell")
+    totals = cells.agg(F.sum("part").alias("total")).toArrow().sort_by("cell")["total"]
+    sizes, costs, *sums = np.asarray(totals).reshape(2 + axes, runs, k)
+    means = (np.stack(sums, axis=2) / np.where(sizes, sizes, np.nan)[..., None]).round(_DIGITS)
+    saved, cost = (sizes * ((means - centres) ** 2).sum(axis=2)).sum(axis=1), costs.sum(axis=1)
+    return means, cost - saved, saved / np.where(cost, cost, np.inf)
+
+
+def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances by point, run and centre, summed in the order that the SQL form uses."""
+    axes = zip(points.T, np.moveaxis(centres, 2, 0))
+    return sum(np.subtract.outer(*axis) ** 2 for axis in axes)
 
 
 def _squared_distances(centres: np.ndarray) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rooftally.files import file_size
 from rooftally.operators.blocks import count_blocks
 from rooftally.schemas import OBSERVATION_KEY, VARIABLE_KEY
-from rooftally.workspace import checkpoint
 
 # The most that is ever broadcast: bytes of stored files, narrow rows, and bare 64-bit hashes.
 BROADCAST_BYTES = 4 * 1024 * 1024
@@ -16,7 +15,7 @@ BROADCAST_ROWS = 200_000
 BROADCAST_HASHES = 4_000_000
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 50_000
-_SALTED_KEYS = 10_000
+BUSY_KEYS = 200_000
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -57,9 +56,7 @@ def join_salted(
     """
     # Keys are counted by their hash, which is narrow; a collision would just salt one key more.
     rows, lookup = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
-    busy = count_blocks(rows, ["_hash"], ROWS_PER_SALT).toDF("_hash", "_salts").where("_salts > 1")
-    # The limit bounds the broadcast. Any other key is a tiny share of the rows and joins as it is.
-    busy = F.broadcast(checkpoint(busy.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
+    busy = F.broadcast(_busy_hashes(rows))
 
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number separates rows that are copies of each other.
@@ -72,18 +69,26 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def observations_for(observations: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
-    """The key and ``columns`` of the distinct observations whose key occurs in ``wanted``.
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``keys`` may occur in ``wanted``, which is cheap to count, and the others.
 
-    Hashes of the keys are small enough to broadcast by the million, and rule out nearly all other
-    observations during the scan. Beyond that, repeats are removed first and the join shuffles.
+    Keys are compared by hash, null equal to null. Hashes are small enough to broadcast by the
+    million, which sorts the rows out during their scan; beyond that the join shuffles.
     """
-    key, fingerprint = list(OBSERVATION_KEY), F.xxhash64(*OBSERVATION_KEY)
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
     if wanted.count() <= BROADCAST_HASHES:
-        hashes = F.broadcast(wanted.select(fingerprint.alias("_wanted")).distinct())
-        observations = observations.join(hashes, fingerprint == F.col("_wanted"), "left_semi")
-    candidates = observations.select(*key, *columns).distinct()
-    return candidates.join(wanted.select(*key).distinct(), key)
+        hashes = F.broadcast(hashes)
+    matches = F.xxhash64(*keys) == F.col("_wanted")
+    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
+
+
+def observations_for(observations: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """The key and ``columns`` of the distinct observations whose key occurs in ``wanted``."""
+    key = list(OBSERVATION_KEY)
+    candidates, _ = split_by_keys(observations, wanted, key)
+    return candidates.select(*key, *columns).distinct().join(wanted.select(*key).distinct(), key)
 
 
 def join_variables(rows: DataFrame, variables: DataFrame, how: str = "inner") -> DataFrame:
@@ -121,3 +126,17 @@ def join_on_prefix(
         .withColumn(prefix, F.left(F.col(text), F.col("_length")))
     )
     return cuts.drop("_length").join(usable, [*keys, prefix])
+
+
+def _busy_hashes(rows: DataFrame) -> DataFrame:
+    """Every ``_hash`` that needs more than one salt, with its number of ``_salts``.
+
+    Should they be too many to broadcast, salts are made larger until they are not.
+    """
+    rows_per_salt = ROWS_PER_SALT
+    while True:
+        busy = count_blocks(rows, ["_hash"], rows_per_salt).where("blocks > 1")
+        listed = busy.limit(BUSY_KEYS + 1).toArrow()
+        if len(listed) <= BUSY_KEYS:
+            return rows.sparkSession.createDataFrame(listed).toDF("_hash", "_salts")
+        rows_per_salt *= 8

@@ -1,11 +1,13 @@
 """An exact nearest-neighbour join that only compares points with those around them.
 
-A bounded sample divides space into cells of similar population. Each point first searches its own
-cell, which gives it a radius that must hold its true neighbours, and then just the other cells
-that reach into that radius.
+Space is divided into cells, and those again, until every cell is small. The boxes around the cells
+of each level form a table. Each point is led down through these tables to the cell nearest to it,
+which gives it a radius that must hold its true neighbours, and then to just the other cells that
+reach into that radius. Every step is a join by cell, so nothing is held in one place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,122 +16,157 @@ from pyspark.sql import functions as F
 
 from rooftally.operators.blocks import as_lists, as_matrix, block_of, count_blocks
 from rooftally.operators.cells import Cells, depth_for, nearest_outsiders
+from rooftally.operators.joins import broadcast_if_few
 from rooftally.workspace import checkpoint
 
-# Together these bound the sample at about a million points. Beyond that, cells grow instead.
-_MAX_DEPTH = 15
-_SAMPLED_PER_CELL = 32
+# A level halves each of its cells this many times, at the medians of a sample of that cell.
+_MIN_HALVINGS, _MAX_HALVINGS = 3, 5
+# A sample stays under a thousand rows, up to which Spark trims it before the shuffle.
+_SAMPLED_PER_PART = 30
 
-_FOUND = (
-    "id string, group long, point array<double>, found array<struct<distance:double,id:string>>"
-)
+_POINT = "id string, group long, point array<double>, cell long"
+_QUERY = f"{_POINT}, home long, radius double"
+_FOUND = f"{_QUERY}, found array<struct<distance:double,id:string>>"
 
 
-def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 4096) -> DataFrame:
+def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 8192) -> DataFrame:
     """For each ``id``, ``group`` and ``point``: its ``k`` nearest points of other groups.
 
-    Returns ``id``, ``rank``, ``neighbour`` and the Euclidean ``distance``. Reads ``points`` several
-    times, so it should be checkpointed.
+    Returns ``id``, ``rank``, ``neighbour`` and the Euclidean ``distance``. No task compares more than
+    about ``cell_rows`` points with as many others. Reads ``points`` several times, so it should be
+    checkpointed.
     """
-    candidates = checkpoint(_without_surplus_copies(points, k))
-    count = candidates.count()
-    depth = min(depth_for(count, cell_rows), _MAX_DEPTH)
-    if depth == 0:
-        one_cell = {"cell": F.lit(1), "blocks": F.lit(1 + points.count() // cell_rows).cast("long")}
-        found = _search_blocks(points.withColumns(one_cell), candidates.withColumns(one_cell), k)
-    else:
-        share = min(1.0, (_SAMPLED_PER_CELL << depth) / count)
-        sample = candidates.sample(share, seed=0).select("point", "group").toArrow()
-        found = _search_cells(points, candidates, sample, depth, k, cell_rows)
+    points = points.select("id", "group", "point", F.lit(0).cast("long").alias("cell"))
+    candidates, levels = divide_into_cells(_without_surplus_copies(points, k), max(cell_rows, 2 * k))
+
+    def search(queries: DataFrame, *, nearest_only: bool) -> DataFrame:
+        for boxes in levels:
+            lead = partial(_lead_down, k=k, nearest_only=nearest_only)
+            queries = checkpoint(_by_cell(queries, boxes, lead, _QUERY, cell_rows))
+        away = queries.where("cell != home")
+        return _by_cell(away, candidates, partial(_search_cell, k=k), _FOUND, cell_rows)
+
+    unplaced = points.withColumns({"home": F.lit(-1).cast("long"), "radius": F.lit(np.inf)})
+    at_home = checkpoint(search(unplaced, nearest_only=True))
+    radius = F.least("radius", F.get(F.sort_array("found.distance"), k - 1))
+    again = {"home": F.col("cell"), "cell": F.lit(0).cast("long"), "radius": radius}
+    elsewhere = search(at_home.withColumns(again).drop("found"), nearest_only=False)
 
     closest_first = Window.partitionBy("id").orderBy("distance", "neighbour")
     return (
-        found.select("id", F.inline("found").alias("distance", "neighbour"))
+        at_home.union(elsewhere)
+        .select("id", F.inline("found").alias("distance", "neighbour"))
         .select("id", F.row_number().over(closest_first).alias("rank"), "neighbour", "distance")
         .where(F.col("rank") <= k)
     )
 
 
-def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
-    """Of equal points, ``k`` per group and ``2k`` in all: enough, whichever group is excluded."""
-
-    def first(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-        turn = F.row_number().over(Window.partitionBy(*keys).orderBy("id"))
-        return rows.withColumn("turn", turn).where(F.col("turn") <= limit).drop("turn")
-
-    return first(first(points, ["point", "group"], k), ["point"], 2 * k)
-
-
-def _search_cells(
-    points: DataFrame, candidates: DataFrame, sample: pa.Table, depth: int, k: int, cell_rows: int
-) -> DataFrame:
-    cells = Cells.fit(as_matrix(sample["point"]), depth)
-    home = _home_cell(cells)
-    candidates = checkpoint(candidates.withColumn("cell", home))
-    at_home = checkpoint(_search(points.withColumn("cell", home), candidates, k, cell_rows))
+def divide_into_cells(points: DataFrame, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The points, each in a ``cell`` of ``cell_rows`` or fewer, and the boxes of every level."""
+    levels, (largest, axes) = [], points.agg(F.count("*"), F.max(F.size("point"))).first()
+    while not levels or largest > cell_rows:
+        halvings = min(max(depth_for(2 * largest, cell_rows), _MIN_HALVINGS), _MAX_HALVINGS)
+        sample = _first(points, ["cell"], _SAMPLED_PER_PART << halvings, F.xxhash64("cell", "id"))
+        divide = partial(_divide, halvings=halvings)
+        points = checkpoint(_by_cell(points, sample, divide, _POINT, cell_rows))
+        levels.append(checkpoint(_boxes(points, halvings, axes or 0)))
+        before, largest = largest, levels[-1].agg(F.max("size")).first()[0] or 0
+        if largest == before > cell_rows:
+            raise ValueError(f"{largest} points cannot be told apart; are they all finite?")
+    return points, levels
 
-    extremes = candidates.groupBy("cell").agg(F.array(F.min("group"), F.max("group")).alias("ends"))
-    held = extremes.select("cell", F.explode("ends").alias("group")).toArrow()
-    cells = cells.holding(held["cell"].to_numpy(), held["group"].to_numpy())
-    nearby = _nearby_cells(cells, sample, k)
-    visits = checkpoint(at_home.withColumn("cell", F.explode(nearby)).drop("found"))
-    return at_home.union(_search(visits, candidates, k, cell_rows))
 
+def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+    """Of equal points, ``k`` per group and ``2k`` in all: enough, whichever group is excluded."""
+    return checkpoint(_first(_first(points, ["point", "group"], k, "id"), ["point"], 2 * k, "id"))
 
-def _home_cell(cells: Cells) -> Column:
-    @F.arrow_udf("long")
-    def home_cell(points: pa.Array) -> pa.Array:
-        return pa.array(cells.home(as_matrix(points)))
-
-    return home_cell("point")
 
+def _first(rows: DataFrame, keys: Sequence[str], limit: int, order: Column | str) -> DataFrame:
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("turn", turn).where(F.col("turn") <= limit).drop("turn")
 
-def _nearby_cells(cells: Cells, sample: pa.Table, k: int) -> Column:
-    @F.arrow_udf("array<long>")
-    def nearby_cells(point: pa.Array, group: pa.Array, radius: pa.Array) -> pa.Array:
-        points, groups = as_matrix(point), np.array(group)
-        radii = np.array(radius.fill_null(np.inf))
-        # A point surrounded by its own group takes its radius from the sample.
-        lonely = np.isinf(radii)
-        if lonely.any():
-            known = as_matrix(sample["point"]), sample["group"].to_numpy()
-            distances, _ = nearest_outsiders(points[lonely], groups[lonely], *known, k)
-            radii[lonely] = np.nextafter(distances.max(axis=1) * (1 + 1e-9), np.inf)
-        asking, reached = cells.within(points, groups, radii)
-        return as_lists(reached, np.bincount(asking, minlength=len(points)))
 
-    return nearby_cells("point", "group", F.get(F.sort_array("found.distance"), k - 1))
+def _boxes(points: DataFrame, halvings: int, axes: int) -> DataFrame:
+    """Per ``part`` of a ``cell``: its corners, its size, and its commonest group with that one's."""
 
+    def corners(low: str, high: str) -> list[Column]:
+        return [
+            F.array(*(extreme(F.col(source)[axis]) for axis in range(axes))).alias(name)
+            for extreme, source, name in ((F.min, low, "low"), (F.max, high, "high"))
+        ]
 
-def _search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Each query's best candidates in its ``cell``. A busy cell is copied to several tasks."""
-    # One row per cell, so never more than two to the power of _MAX_DEPTH.
-    blocks = F.broadcast(count_blocks(queries, ["cell"], block_rows))
-    return _search_blocks(queries.join(blocks, "cell"), candidates.join(blocks, "cell"), k)
+    commonest = F.max(F.struct("group_size", "group")).alias("commonest")
+    return (
+        points.groupBy(F.col("cell").alias("part"), "group")
+        .agg(*corners("point", "point"), F.count("*").alias("group_size"))
+        .groupBy("part")
+        .agg(*corners("low", "high"), F.sum("group_size").alias("size"), commonest)
+        .withColumn("cell", F.shiftright("part", halvings))
+        .select("cell", "part", "low", "high", "size", "commonest.*")
+    )
 
 
-def _search_blocks(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Deal each cell's queries into its ``blocks``, and search every block against the cell."""
+def _by_cell(
+    rows: DataFrame,
+    facts: DataFrame,
+    apply: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    block_rows: int,
+) -> DataFrame:
+    """``apply`` to each block of a cell's ``rows``, with a copy of the few ``facts`` of that cell."""
 
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if not len(asking):
+    def applied(block: pa.Table, known: pa.Table) -> pa.Table:
+        if not (len(block) and len(known)):
             return pa.table({})
-        points, offered = as_matrix(asking["point"]), offered.sort_by("id")
-        known = as_matrix(offered["point"]) if len(offered) else points[:0]
-        distances, indexes = nearest_outsiders(
-            points, asking["group"].to_numpy(), known, offered["group"].to_numpy(), k
-        )
-        real = np.isfinite(distances)
-        ids = offered["id"].take(indexes[real]).combine_chunks()
-        found = pa.StructArray.from_arrays([distances[real], ids], ["distance", "id"])
-        point = asking["point"].cast(pa.list_(pa.float64()))
-        asked = asking.select(["id", "group"]).append_column("point", point)
-        return asked.append_column("found", as_lists(found, real.sum(axis=1)))
-
-    asking = queries.withColumn("block", block_of("id"))
+        point = block["point"].cast(pa.list_(pa.float64()))
+        return apply(_with(block.drop_columns(["blocks", "block"]), point=point), known)
+
+    blocks = broadcast_if_few(count_blocks(rows, ["cell"], block_rows))
+    dealt = rows.join(blocks, "cell").withColumn("block", block_of("id"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    offered = candidates.withColumn("block", every_block)
-    # Fresh names for one side, since both descend from the same frame.
-    offered = offered.toDF(*offered.columns)
-    pairs = asking.groupBy("cell", "block").cogroup(offered.groupBy("cell", "block"))
-    return pairs.applyInArrow(search, _FOUND)
+    copies = facts.join(blocks, "cell").withColumn("block", every_block)
+    # Fresh names for one side, since both may descend from the same frame.
+    copies = copies.toDF(*copies.columns)
+    pairs = dealt.groupBy("cell", "block").cogroup(copies.groupBy("cell", "block"))
+    return pairs.applyInArrow(applied, schema)
+
+
+def _divide(points: pa.Table, sample: pa.Table, halvings: int) -> pa.Table:
+    """Move the points of one cell to its parts."""
+    cells = Cells.fit(as_matrix(sample.sort_by("id")["point"]), halvings)
+    part = cells.home(as_matrix(points["point"])) - (1 << halvings)
+    return _with(points, cell=points["cell"].to_numpy() << halvings | part)
+
+
+def _lead_down(queries: pa.Table, boxes: pa.Table, k: int, nearest_only: bool) -> pa.Table:
+    """Move the queries of one cell to the nearest of its parts, or to all that are within reach."""
+    points, groups = as_matrix(queries["point"])[:, None], queries["group"].to_numpy()[:, None]
+    low, high = as_matrix(boxes["low"]), as_matrix(boxes["high"])
+    size, commonest, its_size = (boxes[name].to_numpy() for name in ("size", "group", "group_size"))
+    outsiders = size - np.where(groups == commonest, its_size, np.minimum(its_size, size - its_size))
+    gaps = np.where(outsiders, np.linalg.norm(points - points.clip(low, high), axis=2), np.inf)
+
+    # A box that has enough points of other groups bounds the radius by its farthest corner.
+    corners = np.linalg.norm(np.maximum(points - low, high - points), axis=2) * (1 + 1e-9)
+    bounds = np.nextafter(np.where(outsiders >= k, corners, np.inf).min(axis=1), np.inf)
+    radii = np.minimum(queries["radius"], bounds)
+    wanted = gaps < radii[:, None]
+    if nearest_only:
+        wanted = np.arange(len(boxes)) == gaps.argmin(axis=1)[:, None]
+    asking, reached = np.nonzero(wanted)
+    return _with(queries.take(asking), cell=boxes["part"].take(reached), radius=radii[asking])
+
+
+def _search_cell(queries: pa.Table, offered: pa.Table, k: int) -> pa.Table:
+    """Add what each query has ``found`` among the points of one cell."""
+    offered = offered.sort_by("id")
+    asking, known = ((as_matrix(t["point"]), t["group"].to_numpy()) for t in (queries, offered))
+    distances, indexes = nearest_outsiders(*asking, *known, k)
+    real = np.isfinite(distances)
+    ids = offered["id"].take(indexes[real]).combine_chunks()
+    found = pa.StructArray.from_arrays([distances[real], ids], ["distance", "id"])
+    return _with(queries, found=as_lists(found, real.sum(axis=1)))
+
+
+def _with(table: pa.Table, **columns: pa.Array | np.ndarray) -> pa.Table:
+    return pa.table(dict(zip(table.column_names, table.columns)) | columns)

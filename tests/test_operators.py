@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from rooftally.operators.cells import nearest_outsiders
 from rooftally.operators.clustering import k_means
 from rooftally.operators.dedup import greatest_per_key
 from rooftally.operators.joins import join_null_safe, join_on_prefix
-from rooftally.operators.neighbours import nearest_in_other_groups
+from rooftally.operators.neighbours import divide_into_cells, nearest_in_other_groups
 from rooftally.operators.ranking import (
     SLICE,
     cut_into_slices,
@@ -62,6 +63,15 @@ def test_uneven_join_spreads_a_busy_key(skewed, many_partitions, configure, monk
     assert max(size for _, size in sizes) < 750
 
 
+def test_salts_grow_when_busy_keys_are_too_many_to_list(skewed, many_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(joins, "BUSY_KEYS", 3)
+    lookup = skewed.groupBy("team").count().hint("merge")
+    joined = joins.join_salted(skewed, lookup, ["team"], spread_by="id")
+    assert bag(joined) == bag(skewed.join(lookup, "team"))
+    assert joined.where("team = 'hot'").select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_prefix_join_is_literal_and_anchored(spark):
     names = ["Oak town", "New Oak town", "St. Ives", "Sta Ives", "Élan (x)", "Oa"]
     starts = ["Oak", "Oak town", "oak", "St.", "Élan (", "", None, "Oak town and more"]
@@ -156,6 +166,29 @@ def test_neighbour_join_across_cells_is_exact(spark, layout):
     assert not found.duplicated(["id", "neighbour"]).any()
 
 
+def test_cells_are_divided_again_until_all_are_small(spark):
+    points = spark.range(30_000).selectExpr(
+        "string(id) id", "id % 9 group", "array(exp(id % 173), id * 1D) point", "0L cell"
+    )
+    placed, levels = divide_into_cells(points, 100)
+    sizes = [size for _, size in placed.groupBy("cell").count().collect()]
+    assert len(levels) > 1 and max(sizes) <= 100 and sum(sizes) == 30_000
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_k_means_gives_a_rare_and_distant_kind_a_cluster_of_its_own(spark, tmp_path, seed):
+    random = np.random.default_rng(seed)
+    kinds = np.append(random.integers(0, 6, 100_000), [6] * 30)
+    points = np.vstack([20 + 4 * np.eye(6), [95] * 6])[kinds] + random.normal(size=(len(kinds), 6))
+    pq.write_table(pa.table({"point": list(points)}), tmp_path / "points.parquet", 20_000)
+    clustered, _ = k_means(spark.read.parquet(str(tmp_path)), 6, seed=seed)
+
+    # The best six clusters are the kinds, with two of the common ones put together.
+    clusters = [points[np.maximum(kinds, 1) == kind] for kind in range(1, 7)]
+    best = sum(len(members) * members.var(axis=0).sum() for members in clusters)
+    assert clustered.agg(F.sum(F.pow("distance", 2))).first()[0] <= 1.05 * best
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 6])
 def test_k_means_uses_every_cluster_it_can_despite_a_dominant_point(spark, distinct):
     rows = spark.range(5000).selectExpr(f"array(double(if(id < {distinct}, id, 0)), 1D) AS point")
