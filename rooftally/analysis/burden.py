@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.codes import COST_BURDEN_SHARES, COUNTY
+from rooftally.codes import COST_BURDEN_CODES, COST_BURDEN_SHARES, COUNTY
 from rooftally.functions.labels import parent_path, segment, segments, table_of, without_colons
 from rooftally.functions.measures import estimate_of, ratio, rounded, share_margin
 from rooftally.operators.joins import join_variables
@@ -23,10 +23,9 @@ def burdened_share(population: str) -> Column:
 
 def most_burdened_counties(observations: DataFrame, top: int = 10) -> DataFrame:
     """Each state's ``top`` counties per release and population; ties share a rank and all stay."""
-    codes = [code for shares in COST_BURDEN_SHARES.values() for code in shares]
     county = ["acs_year", "geoid", "state_fips"]
     shares = checkpoint(
-        extract(observations, levels=[COUNTY], variables=codes)
+        extract(observations, levels=[COUNTY], variables=COST_BURDEN_CODES)
         .groupBy(*county)
         .agg(*(rounded(burdened_share(name)).alias(name) for name in COST_BURDEN_SHARES))
         .unpivot(county, list(COST_BURDEN_SHARES), "population", "percentage")

@@ -6,7 +6,9 @@ import logging
 from collections.abc import Sequence
 
 from rooftally.indicators.definitions import BY_NAME
-from rooftally.plans.export import export_csv
+from rooftally.plans.consolidate import consolidate
+from rooftally.plans.dashboards import DashboardTables, refresh_every_dashboard
+from rooftally.plans.export import as_sheet_rows, export_csv
 from rooftally.plans.publish import PublishedTables
 from rooftally.plans.refresh import Refresher
 from rooftally.registry import all_jobs
@@ -21,6 +23,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     if getattr(options, "place", None) and not options.county:
         parser.error("--place needs --county")
+    for name in ("sheets", "stepwise"):
+        if getattr(options, name, None) and not options.live:
+            parser.error(f"--{name} needs --live")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rooftally").setLevel(logging.INFO)
     options.action(options)
@@ -40,7 +45,9 @@ def _parser() -> argparse.ArgumentParser:
         update.set_defaults(action=_update)
         update.add_argument("--data", required=True, help="folder with the input tables")
         update.add_argument("--tables", required=True, help="folder with the published tables")
-        if name != "catch-up":
+        if name == "catch-up":
+            update.add_argument("--stepwise", action="store_true", help="publish after each release")
+        else:
             update.add_argument("--release", required=True, type=int, help="such as 2019")
         update.add_argument("--live", action="store_true", help="publish instead of previewing")
         update.add_argument(
@@ -52,6 +59,19 @@ def _parser() -> argparse.ArgumentParser:
             "--anchored-names", action="store_true", help="shorten names only at their end"
         )
 
+    local = commands.add_parser("dashboards", help="merge one release into every local dashboard")
+    local.set_defaults(action=_refresh_dashboards)
+    local.add_argument("--data", required=True, help="folder with the input tables")
+    local.add_argument("--tables", required=True, help="folder with the dashboards' published rows")
+    local.add_argument("--release", required=True, type=int, help="such as 2019")
+    local.add_argument("--live", action="store_true", help="publish instead of previewing")
+    local.add_argument("--sheets", help="new folder for the published rows as spreadsheet tabs")
+
+    unite = commands.add_parser("consolidate", help="unite spreadsheet and central history")
+    unite.set_defaults(action=_consolidate)
+    unite.add_argument("--data", required=True, help="folder with the input tables")
+    unite.add_argument("--tables", required=True, help="folder with the published tables")
+
     export = commands.add_parser("export", help="write the published tables as ordered CSV")
     export.set_defaults(action=_export)
     export.add_argument("--tables", required=True, help="folder with the published tables")
@@ -82,6 +102,8 @@ def _update(options: argparse.Namespace) -> None:
         outcome = run.refresh(options.release, preview=preview)
     elif options.command == "backfill":
         outcome = run.backfill(releases_up_to(options.release), preview=preview)
+    elif options.stepwise:
+        run.catch_up_by_release().show(1000, truncate=False)
     else:
         outcome = run.catch_up(preview=preview)
     if preview:
@@ -90,6 +112,20 @@ def _update(options: argparse.Namespace) -> None:
             outcome.table(BY_NAME[name]).show(truncate=False)
 
 
+def _refresh_dashboards(options: argparse.Namespace) -> None:
+    source = Tables(build_session(), options.data)
+    target = DashboardTables(source.spark, options.tables)
+    rows = refresh_every_dashboard(source, target, options.release, preview=not options.live)
+    rows.groupBy("indicator").count().orderBy("indicator").show(truncate=False)
+    if options.sheets:
+        as_sheet_rows(target.history(), source.read("sheet_rows")).write.parquet(options.sheets)
+
+
+def _consolidate(options: argparse.Namespace) -> None:
+    spark = build_session()
+    consolidate(Tables(spark, options.data), PublishedTables(spark, options.tables))
+
+
 def _export(options: argparse.Namespace) -> None:
     published = PublishedTables(build_session(), options.tables)
     present = [indicator for indicator in BY_NAME.values() if published.has(indicator)]

@@ -38,6 +38,7 @@ COST_BURDEN_SHARES = {
     "Owners with a Mortgage": ("DP04_0114P", "DP04_0115P"),
     "Owners without a Mortgage": ("DP04_0123P", "DP04_0124P"),
 }
+COST_BURDEN_CODES = tuple(code for shares in COST_BURDEN_SHARES.values() for code in shares)
 
 # Label fragments that mark the household income and home value distributions.
 INCOME_FRAGMENT = "!!HOUSEHOLD INCOME"

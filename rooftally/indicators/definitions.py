@@ -156,7 +156,7 @@ COST_BURDEN_BY_TENURE = Indicator(
     name="cost_burden_by_tenure",
     table_id=HOUSING_PROFILE,
     levels=(COUNTY,),
-    codes=tuple(code for shares in codes.COST_BURDEN_SHARES.values() for code in shares),
+    codes=codes.COST_BURDEN_CODES,
     dimensions=(
         Dimension(
             "Population", lambda code: classify(code, codes.COST_BURDEN_SHARES), source="variable"

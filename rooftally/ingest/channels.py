@@ -1,29 +1,66 @@
 """Combining the two channels through which a release arrives: CSV extracts and service answers."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.ingest.csv_extracts import newest_values, parse_extracts
-from rooftally.ingest.responses import split_responses, to_observations
+from rooftally.ingest.csv_extracts import ExtractTables, parse_extracts
+from rooftally.ingest.responses import ResponseTables, split_responses
+from rooftally.ingest.store import ObservationStore
 from rooftally.operators.dedup import greatest_per_key
 from rooftally.schemas import OBSERVATION_KEY, OBSERVATIONS
 from rooftally.sources.extracts import extract, releases_in
 from rooftally.workspace import checkpoint
 
 
-def newest_delivered(extract_files: DataFrame, responses: DataFrame) -> DataFrame:
-    """One observation per key, from the channel that fetched it last; on a tie, the extract."""
-    both = _both_channels(extract_files, responses)
-    return greatest_per_key(both, OBSERVATION_KEY, ["fetched_at", "is_extract"]).to(OBSERVATIONS)
+@dataclass(frozen=True)
+class Deliveries:
+    """What has arrived: each channel's values and quarantine, and the observations made of both."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def extracts(self) -> ExtractTables:
+        return ExtractTables(self.spark, f"{self.folder}/extracts")
+
+    @property
+    def responses(self) -> ResponseTables:
+        return ResponseTables(self.spark, f"{self.folder}/responses")
+
+    @property
+    def store(self) -> ObservationStore:
+        """One observation per key, from the channel that fetched it last; on a tie, the extract."""
+        return ObservationStore(self.spark, f"{self.folder}/observations")
+
+    def load(self, extract_files: DataFrame, responses: DataFrame) -> DataFrame:
+        """Take in both channels, setting their bad input aside, and return the observations."""
+        self.extracts.load(extract_files)
+        self.responses.rebuild(responses)
+        extracted, decoded = (
+            table.read().select(*OBSERVATIONS.names, "fetched_at", F.lit(wins).alias("wins_ties"))
+            for table, wins in ((self.extracts.accepted, True), (self.responses.decoded, False))
+        )
+        both = extracted.union(decoded)
+        self.store.load(greatest_per_key(both, OBSERVATION_KEY, ["fetched_at", "wins_ties"]))
+        return self.store.read()
 
 
 def measure_progress(
     extract_files: DataFrame, responses: DataFrame, observations: DataFrame
 ) -> DataFrame:
-    """Per delivered release, state, table and level: its geographies against last release's."""
+    """Per delivered release, state, table and level: its geographies against last release's.
+
+    A geography counts as delivered once any good line or array has a value for it.
+    """
     request = ["acs_year", "state_fips", "table_id", "geo_level"]
-    delivered = _both_channels(extract_files, responses).select(*request, "geoid")
-    delivered = checkpoint(delivered.distinct())
+    arrays = split_responses(responses).where(F.size("variables") > 0)
+    extracted, answered = (
+        rows.where(F.col("reason").isNull()).select(*request, "geoid")
+        for rows in (parse_extracts(extract_files), arrays)
+    )
+    delivered = checkpoint(extracted.union(answered).distinct())
     earlier = [release - 1 for release in releases_in(delivered)]
     expected = extract(observations, releases=earlier).withColumn("acs_year", F.col("acs_year") + 1)
     return (
@@ -41,12 +78,3 @@ def measure_progress(
             F.count_if(F.isnull("is_expected")).alias("unexpected"),
         )
     )
-
-
-def _both_channels(extract_files: DataFrame, responses: DataFrame) -> DataFrame:
-    columns = [*OBSERVATIONS.names, "fetched_at"]
-    extracted = newest_values(parse_extracts(extract_files)).select(*columns)
-    decoded = to_observations(split_responses(responses)).select(*columns)
-    return extracted.withColumn("is_extract", F.lit(True)).union(
-        decoded.withColumn("is_extract", F.lit(False))
-    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftally import schemas
 from rooftally.operators.dedup import aggregate_by_key, greatest_per_key
-from rooftally.operators.joins import observations_for
+from rooftally.operators.joins import observations_for, split_by_keys
 from rooftally.operators.ranking import SLICE, cut_into_slices
 from rooftally.schemas import LONG, OBSERVATION_KEY, OBSERVATIONS, TEXT, TIMESTAMP
 from rooftally.sources.versioned import VersionedTable
@@ -21,14 +21,18 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def upsert_corrections(observations: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One row per key, the latest correction in place of the observation, in a single shuffle.
+    """One row per key, the latest correction in place of the observation.
 
     ``action`` says whether the row was ``kept``, ``updated`` or ``inserted``. The result may be
     passed in again as ``observations``: it remembers when its corrections were issued, so portions
     of the feed can be applied in any order and more than once.
+
+    Only the corrected keys are sorted to find their winner; all other rows just lose their repeats.
     """
-    was_fetched = F.col("action") != "inserted" if "action" in observations.columns else F.lit(True)
-    candidates = observations.withColumn("was_fetched", was_fetched).unionByName(
+    if "action" not in observations.columns:
+        observations = observations.withColumn("action", F.lit("kept"))
+    touched, untouched = split_by_keys(observations, corrections, OBSERVATION_KEY)
+    candidates = touched.withColumn("was_fetched", F.col("action") != "inserted").unionByName(
         corrections.withColumn("was_fetched", F.lit(False)), allowMissingColumns=True
     )
     values = [name for name in OBSERVATIONS.names if name not in OBSERVATION_KEY]
@@ -43,7 +47,8 @@ def upsert_corrections(observations: DataFrame, corrections: DataFrame) -> DataF
         .when(F.col("was_fetched"), "updated")
         .otherwise("inserted")
     )
-    return winners.withColumn("action", action).select(*CORRECTED.names)
+    corrected = winners.withColumn("action", action).select(*CORRECTED.names)
+    return corrected.unionByName(untouched.distinct(), allowMissingColumns=True)
 
 
 def corrected_table(spark: SparkSession, folder: str) -> VersionedTable:

@@ -13,6 +13,7 @@ from rooftally import schemas
 from rooftally.functions.periods import parse_release
 from rooftally.functions.text import all_of, matches_whole, parse_decimal
 from rooftally.ingest.store import DIVISIONS
+from rooftally.operators.blocks import spread_by
 from rooftally.operators.columns import compute_once
 from rooftally.operators.dedup import greatest_per_key
 from rooftally.schemas import INT, LONG, OBSERVATION_KEY, TEXT, TIMESTAMP
@@ -73,7 +74,7 @@ def parse_extracts(extract_files: DataFrame) -> DataFrame:
 
     A bad row has a ``reason`` and its raw ``line``; a good one has neither.
     """
-    files = _read_headers(extract_files.dropDuplicates(["file_id"]))
+    files = _read_headers(spread_by(extract_files, "file_id").dropDuplicates(["file_id"]))
     usable_lines = F.when(F.col("file_problem").isNull(), F.split("body", r"\r?\n"))
     is_data = (F.col("index") > F.col("header_index")) & (F.col("line") != "")
     lines = files.select("*", F.posexplode_outer(usable_lines).alias("index", "line"))

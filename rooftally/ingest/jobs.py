@@ -35,14 +35,13 @@ def decode_survey_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the statistics service's stored wide JSON answers into long observations."""
     target = ResponseTables(spark, new_folder(spark, "responses"))
     target.rebuild(Tables(spark, data_dir).read("survey_responses"))
-    return target.decoded.read()
+    return target.decoded.read().drop("fetched_at")
 
 
 def delivery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of a new release has arrived, measured by the geographies that the last one had."""
     tables = Tables(spark, data_dir)
-    raw = (tables.read(name) for name in ("extract_files", "survey_responses"))
-    return measure_progress(*raw, tables.observations)
+    return measure_progress(tables.read("extract_files"), tables.responses, tables.observations)
 
 
 def import_sheet_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from rooftally import schemas
 from rooftally.codes import COUNTY, PLACE, TRACT
 from rooftally.functions.text import parse_decimal
 from rooftally.ingest.store import DIVISIONS
+from rooftally.operators.blocks import spread_by
 from rooftally.operators.columns import compute_once
 from rooftally.operators.dedup import greatest_per_key
-from rooftally.schemas import INT, LONG, OBSERVATION_KEY, TEXT
+from rooftally.schemas import INT, LONG, OBSERVATION_KEY, TEXT, TIMESTAMP
 from rooftally.sources.versioned import VersionedTable, gather_by
 
 # The header names whose cells, put together, identify a geography of each level.
@@ -28,7 +29,7 @@ GEOID_PARTS = {
 HIGHEST_NO_VALUE_CODE = -111_111_111
 HTTP_OK = 200
 
-DECODED = schemas.schema(schemas.OBSERVATIONS, response_id=LONG)
+DECODED = schemas.schema(schemas.OBSERVATIONS, response_id=LONG, fetched_at=TIMESTAMP)
 REJECTED = schemas.schema(response_id=LONG, array_no=INT, reason=TEXT, content=TEXT)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -65,8 +66,7 @@ def split_responses(responses: DataFrame) -> DataFrame:
 
     A bad row has a ``reason`` and its raw ``content``.
     """
-    # An answer unfolds into thousands of rows, so a small file of them is work for many tasks.
-    answers = compute_once(responses.repartition("response_id"), table=_parse_table(F.col("body")))
+    answers = compute_once(spread_by(responses, "response_id"), table=_parse_table(F.col("body")))
     answers = compute_once(answers, header=F.get("table", 0))
     answers = compute_once(answers, problem=_answer_problem(), variables=_variables())
     usable = F.when(F.col("problem").isNull(), F.col("table"))
@@ -101,7 +101,7 @@ def to_observations(arrays: DataFrame) -> DataFrame:
         arrays.where(F.col("reason").isNull())
         .select("*", F.inline("variables"))
         .withColumns({"estimate": _number("estimate_index"), "moe": _number("moe_index")})
-        .select(*DECODED.names, "fetched_at", "array_no")
+        .select(*DECODED.names, "array_no")
     )
     return greatest_per_key(long_rows, OBSERVATION_KEY, ["fetched_at", "response_id", "array_no"])
 
@@ -109,13 +109,15 @@ def to_observations(arrays: DataFrame) -> DataFrame:
 def _parse_table(body: Column) -> Column:
     """The body as an array of arrays, or null if it is anything else.
 
-    ``from_json`` ignores whatever follows a complete value. Inside an object, with another field
-    behind it, such a tail becomes a syntax error.
+    ``from_json`` ignores whatever follows a complete value. So the body is put in an object, ahead
+    of a field that holds its own digest. No body can forge that field, and a tail that is itself
+    good JSON shows as a third key.
     """
-    wrapped = F.concat(F.lit('{"rows":'), body, F.lit(',"ended":true}'))
-    parsed = F.from_json(wrapped, "rows array<array<string>>, ended boolean", _STRICT_JSON)
-    is_table = parsed["ended"] & F.forall(parsed["rows"], lambda row: row.isNotNull())
-    return F.when(is_table, parsed["rows"])
+    digest = F.sha2(body, 256)
+    wrapped = F.concat(F.lit('{"rows":'), body, F.lit(',"end":"'), digest, F.lit('"}'))
+    parsed = F.from_json(wrapped, "rows array<array<string>>, end string", _STRICT_JSON)
+    is_whole = (parsed["end"] == digest) & (F.size(F.json_object_keys(wrapped)) == 2)
+    return F.when(is_whole & F.forall(parsed["rows"], lambda row: row.isNotNull()), parsed["rows"])
 
 
 def _answer_problem() -> Column:

@@ -1,8 +1,12 @@
--- The newest value of each channel, with the time it was fetched.
-SELECT * EXCLUDE (file_id), true AS is_extract
-FROM (${ingest_extract_files})
-JOIN (SELECT DISTINCT file_id, fetched_at FROM extract_files) USING (file_id)
+-- Every good value of either channel, with where and when it was fetched.
+WITH responses AS (FROM survey_responses UNION ALL BY NAME FROM crosscheck_responses)
+SELECT
+    try_cast(year_text AS INTEGER) AS acs_year,
+    table_id, geo_level, state_fips, county_fips, geoid, geo_name, variable,
+    try_cast(estimate AS DOUBLE) AS estimate,
+    try_cast(moe AS DOUBLE) AS moe,
+    file_id AS delivery_id, fetched_at, line_no AS place, true AS is_extract
+FROM (${checked_extract_lines})
+WHERE reason IS NULL
 UNION ALL
-SELECT * EXCLUDE (response_id), false
-FROM (${decode_survey_responses})
-JOIN (SELECT response_id, fetched_at FROM survey_responses) USING (response_id)
+SELECT *, false FROM (${answered_values})

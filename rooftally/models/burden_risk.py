@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rooftally.analysis.burden import burdened_share
 from rooftally.codes import COST_BURDEN_SHARES, TRACT
+from rooftally.functions.literals import is_one_of
 from rooftally.functions.measures import estimate_of, rounded, value_where
 from rooftally.models.evaluation import Predictions, report
 from rooftally.models.features import TEST, TRAIN, role, with_features
@@ -27,10 +28,11 @@ def score_burden_risk(observations: DataFrame, release: int) -> Predictions:
 
     A logistic regression on each tract's earlier burdens; ``release`` only supplies the outcome.
     """
-    year = F.col("acs_year")
+    year, is_input = F.col("acs_year"), is_one_of("variable", COST_BURDEN_SHARES["Renters"])
     yearly = (
         extract(observations, levels=[TRACT])
-        .where(year <= release)
+        # Any row shows that a tract existed in the year before; otherwise only two codes matter.
+        .where((year <= release) & (is_input | (year == release - 1)))
         .groupBy("geoid", "acs_year")
         .agg(
             burdened_share("Renters").alias("share"),

@@ -3,10 +3,16 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from rooftally import schemas
+from rooftally.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+SCORES = schemas.schema(score=schemas.TEXT, value=schemas.DOUBLE)
+
 
 @dataclass(frozen=True)
 class Predictions:
@@ -15,8 +21,19 @@ class Predictions:
     rows: DataFrame
     scores: dict[str, float | None]
 
+    def store_scores(self, folder: str) -> None:
+        """Replace the ``score_table`` in ``folder``."""
+        spark, values = self.rows.sparkSession, pa.array(self.scores.values(), pa.float64())
+        listed = pa.table({"score": list(self.scores), "value": values})
+        score_table(spark, folder).replace(spark.createDataFrame(listed))
+
 
 def report(model: str, rows: DataFrame, scores: dict[str, float | None]) -> Predictions:
     """Log a model's scores and hand them on with its rows."""
     logger.info("%s: %s", model, ", ".join(f"{name}={score}" for name, score in scores.items()))
     return Predictions(rows, scores)
+
+
+def score_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """Where a model's held-out scores are kept."""
+    return VersionedTable(spark, f"{folder}/scores", SCORES)

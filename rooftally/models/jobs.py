@@ -1,14 +1,18 @@
-"""Modelling jobs over the tables in ``data_dir``."""
+"""Modelling jobs over the tables in ``data_dir``.
+
+Reports on a model go to ``folder``, by default a new one in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.codes import CURRENT_RELEASE
 from rooftally.models.burden_risk import score_burden_risk
+from rooftally.models.evaluation import Predictions
 from rooftally.models.forecast import forecast_home_values
 from rooftally.models.label_matching import suggest_predecessors
 from rooftally.models.price_index import constant_quality_index
 from rooftally.models.profiles import find_peers, group_into_types, tract_profiles
-from rooftally.models.raking import rake_brackets
+from rooftally.models.raking import rake_brackets, unconverged_table
 from rooftally.models.rent import impute_rents
 from rooftally.models.tree_fill import fill_from_totals
 from rooftally.sources.tables import Tables
@@ -21,9 +25,11 @@ def label_tree_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_from_totals(tables.observations, tables.catalog)
 
 
-def rake_tract_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
+def rake_tract_brackets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Tracts' homes by value, adjusted to fit both the tract's total and the county's mix."""
-    return rake_brackets(Tables(spark, data_dir).observations, CURRENT_RELEASE).units
+    raking = rake_brackets(Tables(spark, data_dir).observations, CURRENT_RELEASE)
+    unconverged_table(spark, folder or new_folder(spark, "raking")).replace(raking.unconverged)
+    return raking.units
 
 
 def home_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,22 +48,32 @@ def tract_typology(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_into_types(profiles, new_folder(spark, "typology"))
 
 
-def impute_suppressed_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_suppressed_rent(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """A predicted median rent for every tract, to fill the holes in the rent map."""
-    return impute_rents(Tables(spark, data_dir).observations, CURRENT_RELEASE).rows
+    predictions = impute_rents(Tables(spark, data_dir).observations, CURRENT_RELEASE)
+    return _reported(predictions, folder or new_folder(spark, "rent-model"))
 
 
-def home_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_value_forecast(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Next release's median home value for every geography, backtested on the current one."""
-    return forecast_home_values(Tables(spark, data_dir).observations, CURRENT_RELEASE).rows
+    predictions = forecast_home_values(Tables(spark, data_dir).observations, CURRENT_RELEASE)
+    return _reported(predictions, folder or new_folder(spark, "forecast"))
 
 
-def rent_burden_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_burden_risk(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each tract's risk, seen a release earlier, that half its renters are cost-burdened."""
-    return score_burden_risk(Tables(spark, data_dir).observations, CURRENT_RELEASE).rows
+    predictions = score_burden_risk(Tables(spark, data_dir).observations, CURRENT_RELEASE)
+    return _reported(predictions, folder or new_folder(spark, "risk-model"))
 
 
 def match_drifted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old variable that each reworded one most likely continues, whatever its new code."""
     tables = Tables(spark, data_dir)
     return suggest_predecessors(tables.observations, tables.catalog)
+
+
+def _reported(predictions: Predictions, folder: str) -> DataFrame:
+    predictions.store_scores(folder)
+    return predictions.rows

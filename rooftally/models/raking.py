@@ -12,16 +12,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally import schemas
 from rooftally.codes import COUNTY, HOMES_BY_VALUE, OWNED_HOMES, TRACT
 from rooftally.functions.measures import estimate_of
 from rooftally.operators.blocks import as_matrix, as_rows, block_of, count_blocks
 from rooftally.operators.dedup import aggregate_by_key
 from rooftally.operators.joins import join_uneven
-from rooftally.schemas import COUNTY_KEY
+from rooftally.schemas import COUNTY_KEY, DOUBLE, TEXT
 from rooftally.sources.extracts import extract
+from rooftally.sources.versioned import VersionedTable
 from rooftally.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -95,6 +97,12 @@ def rake_brackets(
     return Raking(units, fitted.where(F.col("miss") > TOLERANCE).select(*_COUNTY, "miss"))
 
 
+def unconverged_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """Where every county that did not converge is listed, with the share by which it misses."""
+    schema = schemas.schema(state_fips=TEXT, county_fips=TEXT, miss=DOUBLE)
+    return VersionedTable(spark, f"{folder}/unconverged_counties", schema)
+
+
 def _fit_factors(
     tracts: DataFrame, counties: DataFrame, block_tracts: int, max_passes: int
 ) -> DataFrame:
@@ -120,8 +128,8 @@ def _fit_factors(
         counties = stepped.where(F.col("miss") > TOLERANCE)
         if counties.isEmpty():
             return reduce(DataFrame.union, finished)
-    examples = ", ".join("".join(county) for county in counties.select(*_COUNTY).take(20))
-    logger.warning("Raking did not converge in %d counties, such as %s", counties.count(), examples)
+    count, worst = counties.agg(F.count("*"), F.max_by(F.concat(*_COUNTY), "miss")).first()
+    logger.warning("Raking did not converge in %d counties; %s misses by most", count, worst)
     return reduce(DataFrame.union, finished, counties)
 
 

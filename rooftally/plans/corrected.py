@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally import schemas
-from rooftally.indicators.definitions import MAP_INDICATORS
-from rooftally.indicators.spec import belongs_to
 from rooftally.ingest.corrections import latest_corrections
 from rooftally.operators.joins import BROADCAST_HASHES, broadcast_if_few
-from rooftally.plans.derive import select_observations, summarize, with_geography
+from rooftally.plans.derive import select_with_units, summarize
 from rooftally.schemas import COMMON_LAYOUT, OBSERVATION_KEY, OBSERVATIONS
 from rooftally.sources.versioned import VersionedTable
 from rooftally.workspace import checkpoint
@@ -27,9 +25,9 @@ def indicator_changes(
     correction touches are derived, once as they were and once as they become.
     """
     key = [*OBSERVATION_KEY, "indicator"]
-    published = _selected_with_unit(observations, catalog, state_names)
+    published = select_with_units(observations, catalog, state_names)
     winners = latest_corrections(corrections).select(*OBSERVATIONS.names)
-    corrected = checkpoint(_selected_with_unit(winners, catalog, state_names))
+    corrected = checkpoint(select_with_units(winners, catalog, state_names))
     corrected_keys = broadcast_if_few(corrected.select(*key, F.lit(True).alias("is_replaced")))
 
     # A correction that renames a geography touches the old name as well as the new one.
@@ -57,14 +55,3 @@ def indicator_changes(
 def change_set_table(spark: SparkSession, folder: str) -> VersionedTable:
     """Where a change set is stored, with a folder per indicator."""
     return VersionedTable(spark, f"{folder}/change_set", CHANGE_SET, ["indicator"])
-
-
-def _selected_with_unit(rows: DataFrame, catalog: DataFrame, state_names: DataFrame) -> DataFrame:
-    """Selected observations with ``unit``, a hash of their indicator and shown geography.
-
-    Should two units share a hash, an untouched one is derived too and simply shows no change.
-    """
-    is_map = belongs_to(MAP_INDICATORS)
-    shown_as = F.when(is_map, F.col("geoid")).otherwise(F.col("geography"))
-    named = with_geography(select_observations(rows, catalog), state_names)
-    return named.withColumn("unit", F.xxhash64("indicator", shown_as)).drop("geography")

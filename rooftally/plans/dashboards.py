@@ -13,15 +13,18 @@ from rooftally.operators.joins import join_on_prefix, join_uneven
 from rooftally.plans.derive import select_observations, summarize
 from rooftally.plans.merge import merge_history
 from rooftally.plans.ordering import in_dashboard_order
+from rooftally.schemas import LONG
 from rooftally.sources.extracts import extract, is_fetched_table
 from rooftally.sources.tables import Tables
 from rooftally.sources.versioned import VersionedTable
 from rooftally.workspace import checkpoint
 
 DASHBOARD_ROWS = schemas.schema(
-    schemas.schema(dashboard_id=schemas.LONG, indicator=schemas.TEXT), schemas.INDICATOR_VALUES
+    schemas.schema(dashboard_id=LONG, indicator=schemas.TEXT), schemas.INDICATOR_VALUES
 )
 _SCOPE = ("dashboard_id",)
+# Every run moves the stored batches this far back, behind any that it adds.
+_BATCH_AGEING = 2**33
 _AREA_KEY = ("state_fips", "is_place", "area")
 
 
@@ -36,7 +39,7 @@ def assign_to_dashboards(observations: DataFrame, dashboards: DataFrame) -> Data
     prefixes = dashboards.withColumn("prefix", F.explode("place_prefixes"))
     places = join_on_prefix(names, prefixes, ["state_fips"], "geo_name", "prefix")
     members = _members(places, "geo_name", is_place=True).distinct()
-    members = checkpoint(members.union(_members(dashboards, "county_fips", is_place=False)))
+    members = members.union(_members(dashboards, "county_fips", is_place=False))
     area = F.when(is_place, F.col("geo_name")).otherwise(F.col("county_fips"))
     located = observations.withColumns({"is_place": is_place, "area": area})
     covered = join_uneven(located, members, _AREA_KEY, spread_by="geoid")
@@ -69,54 +72,68 @@ class DashboardTables:
         blocked = merged.withColumn("block", F.shiftright("dashboard_id", self.BLOCK_BITS))
         self._table().replace(in_dashboard_order(blocked, scope=["block", *_SCOPE]))
 
+    def exists(self) -> bool:
+        """Whether anything has been published here."""
+        return bool(self._table().folders())
+
     def rows(self) -> DataFrame:
         """The rows of all dashboards."""
-        return self._table().read().drop("block")
+        return self._table().read().to(DASHBOARD_ROWS)
 
     def dashboard(self, dashboard_id: int) -> DataFrame:
         """The rows of one dashboard."""
         block = self._table().read().where(F.col("block") == dashboard_id >> self.BLOCK_BITS)
-        return block.where(F.col("dashboard_id") == dashboard_id).drop("block")
+        return block.where(F.col("dashboard_id") == dashboard_id).to(DASHBOARD_ROWS)
+
+    def history(self) -> DataFrame:
+        """The published rows as the history for the next refresh, in the order they have."""
+        return self._table().read().drop("block").withColumn("batch", F.col("batch") - _BATCH_AGEING)
 
     def _table(self) -> VersionedTable:
-        schema = schemas.schema(DASHBOARD_ROWS, block=schemas.LONG)
+        schema = schemas.schema(DASHBOARD_ROWS, batch=LONG, row_id=LONG, block=LONG)
         return VersionedTable(self.spark, f"{self.folder}/dashboard_rows", schema, ["block"])
 
 
-def merge_dashboards(source: Tables, release: int) -> DataFrame:
-    """A release merged into the spreadsheet history of each dashboard, apart from all others."""
+def merge_dashboards(source: Tables, release: int, history: DataFrame | None = None) -> DataFrame:
+    """A release merged into each dashboard's ``history``, by default that of its spreadsheets."""
     observations = extract(source.observations, releases=[release])
     selected = select_observations(observations, source.catalog)
     covered = assign_to_dashboards(selected, source.dashboards)
     new_rows = summarize(covered, source.state_names, scope=_SCOPE)
-
-    # A tab is already in dashboard order: each row counts as a batch older than the one above.
-    history = (
-        parse_sheet_rows(source.read("sheet_rows"))
-        .where(F.col("status") == OK)
-        .join(source.dashboards, "dashboard_id", "left_semi")
-        .select(*DASHBOARD_ROWS.names, F.col("row_no").cast("bigint").alias("row_id"))
-        .withColumn("batch", -F.col("row_id"))
-    )
+    if history is None:
+        history = _sheet_history(parse_sheet_rows(source.read("sheet_rows")), source.dashboards)
     return merge_history(new_rows, history, scope=_SCOPE)
 
 
 def refresh_every_dashboard(
     source: Tables, target: DashboardTables, release: int, *, preview: bool = True
 ) -> DataFrame:
-    """Refresh all dashboards and return their rows.
+    """Refresh all dashboards and return their rows; only a live run writes anything.
 
-    A live run publishes them and sets the damaged spreadsheet rows aside in the same folder.
+    The first run on a ``target`` starts from the spreadsheets, and sets their damaged rows aside in
+    the same folder. Every later run goes on from what was last published there.
     """
-    merged = merge_dashboards(source, release)
+    history = target.history() if target.exists() else None
     if preview:
-        return merged.to(DASHBOARD_ROWS)
-    damaged = parse_sheet_rows(source.read("sheet_rows")).where(F.col("status") != OK)
-    rejected_sheet_rows(target.spark, target.folder).replace(damaged)
-    target.publish(merged)
+        return merge_dashboards(source, release, history).to(DASHBOARD_ROWS)
+    if history is None:
+        parsed = checkpoint(parse_sheet_rows(source.read("sheet_rows")))
+        rejected_sheet_rows(target.spark, target.folder).replace(parsed.where(F.col("status") != OK))
+        history = _sheet_history(parsed, source.dashboards)
+    target.publish(merge_dashboards(source, release, history))
     return target.rows()
 
 
+def _sheet_history(parsed: DataFrame, dashboards: DataFrame) -> DataFrame:
+    # A tab is already in dashboard order: each row counts as a batch older than the one above.
+    return (
+        parsed.where(F.col("status") == OK)
+        .join(dashboards, "dashboard_id", "left_semi")
+        .select(*DASHBOARD_ROWS.names, F.col("row_no").cast("bigint").alias("row_id"))
+        .withColumn("batch", -F.col("row_id"))
+    )
+
+
 def _members(rows: DataFrame, area: str, *, is_place: bool) -> DataFrame:
     return rows.select(
         "dashboard_id", "state_fips", F.lit(is_place).alias("is_place"), F.col(area).alias("area")

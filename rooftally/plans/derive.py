@@ -155,6 +155,28 @@ def with_geography(
     )
 
 
+def shown_as(indicators: Sequence[Indicator] = INDICATORS) -> Column:
+    """What names a row's geography within its indicator: a map's GEOID, or else the shown name."""
+    is_map = belongs_to(indicator for indicator in indicators if indicator.is_map)
+    return F.when(is_map, F.col("geoid")).otherwise(F.col("geography"))
+
+
+def select_with_units(
+    observations: DataFrame, catalog: DataFrame, state_names: DataFrame
+) -> DataFrame:
+    """``select_observations`` with each row's ``unit``.
+
+    Rows can only add up or coincide within one unit, so a unit can be derived again on its own.
+    """
+    named = with_geography(select_observations(observations, catalog), state_names)
+    return named.withColumn("unit", unit()).drop("geography")
+
+
+def unit() -> Column:
+    """A hash of a row's indicator and geography. Two that share a hash are simply handled as one."""
+    return F.xxhash64("indicator", shown_as())
+
+
 def null_unlisted_brackets(
     rows: DataFrame, indicators: Sequence[Indicator] = INDICATORS
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.literals import text_array
 from rooftally.indicators.definitions import INDICATORS
 from rooftally.indicators.spec import Indicator, belongs_to
+from rooftally.operators.joins import join_uneven
 from rooftally.operators.ranking import cut_into_slices, number_rows
 from rooftally.plans.merge import newest_copy
 from rooftally.plans.ordering import in_dashboard_order
@@ -53,8 +54,14 @@ def read_export(spark: SparkSession, folder: str, indicator: Indicator) -> DataF
     return reader.option("nullValue", "\0").csv(f"{folder}/{indicator.name}")
 
 
-def as_sheet_rows(merged: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
-    """Dashboards' merged rows as the text of one tab each per indicator, headers in row 1."""
+def as_sheet_rows(
+    merged: DataFrame, sheet_rows: DataFrame, indicators: Sequence[Indicator] = INDICATORS
+) -> DataFrame:
+    """Dashboards' merged rows as the text of one tab each per indicator, headers in row 1.
+
+    A table goes back to the tab of ``sheet_rows`` that it was kept in, the first if there are
+    several. One that has no tab yet gets a negative ``tab_id``, the same on every run.
+    """
     ordered = in_dashboard_order(merged, indicators, scope=["dashboard_id"])
     tab = ["dashboard_id", "indicator"]
     texts = (
@@ -67,9 +74,12 @@ def as_sheet_rows(merged: DataFrame, indicators: Sequence[Indicator] = INDICATOR
     # A tab's first row brings the header row along.
     row_numbers = F.expr("if(position = 1, array(1, 2), array(position + 1))")
     cells = F.when(F.col("row_no") == 1, F.coalesce(*headers)).otherwise(F.coalesce(*values))
+    known_tabs = sheet_rows.groupBy(*tab).agg(F.min("tab_id").alias("tab_id"))
+    tab_id = F.coalesce("tab_id", F.xxhash64(*tab).bitwiseOR(-(2**63)))
     return (
-        texts.withColumn("row_no", F.explode(row_numbers))
-        .withColumns({"tab_id": F.xxhash64(*tab), "cells": cells})
+        join_uneven(texts, known_tabs, tab, "left", spread_by="position")
+        .withColumn("row_no", F.explode(row_numbers))
+        .withColumns({"tab_id": tab_id, "cells": cells})
         .to(SHEET_ROWS)
     )
 

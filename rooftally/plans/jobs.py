@@ -13,7 +13,9 @@ from rooftally.codes import COUNTY, CURRENT_RELEASE, HOUSING_PROFILE
 from rooftally.functions.periods import period_label
 from rooftally.indicators import definitions
 from rooftally.indicators.spec import Indicator
-from rooftally.ingest.channels import newest_delivered
+from rooftally.ingest.channels import Deliveries
+from rooftally.operators.joins import join_null_safe
+from rooftally.plans.consolidate import consolidate
 from rooftally.plans.corrected import change_set_table, indicator_changes
 from rooftally.plans.dashboards import (
     DashboardTables,
@@ -25,7 +27,7 @@ from rooftally.plans.derive import derive_by_geoid
 from rooftally.plans.export import as_sheet_rows, export_csv
 from rooftally.plans.publish import PublishedTables
 from rooftally.plans.refresh import Refresher
-from rooftally.sources.extracts import extract, releases_up_to
+from rooftally.sources.extracts import Area, extract, releases_up_to
 from rooftally.sources.tables import Tables
 from rooftally.sources.versioned import gather_by
 from rooftally.workspace import new_folder
@@ -43,20 +45,41 @@ def refresh_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_refresher(spark, data_dir).refresh(CURRENT_RELEASE).changes()
 
 
+def refresh_one_county(
+    spark: SparkSession, data_dir: str, state_fips: str = "17", county_fips: str = "113"
+) -> DataFrame:
+    """One planning office's yearly run: its county, named places and tracts, and their history."""
+    run = new_refresher(spark, data_dir)
+    area = Area.of_dashboards(run.source.dashboards, state_fips, county_fips)
+    replace(run, area=area).refresh(CURRENT_RELEASE, preview=False)
+    return run.target.rows()
+
+
 def refresh_release_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch a lapsed history up with every stored release, and show what each one added."""
-    run = new_refresher(spark, data_dir)
-    return run.catch_up(preview=False).growth(run.source.observations)
+    return new_refresher(spark, data_dir).catch_up_by_release()
 
 
-def refresh_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take a new release all the way from raw extracts and answers to the published tables."""
+def refresh_from_deliveries(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Take a new release all the way from raw extracts and answers to the published tables.
+
+    The loaded observations and both quarantines are kept in ``folder``; see ``Deliveries``.
+    """
     run = new_refresher(spark, data_dir)
-    raw = (run.source.read(name) for name in ("extract_files", "survey_responses"))
-    replace(run, observations=newest_delivered(*raw)).catch_up(preview=False)
+    deliveries = Deliveries(spark, folder or new_folder(spark, "deliveries"))
+    observations = deliveries.load(run.source.read("extract_files"), run.source.responses)
+    replace(run, observations=observations).catch_up(preview=False)
     return run.target.rows()
 
 
+def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite the spreadsheets and the central history in one repaired set of published tables."""
+    run = new_refresher(spark, data_dir)
+    return consolidate(run.source, run.target)
+
+
 def indicators_by_geoid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every release's indicators keyed by GEOID, for nationwide use where places share names."""
     tables = Tables(spark, data_dir)
@@ -83,9 +106,23 @@ def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_every_dashboard(Tables(spark, data_dir), target, CURRENT_RELEASE, preview=False)
 
 
+def dashboard_history_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboards' two previous releases in turn, then preview the current one on top.
+
+    ``published`` tells the rows that readers already have from those that going live would add.
+    """
+    source, target = Tables(spark, data_dir), DashboardTables(spark, new_folder(spark, "dashboards"))
+    for release in releases_up_to(CURRENT_RELEASE - 1, count=2):
+        refresh_every_dashboard(source, target, release, preview=False)
+    preview = refresh_every_dashboard(source, target, CURRENT_RELEASE)
+    held = target.rows().withColumn("published", F.lit(True))
+    return join_null_safe(preview, held, preview.columns, "left").fillna(False, ["published"])
+
+
 def dashboard_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dashboard's refreshed tables as spreadsheet tabs, for those that still read sheets."""
-    return as_sheet_rows(merge_dashboards(Tables(spark, data_dir), CURRENT_RELEASE))
+    tables = Tables(spark, data_dir)
+    return as_sheet_rows(merge_dashboards(tables, CURRENT_RELEASE), tables.read("sheet_rows"))
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,21 @@
 """The published indicator tables: one versioned Parquet table each, under its display headers."""
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally import files
 from rooftally.indicators.definitions import INDICATORS
 from rooftally.indicators.spec import Indicator
 from rooftally.plans.derive import count_by_indicator
-from rooftally.plans.staging import StagedRows, side_by_side
+from rooftally.plans.staging import ordered_table, side_by_side, staged_by_indicator
 from rooftally.schemas import INDICATOR_VALUES
+from rooftally.sources.extracts import Area
 from rooftally.sources.tables import require_text_geoid
-from rooftally.sources.versioned import VersionedTable
-
-logger = logging.getLogger(__name__)
+from rooftally.sources.versioned import VersionedTable, version_of
 
 # A number that grows along files named part-<task>-<job>-c<piece>.parquet, and along their rows.
 _PLACE_IN_FILES = """
@@ -41,6 +40,21 @@ class PublishedTables:
         """Whether the indicator has ever been published here."""
         return bool(self.table(indicator).folders())
 
+    def version(self, indicator: Indicator) -> int:
+        """The number of a published table's current version."""
+        return version_of(self.table(indicator).folders()[0])
+
+    def require_area(self, area: Area | None) -> None:
+        """Refuse a run for ``area``, or with None for everywhere, on tables made for another."""
+        claimed = files.list_names(self.spark, f"{self.folder}/_area")
+        is_unused = not claimed and not any(
+            files.exists(self.spark, f"{self.folder}/{name}/_commits")
+            for name in files.list_names(self.spark, self.folder)
+        )
+        if not is_unused and claimed != ([area.name] if area else []):
+            held, asked = (claimed or ["everywhere"])[0], area.name if area else "everywhere"
+            raise ValueError(f"{self.folder} has the tables for {held}, not those for {asked}")
+
     def rows(self, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
         """The published rows in the common layout."""
         parts = [self.table(spec).read().selectExpr(*_common_layout(spec)) for spec in indicators]
@@ -50,38 +64,45 @@ class PublishedTables:
         """The number of ``rows`` that a reader finds in each table."""
         return count_by_indicator(self.rows(indicators), indicators, rows=F.count("*"))
 
-    def history(self, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
+    def history(
+        self, indicators: Sequence[Indicator] = INDICATORS, versions: Mapping[str, int] | None = None
+    ) -> DataFrame:
         """The published rows as the history for the next refresh.
 
         A row's place in the files is its ``row_id``. Each row also counts as a batch older than
         the one before, so that sorting keeps published rows in the order they already have.
+        ``versions`` names, by indicator, earlier versions to read in place of the current ones.
         """
         parts = []
         for indicator in indicators:
             table = self.table(indicator)
-            folders = table.folders()
             if indicator.is_map:
-                require_text_geoid(self.spark, folders[0])
+                require_text_geoid(self.spark, table.folders()[0])
+            version = versions[indicator.name] if versions else self.version(indicator)
             columns = [*_common_layout(indicator), "_metadata.file_name", "_metadata.row_index"]
-            parts.append(table.read_folders(folders).selectExpr(*columns))
+            parts.append(table.read_version(version).selectExpr(*columns))
         placed = reduce(DataFrame.union, parts).withColumn("row_id", F.expr(_PLACE_IN_FILES))
         return placed.withColumn("batch", -F.col("row_id")).drop("file_name", "row_index")
 
-    def publish(self, rows: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> StagedRows:
-        """Replace the tables of ``indicators`` with ``rows``; returns those rows and their counts.
+    def publish(
+        self, rows: DataFrame, indicators: Sequence[Indicator] = INDICATORS, area: Area | None = None
+    ) -> None:
+        """Replace the tables of ``indicators`` with ``rows``, which cover ``area`` or everywhere.
 
         The tables are written side by side but committed one after another. After a failure the
         earlier ones are new and the others untouched, and running again completes the set.
         """
-        staged = StagedRows.write(rows, indicators)
+        self.require_area(area)
+        if area and not files.exists(self.spark, marker := f"{self.folder}/_area/{area.name}"):
+            files.create_marker(self.spark, marker)
+
+        with staged_by_indicator(rows, indicators) as staged:
 
-        def write(indicator: Indicator) -> int:
-            return self.table(indicator).stage(staged.table(indicator))
+            def write(indicator: Indicator) -> int:
+                return self.table(indicator).stage(ordered_table(staged, indicator))
 
-        for indicator, version in side_by_side(self.spark, write, indicators):
-            self.table(indicator).commit(version)
-            logger.info("Published %s: %d rows", indicator.name, staged.counts[indicator.name])
-        return staged
+            for indicator, version in side_by_side(self.spark, write, indicators):
+                self.table(indicator).commit(version)
 
 
 def _common_layout(indicator: Indicator) -> list[str]:

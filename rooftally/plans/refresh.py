@@ -11,14 +11,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally import files
+from rooftally.functions.literals import is_one_of
 from rooftally.indicators.definitions import INDICATORS
 from rooftally.indicators.spec import Indicator, belongs_to
-from rooftally.plans.derive import count_by_indicator, derive_indicators, for_each_indicator
+from rooftally.operators.joins import broadcast_if_few
+from rooftally.plans.derive import (
+    count_by_indicator,
+    derive_indicators,
+    for_each_indicator,
+    shown_as,
+    with_geography,
+)
 from rooftally.plans.merge import merge_history, unmerged
 from rooftally.plans.publish import PublishedTables
 from rooftally.plans.staging import ordered_table
-from rooftally.sources.extracts import Area, extract
+from rooftally.sources.extracts import Area, extract, releases_in
 from rooftally.sources.tables import Tables, require_text_geoid
+from rooftally.workspace import scratch_folder
+
+_GROWTH = "acs_year int, indicator string, published_rows long, added_rows long"
 
 
 @dataclass(frozen=True)
@@ -27,7 +38,11 @@ class Outcome:
 
     merged: DataFrame
     indicators: Sequence[Indicator]
-    published_counts: dict[str, int]
+
+    @property
+    def published_counts(self) -> dict[str, int]:
+        """The number of rows in each indicator's table."""
+        return dict(self.changes().select("indicator", "merged_rows").collect())
 
     def table(self, indicator: Indicator) -> DataFrame:
         """One indicator's merged table, under its display headers and in dashboard order."""
@@ -69,8 +84,8 @@ class Outcome:
 class Refresher:
     """Derives indicators from ``source`` and publishes them to ``target``.
 
-    ``area`` narrows the observations, but not the history, to one county and its places; give such
-    a run a ``target`` of its own. ``anchored_names`` switches to the safer display names of
+    ``area`` narrows the observations and the inherited history to one county and its places; such
+    a run needs a ``target`` of its own. ``anchored_names`` switches to the safer display names of
     ``functions.geography.anchored_name``. ``observations``, such as corrected or freshly delivered
     ones, take the place of those in ``source``.
     """
@@ -96,6 +111,27 @@ class Refresher:
         merged = merge_history(self.derive(), self.history(), self.indicators)
         return self._finish(merged, preview)
 
+    def catch_up_by_release(self) -> DataFrame:
+        """Merge and publish one stored release after the other, oldest first; always live.
+
+        Slower than ``catch_up``, but a run that is stopped keeps the releases it has finished.
+        Returns the figures of ``Outcome.growth``, as they were counted after each release.
+        """
+        spark, steps = self.source.spark, []
+        self.target.require_area(self.area)
+        with scratch_folder(spark, "derived") as folder:
+            derived = self.derive()
+            derived.write.partitionBy("acs_year").parquet(folder)
+            derived = spark.read.schema(derived.schema).parquet(folder)
+            for release in releases_in(self._observations()):
+                new_rows = extract(derived, releases=[release])
+                merged = merge_history(new_rows, self.history(), self.indicators)
+                steps += [
+                    (release, row.indicator, row.merged_rows, row.added_rows)
+                    for row in self._finish(merged, preview=False).changes().collect()
+                ]
+        return spark.createDataFrame(steps, _GROWTH)
+
     def backfill(
         self, releases: Sequence[int], *, preview: bool = True, keep_equal_rows: bool = False
     ) -> Outcome:
@@ -111,8 +147,7 @@ class Refresher:
         self, releases: Sequence[int] | None = None, *, drop_repeats: bool = False
     ) -> DataFrame:
         """The new rows of some or all stored releases, before any merge."""
-        observations = self.source.observations if self.observations is None else self.observations
-        observations = extract(observations, releases=releases, area=self.area)
+        observations = extract(self._observations(), releases=releases)
         return derive_indicators(
             observations.distinct() if drop_repeats else observations,
             self.source.catalog,
@@ -130,11 +165,30 @@ class Refresher:
             spark, path = self.source.spark, self.source.path("indicator_history")
             if any(indicator.is_map for indicator in inherited) and files.exists(spark, path):
                 require_text_geoid(spark, path)
-            parts.append(self.source.history.where(belongs_to(inherited)))
+            stored = self.source.history.where(belongs_to(inherited))
+            parts.append(self._within_area(stored) if self.area else stored)
         return reduce(DataFrame.unionByName, parts)
 
+    def _observations(self) -> DataFrame:
+        observations = self.source.observations if self.observations is None else self.observations
+        return extract(observations, area=self.area)
+
+    def _within_area(self, history: DataFrame) -> DataFrame:
+        """The rows that bear a name, or in a map a GEOID, that the area has had in any release."""
+        columns = ["geo_level", "state_fips", "geoid", "geo_name"]
+        known = extract(self.source.observations, area=self.area).select(columns)
+        if self.observations is not None:
+            known = known.union(self._observations().select(columns))
+        users = (F.when(is_one_of("geo_level", spec.levels), spec.name) for spec in self.indicators)
+        uses = known.distinct().withColumn("indicator", F.explode(F.array_compact(F.array(*users))))
+        named = with_geography(uses, self.source.state_names, self.indicators, self.anchored_names)
+        name = shown_as(self.indicators).alias("shown_as")
+        names = broadcast_if_few(named.select("indicator", name))
+        return history.select("*", name).join(names, names.columns, "left_semi").drop("shown_as")
+
     def _finish(self, merged: DataFrame, preview: bool) -> Outcome:
         if preview:
-            return Outcome(merged, self.indicators, {})
-        published = self.target.publish(merged, self.indicators)
-        return Outcome(published.rows, self.indicators, published.counts)
+            self.target.require_area(self.area)
+        else:
+            self.target.publish(merged, self.indicators, self.area)
+        return Outcome(merged, self.indicators)

@@ -1,9 +1,5 @@
 WITH source AS (
     SELECT dashboard_id AS scope, * FROM (${dashboard_observations}) WHERE acs_year = 2019
 ),
-kept_history AS (
-    SELECT dashboard_id, indicator, geoid, geography, period, dim_1, dim_2, measure_1, measure_2
-    FROM (${import_sheet_history})
-    WHERE status = 'ok' AND dashboard_id IN (SELECT dashboard_id FROM dashboards)
-)
+kept_history AS (${dashboard_sheet_history})
 SELECT scope AS dashboard_id, * EXCLUDE (scope) FROM (${merged_rows})

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,36 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.indicators.spec import Indicator, belongs_to
 from rooftally.plans.ordering import sort_keys
-from rooftally.workspace import new_folder
+from rooftally.workspace import scratch_folder
 
 Result = TypeVar("Result")
 
-# A table of up to this many rows is sorted by one task into one file, with no shuffle.
-SINGLE_FILE_ROWS = 100_000
 
+@contextmanager
+def staged_by_indicator(rows: DataFrame, indicators: Sequence[Indicator]) -> Iterator[DataFrame]:
+    """``rows`` computed once, into a folder per indicator, so that each table reads only its own.
 
-@dataclass(frozen=True)
-class StagedRows:
-    """Rows stored once in a folder per indicator, so that each table reads only its own."""
-
-    rows: DataFrame
-    counts: dict[str, int]
-
-    @classmethod
-    def write(cls, rows: DataFrame, indicators: Sequence[Indicator]) -> "StagedRows":
-        """Compute the rows of ``indicators`` into the shared folder."""
-        spark = rows.sparkSession
-        folder = new_folder(spark, "staged")
+    The folders last as long as the block. A single table shares nothing, and gets ``rows`` as is.
+    """
+    if len(indicators) == 1:
+        yield rows
+        return
+    with scratch_folder(rows.sparkSession, "staged") as folder:
         rows.where(belongs_to(indicators)).write.partitionBy("indicator").parquet(folder)
-        staged = spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
-        found = dict(staged.groupBy("indicator").count().collect())
-        return cls(staged, {spec.name: found.get(spec.name, 0) for spec in indicators})
-
-    def table(self, indicator: Indicator) -> DataFrame:
-        """One indicator's display table, in dashboard order."""
-        own = self.rows.where(belongs_to([indicator]))
-        is_small = self.counts[indicator.name] <= SINGLE_FILE_ROWS
-        return ordered_table(own.coalesce(1) if is_small else own, indicator)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def display_table(rows: DataFrame, indicator: Indicator) -> DataFrame:

@@ -10,9 +10,10 @@ from rooftally.functions.text import any_of
 from rooftally.indicators.definitions import INDICATORS
 from rooftally.indicators.spec import Indicator, belongs_to
 from rooftally.operators.dedup import distinct_observations
-from rooftally.operators.joins import broadcast_if_small, join_variables
+from rooftally.operators.joins import broadcast_if_few, broadcast_if_small
 from rooftally.plans.derive import for_each_indicator, null_unlisted_brackets, select_observations
 from rooftally.schemas import DIMENSIONS, OBSERVATION_KEY, VARIABLE_KEY
+from rooftally.workspace import checkpoint
 
 
 def profile_variables(observations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -80,9 +81,10 @@ def label_changes(catalog: DataFrame) -> DataFrame:
 
 def report_drift(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """``label_changes`` with the number of distinct observations that each one affects."""
-    changes = label_changes(catalog)
+    changes = checkpoint(label_changes(catalog))
+    changed = broadcast_if_few(changes.select(*VARIABLE_KEY))
     affected = (
-        distinct_observations(join_variables(observations, changes, "left_semi"))
+        distinct_observations(observations.join(changed, list(VARIABLE_KEY), "left_semi"))
         .groupBy(*VARIABLE_KEY)
         .agg(F.count("*").alias("affected_rows"))
     )

@@ -97,4 +97,5 @@ INPUT_TABLES = {
     "corrections": CORRECTIONS,
     "extract_files": EXTRACT_FILES,
     "survey_responses": SURVEY_RESPONSES,
+    "crosscheck_responses": SURVEY_RESPONSES,
 }

@@ -1,5 +1,7 @@
 """Cutting extracts out of the stored observations, with filters that reach the scan."""
 
+import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +21,22 @@ class Area:
     county_fips: str
     place_prefixes: Sequence[str] = ()
 
+    @classmethod
+    def of_dashboards(cls, dashboards: DataFrame, state_fips: str, county_fips: str) -> "Area":
+        """A county with every place that one of its dashboards names."""
+        own = dashboards.where(
+            (F.col("state_fips") == state_fips) & (F.col("county_fips") == county_fips)
+        )
+        prefixes = own.select(F.explode("place_prefixes")).dropna().distinct().collect()
+        return cls(state_fips, county_fips, sorted(prefix for (prefix,) in prefixes))
+
+    @property
+    def name(self) -> str:
+        """A file name that is the same for equal areas, in whatever order they list places."""
+        places = json.dumps(sorted(set(filter(None, self.place_prefixes))))
+        digest = hashlib.sha256(places.encode()).hexdigest()[:12]
+        return f"county-{self.state_fips}{self.county_fips}-places-{digest}"
+
     def covers(self) -> Column:
         """Whether an observation belongs to the area."""
         is_place = F.col("geo_level") == PLACE

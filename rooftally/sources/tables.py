@@ -51,6 +51,14 @@ class Tables:
         """The county and places that each local dashboard covers."""
         return self.read("dashboards")
 
+    @property
+    def responses(self) -> DataFrame:
+        """The service's stored answers, with those fetched to cross-check extracts, if any."""
+        answers = self.read("survey_responses")
+        if files.exists(self.spark, self.path("crosscheck_responses")):
+            return answers.union(self.read("crosscheck_responses"))
+        return answers
+
     @property
     def history(self) -> DataFrame:
         """Rows published by earlier refreshes; empty if the folder has no history yet."""

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftally import files, schemas
-from rooftally.operators.dedup import greatest_per_key
+from rooftally.operators.joins import broadcast_if_small, join_null_safe, split_by_keys
+from rooftally.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -36,20 +38,22 @@ class VersionedTable:
         """The committed rows; none if nothing has been committed."""
         return self.read_folders(self.folders()).to(self.schema)
 
+    def read_version(self, version: int) -> DataFrame:
+        """The rows of one whole version, even if others have replaced it since."""
+        return self.read_folders([self._folder(version)])
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's contents."""
         self.commit(self.stage(rows))
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table's contents, and return them as they were stored."""
-        version = self.stage(rows)
-        self.commit(version, whole=False)
-        return self.read_folders([self._folder(version)]).to(self.schema)
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the table's contents."""
+        self.commit(self.stage(rows), whole=False)
 
     def stage(self, rows: DataFrame) -> int:
         """Write ``rows`` as a version that no reader sees yet, and return its number."""
         names = files.list_names(self.spark, self.path)
-        taken = [int(name.partition("=")[2]) for name in names if name.startswith(f"{VERSION}=")]
+        taken = [version_of(name) for name in names if name.startswith(f"{VERSION}=")]
         version = max(taken, default=0) + 1
         writer = rows.to(self.schema).write.partitionBy(*self.partition_by)
         writer.parquet(self._folder(version))
@@ -85,37 +89,75 @@ class VersionedTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, where an upsert costs only as much as the rows it brings.
+    """A table with one row per key, to which an upsert adds only the rows that are new or changed.
 
-    Upserts are appended, and readers take each key's row with the greatest ``precedence``, then
-    the one written last. Repeating an upsert therefore changes nothing. When ``max_versions`` have
-    piled up, they are compacted into one.
+    Of two rows with one key, that with the greater ``precedence`` stands, or else the later one.
+    This is settled when writing, and the rows that lose are listed beside the new version. So a
+    reader only has to skip those, and its filters still reach the files. When ``max_versions``
+    have piled up they are compacted into one; with None, stored rows are never rewritten.
     """
 
     versions: VersionedTable
     key: Sequence[str]
     precedence: Sequence[str] = ()
-    max_versions: int = 16
+    max_versions: int | None = 16
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = self.versions.folders()
-        rows = self.versions.read_folders(folders)
-        if len(folders) > 1:
-            rows = greatest_per_key(rows, self.key, [*self.precedence, VERSION])
-        return rows.to(self.versions.schema)
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or update ``rows``, which must hold each key once, and return them as stored."""
-        stored = self.versions.append(self._gathered(rows))
-        if len(self.versions.folders()) >= self.max_versions:
+        return self._current().to(self.versions.schema)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or update ``rows``, which must hold each key once. Doing so again adds nothing."""
+        if self.versions.folders():
+            self.apply(self.changes(checkpoint(rows)))
+        else:
+            self.versions.append(self._gathered(rows))
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that would alter the table, each with the ``version`` it supersedes.
+
+        Reads ``rows`` several times. The table is scanned once, and only matching rows move.
+        """
+        rows = rows.to(self.versions.schema)
+        matching, _ = split_by_keys(self._current(), rows, self.key)
+        held = matching.select(*self.key, F.struct(*rows.columns).alias("_held"), VERSION)
+        differs = ~F.struct(*rows.columns).eqNullSafe(F.col("_held"))
+        rank, held_rank = (
+            F.struct(F.lit(0), *(F.col(f"{prefix}{name}") for name in self.precedence))
+            for prefix in ("", "_held.")
+        )
+        compared = join_null_safe(rows, held, self.key, "left")
+        return checkpoint(compared.where(differs & (rank >= held_rank)).drop("_held"))
+
+    def apply(self, changes: DataFrame) -> None:
+        """Store the result of ``changes`` as a new version, unless it is empty."""
+        if changes.isEmpty():
+            return
+        version = self.versions.stage(self._gathered(changes))
+        superseded = changes.select(*self.key, VERSION).dropna(subset=[VERSION])
+        superseded.write.parquet(f"{self.versions.path}/superseded/{version}")
+        self.versions.commit(version, whole=False)
+        if self.max_versions and len(self.versions.folders()) >= self.max_versions:
             self.versions.replace(self._gathered(self.read()))
-        return stored
+
+    def _current(self) -> DataFrame:
+        folders = self.versions.folders()
+        rows, identity = self.versions.read_folders(folders), [*self.key, VERSION]
+        if len(folders) < 2:
+            return rows
+        lists = [f"{self.versions.path}/superseded/{version_of(folder)}" for folder in folders[1:]]
+        superseded = self.versions.spark.read.schema(rows.select(identity).schema).parquet(*lists)
+        return join_null_safe(rows, broadcast_if_small(superseded), identity, "left_anti")
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         return gather_by(rows, self.versions.partition_by)
 
 
+def version_of(folder: str) -> int:
+    """The number of the version that lies in ``folder``."""
+    return int(folder.rpartition("=")[2])
+
+
 def gather_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each output folder's rows together; large folders still spread over many tasks."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows

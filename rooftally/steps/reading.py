@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftally.analysis.reshape import class_of_each_code
 from rooftally.codes import (
+    COST_BURDEN_CODES,
     COST_BURDEN_SHARES,
     COUNTY,
     CURRENT_RELEASE,
@@ -15,26 +16,45 @@ from rooftally.codes import (
     TABLES_BY_LEVEL,
     TRACT,
 )
+from rooftally.functions.literals import is_one_of
 from rooftally.functions.periods import period_label
 from rooftally.operators.joins import join_variables
-from rooftally.schemas import OBSERVATION_KEY, VARIABLE_CATALOG, VARIABLE_KEY
+from rooftally.schemas import OBSERVATION_KEY, VARIABLE_KEY
 from rooftally.sources.extracts import Area, extract, releases_up_to
 from rooftally.sources.tables import Tables, code_set_table
 
 
-def county_observations(spark: SparkSession, data_dir: str, area: Area | None = None) -> DataFrame:
-    """The tables fetched for counties, everywhere or in one ``area``."""
-    return _fetched(Tables(spark, data_dir), COUNTY, area)
+def county_observations(
+    spark: SparkSession,
+    data_dir: str,
+    area: Area | None = None,
+    release: int | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """The rows fetched for counties, or just those of one ``area``, ``release`` or ``table``."""
+    return _fetched(Tables(spark, data_dir), COUNTY, area, release, table)
 
 
-def place_observations(spark: SparkSession, data_dir: str, area: Area | None = None) -> DataFrame:
-    """The tables fetched for cities and towns, everywhere or in one ``area``."""
-    return _fetched(Tables(spark, data_dir), PLACE, area)
+def place_observations(
+    spark: SparkSession,
+    data_dir: str,
+    area: Area | None = None,
+    release: int | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """The rows fetched for places, or just those of one ``area``, ``release`` or ``table``."""
+    return _fetched(Tables(spark, data_dir), PLACE, area, release, table)
 
 
-def tract_observations(spark: SparkSession, data_dir: str, area: Area | None = None) -> DataFrame:
-    """The housing profile of tracts, everywhere or in one ``area``."""
-    return _fetched(Tables(spark, data_dir), TRACT, area)
+def tract_observations(
+    spark: SparkSession,
+    data_dir: str,
+    area: Area | None = None,
+    release: int | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """The rows fetched for tracts, or just those of one ``area``, ``release`` or ``table``."""
+    return _fetched(Tables(spark, data_dir), TRACT, area, release, table)
 
 
 def county_and_place_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,17 +72,14 @@ def recent_observations(
 
 
 def catalog_entries(
-    spark: SparkSession, data_dir: str, datasets: Sequence[str] = DATASETS
+    spark: SparkSession,
+    data_dir: str,
+    release: int = CURRENT_RELEASE,
+    datasets: Sequence[str] = DATASETS,
 ) -> DataFrame:
-    """The catalog of some datasets, each entry with the number of rows fetched for it."""
-    tables = Tables(spark, data_dir)
-    fetched = tables.observations.groupBy(*VARIABLE_KEY).agg(F.count("*").alias("fetched_rows"))
-    return (
-        tables.catalog.where(F.col("dataset").isin(*datasets))
-        .join(fetched, list(VARIABLE_KEY), "left")
-        .select(*VARIABLE_CATALOG.names, "fetched_rows")
-        .fillna(0, ["fetched_rows"])
-    )
+    """The codes and labels of one release in some datasets."""
+    catalog = extract(Tables(spark, data_dir).catalog, releases=[release])
+    return catalog.where(is_one_of("dataset", datasets))
 
 
 def labelled_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +92,18 @@ def labelled_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def burden_code_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each code of the built-in cost burden sets matches in each release."""
     classes = class_of_each_code(code_set_table(spark, COST_BURDEN_SHARES))
-    counts = Tables(spark, data_dir).observations.groupBy(*VARIABLE_KEY).count()
-    matches = counts.join(classes, "variable")
+    rows = extract(Tables(spark, data_dir).observations, variables=COST_BURDEN_CODES)
+    matches = rows.groupBy(*VARIABLE_KEY).count().join(classes, "variable")
     return matches.select("label", *VARIABLE_KEY, F.col("count").alias("matched_rows"))
 
 
-def _fetched(tables: Tables, level: str, area: Area | None) -> DataFrame:
-    return extract(tables.observations, levels=[level], tables=TABLES_BY_LEVEL[level], area=area)
+def _fetched(
+    tables: Tables, level: str, area: Area | None, release: int | None, table: str | None
+) -> DataFrame:
+    return extract(
+        tables.observations,
+        releases=[release] if release else None,
+        tables=[table] if table else TABLES_BY_LEVEL[level],
+        levels=[level],
+        area=area,
+    )

@@ -51,8 +51,8 @@ def named_place_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_burden_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that belong to a cost-burdened population, with that population."""
     population = classify(F.col("variable"), codes.COST_BURDEN_SHARES).alias("population")
-    rows = Tables(spark, data_dir).observations.select(*OBSERVATION_KEY, "estimate", population)
-    return rows.dropna(subset=["population"])
+    rows = extract(Tables(spark, data_dir).observations, variables=codes.COST_BURDEN_CODES)
+    return rows.select(*OBSERVATION_KEY, "estimate", population)
 
 
 def without_margins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,2 @@
-SELECT acs_year, dataset, variable, label, concept, count(geoid) AS fetched_rows
-FROM variable_catalog LEFT JOIN observations USING (acs_year, variable)
-WHERE dataset IN ('acs5', 'acs5/subject', 'acs5/profile')
-GROUP BY ALL
+SELECT acs_year, dataset, variable, label, concept FROM variable_catalog
+WHERE acs_year = 2019 AND dataset IN ('acs5', 'acs5/subject', 'acs5/profile')

@@ -9,8 +9,10 @@ from rooftally.functions.measures import or_zero, rounded
 from rooftally.ingest.corrections import ISSUE_ORDER
 from rooftally.operators.joins import observations_for
 from rooftally.schemas import DATE, DOUBLE, INT, LONG, OBSERVATION_KEY, TEXT, TIMESTAMP
+from rooftally.sources.extracts import extract
 from rooftally.sources.versioned import KeyedTable, VersionedTable
 from rooftally.streaming.running import first_deliveries, for_each_batch, upserting
+from rooftally.workspace import checkpoint
 
 _DAY_MICROS = 24 * 60 * 60 * 10**6
 
@@ -86,18 +88,18 @@ def activity_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def raise_alerts(corrections: DataFrame, observations: DataFrame, folder: str) -> DataStreamWriter:
-    """Append one alert for each correction that matters; the table itself is the memory of them."""
+    """Append one alert for each correction that matters; the table itself is the memory of them.
+
+    A batch reads the observations of its own releases and survey tables only.
+    """
     table = alert_table(corrections.sparkSession, folder)
 
     def alert(batch: DataFrame) -> None:
-        arrived = batch.distinct().persist()
-        try:
-            alerts = find_alerts(arrived, observations)
-            table.append(alerts.join(table.read(), "correction_id", "left_anti"))
-        finally:
-            arrived.unpersist()
-
-    values = corrections.select("correction_id", *OBSERVATION_KEY, "estimate")
+        arrived = checkpoint(batch.distinct())
+        releases, tables = arrived.agg(F.collect_set("acs_year"), F.collect_set("table_id")).first()
+        table.upsert(find_alerts(arrived, extract(observations, releases=releases, tables=tables)))
+
+    values = corrections.select("correction_id", "table_id", *OBSERVATION_KEY, "estimate")
     return for_each_batch(values, folder, alert)
 
 
@@ -121,6 +123,6 @@ def find_alerts(corrections: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def alert_table(spark: SparkSession, folder: str) -> VersionedTable:
+def alert_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The alerts that ``raise_alerts`` has raised."""
-    return VersionedTable(spark, f"{folder}/alerts", ALERTS)
+    return KeyedTable(VersionedTable(spark, f"{folder}/alerts", ALERTS), ["correction_id"])

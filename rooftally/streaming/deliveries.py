@@ -1,25 +1,25 @@
 """Streams over arriving extracts and observations."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rooftally import schemas
+from rooftally import files, schemas
 from rooftally.codes import COUNTY, TRACT
+from rooftally.functions.periods import period_label
 from rooftally.indicators.definitions import INDICATORS, MAP_INDICATORS
-from rooftally.indicators.spec import Indicator, belongs_to
+from rooftally.indicators.spec import belongs_to
 from rooftally.ingest.csv_extracts import ExtractTables
-from rooftally.operators.joins import join_null_safe
-from rooftally.plans.derive import map_rows, select_observations, summarize
+from rooftally.operators.joins import join_null_safe, split_by_keys
+from rooftally.plans.derive import map_rows, select_with_units, summarize, unit
 from rooftally.plans.merge import merge_history
 from rooftally.plans.publish import PublishedTables
 from rooftally.schemas import BOOLEAN, DOUBLE, INT, LONG, OBSERVATION_KEY, TEXT, TEXTS
 from rooftally.sources.extracts import extract
 from rooftally.sources.tables import Tables
 from rooftally.sources.versioned import KeyedTable, VersionedTable
-from rooftally.streaming.running import first_deliveries, for_each_batch, resumable
+from rooftally.streaming.running import for_each_batch
+from rooftally.workspace import checkpoint
 
 # The county tables that some indicator needs.
 REQUIRED_TABLES = sorted({spec.table_id for spec in INDICATORS if COUNTY in spec.levels})
@@ -29,7 +29,7 @@ _COUNTY_RELEASE = schemas.schema(acs_year=INT, state_fips=TEXT, county_fips=TEXT
 READINESS = schemas.schema(_COUNTY_RELEASE, missing_tables=TEXTS, tracts=LONG, ready=BOOLEAN)
 _ARRIVALS = schemas.schema(_COUNTY_RELEASE, table_id=TEXT, tract=TEXT)
 _SELECTED = schemas.schema(
-    schemas.OBSERVATIONS, indicator=TEXT, dim_1=TEXT, dim_2=TEXT, measure=INT
+    schemas.OBSERVATIONS, indicator=TEXT, dim_1=TEXT, dim_2=TEXT, measure=INT, unit=LONG
 )
 
 
@@ -41,46 +41,73 @@ def load_extracts(extract_files: DataFrame, target: ExtractTables) -> DataStream
 def refresh_continuously(
     observations: DataFrame, static: Tables, target: PublishedTables, release: int
 ) -> DataStreamWriter:
-    """Publish the history at once, then republish the indicators that each batch has rows for.
+    """Publish the history at once, then republish the indicators that a batch has new rows for.
 
-    A table is always the static history merged with everything received so far, never with its
-    own last version. That way a sum whose parts arrive apart leaves no partial total behind.
+    Only the geographies that a batch touches are derived again, from all they have received. They
+    are merged with the tables as those stood when the release's stream first started, never with
+    its own output, so a sum whose parts arrive apart leaves no partial total behind. All other
+    published rows, such as those of earlier releases, stay as they are.
     """
-    versions = VersionedTable(target.spark, f"{target.folder}/received", _SELECTED)
+    target.require_area(None)
+    folder = f"{target.folder}/streams/{release}"
+    versions = VersionedTable(target.spark, f"{folder}/received", _SELECTED, ["indicator"])
     received = KeyedTable(versions, [*OBSERVATION_KEY, "indicator"])
+    if unpublished := [indicator for indicator in INDICATORS if not target.has(indicator)]:
+        nothing = summarize(received.read().limit(0), static.state_names, unpublished)
+        target.publish(merge_history(nothing, static.history, unpublished), unpublished)
+    base_versions = _pinned_versions(target, f"{folder}/base")
+
+    def refresh(batch: DataFrame) -> None:
+        fresh = received.changes(checkpoint(batch.distinct()))
+        names = {row.indicator for row in fresh.select("indicator").distinct().collect()}
+        due = [indicator for indicator in INDICATORS if indicator.name in names]
+        if not due:
+            return
+        period = period_label(F.lit(release)).alias("period")
+        touched = checkpoint(fresh.select("unit", period).distinct())
+        earlier, _ = split_by_keys(received.read().where(belongs_to(due)), touched, ["unit"])
+        new_rows = summarize(earlier.union(fresh.to(_SELECTED)), static.state_names, due)
+        (base, _), (_, untouched) = (
+            split_by_keys(history.withColumn("unit", unit()), touched, touched.columns)
+            for history in (target.history(due, base_versions), target.history(due))
+        )
+        merged = merge_history(new_rows, base, due)
+        target.publish(merged.unionByName(untouched, allowMissingColumns=True), due)
+        # Last, so that a batch that is repeated after a crash is still found to be new.
+        received.apply(fresh)
 
-    def publish(due: Sequence[Indicator]) -> None:
-        if due:
-            new_rows = summarize(received.read().where(belongs_to(due)), static.state_names, due)
-            target.publish(merge_history(new_rows, static.history, due), due)
-
-    def refresh(selected: DataFrame) -> None:
-        arrived = received.upsert(selected.distinct())
-        touched = {row.indicator for row in arrived.select("indicator").distinct().collect()}
-        publish([indicator for indicator in INDICATORS if indicator.name in touched])
-
-    publish([indicator for indicator in INDICATORS if not target.has(indicator)])
-    selected = select_observations(extract(observations, releases=[release]), static.catalog)
-    return for_each_batch(selected, target.folder, refresh)
+    released = extract(observations, releases=[release])
+    selected = select_with_units(released, static.catalog, static.state_names)
+    return for_each_batch(selected, folder, refresh)
 
 
 def append_tract_values(
     observations: DataFrame, history: DataFrame, folder: str
 ) -> DataStreamWriter:
-    """Append each tract map value once, unless ``history`` already holds that very row."""
+    """Append each tract map value once, unless ``history`` already holds that very row.
+
+    History is read for a batch's periods only, and just the rows with its keys are shuffled.
+    """
     names = {"geography": "tract", "measure_1": "value"}
     known, values = (
         rows.withColumnsRenamed(names).select(*TRACT_VALUES.names)
         for rows in (history.where(belongs_to(MAP_INDICATORS)), map_rows(observations))
     )
-    unseen = join_null_safe(first_deliveries(values), known.distinct(), values.columns, "left_anti")
-    writer = resumable(unseen, folder).format("parquet").partitionBy("indicator")
-    return writer.option("path", f"{folder}/tract_values")
+    table = _tract_value_table(observations.sparkSession, folder)
+
+    def append(batch: DataFrame) -> None:
+        arrived = checkpoint(batch.distinct())
+        periods = [row.period for row in arrived.select("period").distinct().collect()]
+        in_periods = known.where(F.col("period").isin(periods))
+        stored, _ = split_by_keys(in_periods, arrived, ["indicator", "geoid", "period"])
+        table.upsert(join_null_safe(arrived, stored.distinct(), arrived.columns, "left_anti"))
+
+    return for_each_batch(values, folder, append)
 
 
 def appended_tract_values(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that ``append_tract_values`` has written."""
-    return spark.read.schema(TRACT_VALUES).parquet(f"{folder}/tract_values").to(TRACT_VALUES)
+    return _tract_value_table(spark, folder).read()
 
 
 def track_readiness(observations: DataFrame, folder: str) -> DataStreamWriter:
@@ -93,10 +120,11 @@ def track_readiness(observations: DataFrame, folder: str) -> DataStreamWriter:
     arrivals = KeyedTable(VersionedTable(spark, f"{folder}/arrivals", _ARRIVALS), _ARRIVALS.names)
 
     def update(batch: DataFrame) -> None:
-        touched = arrivals.upsert(batch.distinct()).select(*county).distinct()
+        arrived = checkpoint(batch.distinct())
+        arrivals.upsert(arrived)
         missing = F.array_except(F.lit(REQUIRED_TABLES), F.collect_set("table_id"))
         status = (
-            join_null_safe(arrivals.read(), touched, county, "left_semi")
+            split_by_keys(arrivals.read(), arrived, county)[0]
             .groupBy(*county)
             .agg(missing.alias("missing_tables"), F.count("tract").alias("tracts"))
             .withColumn("ready", (F.size("missing_tables") == 0) & (F.col("tracts") > 0))
@@ -116,3 +144,18 @@ def readiness_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The statuses that ``track_readiness`` keeps."""
     versions = VersionedTable(spark, f"{folder}/readiness", READINESS)
     return KeyedTable(versions, _COUNTY_RELEASE.names)
+
+
+def _tract_value_table(spark: SparkSession, folder: str) -> KeyedTable:
+    versions = VersionedTable(spark, f"{folder}/tract_values", TRACT_VALUES, ["indicator"])
+    return KeyedTable(versions, TRACT_VALUES.names, max_versions=None)
+
+
+def _pinned_versions(target: PublishedTables, folder: str) -> dict[str, int]:
+    """The version that each table had when this was first asked, noted by markers in ``folder``."""
+    pinned = dict(name.split(".") for name in files.list_names(target.spark, folder))
+    for indicator in INDICATORS:
+        if indicator.name not in pinned:
+            pinned[indicator.name] = target.version(indicator)
+            files.create_marker(target.spark, f"{folder}/{indicator.name}.{pinned[indicator.name]}")
+    return {name: int(version) for name, version in pinned.items()}

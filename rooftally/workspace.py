@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftally.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,6 +31,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` for tables that only the enclosed steps read; it is removed after them."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        store, location = locate(spark, folder)
+        store.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

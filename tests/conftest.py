@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rooftally.session import build_session
 from tests.messy import write_messy_copy
@@ -72,3 +73,23 @@ def configure(spark):
 def many_partitions(configure):
     """Keep small shuffles spread over several partitions, as large ones are."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch, configure):
+    """A list that receives the physical plan of every frame that is checkpointed or written."""
+    configure({"spark.sql.maxMetadataStringLength": "9999"})
+    plans = []
+
+    def record(owner, name, frame_of):
+        action = getattr(owner, name)
+
+        def recorded(self, *args, **kwargs):
+            plans.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            return action(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans

@@ -5,7 +5,7 @@ import pytest
 from rooftally.cli import main
 from rooftally.indicators.definitions import TOTAL_HOUSING_UNITS
 from rooftally.plans.export import read_export
-from tests.builders import county, in_order, make_tables, place
+from tests.builders import county, in_order, make_tables, place, sheet_tab
 
 
 def test_preview_publish_and_export_one_county(spark, tmp_path, capsys):
@@ -20,6 +20,7 @@ def test_preview_publish_and_export_one_county(spark, tmp_path, capsys):
     assert not tables.exists()
 
     main(["catch-up", "--live", *options])
+    main(["catch-up", "--live", "--stepwise", *options])
     main(["export", "--tables", str(tables), "--output", str(tmp_path / "csv")])
     assert in_order(read_export(spark, str(tmp_path / "csv"), TOTAL_HOUSING_UNITS)) == [
         ("Oak County, AB", "2015-2019", 9),
@@ -28,6 +29,28 @@ def test_preview_publish_and_export_one_county(spark, tmp_path, capsys):
     ]
 
 
+def test_dashboards_are_previewed_then_published_and_written_back_to_their_tabs(spark, tmp_path):
+    header = ["Geography", "Year", "Total Units"]
+    source = make_tables(
+        spark,
+        tmp_path,
+        dashboards=[{"dashboard_id": 7, "state_fips": "01", "county_fips": "001"}],
+        observations=[county("B25001_001", 8, acs_year=2018), county("B25001_001", 9)],
+        sheet_rows=sheet_tab(7, "total_housing_units", header, ["Oak", "2009-2013", "7"]),
+    )
+    command = ["dashboards", "--data", source.folder, "--tables", str(tmp_path / "tables")]
+    main([*command, "--release", "2019"])
+    assert not (tmp_path / "tables").exists()
+
+    main([*command, "--release", "2018", "--live", "--sheets", str(tmp_path / "sheets")])
+    sheets = spark.read.parquet(str(tmp_path / "sheets")).orderBy("row_no")
+    assert in_order(sheets.select("tab_id", "cells")) == [
+        (7, header),
+        (7, ["Oak County, AB", "2014-2018", "8"]),
+        (7, ["Oak", "2009-2013", "7"]),
+    ]
+
+
 def test_any_job_can_be_listed_and_run(spark, small_data, tmp_path, capsys):
     main(["jobs"])
     assert "history_gaps" in capsys.readouterr().out

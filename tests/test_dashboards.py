@@ -2,9 +2,11 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from rooftally.ingest.sheets import parse_sheet_rows, rejected_sheet_rows
+from rooftally.operators import joins
 from rooftally.plans.dashboards import (
     DASHBOARD_ROWS,
     DashboardTables,
@@ -13,7 +15,18 @@ from rooftally.plans.dashboards import (
 )
 from rooftally.plans.jobs import dashboard_sheets, refresh_corrected_indicators
 from rooftally.sources.tables import Tables
-from tests.builders import bag, correction, county, entry, in_order, make_tables, place, sheet_tab
+from rooftally.workspace import shared_folder
+from tests.builders import (
+    bag,
+    correction,
+    county,
+    entry,
+    in_order,
+    make_tables,
+    place,
+    sheet_tab,
+    snapshot,
+)
 
 
 def test_each_dashboard_gets_its_own_area_and_history(spark, tmp_path):
@@ -48,6 +61,40 @@ def test_each_dashboard_gets_its_own_area_and_history(spark, tmp_path):
     assert in_order(rejected.select("status", "cells")) == [("bad_number", ["Oak", "", "?"])]
 
 
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
+def test_a_preview_adds_nothing_to_the_shared_folder(
+    spark, small_data, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    shared, target = snapshot(shared_folder(spark)), DashboardTables(spark, str(tmp_path))
+    assert refresh_every_dashboard(Tables(spark, small_data), target, 2019).collect()
+    assert snapshot(shared_folder(spark)).items() <= shared.items()
+    assert snapshot(tmp_path) == {}
+
+
+def test_each_run_goes_on_from_what_the_last_one_published(spark, tmp_path):
+    header = ["Geography", "Year", "Total Units"]
+    source = make_tables(
+        spark,
+        tmp_path,
+        dashboards=[{"dashboard_id": 1, "state_fips": "01", "county_fips": "001"}],
+        observations=[
+            county("B25001_001", 8, acs_year=2018, geo_name="Old Oak County, Abalia"),
+            county("B25001_001", 9),
+        ],
+        sheet_rows=sheet_tab(1, "total_housing_units", header, ["Oak", "2009-2013", "7"]),
+    )
+    target = DashboardTables(spark, str(tmp_path / "published"))
+    for release in (2018, 2019, 2019):
+        refresh_every_dashboard(source, target, release, preview=False)
+    assert in_order(target.dashboard(1).select("geography", "period", "measure_1")) == [
+        ("Oak County, AB", "2015-2019", 9),
+        ("Old Oak County, AB", "2014-2018", 8),
+        ("Oak", "2009-2013", 7),
+    ]
+
+
 def test_corrections_change_only_the_rows_that_show_differently(spark, tmp_path):
     bracket = "Estimate!!VALUE!!Owner-occupied units!!Less than $50,000"
     codes = ("B25001_001", "DP04_0081")
@@ -82,6 +129,12 @@ def test_written_sheets_import_as_the_rows_they_were_made_from(spark, medium_dat
     tabs = sheets.groupBy("tab_id").agg(F.count_distinct("row_no"), F.max("row_no"), F.count("*"))
     assert all(len(set(tab[1:])) == 1 for tab in tabs.collect())
 
+    tab = ["dashboard_id", "indicator", "tab_id"]
+    source_tabs = {row[:2]: row[2] for row in bag(Tables(spark, medium_data).read("sheet_rows")[tab])}
+    written_tabs = {row[:2]: row[2] for row in bag(sheets[tab])}
+    assert source_tabs.keys() & written_tabs.keys()
+    assert all(source_tabs.get(key, min(n, -1)) == n for key, n in written_tabs.items())
+
     # A row without any value is written as a blank row, which the import passes over.
     blank = sheets.where("array_join(cells, '') = ''").select("dashboard_id", "indicator")
     imported = parse_sheet_rows(sheets).unionByName(blank, allowMissingColumns=True)

@@ -7,11 +7,12 @@ import pytest
 
 from rooftally.crosscheck import statement
 from rooftally.ingest import jobs
-from rooftally.ingest.channels import newest_delivered
+from rooftally.ingest.channels import Deliveries
 from rooftally.ingest.corrections import upsert_corrections
 from rooftally.ingest.csv_extracts import ExtractTables
 from rooftally.ingest.responses import ResponseTables
 from rooftally.ingest.store import ObservationStore
+from rooftally.plans.jobs import refresh_from_deliveries
 from rooftally.sources.tables import Tables
 from tests.builders import (
     at,
@@ -101,6 +102,10 @@ def test_answers_are_decoded_or_quarantined(spark, tmp_path):
         json.dumps([header]): None,
         json.dumps(older)[:-1]: "unreadable",
         json.dumps(older) + " and a tail": "unreadable",
+        json.dumps(older) + ',"error":"timeout"': "unreadable",
+        json.dumps(older) + ',"ended":true} junk': "unreadable",
+        json.dumps(older) + ',"end":"0"} junk': "unreadable",
+        json.dumps(older) + f',"rows":{json.dumps(older)}': "unreadable",
         json.dumps([*older, "text"]): "unreadable",
         json.dumps([*older, None]): "unreadable",
         repr(older): "unreadable",
@@ -195,7 +200,7 @@ def test_versions_of_a_much_corrected_estimate_join_up_across_slices(
     assert_matches_sql(versions, statement("estimate_versions"), source.folder)
 
 
-def test_the_channel_that_fetched_a_value_last_wins(spark, tmp_path):
+def test_the_channel_that_fetched_a_value_last_wins_and_bad_input_is_kept(spark, tmp_path):
     header = ["NAME", "VE", "state", "county"]
     answer = [header, *(["Oak", "2", "01", code] for code in ("001", "003", "005"))]
     request = {"acs_year": 2020, "table_id": "V", "geo_level": "county", "state_fips": "01"}
@@ -203,15 +208,23 @@ def test_the_channel_that_fetched_a_value_last_wins(spark, tmp_path):
     source = make_tables(
         spark,
         tmp_path,
-        survey_responses=[{**response, "body": json.dumps(answer)}],
-        extract_files=[extract_file(n, f"{HEADER}\n0100{n},Oak,V,1,", hours=n) for n in (1, 3, 5)],
+        survey_responses=[{**response, "response_id": 2, "body": "timeout"}],
+        crosscheck_responses=[{**response, "body": json.dumps(answer)}],
+        extract_files=[
+            *(extract_file(n, f"{HEADER}\n0100{n},Oak,V,1,", hours=n) for n in (1, 3, 5)),
+            extract_file(9, f"{HEADER}\nbroken"),
+        ],
     )
-    newest = newest_delivered(source.read("extract_files"), source.read("survey_responses"))
-    assert sorted(in_order(newest.select("geoid", "estimate"))) == [
+    deliveries = Deliveries(spark, str(tmp_path / "deliveries"))
+    published = refresh_from_deliveries(spark, source.folder, deliveries.folder)
+    assert sorted(in_order(deliveries.store.read().select("geoid", "estimate"))) == [
         ("01001", 2),
         ("01003", 1),
         ("01005", 1),
     ]
+    assert in_order(deliveries.extracts.rejected.read()) == [(9, 2, "bad_shape", "broken")]
+    assert in_order(deliveries.responses.rejected.read()) == [(2, 0, "unreadable", "timeout")]
+    assert in_order(published.select("period", "measure_1")) == [("2016-2020", 1)]
 
 
 @pytest.mark.parametrize("job", [jobs.ingest_extract_files, jobs.extract_rejects])

@@ -1,6 +1,7 @@
 """The models against brute force, known answers and held-out tracts."""
 
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from rooftally.codes import HOMES_BY_VALUE, OWNED_HOMES
 from rooftally.models import jobs
 from rooftally.models.burden_risk import score_burden_risk
+from rooftally.models.evaluation import score_table
 from rooftally.models.forecast import forecast_home_values
 from rooftally.models.label_matching import suggest_predecessors
 from rooftally.models.profiles import PROFILE, group_into_types, mean_profile_table, tract_profiles
-from rooftally.models.raking import rake_brackets
+from rooftally.models.raking import rake_brackets, unconverged_table
 from rooftally.models.rent import impute_rents
+from rooftally.operators import neighbours
 from rooftally.sources.tables import Tables
 from tests.builders import bag, county, entry, in_order, make_tables, tract
 from tests.comparison import run_sql
@@ -155,6 +158,15 @@ def test_raking_reports_a_county_that_ran_out_of_passes(spark, tmp_path, caplog)
     assert "01001" in caplog.text
 
 
+def test_every_unconverged_county_is_stored(spark, large_data, tmp_path, monkeypatch):
+    hasty = partial(rake_brackets, block_tracts=1, max_passes=1)
+    monkeypatch.setattr(jobs, "rake_brackets", hasty)
+    jobs.rake_tract_brackets(spark, large_data, str(tmp_path))
+    stored = bag(unconverged_table(spark, str(tmp_path)).read().drop("miss"))
+    assert len(stored) > 20
+    assert stored == bag(hasty(Tables(spark, large_data).observations, 2019).unconverged.drop("miss"))
+
+
 def test_index_matches_least_squares_with_a_dummy_per_tract(spark, medium_data):
     index = jobs.home_value_index(spark, medium_data).toArrow().to_pandas()
     index = index.set_index(["state_fips", "county_fips", "acs_year"]).sort_index()
@@ -193,6 +205,19 @@ def test_peers_are_the_nearest_tracts_of_other_counties(spark, messy_data):
     np.testing.assert_allclose(peers.distance, distances[pairs])
 
 
+def test_even_a_small_peer_search_is_spread_over_cells(spark, medium_data, monkeypatch):
+    divide, sizes = neighbours.divide_into_cells, []
+
+    def measured(*args):
+        placed, levels = divide(*args)
+        sizes.extend(size for _, size in placed.groupBy("cell").count().collect())
+        return placed, levels
+
+    monkeypatch.setattr(neighbours, "divide_into_cells", measured)
+    jobs.peer_tracts(spark, medium_data)
+    assert len(sizes) >= 8 and max(sizes) < sum(sizes) / 5
+
+
 def best_k_means_cost(points, k):
     random, costs = np.random.default_rng(1), []
     for _ in range(10):
@@ -286,6 +311,20 @@ def test_forecast_beats_the_last_value_without_seeing_the_future(spark, large_da
     np.testing.assert_allclose(again.backtest_2019, forecasts.backtest_2019)
 
 
+@pytest.mark.parametrize(
+    "job, model",
+    [
+        (jobs.impute_suppressed_rent, impute_rents),
+        (jobs.home_value_forecast, forecast_home_values),
+        (jobs.rent_burden_risk, score_burden_risk),
+    ],
+)
+def test_a_job_stores_its_models_scores(spark, medium_data, tmp_path, job, model):
+    job(spark, medium_data, str(tmp_path))
+    scores = model(Tables(spark, medium_data).observations, 2019).scores
+    assert dict(in_order(score_table(spark, str(tmp_path)).read())) == pytest.approx(scores)
+
+
 def test_label_matching_recovers_a_hidden_renumbering(spark, medium_data):
     tables = Tables(spark, medium_data)
     is_hidden = (F.col("acs_year") == 2018) & F.col("variable").startswith("DP04")

@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftally.indicators.definitions import MEDIAN_HOME_VALUE
-from rooftally.ingest.csv_extracts import parse_extracts, rejected_lines
+from rooftally.ingest.corrections import upsert_corrections
+from rooftally.ingest.csv_extracts import ExtractTables, parse_extracts, rejected_lines
 from rooftally.ingest.store import ObservationStore
 from rooftally.operators.joins import broadcast_if_few, broadcast_if_small
 from rooftally.plans.jobs import new_refresher
 from rooftally.registry import all_jobs
 from rooftally.sources.extracts import extract
 from rooftally.sources.tables import Tables
+from rooftally.steps import reading
+from tests.builders import snapshot
 
 REPORTS = {
     name: job
@@ -75,7 +78,54 @@ def test_a_filter_does_not_multiply_the_parsing_of_extracts(spark, small_data, p
     assert counts[0] == counts[1]
 
 
+def test_extracts_are_parsed_by_several_tasks(spark, small_data):
+    lines = parse_extracts(Tables(spark, small_data).read("extract_files"))
+    assert lines.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_loaded_extracts_are_still_read_by_folder_after_more_loads(
+    spark, medium_data, tmp_path, plan_of
+):
+    files, target = Tables(spark, medium_data).read("extract_files"), ExtractTables(spark, tmp_path)
+    for half in (0, 1):
+        target.load(files.where(F.col("file_id") % 2 == half))
+    wanted = extract(target.observations(), releases=[2020], tables=["DP04"], levels=["tract"])
+    plan = plan_of(wanted)
+    filters = re.search(r"PartitionFilters: \[(.*?)\]", plan)[1]
+    assert all(value in filters for value in ("2020", "DP04", "tract"))
+    assert not re.search("Exchange hashpartitioning|Aggregate", plan)
+
+    before = snapshot(tmp_path)
+    target.load(files)
+    assert snapshot(tmp_path) == before
+
+
+def test_only_corrected_observations_are_sorted(spark, small_data, plan_of):
+    tables = Tables(spark, small_data)
+    plan = plan_of(upsert_corrections(tables.observations, tables.corrections))
+    corrected, untouched = re.split(r"\n   \+- ", plan)
+    assert "SortAggregate" in corrected and "LeftSemi, BuildRight" in corrected
+    assert "Sort" not in untouched and "LeftAnti, BuildRight" in untouched
+
+
+@pytest.mark.parametrize("name", ["burden_code_matches", "cost_burden_rows", "rent_burden_risk"])
+def test_the_codes_that_a_job_needs_reach_the_scan(spark, small_data, plan_of, plans_run, name):
+    plans = "\n".join([plan_of(all_jobs()[name](spark, small_data)), *plans_run])
+    (scan,) = re.findall(r"FileScan.*observations\.parquet.*", plans)
+    assert re.search(r"PushedFilters: .*In\(variable, \[[^\]]*DP04_0141P,DP04_0142P", scan)
+
+
+def test_a_scan_takes_a_release_and_a_table(spark, small_data, plan_of):
+    plan = plan_of(reading.county_observations(spark, small_data, release=2018, table="S1811"))
+    assert "EqualTo(acs_year,2018)" in plan and "EqualTo(table_id,S1811)" in plan
+    plan = plan_of(reading.catalog_entries(spark, small_data, 2018, ["acs5"]))
+    assert "EqualTo(acs_year,2018)" in plan and "EqualTo(dataset,acs5)" in plan
+    assert "observations" not in plan
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_gathers_them_in_one_task(spark, small_data, plan_of, name):
-    plan = plan_of(REPORTS[name](spark, small_data))
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
+def test_no_step_of_a_report_pairs_all_rows_or_gathers_them_in_one_task(
+    spark, small_data, plan_of, plans_run, name
+):
+    for plan in [plan_of(REPORTS[name](spark, small_data)), *plans_run]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)

@@ -206,6 +206,41 @@ def test_an_area_covers_its_county_and_the_places_it_names(spark, tmp_path, targ
         assert [row.Geography for row in table.collect()] == ["Oak County, AB", "Oak, AB", township]
 
 
+def test_an_area_inherits_the_history_of_every_name_it_has_had_and_no_other(spark, tmp_path, target):
+    rows = [county("B25001_001", 1), tract(1, "A_1", 1, acs_year=2014)]
+    rows += [place("Elm city", "A_1", 1, acs_year=2014), place("Ash city", "B25001_001", 2)]
+    names = ["Oak County, AB", "Elm, AB", "Ash, AB", "Oak County, AB ", "Census Tract 1", None]
+    stored = history("total_housing_units", *({"geography": name} for name in names))
+    stored += history("income_by_age", {"geography": "Elm, AB"})
+    stored += history("median_gross_rent_by_tract", {"geoid": "01001000001"}, {"geoid": "01001"}, {})
+    source = make_tables(spark, tmp_path, observations=rows, indicator_history=stored)
+    inherited = Refresher(source, target, area=Area("01", "001", ["Elm"])).history()
+    assert sorted(in_order(inherited.select("indicator", "row_id"))) == [
+        ("median_gross_rent_by_tract", 1),
+        ("total_housing_units", 1),
+        ("total_housing_units", 2),
+    ]
+
+
+def test_tables_are_never_replaced_by_a_run_for_another_area(spark, tmp_path):
+    rows = [county("B25001_001", 1), county("B25001_001", 2, county_fips="003", geoid="01003")]
+    source = make_tables(spark, tmp_path, observations=rows)
+    areas = [None, Area("01", "001", ["Elm", "Ash"]), Area("01", "001", ["Elm"]), Area("01", "003")]
+
+    def backfill(folder, area):
+        target = PublishedTables(spark, str(tmp_path / folder))
+        Refresher(source, target, [TOTAL_HOUSING_UNITS], area).backfill([2019], preview=False)
+
+    for folder, own in (("everywhere", areas[0]), ("oak", areas[1])):
+        backfill(folder, own)
+        before = snapshot(tmp_path / folder)
+        for other in (area for area in areas if area != own):
+            with pytest.raises(ValueError, match="has the tables for"):
+                backfill(folder, other)
+        assert snapshot(tmp_path / folder) == before
+    backfill("oak", Area("01", "001", ["Ash", "", "Elm"]))
+
+
 def test_a_first_run_needs_no_history_and_keeps_leading_zeros(spark, tmp_path, target):
     complete = make_tables(spark, tmp_path, observations=[tract(7, "DP04_0089", 1000)])
     shutil.copytree(complete.folder, tmp_path / "new", ignore=shutil.ignore_patterns("indicator_*"))
@@ -237,6 +272,7 @@ def test_a_preview_writes_nothing_and_a_rerun_changes_nothing(spark, small_data,
     assert run.refresh(2019, preview=False).published_counts == expected_counts
     first = contents_of(target)
     assert shown.items() <= first.items()
+    assert not [*Path(shared_folder(spark)).glob("staged-*")]
 
     changes = run.refresh(2019, preview=False).changes()
     assert changes.where("added_rows + dropped_rows > 0").isEmpty()
@@ -247,12 +283,32 @@ def test_catching_up_equals_a_refresh_per_release(spark, small_data, tmp_path, t
     source = Tables(spark, small_data)
     growth = Refresher(source, target).catch_up(preview=False).growth(source.observations)
 
-    stepwise, reports = PublishedTables(spark, str(tmp_path / "stepwise")), set()
-    for release in range(2014, 2020):
-        changes = Refresher(source, stepwise).refresh(release, preview=False).changes().collect()
-        reports |= {(release, row.indicator, row.merged_rows, row.added_rows) for row in changes}
-    assert set(in_order(growth)) == reports
+    stepwise = PublishedTables(spark, str(tmp_path / "stepwise"))
+    assert bag(growth) == bag(Refresher(source, stepwise).catch_up_by_release())
     assert contents_of(target) == contents_of(stepwise)
+    assert [stepwise.version(spec) for spec in INDICATORS] == [6] * 14
+
+
+def test_a_catch_up_that_stops_between_releases_keeps_the_finished_ones(
+    spark, tmp_path, target, monkeypatch
+):
+    rows = [county("B25001_001", year, acs_year=year) for year in (2017, 2018, 2019)]
+    run = Refresher(make_tables(spark, tmp_path, observations=rows), target, [TOTAL_HOUSING_UNITS])
+    commit = VersionedTable.commit
+
+    def commit_twice_only(table, version):
+        if version > 2:
+            raise OSError("power cut")
+        commit(table, version)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(VersionedTable, "commit", commit_twice_only)
+        run.catch_up_by_release()
+    table = target.table(TOTAL_HOUSING_UNITS)
+    assert [row[-1] for row in stored_order(table)] == [2018, 2017]
+    assert [row.added_rows for row in run.catch_up_by_release().collect()] == [0, 0, 1]
+    assert [row[-1] for row in stored_order(table)] == [2019, 2018, 2017]
+    assert not [*Path(shared_folder(spark)).glob("derived-*")]
 
 
 def test_a_run_that_fails_midway_is_completed_by_the_next(spark, small_data, target, monkeypatch):
@@ -275,16 +331,18 @@ def test_a_run_that_fails_midway_is_completed_by_the_next(spark, small_data, tar
     assert bag(target.rows()) == expected
 
 
-def test_a_table_spread_over_many_files_keeps_its_order(
-    spark, small_data, target, monkeypatch, configure, many_partitions
-):
+def test_a_table_spread_over_many_files_keeps_its_order(spark, small_data, target, configure):
     spec = definitions.INCOME_BY_TENURE
     run = Refresher(Tables(spark, small_data), target, [spec])
     run.refresh(2019, preview=False)
     in_one_file = stored_order(target.table(spec))
 
-    monkeypatch.setattr(staging, "SINGLE_FILE_ROWS", 10)
-    configure({"spark.sql.files.maxRecordsPerFile": "25"})
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.files.maxRecordsPerFile": "25",
+        }
+    )
     for _ in range(2):
         run.refresh(2019, preview=False)
     assert len(target.table(spec).read().inputFiles()) > 8

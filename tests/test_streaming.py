@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, through repeats, stops and crashes."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +11,23 @@ from rooftally.crosscheck import statement
 from rooftally.indicators.definitions import COST_BURDEN_BY_TENURE, TOTAL_HOUSING_UNITS
 from rooftally.ingest.csv_extracts import ExtractTables
 from rooftally.plans.publish import PublishedTables
+from rooftally.plans.refresh import Refresher
 from rooftally.schemas import INPUT_TABLES, OBSERVATIONS
 from rooftally.sources.tables import Tables
 from rooftally.sources.versioned import VersionedTable
 from rooftally.streaming import corrections, deliveries, jobs
 from rooftally.streaming.running import catch_up, read_stream
-from tests.builders import at, correction, county, in_order, make_tables, snapshot, write_rows
+from tests.builders import (
+    at,
+    correction,
+    county,
+    in_order,
+    make_tables,
+    snapshot,
+    stored_order,
+    tract,
+    write_rows,
+)
 from tests.comparison import assert_matches_sql
 
 
@@ -89,11 +101,9 @@ def test_stream_survives_disorder_and_a_crash(spark, messy_data, tmp_path, monke
         raise OSError("power cut")
 
     pq.write_table(rows.take(order[1::3]), landing / "second.parquet")
-    # Spark's own file sink commits the tract values, so there is no commit of ours to interrupt.
-    if job is not tract_values:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(VersionedTable, "commit", commit_and_crash)
-            catch_up(writer)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(VersionedTable, "commit", commit_and_crash)
+        catch_up(writer)
 
     pq.write_table(rows.take(order[2::3] + order[::5]), landing / "third_with_repeats.parquet")
     catch_up(writer)
@@ -116,6 +126,40 @@ def test_a_partial_sum_is_withdrawn_and_other_tables_are_not_rewritten(spark, tm
     assert snapshot(target.table(TOTAL_HOUSING_UNITS).path) == untouched != {}
 
 
+def test_a_stream_keeps_what_was_published_before_and_ignores_repeats(spark, tmp_path):
+    rows = [county("B25001_001", year, acs_year=year) for year in (2017, 2018, 2019)]
+    source, landing = make_tables(spark, tmp_path, observations=rows), tmp_path / "landing"
+    target = PublishedTables(spark, str(tmp_path / "output"))
+    table = target.table(TOTAL_HOUSING_UNITS)
+
+    def run(release):
+        stream = read_stream(spark, str(landing), OBSERVATIONS)
+        catch_up(deliveries.refresh_continuously(stream, source, target, release))
+
+    Refresher(source, target, [TOTAL_HOUSING_UNITS]).refresh(2017, preview=False)
+    write_rows(landing / "first.parquet", "observations", rows)
+    run(2018)
+    run(2019)
+    assert [row[-1] for row in stored_order(table)] == [2019, 2018, 2017]
+
+    before = snapshot(table.path)
+    write_rows(landing / "repeated.parquet", "observations", rows)
+    run(2019)
+    assert snapshot(table.path) == before
+
+
+def test_a_batch_reads_only_its_own_part_of_the_static_tables(spark, tmp_path, plans_run):
+    rent = tract(1, "DP04_0134", 700, acs_year=2017)
+    feed = [correction(1, 0, rent | {"estimate": 900})]
+    folder = make_tables(spark, tmp_path, observations=[rent], corrections=feed).folder
+    assert jobs.stream_revision_alerts(spark, folder).count() == 1
+    (scan,) = re.findall(r"FileScan.*observations\.parquet.*", plans_run[-1])
+    assert "EqualTo(acs_year,2017)" in scan and "EqualTo(table_id,DP04)" in scan
+
+    assert jobs.stream_tract_history(spark, folder).count() == 1
+    assert "EqualTo(period,2013-2017)" in plans_run[-1] and "LeftSemi, BuildRight" in plans_run[-1]
+
+
 def test_activity_counts_utc_days_in_any_session_time_zone(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     feed = [
