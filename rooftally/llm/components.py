@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import gathered
-from rooftally.llm.frames import stored
+from rooftally.llm.frames import Store
 
 EDGE_SCHEMA = "node long, parent long"
 _CONTRACTED_BYTES = 16 << 20
 
 
-def smallest_reachable(edges: DataFrame) -> DataFrame:
+def smallest_reachable(edges: DataFrame, store: Store) -> DataFrame:
     """``node, parent``: the smallest node of its component, for every node but that one.
 
     ``edges`` has the same columns, with ``parent`` the smaller end. Each pass hooks a node's
@@ -23,11 +23,11 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     are between stored tables, so adaptive execution can split the partitions of a busy node.
     """
     while True:
-        edges = stored(edges.distinct().mapInArrow(_contract, EDGE_SCHEMA), "component-edges")
+        edges = store(edges.distinct().mapInArrow(_contract, EDGE_SCHEMA))
         parents = edges.groupBy("node").agg(
             F.min("parent").alias("lowest"), (F.min("parent") < F.max("parent")).alias("forked")
         )
-        parents = stored(parents, "component-parents")
+        parents = store(parents)
         above = parents.select(F.col("node").alias("lowest"), F.col("lowest").alias("above"))
         steps = parents.join(above, "lowest", "left")
         if not steps.where(F.col("forked") | F.col("above").isNotNull()).count():

@@ -1,13 +1,16 @@
 """DataFrame steps that several operators share. All are plain Spark SQL, with no Python in tasks."""
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftally.operators.ranking import SLICE, cut_into_slices
-from rooftally.workspace import checkpoint, new_folder
+from rooftally.workspace import checkpoint, new_folder, scratch_folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,11 +32,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which in a loop of joins grows until
     planning takes longer than the work.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    with _shuffles_freed(spark):
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``stored`` for intermediate tables, which are removed after the block."""
+    with scratch_folder(spark, purpose) as folder:
+        numbers = itertools.count()
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
 
 
 def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -98,6 +105,12 @@ def with_sum_before(
     )
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    with _shuffles_freed(rows.sparkSession):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop an action's shuffle files when it ends, not at some later collection."""

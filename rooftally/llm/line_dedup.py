@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from rooftally.llm import line_filters
 from rooftally.llm.arrays import gathered
-from rooftally.llm.frames import id_and_text, identified, stored, tasks_for, wrapped
+from rooftally.llm.frames import (
+    Store,
+    id_and_text,
+    identified,
+    scratch_tables,
+    stored,
+    tasks_for,
+    wrapped,
+)
 from rooftally.llm.line_filters import INDEXED, PAIR_SCHEMA, PROBES, SIGNATURE_SCHEMA, SPLIT
 from rooftally.llm.tallies import bits_for, look_up, tally_hashes
 from rooftally.llm.words import WORD_PATTERN, in_portions
@@ -66,8 +74,13 @@ def _cleaned(docs: DataFrame, threshold: float, cell_lines: int) -> DataFrame:
     if not 0.001 <= threshold <= 1:
         raise ValueError("The threshold must lie between 0.001 and 1")
     docs = identified(docs)
-    join = _LineJoin.over(id_and_text(docs), Fraction(threshold).limit_denominator(1000), cell_lines)
-    rows = wrapped(docs).join(join.surviving_lines(), "doc_id", "left")
+    spark, texts = docs.sparkSession, id_and_text(docs)
+    counts = tally_hashes(texts, line_filters.word_hashes, bits_for(texts))
+    classes = spark.sparkContext.broadcast(line_filters.frequency_classes(counts))
+    with scratch_tables(spark, "lines") as store:
+        ratio = Fraction(threshold).limit_denominator(1000)
+        surviving = _LineJoin(texts, classes, ratio, cell_lines, store).surviving_lines()
+        rows = wrapped(docs).join(stored(surviving, "surviving-lines"), "doc_id", "left")
     rows = compute_once(rows, lines=F.coalesce(F.split("row.text", "\n"), F.array()))
 
     def line(number: Column) -> Column:
@@ -91,19 +104,14 @@ class _LineJoin:
     classes: Broadcast
     threshold: Fraction
     cell_lines: int
-
-    @classmethod
-    def over(cls, texts: DataFrame, threshold: Fraction, cell_lines: int) -> "_LineJoin":
-        counts = tally_hashes(texts, line_filters.word_hashes, bits_for(texts))
-        classes = texts.sparkSession.sparkContext.broadcast(line_filters.frequency_classes(counts))
-        return cls(texts, classes, threshold, cell_lines)
+    store: Store
 
     def surviving_lines(self) -> DataFrame:
         """``doc_id, surviving``: the numbers of the lines with words that match no earlier line."""
         distinct = self._distinct_lines()
-        leads = stored(self._leads(distinct).distinct(), "line-leads")
+        leads = self.store(self._leads(distinct).distinct())
         suspects = self._suspects(leads)
-        matched = stored(self._verified(leads, suspects), "matched-lines")
+        matched = self.store(self._verified(leads, suspects))
         matched = self._settle(suspects, matched)
 
         marked = distinct.select(*_LINE, F.lit(False).alias("gone")).union(
@@ -126,7 +134,7 @@ class _LineJoin:
         signed = self.texts.mapInArrow(sign, f"doc_id long, line_no int, {SIGNATURE_SCHEMA}")
         earliest = F.min(F.struct(*_LINE, "size", "prefix", "rare", "bitmap"))
         distinct = signed.groupBy("digest", "top").agg(earliest.alias("line"))
-        return stored(distinct.select("line.*"), "distinct-lines")
+        return self.store(distinct.select("line.*"))
 
     def _suspects(self, leads: DataFrame) -> DataFrame:
         """The text and signature of each line that may have a match, and if it is ``unsettled``."""
@@ -148,7 +156,7 @@ class _LineJoin:
 
         schema = f"doc_id long, line_no int, text binary, {SIGNATURE_SCHEMA}"
         signed = self.texts.mapInArrow(sign, schema).drop("digest", "top")
-        return stored(signed.join(wanted, _LINE), "suspect-lines")
+        return self.store(signed.join(wanted, _LINE))
 
     def _leads(self, lines: DataFrame) -> DataFrame:
         """``best_leads`` of all ``lines``, each of which joins one cell of every prefix word."""
@@ -156,7 +164,7 @@ class _LineJoin:
         # Only words that are frequent in the corpus can be crowded, so only they are counted.
         frequent = _prefix_words(lines, skipped=F.col("rare"))
         cells = frequent.groupBy("word").agg(F.ceil(F.count("*") / self.cell_lines).alias("cells"))
-        crowded = broadcast_if_few(stored(cells.where("cells > 1"), "crowded-words"))
+        crowded = broadcast_if_few(self.store(cells.where("cells > 1")))
 
         role = F.lit(PROBES | INDEXED)
         entries = _entries(lines, F.slice("prefix", 1, "rare"), F.lit(0), F.lit(0), role).union(
@@ -183,7 +191,7 @@ class _LineJoin:
         most_before = None
         while True:
             unsettled = suspects.where("unsettled").join(matched, _LINE, "left_anti")
-            probes = stored(unsettled.drop("text"), "unsettled-lines")
+            probes = self.store(unsettled.drop("text"))
             grid = self._grid(probes, suspects)
             most, amount = grid.agg(F.max("probe_cells"), F.sum("entries")).first()
             if most is None:
@@ -193,7 +201,7 @@ class _LineJoin:
                 return matched.union(self._verified(pairs, suspects))
             # The earliest line of every cell of a crowded word is left. Let those meet first.
             more = self._verified(self._leads(probes), suspects)
-            matched, most_before = stored(matched.union(more), "matched-lines"), most
+            matched, most_before = self.store(matched.union(more)), most
 
     def _grid(self, probes: DataFrame, suspects: DataFrame) -> DataFrame:
         """Per prefix word of a probe: into how many cells its probes and its lines are dealt."""
@@ -211,7 +219,7 @@ class _LineJoin:
             line_cells.alias("line_cells"),
             (F.col("probes") * line_cells + F.col("lines") * probe_cells).alias("entries"),
         )
-        return stored(grid, "word-grid")
+        return self.store(grid)
 
     def _all_candidates(
         self, probes: DataFrame, suspects: DataFrame, grid: DataFrame, amount: int

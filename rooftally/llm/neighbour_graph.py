@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from rooftally.llm.arrays import as_binary
-from rooftally.llm.frames import identified, settled, stored
+from rooftally.llm.frames import identified, scratch_tables, settled, stored
 from rooftally.llm.graph_blocks import LINKS_SCHEMA, Block, accept_offers
 from rooftally.operators.blocks import as_matrix
 from rooftally.operators.joins import broadcast_if_few
@@ -73,23 +73,9 @@ class NeighbourGraph:
         n_blocks = _groups(points, count, block_nodes)
 
         weight = (_largest_component() / F.lit(largest)).cast("float").alias("weight")
-        graph = settled(points.select(F.col("node").alias("owner"), _code(), weight, *_no_links()))
-        offers = _first_offers(graph, count, degree)
-        while True:
-            graph = stored(_accepted(graph, offers, degree, n_blocks), "neighbour-graph")
-            fresh, links = graph.agg(F.sum(F.size("fresh")), F.sum(F.size("links"))).first()
-            blocks = _neighbourhood_blocks(graph, degree, n_blocks)
-            if not fresh or fresh < _SETTLED_SHARE * links:
-                break
-            offers = blocks.applyInArrow(
-                lambda nodes, near: Block.of(nodes, near).introduce(degree), LINKS_SCHEMA
-            )
-
-        def freeze(nodes: pa.Table, near: pa.Table) -> pa.Table:
-            return pa.table({"block": nodes["block"][:1], "data": [Block.of(nodes, near).to_bytes()]})
-
-        frozen = settled(blocks.applyInArrow(freeze, "block long, data binary"))
-        return cls(points, frozen, count, n_blocks, dimension or 0, k)
+        unlinked = points.select(F.col("node").alias("owner"), _code(), weight, *_no_links())
+        blocks = _descend(unlinked, count, degree, n_blocks)
+        return cls(points, blocks, count, n_blocks, dimension or 0, k)
 
     def search(self, queries: DataFrame, beam: int = BEAM) -> DataFrame:
         """``query_id, rank, vec_id, score`` for ``queries``, a result of ``usable_vectors``.
@@ -107,13 +93,16 @@ class NeighbourGraph:
             *_no_links()[:2],
             F.array_compact(F.array("node", *starts)).alias("fresh"),
         )
-        walks = stored(walks, "walks")
-        groups = _groups(walks, walks.count() * beam, _LINKS_PER_GROUP)
-        while (offers := self._visit(walks, beam)) is not None:
-            walks = stored(_accepted(walks, offers, beam, groups), "walks")
-
-        best = F.slice("links", 1, max(beam // 4, _RESCORED * (self.k + 1)))
-        reached = walks.select(F.col("owner").alias("query_id"), F.explode(best).alias("node"))
+        with scratch_tables(queries.sparkSession, "walks") as store:
+            walks = store(walks)
+            groups = _groups(walks, walks.count() * beam, _LINKS_PER_GROUP)
+            while (offers := self._visit(walks, beam)) is not None:
+                walks = store(_accepted(walks, offers, beam, groups))
+            best = F.slice("links", 1, max(beam // 4, _RESCORED * (self.k + 1)))
+            reached = walks.select(F.col("owner").alias("query_id"), F.explode(best).alias("node"))
+            return stored(self._rescored(reached, queries), "neighbours")
+
+    def _rescored(self, reached: DataFrame, queries: DataFrame) -> DataFrame:
         products = F.zip_with("query", "vector", lambda a, b: a * b)
         scored = (
             reached.join(self.points, "node")
@@ -181,7 +170,7 @@ def nearest_neighbours(
     truth = F.broadcast(settled(truth.select("query_id", "vec_id")))
     wanted = truth.count()
     while True:
-        found = stored(graph.search(queries, beam), "neighbours")
+        found = graph.search(queries, beam)
         recall = found.join(truth, truth.columns).count() / wanted if wanted else 1.0
         if recall >= min_recall or beam >= 4 * graph.n_points:
             return found.withColumn("recall", F.lit(recall))
@@ -209,6 +198,27 @@ def exact_neighbours(vectors: DataFrame, few_queries: DataFrame, k: int) -> Data
     return _ranked(vectors.mapInArrow(nearest, "query_id long, vec_id long, score double"), k)
 
 
+def _descend(unlinked: DataFrame, count: int, degree: int, n_blocks: int) -> DataFrame:
+    """``block, data``: the finished graph over ``count`` nodes, as the bytes of one ``Block`` each."""
+
+    def introduce(nodes: pa.Table, vectors: pa.Table) -> pa.Table:
+        return Block.of(nodes, vectors).introduce(degree)
+
+    def freeze(nodes: pa.Table, vectors: pa.Table) -> pa.Table:
+        return pa.table({"block": nodes["block"][:1], "data": [Block.of(nodes, vectors).to_bytes()]})
+
+    with scratch_tables(unlinked.sparkSession, "descent") as store:
+        graph = store(unlinked)
+        offers = _first_offers(graph, count, degree)
+        while True:
+            graph = store(_accepted(graph, offers, degree, n_blocks))
+            fresh, links = graph.agg(F.sum(F.size("fresh")), F.sum(F.size("links"))).first()
+            blocks = _neighbourhood_blocks(graph, degree, n_blocks)
+            if not fresh or fresh < _SETTLED_SHARE * links:
+                return settled(blocks.applyInArrow(freeze, "block long, data binary"))
+            offers = blocks.applyInArrow(introduce, LINKS_SCHEMA)
+
+
 def _first_offers(graph: DataFrame, count: int, degree: int) -> DataFrame:
     """Links to start from: each node's best within a few random groups."""
     groups = max(1, count // max(_GROUP_NODES, 4 * degree))

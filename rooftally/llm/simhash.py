@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import forward_pairs, places_in_runs, run_starts
 from rooftally.llm.components import EDGE_SCHEMA, smallest_reachable, star_edges
-from rooftally.llm.frames import identified, stored, tasks_for, texts_by_id, wrapped
+from rooftally.llm.frames import (
+    Store,
+    identified,
+    scratch_tables,
+    stored,
+    tasks_for,
+    texts_by_id,
+    wrapped,
+)
 from rooftally.operators.joins import broadcast_if_few
 
 # Members of a bucket are compared with each other only if there are at most this many.
@@ -102,15 +110,18 @@ def link_fingerprints(
     """Add ``component_id`` to rows of ``doc_id, bits``, which should be cheap to read twice."""
     if not 0 <= max_distance <= _MAX_DISTANCE:
         raise ValueError(f"The distance must lie between 0 and {_MAX_DISTANCE} bits")
-    distinct = stored(hashed.groupBy("bits").agg(F.min("doc_id").alias("node")), "simhash-nodes")
-    roots = smallest_reachable(_links(distinct, max_distance, bucket_rows))
-    labelled = distinct.join(roots, "node", "left").select(
-        "bits", F.coalesce("parent", "node").alias("component_id")
-    )
-    return hashed.join(labelled, "bits")
+    with scratch_tables(hashed.sparkSession, "simhash") as store:
+        distinct = store(hashed.groupBy("bits").agg(F.min("doc_id").alias("node")))
+        buckets = _small_buckets(distinct, max_distance, bucket_rows, store)
+        entries = distinct.count() * len(covering_masks(0, max_distance))
+        roots = smallest_reachable(_links(buckets, entries, max_distance), store)
+        labelled = distinct.join(roots, "node", "left").select(
+            "bits", F.coalesce("parent", "node").alias("component_id")
+        )
+        return hashed.join(stored(labelled, "simhash-groups"), "bits")
 
 
-def _links(distinct: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
+def _links(buckets: DataFrame, entries: int, radius: int) -> DataFrame:
     """Edges between nodes that connect exactly what the fingerprints within ``radius`` connect."""
 
     def compare(members: pa.Table) -> pa.Table:
@@ -123,17 +134,12 @@ def _links(distinct: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
             edges.append(star_edges(nodes[left[near]], nodes[right[near]]))
         return pa.Table.from_batches(edges)
 
-    entries = distinct.count() * (2 ** (radius + 1) - 1)
-    tasks = tasks_for(distinct.sparkSession, entries, _TASK_ROWS)
-    return (
-        _small_buckets(distinct, radius, bucket_rows)
-        .select(F.pmod("bucket", F.lit(8 * tasks)).alias("lot"), "bucket", "bits", "node")
-        .groupBy("lot")
-        .applyInArrow(compare, EDGE_SCHEMA)
-    )
+    lots = 8 * tasks_for(buckets.sparkSession, entries, _TASK_ROWS)
+    dealt = buckets.withColumn("lot", F.pmod("bucket", F.lit(lots)))
+    return dealt.groupBy("lot").applyInArrow(compare, EDGE_SCHEMA)
 
 
-def _small_buckets(distinct: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
+def _small_buckets(distinct: DataFrame, radius: int, bucket_rows: int, store: Store) -> DataFrame:
     """``bucket, bits, node``, such that any two fingerprints within ``radius`` share a bucket."""
     spark = distinct.sparkSession
     pending, masks, small = distinct.withColumn("outer", F.lit(0).cast("long")), {0}, None
@@ -146,7 +152,7 @@ def _small_buckets(distinct: DataFrame, radius: int, bucket_rows: int) -> DataFr
         bucket = F.xxhash64("outer", "mask", F.col("bits").bitwiseAND(F.col("mask")))
         entries = pending.join(F.broadcast(tables), "outer").withColumn("bucket", bucket)
         sizes = entries.where("mask != outer").groupBy("bucket", "mask").count()
-        crowded = stored(sizes.where(F.col("count") > bucket_rows), "crowded-buckets")
+        crowded = store(sizes.where(F.col("count") > bucket_rows))
         masks = {row.mask % 2**64 for row in crowded.select("mask").distinct().collect()}
         crowded = broadcast_if_few(crowded.select("bucket"))
 
@@ -155,5 +161,4 @@ def _small_buckets(distinct: DataFrame, radius: int, bucket_rows: int) -> DataFr
         if not masks:
             return small
         members = entries.join(crowded, "bucket", "left_semi")
-        pending = members.select("bits", "node", F.col("mask").alias("outer")).distinct()
-        pending = stored(pending, "crowded-members")
+        pending = store(members.select("bits", "node", F.col("mask").alias("outer")).distinct())

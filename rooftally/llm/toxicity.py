@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import list_values, offsets_of, owners_of, ranges, run_starts
-from rooftally.llm.frames import identified, stored, text_bytes
+from rooftally.llm.frames import Store, identified, scratch_tables, text_bytes
 from rooftally.llm.label_model import LabelModel, fit_label_model, logistic
 from rooftally.llm.toxicity_voters import STEM_LETTERS, Vocabulary, Voters
 from rooftally.llm.words import gram_hashes, in_portions, portions, split_words
@@ -73,43 +73,21 @@ def fit_toxicity(
     one count once (see ``identified``), though ``score`` scores any row. A null text is empty. With
     no rows or no labels, the seed lexicons decide. Other columns are not read.
     """
-    spark = docs.sparkSession
     texts = identified(docs.select("doc_id", "text"))
     texts = texts.select(F.col("doc_id").cast("long"), _valid_bytes(F.col("text")).alias("text"))
     if labels is None:
         labels = texts.select("doc_id", F.lit(0).alias("toxic")).limit(0)
-    labels = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("double").alias("label"))
-    labels = labels.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+    is_toxic = F.max(F.col("toxic").cast("int") != 0).cast("double")
+    labels = labels.groupBy("doc_id").agg(is_toxic.alias("label")).dropna()
     labels = labels.join(texts.select("doc_id"), "doc_id")
-    labelled = _training_rows(texts, labels, max_training_rows)
-    voters = Voters.with_learnt_terms(_telling_terms(texts.join(labelled, "doc_id")))
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "votes": voters.vote(batch["text"])})
-
-    votes = stored(texts.mapInArrow(vote, "doc_id long, votes long"), "toxicity-votes")
-    # There are no more combinations of votes than 2 to the number of voters.
-    combinations, counts, *known = (
-        votes.join(labelled, "doc_id", "left")
-        .groupBy("votes")
-        .agg(F.count("*"), *(F.count_if(F.col("label") == label) for label in (0, 1)))
-        .toArrow()
-        .sort_by("votes")
-        .columns
-    )
-    matrix = voters.unpack(combinations)
-    label_model = fit_label_model(matrix, np.asarray(counts), np.column_stack(known))
-    posteriors = pa.table({"votes": combinations, "posterior": label_model.posterior(matrix)})
-
-    weak_labels = (
-        votes.join(F.broadcast(spark.createDataFrame(posteriors)), "votes")
-        .join(labelled, "doc_id", "left")
-        .select("doc_id", F.coalesce("label", "posterior").alias("label"))
-    )
-    taught = texts.join(_training_rows(texts, weak_labels, max_training_rows), "doc_id")
-    terms = sorted({*voters.terms, *_telling_terms(taught)})
-    return ToxicityModel(terms, *_fit_classifier(taught, terms), voters, label_model)
+    with scratch_tables(docs.sparkSession, "toxicity") as store:
+        labelled = _training_rows(texts, labels, max_training_rows, store)
+        voters = Voters.with_learnt_terms(_telling_terms(texts.join(labelled, "doc_id"), store))
+        label_model, weak_labels = _weak_labels(texts, labelled, voters, store)
+        taught = texts.join(_training_rows(texts, weak_labels, max_training_rows, store), "doc_id")
+        terms = sorted({*voters.terms, *_telling_terms(taught, store)})
+        return ToxicityModel(terms, *_fit_classifier(taught, terms), voters, label_model)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -121,7 +99,28 @@ def _valid_bytes(text: Column) -> Column:
     return text_bytes(F.make_valid_utf8(text.cast("string")))
 
 
-def _training_rows(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+def _weak_labels(
+    texts: DataFrame, labelled: DataFrame, voters: Voters, store: Store
+) -> tuple[LabelModel, DataFrame]:
+    """A model of all votes, and each document's ``label``: the known one, or else its posterior."""
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "votes": voters.vote(batch["text"])})
+
+    votes = store(texts.mapInArrow(vote, "doc_id long, votes long").join(labelled, "doc_id", "left"))
+    # There are no more combinations of votes than 2 to the number of voters.
+    tallies = [F.count("*"), *(F.count_if(F.col("label") == label) for label in (0, 1))]
+    combinations, counts, *known = votes.groupBy("votes").agg(*tallies).toArrow().sort_by("votes")
+    matrix = voters.unpack(combinations)
+    model = fit_label_model(matrix, np.asarray(counts), np.column_stack(known))
+
+    posteriors = pa.table({"votes": combinations, "posterior": model.posterior(matrix)})
+    judged = votes.join(F.broadcast(texts.sparkSession.createDataFrame(posteriors)), "votes")
+    return model, judged.select("doc_id", F.coalesce("label", "posterior").alias("label"))
+
+
+def _training_rows(texts: DataFrame, labels: DataFrame, limit: int, store: Store) -> DataFrame:
     """At most ``limit`` of the ``labels``, one per family of near copies, marked for broadcast."""
 
     def least_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,15 +135,15 @@ def _training_rows(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame
                 family = np.minimum.reduceat(hashes, offsets_of(counts[rows])[:-1])
                 yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "family": family})
 
-    drawn = stored(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit), "drawn-labels")
+    drawn = store(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     members = texts.join(F.broadcast(drawn), "doc_id", "left_semi")
     families = members.mapInArrow(least_hashes, "doc_id long, family long").groupBy("family")
     later = F.array_remove(F.collect_list("doc_id"), F.min("doc_id"))
     copies = families.agg(later.alias("later")).select(F.explode("later").alias("doc_id"))
-    return F.broadcast(stored(drawn.join(F.broadcast(copies), "doc_id", "left_anti"), "training-rows"))
+    return F.broadcast(store(drawn.join(F.broadcast(copies), "doc_id", "left_anti")))
 
 
-def _telling_terms(labelled: DataFrame) -> list[str]:
+def _telling_terms(labelled: DataFrame, store: Store) -> list[str]:
     """The words and stems that lean to toxic documents by more than chance lets any term do."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +160,7 @@ def _telling_terms(labelled: DataFrame) -> list[str]:
 
     sums = [F.sum(name).alias(name) for name in ("uses", "toxic")]
     words = labelled.mapInArrow(count_words, "word string, uses long, toxic long")
-    words = stored(words.where("uses > 0").groupBy("word").agg(*sums), "word-uses")
+    words = store(words.where("uses > 0").groupBy("word").agg(*sums))
     n_words, all_uses, all_toxic = words.agg(F.count("*"), *sums).first()
     if not all_toxic or (base := all_toxic / 1000 / all_uses) >= _MIN_PRECISION:
         return []

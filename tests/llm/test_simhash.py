@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 from rooftally.llm.components import EDGE_SCHEMA, smallest_reachable
+from rooftally.llm.frames import scratch_tables
 from rooftally.llm.simhash import (
     covering_masks,
     drop_near_duplicates,
@@ -82,7 +83,8 @@ def test_a_long_shuffled_chain_and_a_star_are_each_one_component(spark, many_par
     edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1200))]
     frame = spark.createDataFrame([(max(edge), min(edge)) for edge in edges], EDGE_SCHEMA)
     expected = {n: 0 for n in range(1, 300)} | {n: 1000 for n in [*range(1001, 1200), 2000]}
-    assert dict(smallest_reachable(frame).collect()) == expected
+    with scratch_tables(spark, "test") as store:
+        assert dict(smallest_reachable(frame, store).collect()) == expected
 
 
 def test_odd_rows(odd_docs):
