@@ -1,9 +1,9 @@
 """k-means that gives the same clusters however its input is ordered or partitioned.
 
-MLlib draws its start per partition, so its clusters change with the layout of the files. Here several
-k-means++ runs draw their centres from all rows by hash. The runs advance together, one pass over
-the rows per step, and the one with the lowest cost on all rows wins. Only centres and sums leave
-the executors.
+MLlib draws its start per partition, so its clusters change with the layout of the files. Here
+several k-means++ runs draw their centres from all rows by hash. The runs advance together, one pass
+over the rows per step, and the one with the lowest cost on all rows wins. Only centres and sums
+leave the executors.
 """
 
 from collections.abc import Iterator
@@ -77,8 +77,8 @@ def _draw(distinct: DataFrame, centres: np.ndarray, seeds: str) -> np.ndarray |
             if centres.size:
                 odds = odds * _squares(points, centres).min(axis=2)
             speeds = odds / -np.log(as_matrix(batch["chances"]))
-            winners = as_rows(points[speeds.argmax(axis=0)])
-            yield pa.record_batch({"run": range(RUNS), "speed": speeds.max(axis=0), "point": winners})
+            fastest, winners = speeds.max(axis=0), as_rows(points[speeds.argmax(axis=0)])
+            yield pa.record_batch({"run": range(RUNS), "speed": fastest, "point": winners})
 
     chances = (
         f"(shiftrightunsigned(xxhash64({seeds}, {run}, point), 12) + 0.5D) / {2.0**52}D"

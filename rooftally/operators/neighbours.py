@@ -32,12 +32,13 @@ _FOUND = f"{_QUERY}, found array<struct<distance:double,id:string>>"
 def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 8192) -> DataFrame:
     """For each ``id``, ``group`` and ``point``: its ``k`` nearest points of other groups.
 
-    Returns ``id``, ``rank``, ``neighbour`` and the Euclidean ``distance``. No task compares more than
-    about ``cell_rows`` points with as many others. Reads ``points`` several times, so it should be
-    checkpointed.
+    Returns ``id``, ``rank``, ``neighbour`` and the Euclidean ``distance``. No task compares more
+    than about ``cell_rows`` points with as many others. Reads ``points`` several times, so it
+    should be checkpointed.
     """
     points = points.select("id", "group", "point", F.lit(0).cast("long").alias("cell"))
-    candidates, levels = divide_into_cells(_without_surplus_copies(points, k), max(cell_rows, 2 * k))
+    candidates = _without_surplus_copies(points, k)
+    candidates, levels = divide_into_cells(candidates, max(cell_rows, 2 * k))
 
     def search(queries: DataFrame, *, nearest_only: bool) -> DataFrame:
         for boxes in levels:
@@ -47,10 +48,11 @@ def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 8192) ->
         return _by_cell(away, candidates, partial(_search_cell, k=k), _FOUND, cell_rows)
 
     unplaced = points.withColumns({"home": F.lit(-1).cast("long"), "radius": F.lit(np.inf)})
-    at_home = checkpoint(search(unplaced, nearest_only=True))
     radius = F.least("radius", F.get(F.sort_array("found.distance"), k - 1))
     again = {"home": F.col("cell"), "cell": F.lit(0).cast("long"), "radius": radius}
-    elsewhere = search(at_home.withColumns(again).drop("found"), nearest_only=False)
+    # Both searches start from a checkpoint, or Spark would fold the constant cell out of the joins.
+    at_home = checkpoint(search(checkpoint(unplaced), nearest_only=True).withColumns(again))
+    elsewhere = search(at_home.drop("found"), nearest_only=False)
 
     closest_first = Window.partitionBy("id").orderBy("distance", "neighbour")
     return (
@@ -87,7 +89,7 @@ def _first(rows: DataFrame, keys: Sequence[str], limit: int, order: Column | str
 
 
 def _boxes(points: DataFrame, halvings: int, axes: int) -> DataFrame:
-    """Per ``part`` of a ``cell``: its corners, its size, and its commonest group with that one's."""
+    """Per ``part`` of a ``cell``: its corners and size, and its commonest group and size."""
 
     def corners(low: str, high: str) -> list[Column]:
         return [
@@ -113,7 +115,7 @@ def _by_cell(
     schema: str,
     block_rows: int,
 ) -> DataFrame:
-    """``apply`` to each block of a cell's ``rows``, with a copy of the few ``facts`` of that cell."""
+    """``apply`` to each block of a cell's ``rows``, with a copy of that cell's few ``facts``."""
 
     def applied(block: pa.Table, known: pa.Table) -> pa.Table:
         if not (len(block) and len(known)):
@@ -143,7 +145,8 @@ def _lead_down(queries: pa.Table, boxes: pa.Table, k: int, nearest_only: bool) -
     points, groups = as_matrix(queries["point"])[:, None], queries["group"].to_numpy()[:, None]
     low, high = as_matrix(boxes["low"]), as_matrix(boxes["high"])
     size, commonest, its_size = (boxes[name].to_numpy() for name in ("size", "group", "group_size"))
-    outsiders = size - np.where(groups == commonest, its_size, np.minimum(its_size, size - its_size))
+    most_insiders = np.where(groups == commonest, its_size, np.minimum(its_size, size - its_size))
+    outsiders = size - most_insiders
     gaps = np.where(outsiders, np.linalg.norm(points - points.clip(low, high), axis=2), np.inf)
 
     # A box that has enough points of other groups bounds the radius by its farthest corner.
