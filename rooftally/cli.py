@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         update.add_argument("--data", required=True, help="folder with the input tables")
         update.add_argument("--tables", required=True, help="folder with the published tables")
         if name == "catch-up":
-            update.add_argument("--stepwise", action="store_true", help="publish after each release")
+            update.add_argument("--stepwise", action="store_true", help="publish each release")
         else:
             update.add_argument("--release", required=True, type=int, help="such as 2019")
         update.add_argument("--live", action="store_true", help="publish instead of previewing")

@@ -1,4 +1,4 @@
-"""Uniting the dashboards' spreadsheet history with the central one, so the sheets can be retired."""
+"""Uniting the dashboards' spreadsheet history with the central one, to retire the sheets."""
 
 from functools import reduce
 

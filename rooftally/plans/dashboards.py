@@ -87,7 +87,8 @@ class DashboardTables:
 
     def history(self) -> DataFrame:
         """The published rows as the history for the next refresh, in the order they have."""
-        return self._table().read().drop("block").withColumn("batch", F.col("batch") - _BATCH_AGEING)
+        rows = self._table().read().drop("block")
+        return rows.withColumn("batch", F.col("batch") - _BATCH_AGEING)
 
     def _table(self) -> VersionedTable:
         schema = schemas.schema(DASHBOARD_ROWS, batch=LONG, row_id=LONG, block=LONG)
@@ -118,7 +119,8 @@ def refresh_every_dashboard(
         return merge_dashboards(source, release, history).to(DASHBOARD_ROWS)
     if history is None:
         parsed = checkpoint(parse_sheet_rows(source.read("sheet_rows")))
-        rejected_sheet_rows(target.spark, target.folder).replace(parsed.where(F.col("status") != OK))
+        damaged = parsed.where(F.col("status") != OK)
+        rejected_sheet_rows(target.spark, target.folder).replace(damaged)
         history = _sheet_history(parsed, source.dashboards)
     target.publish(merge_dashboards(source, release, history))
     return target.rows()

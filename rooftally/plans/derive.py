@@ -173,7 +173,7 @@ def select_with_units(
 
 
 def unit() -> Column:
-    """A hash of a row's indicator and geography. Two that share a hash are simply handled as one."""
+    """A hash of a row's indicator and geography. Two that share a hash are handled as one."""
     return F.xxhash64("indicator", shown_as())
 
 

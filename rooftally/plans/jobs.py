@@ -111,7 +111,8 @@ def dashboard_history_carryover(spark: SparkSession, data_dir: str) -> DataFrame
 
     ``published`` tells the rows that readers already have from those that going live would add.
     """
-    source, target = Tables(spark, data_dir), DashboardTables(spark, new_folder(spark, "dashboards"))
+    source = Tables(spark, data_dir)
+    target = DashboardTables(spark, new_folder(spark, "dashboards"))
     for release in releases_up_to(CURRENT_RELEASE - 1, count=2):
         refresh_every_dashboard(source, target, release, preview=False)
     preview = refresh_every_dashboard(source, target, CURRENT_RELEASE)

@@ -65,7 +65,9 @@ class PublishedTables:
         return count_by_indicator(self.rows(indicators), indicators, rows=F.count("*"))
 
     def history(
-        self, indicators: Sequence[Indicator] = INDICATORS, versions: Mapping[str, int] | None = None
+        self,
+        indicators: Sequence[Indicator] = INDICATORS,
+        versions: Mapping[str, int] | None = None,
     ) -> DataFrame:
         """The published rows as the history for the next refresh.
 
@@ -85,7 +87,10 @@ class PublishedTables:
         return placed.withColumn("batch", -F.col("row_id")).drop("file_name", "row_index")
 
     def publish(
-        self, rows: DataFrame, indicators: Sequence[Indicator] = INDICATORS, area: Area | None = None
+        self,
+        rows: DataFrame,
+        indicators: Sequence[Indicator] = INDICATORS,
+        area: Area | None = None,
     ) -> None:
         """Replace the tables of ``indicators`` with ``rows``, which cover ``area`` or everywhere.
 

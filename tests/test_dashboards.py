@@ -130,8 +130,10 @@ def test_written_sheets_import_as_the_rows_they_were_made_from(spark, medium_dat
     assert all(len(set(tab[1:])) == 1 for tab in tabs.collect())
 
     tab = ["dashboard_id", "indicator", "tab_id"]
-    source_tabs = {row[:2]: row[2] for row in bag(Tables(spark, medium_data).read("sheet_rows")[tab])}
-    written_tabs = {row[:2]: row[2] for row in bag(sheets[tab])}
+    source_tabs, written_tabs = (
+        {row[:2]: row[2] for row in bag(rows[tab])}
+        for rows in (Tables(spark, medium_data).read("sheet_rows"), sheets)
+    )
     assert source_tabs.keys() & written_tabs.keys()
     assert all(source_tabs.get(key, min(n, -1)) == n for key, n in written_tabs.items())
 

@@ -164,7 +164,8 @@ def test_every_unconverged_county_is_stored(spark, large_data, tmp_path, monkeyp
     jobs.rake_tract_brackets(spark, large_data, str(tmp_path))
     stored = bag(unconverged_table(spark, str(tmp_path)).read().drop("miss"))
     assert len(stored) > 20
-    assert stored == bag(hasty(Tables(spark, large_data).observations, 2019).unconverged.drop("miss"))
+    raking = hasty(Tables(spark, large_data).observations, 2019)
+    assert stored == bag(raking.unconverged.drop("miss"))
 
 
 def test_index_matches_least_squares_with_a_dummy_per_tract(spark, medium_data):

@@ -127,5 +127,5 @@ def test_a_scan_takes_a_release_and_a_table(spark, small_data, plan_of):
 def test_no_step_of_a_report_pairs_all_rows_or_gathers_them_in_one_task(
     spark, small_data, plan_of, plans_run, name
 ):
-    for plan in [plan_of(REPORTS[name](spark, small_data)), *plans_run]:
-        assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
+    plans = "\n".join([plan_of(REPORTS[name](spark, small_data)), *plans_run])
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plans)

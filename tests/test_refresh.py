@@ -206,13 +206,14 @@ def test_an_area_covers_its_county_and_the_places_it_names(spark, tmp_path, targ
         assert [row.Geography for row in table.collect()] == ["Oak County, AB", "Oak, AB", township]
 
 
-def test_an_area_inherits_the_history_of_every_name_it_has_had_and_no_other(spark, tmp_path, target):
+def test_an_area_inherits_just_the_history_of_the_names_it_has_had(spark, tmp_path, target):
     rows = [county("B25001_001", 1), tract(1, "A_1", 1, acs_year=2014)]
     rows += [place("Elm city", "A_1", 1, acs_year=2014), place("Ash city", "B25001_001", 2)]
     names = ["Oak County, AB", "Elm, AB", "Ash, AB", "Oak County, AB ", "Census Tract 1", None]
     stored = history("total_housing_units", *({"geography": name} for name in names))
     stored += history("income_by_age", {"geography": "Elm, AB"})
-    stored += history("median_gross_rent_by_tract", {"geoid": "01001000001"}, {"geoid": "01001"}, {})
+    geoids = ({"geoid": geoid} for geoid in ("01001000001", "01001", None))
+    stored += history("median_gross_rent_by_tract", *geoids)
     source = make_tables(spark, tmp_path, observations=rows, indicator_history=stored)
     inherited = Refresher(source, target, area=Area("01", "001", ["Elm"])).history()
     assert sorted(in_order(inherited.select("indicator", "row_id"))) == [

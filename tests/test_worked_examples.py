@@ -30,16 +30,16 @@ def check(spark, tmp_path):
         assert settled(in_order(result.select(columns.split()))) == settled(expected)
 
     def settled(rows):
-        numbers = (int, float)
-        return sorted(
-            ([round(v + 0.0, 6) if type(v) in numbers else v for v in row] for row in rows), key=repr
-        )
+        return sorted(([rounded(value) for value in row] for row in rows), key=repr)
+
+    def rounded(value):
+        return round(value + 0.0, 6) if type(value) in (int, float) else value
 
     return run
 
 
 def labelled(table_id, estimates):
-    """Oak County's estimates, each fetched twice, under these labels; None is a code without one."""
+    """Oak County's estimates, each fetched twice, under these labels; None is no label."""
     codes = {f"{table_id}_{n}": label for n, label in enumerate(estimates)}
     return {
         "observations": [county(code, estimates[label]) for code, label in codes.items()] * 2,
@@ -150,7 +150,7 @@ def test_variable_profile(check):
 def test_label_drift(check):
     old = {"A_1": "Total", "A_2": "Rent", "A_3": "Rent", "A_4": "Same", "B_1": "Value"}
     new = {"A_1": "Total:", "A_2": "Value", "A_4": "Same", "A_5": "Rent", "B_1": "Value"}
-    catalog = [entry(*item, year) for year, items in ((2018, old), (2019, new)) for item in items.items()]
+    catalog = [entry(*item, 2018) for item in old.items()] + [entry(*item) for item in new.items()]
     check(
         "label_drift",
         "*",
@@ -185,14 +185,17 @@ def test_distribution_sum_check(check):
         "distribution brackets null_brackets total",
         [(f"Percent!!{OWNED}", 2, *rest) for rest in [(0, 98.9), (0, 101.1), (2, 0)]],
         observations=[*rows, *rows, tract(0, "DP04_2P", 500)],
-        variable_catalog=[entry(f"DP04_{b}P", f"Percent!!{OWNED}!!{v}") for b, v in enumerate(labels)],
+        variable_catalog=[
+            entry(f"DP04_{b}P", f"Percent!!{OWNED}!!{label}") for b, label in enumerate(labels)
+        ],
     )
 
 
 def test_tract_county_reconciliation(check):
     cases = [(None, [4]), (9, []), (9.5, [4, 5, None]), (9.6, [4, 5]), (9, [None])]
     rows = [county(f"DP04_{v}", total) for v, (total, _) in enumerate(cases)]
-    rows += [tract(n, f"DP04_{v}", x) for v, case in enumerate(cases) for n, x in enumerate(case[1])]
+    for v, (_, parts) in enumerate(cases):
+        rows += [tract(n, f"DP04_{v}", part) for n, part in enumerate(parts)]
     check(
         "tract_county_reconciliation",
         "tracts null_tracts tract_sum difference status",
@@ -299,7 +302,8 @@ def test_bracket_cumulative_shares(check):
         (4, None, 2, 100),
         (1, "Less than $50,000", 0, None),
     ]
-    check("bracket_cumulative_shares", "position bracket units cumulative_share", expected, **tables)
+    columns = "position bracket units cumulative_share"
+    check("bracket_cumulative_shares", columns, expected, **tables)
 
 
 def test_indicator_trends(check):
@@ -355,11 +359,13 @@ def test_release_change_significance(check):
 
 def test_tract_map_classes(check):
     rows = [tract(n, "DP04_0089", value) for n, value in enumerate([10, 20, 20, 40, None])]
-    rows += [tract(1, "DP04_0089", 5, "003"), county("DP04_0089", 20), county("DP04_0089", 0, **ASH)]
+    rows += [tract(1, "DP04_0089", 5, "003")]
+    rows += [county("DP04_0089", 20), county("DP04_0089", 0, **ASH)]
+    in_oak = [(10, 1, 2, 0.5), (20, 2, 3, 1), (20, 2, 3, 1), (40, 4, 5, 2), (None,) * 4]
     check(
         "tract_map_classes",
         "estimate county_class national_class county_ratio",
-        [(10, 1, 2, 0.5), (20, 2, 3, 1), (20, 2, 3, 1), (40, 4, 5, 2), (None,) * 4, (5, 1, 1, None)],
+        [*in_oak, (5, 1, 1, None)],
         observations=rows * 2,
     )
 
@@ -370,10 +376,11 @@ def test_state_national_rollup(check):
         county("B25001_001", estimate, moe=moe, state_fips=state, geoid=f"{state}00{n}")
         for n, (state, estimate, moe) in enumerate(values)
     ]
+    states = [("01", 3, 1, 30, 5), ("02", 1, 0, 5, None), ("04", 1, 1, 0, None)]
     check(
         "state_national_rollup",
         "area counties missing total total_moe",
-        [("01", 3, 1, 30, 5), ("02", 1, 0, 5, None), ("04", 1, 1, 0, None), ("all", 5, 2, 35, None)],
+        [*states, ("all", 5, 2, 35, None)],
         observations=[*rows, *rows, place("Elm city", "B25001_001", 9), county("DP04_0089", 9)],
     )
 
