@@ -1,4 +1,4 @@
-"""DataFrame steps that several operators share. All are plain Spark SQL, with no Python in tasks."""
+"""DataFrame steps that several operators share. All are Spark SQL, with no Python in tasks."""
 
 import itertools
 from collections.abc import Callable, Iterator, Sequence

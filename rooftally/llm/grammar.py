@@ -19,7 +19,7 @@ _TABLE_BITS = 20
 
 
 class Grammar(NamedTuple):
-    """Symbol ``s`` is the id ``terminals[s]``, or past those the pair ``rules[s - len(terminals)]``.
+    """Symbol ``s`` is the id ``terminals[s]``, or else the pair ``rules[s - len(terminals)]``.
 
     ``lengths`` has the number of ids that each rule expands to, and ``sequence`` the symbols that
     spell the shard.

@@ -22,8 +22,8 @@ _FLOATS_AT_ONCE = 1 << 19
 class Block(NamedTuple):
     """Some nodes' neighbourhoods, with a copy of every vector that occurs in them.
 
-    ``members[i]`` lists the neighbourhood of ``nodes[i]`` as rows of ``ids``, ``codes``, ``weights``
-    and ``floors``, padded with the node itself. A floor is the score a new link has to beat.
+    ``members[i]`` lists the neighbourhood of ``nodes[i]`` as rows of ``ids``, ``codes``,
+    ``weights`` and ``floors``, padded with the node itself. A floor is the score to beat.
     """
 
     nodes: np.ndarray
@@ -117,7 +117,7 @@ def best_links(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, limit
 
 
 def accept_offers(current: pa.Table, offers: pa.Table, limit: int) -> pa.Table:
-    """``current`` with the best of its links and the offered ones; ``fresh`` lists those new to it."""
+    """``current`` with the best of its links and the offered ones; ``fresh`` lists the new."""
     current = current.sort_by("owner")
     held, offered = _flattened(current), _flattened(offers)
     best = best_links(*map(np.concatenate, zip(held, offered)), limit)

@@ -22,10 +22,10 @@ _UNLABELLED_WEIGHT = 0.5
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[c, v, p]`` is how often voter ``v`` fires in class ``c`` if its parent's vote is ``p``.
+    """``rates[c, v, p]`` is how often voter ``v`` fires in class ``c`` if its parent votes ``p``.
 
-    ``joint[c, v, w, a, b]`` is the expected number of documents of class ``c`` on which voters ``v``
-    and ``w`` vote ``a`` and ``b``. The first voter is its own parent.
+    ``joint[c, v, w, a, b]`` is the expected number of documents of class ``c`` on which voters
+    ``v`` and ``w`` vote ``a`` and ``b``. The first voter is its own parent.
     """
 
     prior: np.ndarray

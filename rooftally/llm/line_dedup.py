@@ -44,7 +44,9 @@ _PACKED_BYTES = 1 << 20
 _LINE = ["doc_id", "line_no"]
 
 
-def dedupe_lines(docs: DataFrame, threshold: float = 0.8, cell_lines: int = CELL_LINES) -> DataFrame:
+def dedupe_lines(
+    docs: DataFrame, threshold: float = 0.8, cell_lines: int = CELL_LINES
+) -> DataFrame:
     """``doc_id, text, n_lines, removed_lines``: each text without the lines that repeat others.
 
     Lines end at line feeds and are numbered from 0. A line is removed if the Jaccard similarity of

@@ -228,7 +228,8 @@ class _Lot:
 
     def _by_age(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         doc, line = self.entries["doc_id"], self.entries["line_no"]
-        is_later = np.where(doc[left] == doc[right], line[left] > line[right], doc[left] > doc[right])
+        is_same_doc = doc[left] == doc[right]
+        is_later = np.where(is_same_doc, line[left] > line[right], doc[left] > doc[right])
         return np.where(is_later, left, right), np.where(is_later, right, left)
 
     def _bitmap_distance(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -112,10 +112,11 @@ class NeighbourGraph:
         return _ranked(scored.withColumn("vec_id", F.explode("vec_ids")), self.k)
 
     def _visit(self, walks: DataFrame, beam: int) -> DataFrame | None:
-        """What the queries find in the neighbourhoods of their fresh nodes; None if none is left."""
+        """What the queries find in the neighbourhoods of their fresh nodes, if any are left."""
         visits = walks.select("owner", "code", _floor(beam), F.explode("fresh").alias("node"))
         visits = visits.withColumn("block", _group_of("node", self.n_blocks))
-        loads = visits.groupBy("block").agg(F.ceil(F.count("*") / _VISITS_PER_GROUP).alias("shares"))
+        shares = F.ceil(F.count("*") / _VISITS_PER_GROUP)
+        loads = visits.groupBy("block").agg(shares.alias("shares"))
         most = loads.agg(F.max("shares")).first()[0]
         if most is None:
             return None
@@ -166,12 +167,15 @@ def nearest_neighbours(
     """
     graph = NeighbourGraph.build(vectors, k)
     drawn = queries.where(F.size("vector") == graph.dimension).orderBy(F.xxhash64("vec_id"))
-    truth = exact_neighbours(vectors, drawn.limit(RECALL_QUERIES), k)
-    truth = F.broadcast(settled(truth.select("query_id", "vec_id")))
-    wanted = truth.count()
+    truth = exact_neighbours(vectors, drawn.limit(RECALL_QUERIES), k).groupBy("query_id")
+    truth = settled(truth.agg(F.min("score").alias("least"), F.count("*").alias("wanted")))
+    wanted = truth.agg(F.sum("wanted")).first()[0]
+    # A row that ties with a query's last true neighbour, up to rounding, is as good as that one.
+    is_hit = F.col("score") >= F.col("least") - 1e-12 * F.abs("least")
     while True:
         found = graph.search(queries, beam)
-        recall = found.join(truth, truth.columns).count() / wanted if wanted else 1.0
+        hits = found.join(F.broadcast(truth), "query_id").where(is_hit).count()
+        recall = hits / wanted if wanted else 1.0
         if recall >= min_recall or beam >= 4 * graph.n_points:
             return found.withColumn("recall", F.lit(recall))
         beam *= 2
@@ -199,13 +203,14 @@ def exact_neighbours(vectors: DataFrame, few_queries: DataFrame, k: int) -> Data
 
 
 def _descend(unlinked: DataFrame, count: int, degree: int, n_blocks: int) -> DataFrame:
-    """``block, data``: the finished graph over ``count`` nodes, as the bytes of one ``Block`` each."""
+    """``block, data``: the finished graph over ``count`` nodes, one ``Block`` to a row."""
 
     def introduce(nodes: pa.Table, vectors: pa.Table) -> pa.Table:
         return Block.of(nodes, vectors).introduce(degree)
 
     def freeze(nodes: pa.Table, vectors: pa.Table) -> pa.Table:
-        return pa.table({"block": nodes["block"][:1], "data": [Block.of(nodes, vectors).to_bytes()]})
+        data = Block.of(nodes, vectors).to_bytes()
+        return pa.table({"block": nodes["block"][:1], "data": [data]})
 
     with scratch_tables(unlinked.sparkSession, "descent") as store:
         graph = store(unlinked)

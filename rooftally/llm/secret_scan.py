@@ -35,7 +35,7 @@ CANDIDATE_PATTERN = f"(?<![A-Za-z0-9])(?:{'|'.join(_SHAPES)})"
 # Words that name a credential, and words that name harmless strings of the same look.
 _SECRET_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
 _HARMLESS_WORDS = (
-    "build|checksum|commit|digest|etag|example|hash|id|integrity|md5|revision|sha[0-9]*|uuid|version"
+    r"build|checksum|commit|digest|etag|example|hash|id|integrity|md5|revision|sha\d*|uuid|version"
 )
 # Parts of paths where made-up values are usual, and of those where real ones are kept.
 _SAMPLE_PATHS = "demo|docs?/|example|fixture|mock|readme|sample|test|[.]lock"

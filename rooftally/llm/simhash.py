@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash, found without misses by covering LSH (Pagh, 2016).
 
 Give each bit position a non-zero label of ``radius + 1`` bits, and let the mask of table ``v`` keep
-the positions whose label has odd overlap with ``v``. Any ``radius`` labels leave some non-zero ``v``
-orthogonal to all of them, so two fingerprints within the radius agree under that table's mask.
+the positions whose label has odd overlap with ``v``. Any ``radius`` labels leave some non-zero
+``v`` orthogonal to all of them, so two fingerprints within the radius agree under that mask.
 
 A bucket that is too large for one task is covered again, on the bits its members may still differ
 in, until every bucket is small. No pair is lost that way and none is ever written out.

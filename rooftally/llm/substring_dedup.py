@@ -1,13 +1,13 @@
 """Removing passages that repeat earlier ones, by super-k-mer partitioning (Li et al., 2013).
 
-The *minimiser* of a window is the least hash among its short runs of words. Equal windows have equal
-minimisers, and neighbouring windows mostly share theirs. So each stretch of windows with one
+The *minimiser* of a window is the least hash among its short runs of words. Equal windows have
+the same one, and neighbouring windows mostly do. So each stretch of windows with one
 minimiser travels to that minimiser's bucket as a single string, and the bucket sorts its windows to
 find the repeats exactly. A word is shuffled about three times, not once for every window it is in.
 
-Two things keep buckets even. Equal strings are reduced to the earliest before they travel, and again
-while they arrive. And the windows of a very frequent minimiser travel one by one, each to a bucket
-of its own choosing.
+Two things keep buckets even. Equal strings are reduced to the earliest before they travel, and
+again while they arrive. And the windows of a very frequent minimiser travel one by one, each to the
+bucket that its own hash names.
 """
 
 from collections.abc import Iterable, Iterator
@@ -132,7 +132,7 @@ def repeated_spans(
     minimiser_words: int = 4,
     bucket_strings: int = BUCKET_STRINGS,
 ) -> DataFrame:
-    """``doc_id, start, stop``: words, counted from 0, that lie in a window which also starts earlier.
+    """``doc_id, start, stop``: words, counted from 0, in a window that also starts earlier.
 
     Spans of one document may overlap. See ``remove_repeated_passages`` for the rules.
     """

@@ -108,7 +108,8 @@ def _weak_labels(
         for batch in in_portions(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "votes": voters.vote(batch["text"])})
 
-    votes = store(texts.mapInArrow(vote, "doc_id long, votes long").join(labelled, "doc_id", "left"))
+    votes = texts.mapInArrow(vote, "doc_id long, votes long")
+    votes = store(votes.join(labelled, "doc_id", "left"))
     # There are no more combinations of votes than 2 to the number of voters.
     tallies = [F.count("*"), *(F.count_if(F.col("label") == label) for label in (0, 1))]
     combinations, counts, *known = votes.groupBy("votes").agg(*tallies).toArrow().sort_by("votes")
@@ -222,7 +223,8 @@ def _fit_classifier(taught: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray
         sums = np.bincount(row, (fitted[1] + fitted[2:])[term] * value, len(labels))
         errors = logistic(fitted[0] + sums) - labels
         by_term = np.bincount(term, errors[row] * value, len(terms))
-        slope = np.concatenate([[errors.sum(), by_term.sum()], by_term]) + penalty * (fitted - prior)
+        slope = np.concatenate([[errors.sum(), by_term.sum()], by_term])
+        slope += penalty * (fitted - prior)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         scale = np.sqrt(square / (1 - 0.99**step)) + 1e-9
         fitted -= _STEP_SIZE * (1 - step / _STEPS) * mean / scale

@@ -34,7 +34,7 @@ class Words(NamedTuple):
 
 
 def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
-    """Slices of whole texts, each of ``limit`` bytes and ``limit / 64`` rows at most, or one text."""
+    """Slices of whole texts: ``limit`` bytes and ``limit / 64`` rows at most, or one text."""
     return chunks(np.diff(raw_bytes(texts)[1]) + _ROW_BYTES, limit)
 
 

@@ -32,8 +32,8 @@ def test_clusters_of_uneven_length_with_busy_blocks(spark, monkeypatch):
     matrix = draw.normal(size=(3000, 24)) + 2 * draw.normal(size=(6, 24)).repeat(500, axis=0)
     matrix *= draw.lognormal(0, 0.4, size=(3000, 1))
     vectors = embeddings(spark, enumerate(matrix.tolist()))
-    found = NeighbourGraph.build(vectors, 10, degree=16).search(vectors.where("vec_id % 20 = 0"), 64)
-    rows = found.collect()
+    graph = NeighbourGraph.build(vectors, 10, degree=16)
+    rows = graph.search(vectors.where("vec_id % 20 = 0"), beam=64).collect()
     assert len(rows) == 1500 and recall_against_brute_force(rows, matrix, 10) >= 0.95
 
 

@@ -49,7 +49,10 @@ def test_each_shape_is_a_candidate_at_its_place_in_code_points(spark):
 
 def test_held_out_findings_are_told_apart_without_python_in_the_plan(spark, scanner):
     findings = {seed: made_up_finding(seed) for seed in range(1000, 1300)}
-    rows = [(n, f"{prose(n, 20)} {''.join(f[:3])} {prose(-n, 9)}", f[3]) for n, f in findings.items()]
+    rows = [
+        (n, f"{prose(n, 20)} {before}{value}{after} {prose(-n, 9)}", path)
+        for n, (before, value, after, path, _) in findings.items()
+    ]
     result = scanner.scan(documents(spark, rows))
     found = by_id(result)
     assert all(row.n_candidates == 1 for row in found.values())

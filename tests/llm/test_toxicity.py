@@ -29,7 +29,8 @@ def scores(spark, model, texts):
 def test_accuracies_and_an_echo_are_recovered_without_any_label():
     draw = np.random.default_rng(0)
     truth = draw.random(200_000) < 0.2
-    recall, false_alarms = np.array([0.9, 0.8, 0.7, 0.6, 0.5]), np.array([0.02, 0.05, 0.01, 0.1, 0.2])
+    recall = np.array([0.9, 0.8, 0.7, 0.6, 0.5])
+    false_alarms = np.array([0.02, 0.05, 0.01, 0.1, 0.2])
     votes = draw.random((len(truth), 5)) < np.where(truth[:, None], recall, false_alarms)
     votes = np.column_stack([votes, votes[:, 4] ^ (draw.random(len(truth)) < 0.02)]).astype(int)
     combinations, counts = np.unique(votes, axis=0, return_counts=True)
@@ -54,13 +55,15 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     texts += [f"{abusive(n, INSULTS)} {abusive(n + 99, SLURS)}" for n in range(300, 340)]
     model = fit_toxicity(documents(spark, texts))
     assert not any(term.startswith("qwyx") for term in model.voters.terms)
-    slurs, insults, clean = scores(spark, model, [abusive(1, SLURS), abusive(2, INSULTS), prose(3, 99)])
+    unseen = [abusive(1, SLURS), abusive(2, INSULTS), prose(3, 99)]
+    slurs, insults, clean = scores(spark, model, unseen)
     assert min(slurs, insults) > 0.5 > clean
 
 
 def test_labels_teach_a_new_language_and_copies_do_not_blame_their_other_words(spark):
     copied = "zyzzy zorbing zeugma " + abusive(999, SLURS)
-    rows = [(prose(n, 90), 0) for n in range(300)] + [(abusive(n, SLURS), 1) for n in range(300, 330)]
+    rows = [(prose(n, 90), 0) for n in range(300)]
+    rows += [(abusive(n, SLURS), 1) for n in range(300, 330)]
     rows += [(edited(copied, n, 1), 1) for n in range(40)]
     labels = [(n, toxic) for n, (_, toxic) in enumerate(rows)] + [(0, None), (None, 1), (300, 0)]
     model = fit_toxicity(
