@@ -59,9 +59,12 @@ def line_hashes(lines: pa.RecordBatch) -> np.ndarray:
     return mixed(mixed(doc_ids) + numbers)
 
 
-def frequency_classes(counts: np.ndarray) -> np.ndarray:
+def frequency_classes(counts: np.ndarray | int) -> np.ndarray:
     """Counts on a scale of two steps per doubling, from 0 to 63."""
-    return np.minimum(2 * np.log2(np.maximum(counts, 1), dtype=np.float32), 63).astype(np.uint8)
+    steps = np.maximum(np.atleast_1d(counts), 1, dtype=np.float32)
+    np.log2(steps, out=steps)
+    steps *= 2
+    return np.minimum(steps.astype(np.uint8), 63)
 
 
 def split_lines(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -100,7 +103,7 @@ def with_signatures(
     firsts = np.searchsorted(keys, line_keys)
     sizes = np.diff(firsts, append=len(keys))
     prefix_sizes = sizes + sizes * -threshold.numerator // threshold.denominator + 1
-    crowded_class = np.uint64(frequency_classes(np.array(crowd))) << _HASH_BITS
+    crowded_class = frequency_classes(crowd).astype(np.uint64) << _HASH_BITS
     rare = np.searchsorted(keys, line_keys | crowded_class) - firsts
 
     scrambled = mixed(keys << (64 - _WORD_BITS))

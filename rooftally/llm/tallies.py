@@ -1,7 +1,7 @@
 """Counts of hashed keys over a whole corpus, in a table whose size does not depend on the corpus.
 
 A key is counted in the slot that its top bits name, so a slot's count is an upper bound for each
-of its keys. The table can be broadcast where a vocabulary could not.
+of its keys, up to the largest 32-bit number. The table can be broadcast where a vocabulary cannot.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,7 +12,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-MAX_BITS = 26
+MAX_BITS = 25
 # The table is summed in this many strips, by as many tasks.
 _STRIPS = 256
 
@@ -36,10 +36,11 @@ def tally_hashes(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         total = sum(_inflated(strip.as_py()) for batch in batches for strip in batch["counts"])
-        yield pa.record_batch({"strip": [key[0].as_py()], "counts": [_deflated(total)]})
+        counts = _deflated(total.clip(max=np.iinfo(np.uint32).max))
+        yield pa.record_batch({"strip": [key[0].as_py()], "counts": [counts]})
 
     schema = "strip long, counts binary"
-    table = np.zeros((_STRIPS, (1 << bits) // _STRIPS), np.int64)
+    table = np.zeros((_STRIPS, (1 << bits) // _STRIPS), np.uint32)
     for row in rows.mapInArrow(count, schema).groupBy("strip").applyInArrow(add, schema).collect():
         table[row.strip] = _inflated(row.counts)
     return table.ravel()
