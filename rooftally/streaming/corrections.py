@@ -11,7 +11,7 @@ from rooftally.operators.joins import observations_for
 from rooftally.schemas import DATE, DOUBLE, INT, LONG, OBSERVATION_KEY, TEXT, TIMESTAMP
 from rooftally.sources.extracts import extract
 from rooftally.sources.versioned import KeyedTable, VersionedTable
-from rooftally.streaming.running import first_deliveries, for_each_batch, upserting
+from rooftally.streaming.running import for_each_batch, upserting
 from rooftally.workspace import checkpoint
 
 _DAY_MICROS = 24 * 60 * 60 * 10**6
@@ -35,7 +35,8 @@ ALERTS = schemas.schema(
 def track_current_values(corrections: DataFrame, folder: str) -> DataStreamWriter:
     """Keep each corrected estimate's last issued value, and how often it has been revised."""
     current = (
-        first_deliveries(corrections.select(*OBSERVATION_KEY, *ISSUE_ORDER, "estimate", "moe"))
+        corrections.select(*OBSERVATION_KEY, *ISSUE_ORDER, "estimate", "moe")
+        .dropDuplicates()
         .groupBy("geoid", "variable", "acs_year")
         .agg(
             F.max(F.struct(*ISSUE_ORDER, "estimate", "moe")).alias("latest"),
@@ -70,7 +71,7 @@ def count_activity(corrections: DataFrame, folder: str) -> DataStreamWriter:
         (is_correction & (received - issued > _DAY_MICROS)).alias("is_late"),
     )
     counts = (
-        first_deliveries(events)
+        events.dropDuplicates()
         .groupBy(*_DAILY.names)
         .agg(
             F.count("correction_id").alias("corrections"),
