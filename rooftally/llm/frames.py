@@ -13,6 +13,7 @@ from rooftally.workspace import checkpoint, new_folder, scratch_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,6 +68,7 @@ def wrapped(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and the UTF-8 bytes of ``text``, a null text being empty."""
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_bytes(F.col("text")).alias("text"))
 
 
@@ -80,6 +82,16 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless told otherwise, have the session hand rows to Python a few megabytes at a time.
+
+    By default a batch of texts may take 64 MB, which each task then holds several times over
+    outside the heap. This changes no result.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
     """Enough partitions to keep each at ``per_task``, and no fewer than the session's usual."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-amount // per_task))

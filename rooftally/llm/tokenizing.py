@@ -5,6 +5,7 @@ texts are cut there, known stretches are looked up with NumPy, and only new ones
 """
 
 import os
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -58,14 +59,14 @@ class Encoder:
     def __init__(self, definition: str, slot_bits: int = _SLOT_BITS, pool_ids: int = _POOL_IDS):
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._plain, self._separating = _load(definition), _load(definition)
+        self._definition, self._separating = definition, _load(definition)
         self._separating.add_special_tokens([_SEPARATOR])
         self._shift = 64 - slot_bits
         # Per slot: the hash, then the stretch's start in the pool and its number of ids.
         self._slots = np.zeros((1 << slot_bits, 2), np.uint64)
         self._pool, self._used = np.zeros(pool_ids, ID_TYPE), 0
         self._splits = True
-        whole, _ = self._encode_each([_PROBE])
+        whole, _ = _encode(self._separating, [_PROBE])
         self._splits = np.array_equal(self.encode(pa.array([_PROBE]))[0], whole)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -130,6 +131,10 @@ class Encoder:
         """The ids of the texts, straight from the library, and how many each has."""
         return _encode(self._plain, texts)
 
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        return _load(self._definition)
+
 
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)

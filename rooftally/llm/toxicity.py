@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import list_values, offsets_of, owners_of, ranges, run_starts
-from rooftally.llm.frames import Store, identified, scratch_tables, text_bytes
+from rooftally.llm.frames import Store, identified, limit_batches, scratch_tables, text_bytes
 from rooftally.llm.label_model import LabelModel, fit_label_model, logistic
 from rooftally.llm.toxicity_voters import STEM_LETTERS, Vocabulary, Voters
 from rooftally.llm.words import gram_hashes, in_portions, portions, split_words
@@ -73,6 +73,7 @@ def fit_toxicity(
     one count once (see ``identified``), though ``score`` scores any row. A null text is empty. With
     no rows or no labels, the seed lexicons decide. Other columns are not read.
     """
+    limit_batches(docs.sparkSession)
     texts = identified(docs.select("doc_id", "text"))
     texts = texts.select(F.col("doc_id").cast("long"), _valid_bytes(F.col("text")).alias("text"))
     if labels is None:

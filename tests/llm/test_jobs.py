@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from rooftally.crosscheck import statement
 from rooftally.llm import jobs
+from rooftally.llm.frames import limit_batches
 from rooftally.llm.tokenizing import tokenizer_file
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import by_id, words_of
@@ -87,3 +88,13 @@ def test_neighbours_of_every_twentieth_embedding(spark, large_data):
     }
     found = jobs.embedding_neighbours(spark, large_data).select("query_id", "vec_id").collect()
     assert len(found) == len(nearest) and len(nearest & set(found)) > 0.97 * len(nearest)
+
+
+def test_batches_are_limited_unless_the_user_chose_a_size(spark, configure):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    limit_batches(spark)
+    assert spark.conf.get(setting) == str(4 << 20)
+    configure({setting: "32m"})
+    limit_batches(spark)
+    assert spark.conf.get(setting) == "32m"
