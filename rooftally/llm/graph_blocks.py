@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from rooftally.llm.arrays import list_values, owners_of, places_in_runs, raw_bytes, run_starts
+from rooftally.llm.arrays import list_values, owners_of, places_in_runs, raw_bytes
 from rooftally.operators.blocks import as_lists
 
 # An owner is a node or a query; its links are its best nodes so far, best first.

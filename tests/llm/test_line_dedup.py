@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from rooftally.llm.line_dedup import dedupe_lines, drop_repeated_lines
-from tests.llm.corpus import ODD_ROWS, by_id, documents, edited, prose, texts_by_id, words_of
+from tests.llm.corpus import ODD_ROWS, by_id, documents, edited, texts_by_id, words_of
 
 
 def plain_removals(texts, threshold):
