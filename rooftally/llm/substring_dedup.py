@@ -10,8 +10,9 @@ again while they arrive. And the windows of a very frequent minimiser travel one
 bucket that its own hash names.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import (
+    as_binary,
     gathered,
     list_values,
     mixed,
@@ -44,6 +46,8 @@ _SENT_BYTES = 16 << 20
 _STRETCH = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int32(), "windows": pa.int32(), "words": pa.binary()}
 )
+# What a parcel says about each stretch besides its words, of which it has ``bytes``.
+_LABEL = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("windows", "u1"), ("bytes", "<i4")])
 _RESULT_SCHEMA = (
     "doc_id long, n_words long, n_removed long, "
     "removed_spans array<struct<start: long, stop: long>>, text binary"
@@ -151,7 +155,7 @@ def repeated_spans(
 
     def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct = pa.RecordBatch.from_pylist([], _STRETCH)
-        for arrived in gathered(_opened(parcels), _SENT_BYTES):
+        for arrived in gathered(map(_opened, parcels), _SENT_BYTES):
             stretches = _without_copies(pa.concat_batches([distinct, arrived]))
             known = stretches.filter(pc.is_null(stretches["words"]))
             distinct = stretches.drop_null()
@@ -161,7 +165,7 @@ def repeated_spans(
         yield _merged_spans(doc_ids, starts, starts + window_words)
 
     return (
-        texts.mapInArrow(send, "bucket long, parcel binary")
+        texts.mapInArrow(send, "bucket long, labels binary, words binary")
         .repartition(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(count, "doc_id long, start long, stop long")
@@ -202,23 +206,45 @@ def _without_copies(stretches: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _parcels(stretches: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    """One compressed parcel per bucket. Known repeats go by document, to be merged there."""
+    """One compressed parcel per bucket. Known repeats go by document, to be merged there.
+
+    A large corpus has so many buckets that a parcel holds a string or two, so it has no header.
+    """
     by_document = mixed(np.asarray(stretches["doc_id"]).view(np.uint64))
     keys = np.where(pc.is_null(stretches["words"]), by_document, stretches["key"])
     bucket = (keys % np.uint64(buckets)).view(np.int64)
     order = np.argsort(bucket, kind="stable")
     stretches, bucket = stretches.drop_columns("key").take(order), bucket[order]
     cuts = np.append(np.flatnonzero(run_starts(bucket)), len(bucket))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(stretches[a:b].serialize()) for a, b in zip(cuts, cuts[1:])]
-    return pa.record_batch({"bucket": bucket[cuts[:-1]], "parcel": pa.array(parcels, pa.binary())})
+    data, offsets = raw_bytes(stretches["words"])
+    labels = np.empty(len(stretches), _LABEL)
+    labels["bytes"] = np.diff(offsets)
+    for name in ("doc_id", "start", "windows"):
+        labels[name] = stretches[name]
+    return pa.record_batch(
+        {
+            "bucket": bucket[cuts[:-1]],
+            "labels": _compressed(labels.view(np.uint8), cuts * _LABEL.itemsize),
+            "words": _compressed(data, offsets[cuts]),
+        }
+    )
 
 
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _opened(parcels: pa.RecordBatch) -> pa.RecordBatch:
+    """The stretches in ``parcels``."""
     decompress = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
-        for parcel in batch["parcel"]:
-            yield pa.ipc.read_record_batch(decompress(parcel.as_py()), _STRETCH)
+    labels, data = (
+        np.frombuffer(b"".join(map(decompress, parcels[name].to_pylist())), kind)
+        for name, kind in (("labels", _LABEL), ("words", np.uint8))
+    )
+    words = pc.if_else(labels["bytes"] == 0, None, as_binary(data, offsets_of(labels["bytes"])))
+    places = [labels[name].copy() for name in ("doc_id", "start", "windows")]
+    return pa.record_batch([*places, words], _STRETCH)
+
+
+def _compressed(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(data[a:b]) for a, b in pairwise(cuts.tolist())], pa.binary())
 
 
 def _substrings(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
