@@ -12,6 +12,7 @@ from rooftally.workspace import checkpoint, new_folder, scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+# Has Spark drop an action's shuffle files when it ends, not at some later collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
@@ -23,10 +24,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
-    with _shuffles_freed(rows.sparkSession):
+    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return checkpoint(rows.select("*"))
 
 
+def settled_by(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Like ``settled``, but partitioned by ``key``: joins on it then move only their other side."""
+    # The checkpoint of an adaptive plan does not record how it is partitioned.
+    with _setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return settled(rows.repartition(partitions, key).sortWithinPartitions(key))
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``settled``, but as a Parquet table: smaller, read by column, and of known size.
 
@@ -118,17 +126,16 @@ def with_sum_before(
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    with _shuffles_freed(rows.sparkSession):
+    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)

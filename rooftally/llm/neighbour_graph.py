@@ -6,7 +6,8 @@ query walks that graph greedily: it visits all nodes that are new among its best
 
 Nodes are dealt into blocks of bounded size by hash, and a vector is sent once to each block that
 needs it. Equal vectors are one node, and a popular node keeps only its best incoming links, so no
-neighbourhood grows with the data. Every pass ends in the shared folder.
+neighbourhood grows with the data. Every pass ends in the shared folder. The finished graph stays
+there, partitioned by block: a search moves only the queries that are still walking.
 """
 
 from collections.abc import Iterator
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from rooftally.llm.arrays import as_binary
-from rooftally.llm.frames import identified, scratch_tables, settled, stored
+from rooftally.llm.frames import identified, scratch_tables, settled, settled_by, stored
 from rooftally.llm.graph_blocks import LINKS_SCHEMA, Block, accept_offers
 from rooftally.operators.blocks import as_matrix
-from rooftally.operators.joins import broadcast_if_few
+from rooftally.operators.joins import BROADCAST_ROWS
 
 DEGREE = 32
 BEAM = 256
@@ -33,6 +34,7 @@ _SETTLED_SHARE = 0.25
 _FIRST_GROUPS, _GROUP_NODES = 2, 256
 # Bounds on the bytes of vectors in a block, and on what one group of a task holds otherwise.
 _BLOCK_BYTES = 8 << 20
+_BLOCKS_PER_TASK = 8
 _VISITS_PER_GROUP = 40_000
 _LINKS_PER_GROUP = 20_000
 _RANDOM_STARTS = 8
@@ -96,10 +98,13 @@ class NeighbourGraph:
         with scratch_tables(queries.sparkSession, "walks") as store:
             walks = store(walks)
             groups = _groups(walks, walks.count() * beam, _LINKS_PER_GROUP)
+            has_ended = F.size("fresh") == 0
+            ended = walks.where(has_ended)
             while (offers := self._visit(walks, beam)) is not None:
-                walks = store(_accepted(walks, offers, beam, groups))
+                walks = store(_accepted(walks.where(~has_ended), offers, beam, groups))
+                ended = ended.union(walks.where(has_ended))
             best = F.slice("links", 1, max(beam // 4, _RESCORED * (self.k + 1)))
-            reached = walks.select(F.col("owner").alias("query_id"), F.explode(best).alias("node"))
+            reached = ended.select(F.col("owner").alias("query_id"), F.explode(best).alias("node"))
             return stored(self._rescored(reached, queries), "neighbours")
 
     def _rescored(self, reached: DataFrame, queries: DataFrame) -> DataFrame:
@@ -116,26 +121,23 @@ class NeighbourGraph:
         visits = walks.select("owner", "code", _floor(beam), F.explode("fresh").alias("node"))
         visits = visits.withColumn("block", _group_of("node", self.n_blocks))
         shares = F.ceil(F.count("*") / _VISITS_PER_GROUP)
-        loads = visits.groupBy("block").agg(shares.alias("shares"))
+        loads = settled(visits.groupBy("block").agg(shares.alias("shares")))
         most = loads.agg(F.max("shares")).first()[0]
         if most is None:
             return None
-        blocks, keys = self.blocks, ["block"]
-        if most > 1:
-            # Where most walks pass through a few nodes, their blocks are copied to share the load.
-            loads, keys = broadcast_if_few(settled(loads)), ["block", "share"]
-            share = F.pmod(F.xxhash64("owner", "block"), "shares")
-            visits = visits.join(loads, "block").withColumn("share", share)
-            every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-            blocks = blocks.join(loads, "block").withColumn("share", every_share)
-
-        def expand(block: pa.Table, visiting: pa.Table) -> pa.Table:
-            if len(block) and len(visiting):
-                return Block.from_bytes(block["data"][0].as_py()).expand(visiting, beam)
-            return pa.table({})
-
-        pairs = blocks.groupBy(*keys).cogroup(visits.groupBy(*keys))
-        return pairs.applyInArrow(expand, LINKS_SCHEMA)
+        loads = F.broadcast(loads) if self.n_blocks <= BROADCAST_ROWS else loads
+        blocks = self.blocks.join(loads, "block")
+        if most == 1:
+            return _expanded(blocks, visits, ["block"], beam)
+
+        # Where most walks pass through a few nodes, their blocks are copied to share the load.
+        share = F.pmod(F.xxhash64("owner", "block"), "shares")
+        visits = visits.join(loads, "block").withColumn("share", share)
+        further_shares = F.explode(F.sequence(F.lit(1), F.col("shares") - 1))
+        copies = blocks.where("shares > 1").withColumn("share", further_shares)
+        return _expanded(blocks, visits.where("share = 0"), ["block"], beam).union(
+            _expanded(copies, visits.where("share > 0"), ["block", "share"], beam)
+        )
 
 
 def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -220,7 +222,8 @@ def _descend(unlinked: DataFrame, count: int, degree: int, n_blocks: int) -> Dat
             fresh, links = graph.agg(F.sum(F.size("fresh")), F.sum(F.size("links"))).first()
             blocks = _neighbourhood_blocks(graph, degree, n_blocks)
             if not fresh or fresh < _SETTLED_SHARE * links:
-                return settled(blocks.applyInArrow(freeze, "block long, data binary"))
+                frozen = blocks.applyInArrow(freeze, "block long, data binary")
+                return settled_by(frozen, "block", _groups(frozen, n_blocks, _BLOCKS_PER_TASK))
             offers = blocks.applyInArrow(introduce, LINKS_SCHEMA)
 
 
@@ -265,6 +268,17 @@ def _neighbourhood_blocks(graph: DataFrame, degree: int, n_blocks: int) -> Panda
     return neighbourhoods.groupBy("block").cogroup(vectors.groupBy("block"))
 
 
+def _expanded(blocks: DataFrame, visits: DataFrame, keys: list[str], beam: int) -> DataFrame:
+    """The offers that each of the ``blocks`` makes to the ``visits`` with the same ``keys``."""
+
+    def expand(block: pa.Table, visiting: pa.Table) -> pa.Table:
+        if len(block) and len(visiting):
+            return Block.from_bytes(block["data"][0].as_py()).expand(visiting, beam)
+        return pa.table({})
+
+    return blocks.groupBy(*keys).cogroup(visits.groupBy(*keys)).applyInArrow(expand, LINKS_SCHEMA)
+
+
 def _accepted(current: DataFrame, offers: DataFrame, limit: int, groups: int) -> DataFrame:
     """``current`` with each owner's best ``limit`` links, of those it had and those on offer."""
     held, offered = (

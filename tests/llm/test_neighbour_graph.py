@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rooftally.llm import neighbour_graph
 from rooftally.llm.neighbour_graph import NeighbourGraph, nearest_neighbours, usable_vectors
@@ -37,6 +38,27 @@ def test_clusters_of_uneven_length_with_busy_blocks(spark, monkeypatch):
     assert len(rows) == 1500 and recall_against_brute_force(rows, matrix, 10) >= 0.95
 
 
+def shuffled_columns(plan):
+    names = set(plan.schema().fieldNames()) if plan.nodeName() == "Exchange" else set()
+    children = plan.children()
+    return names.union(*(shuffled_columns(children.apply(n)) for n in range(children.size())))
+
+
+def test_a_search_moves_the_queries_and_not_the_graph(spark, monkeypatch):
+    matrix = np.random.default_rng(2).normal(size=(200, 8))
+    vectors = embeddings(spark, enumerate(matrix.tolist()))
+    graph, moved, write = NeighbourGraph.build(vectors, 5), set(), DataFrameWriter.parquet
+
+    def recorded(writer, folder):
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        moved.update(shuffled_columns(plan.initialPlan()))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    assert graph.search(vectors.where("vec_id % 20 = 0")).count() == 50
+    assert "code" in moved and "data" not in moved
+
+
 def test_the_reported_recall_is_the_true_one(spark):
     matrix = np.random.default_rng(1).normal(size=(2000, 64))
     vectors = embeddings(spark, enumerate(matrix.tolist()))
