@@ -94,6 +94,30 @@ def list_values(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return np.asarray(column.flatten()), np.asarray(column.value_lengths().fill_null(0))
 
 
+def padded_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A row for each list, cut off or filled up with zeros at ``width``."""
+    values, lengths = list_values(lists)
+    if (lengths == width).all():
+        return values.reshape(len(lengths), width)
+    matrix = np.zeros((len(lengths), width), values.dtype)
+    kept = np.minimum(lengths, width)
+    matrix[np.arange(width) < kept[:, None]] = values[ranges(offsets_of(lengths)[:-1], kept)]
+    return matrix
+
+
+def numbered(column: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values of a column without nulls, and each row's place among them."""
+    coded = flat(column).dictionary_encode()
+    return coded.dictionary, np.asarray(coded.indices)
+
+
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``numbered`` for the rows of a matrix."""
+    count, width = matrix.shape
+    rows, places = numbered(as_binary(matrix.ravel(), np.arange(count + 1) * width))
+    return raw_bytes(rows)[0].view(matrix.dtype).reshape(len(rows), width), places
+
+
 def gathered(parts: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Consecutive batches joined into ones of about ``min_bytes``."""
     waiting, size = [], 0

@@ -7,12 +7,15 @@ The folder holds ``documents.parquet``, and for some jobs ``labels.parquet`` or
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.llm.divergence import audit_sources
+from rooftally.llm.exact_search import PivotIndex, integer_vectors
 from rooftally.llm.frames import read_table
 from rooftally.llm.line_dedup import dedupe_lines
 from rooftally.llm.mixing import plan_mix
 from rooftally.llm.neighbour_graph import nearest_neighbours, usable_vectors
 from rooftally.llm.packing import cut_pieces, lanes_for, pack_pieces
 from rooftally.llm.simhash import near_duplicate_groups
+from rooftally.llm.spelling import group_variants, letter_runs
 from rooftally.llm.substring_dedup import remove_repeated_passages
 from rooftally.llm.token_store import TokenStore
 from rooftally.llm.tokenizing import tokenizer_file
@@ -29,6 +32,9 @@ WINDOW_WORDS = 20
 TOXIC_FROM = 0.5
 FOLDS = 5
 NEIGHBOURS, QUERY_EVERY = 20, 20
+EXACT_NEIGHBOURS, EXACT_QUERY_EVERY, INTEGER_SCALE = 5, 50, 256
+SPELLING = {"min_length": 6, "min_count": 5, "dominance": 5}
+AUDIT = {"min_documents": 30, "smoothing": 5, "top_terms": 50}
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +94,24 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, queries, NEIGHBOURS)
 
 
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, in whole 256ths, the five others of largest inner product."""
+    vectors = integer_vectors(read_table(spark, data_dir, "embeddings"), INTEGER_SCALE)
+    queries = vectors.where(F.col("vec_id") % EXACT_QUERY_EVERY == 0)
+    return PivotIndex.build(vectors, EXACT_NEIGHBOURS).search(queries)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the corpus with the far more frequent spelling that is one edit away, if any."""
+    runs = letter_runs(read_table(spark, data_dir, "documents"), SPELLING["min_length"])
+    return group_variants(runs, **SPELLING)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance to the others of its language, and the terms that it overuses most."""
+    return audit_sources(read_table(spark, data_dir, "documents"), **AUDIT)
+
+
 def trained_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of ``docs`` that has seen the folder's labels, but for the held-out fifth."""
     labels = read_table(docs.sparkSession, data_dir, "labels")

@@ -4,20 +4,23 @@ A word is a run of characters other than ASCII white space, which is also what `
 takes it to be.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from rooftally.llm.arrays import chunks, mixed, raw_bytes
+from rooftally.llm.arrays import as_binary, chunks, mixed, raw_bytes
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Text is worked on in portions of this size, so that arrays stay small and in the cache.
 PORTION_BYTES = 1 << 20
 _ROW_BYTES = 64
 _VECTORISED_BYTES = 32
+_LOOK_AHEAD_BYTES = 1 << 12
+
+ByteTest = Callable[[np.ndarray], np.ndarray]
 
 
 class Words(NamedTuple):
@@ -32,6 +35,10 @@ class Words(NamedTuple):
         """A 64-bit hash of each word."""
         return span_hashes(self.data, self.starts, self.ends)
 
+    def as_array(self) -> pa.Array:
+        """The words as a binary column."""
+        return spans(self.data, self.starts, self.ends)
+
 
 def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of whole texts: ``limit`` bytes and ``limit / 64`` rows at most, or one text."""
@@ -48,10 +55,25 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | (data - np.uint8(0x09) < 5)
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
+def pieces_of(
+    text: bytes | pa.Buffer, is_between: ByteTest = is_space, limit: int = PORTION_BYTES
+) -> Iterator[bytes]:
+    """A text in one piece or more, each cut at the first end of a word after ``limit`` bytes."""
+    data, start, stop = np.frombuffer(text, np.uint8), 0, limit
+    while stop < len(data):
+        gaps = np.flatnonzero(is_between(data[stop : stop + _LOOK_AHEAD_BYTES]))
+        if len(gaps):
+            yield data[start : stop + gaps[0]].tobytes()
+            start, stop = stop + gaps[0], stop + gaps[0] + limit
+        else:
+            stop += _LOOK_AHEAD_BYTES
+    yield data[start:].tobytes()
+
+
+def split_words(texts: pa.Array | pa.ChunkedArray, is_between: ByteTest = is_space) -> Words:
     """Locate the words of string or binary ``texts``. A null text has none."""
     data, offsets = raw_bytes(texts)
-    inside = ~is_space(data)
+    inside = ~is_between(data)
     continued = np.zeros(len(data) + 1, bool)
     continued[1:-1] = inside[1:] & inside[:-1]
     continued[offsets] = False
@@ -60,6 +82,12 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
+def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Spans of ``data``, in order and without overlap, as a binary column."""
+    cuts = np.append(np.column_stack([starts, ends]), len(data))
+    return as_binary(data, cuts).take(np.arange(0, 2 * len(starts), 2))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of ``data``, taken eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -29,7 +29,16 @@ def ids_by_document(data_dir, vocabulary, end_id):
     }
 
 
-@pytest.mark.parametrize("job", [jobs.line_dedup, jobs.substring_dedup])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.line_dedup,
+        jobs.substring_dedup,
+        jobs.spelling_variants,
+        jobs.exact_neighbours,
+        jobs.source_divergence,
+    ],
+)
 def test_job_matches_its_sql(spark, medium_data, job):
     assert_matches_sql(job(spark, medium_data), statement(job.__name__), medium_data)
 
