@@ -1,5 +1,7 @@
 """The few file operations Spark has no DataFrame call for, on any store that Hadoop reaches."""
 
+import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -38,6 +40,22 @@ def create_marker(spark: SparkSession, path: str) -> None:
     store.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which gets its name only when it is complete."""
+    store, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(store.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if exists(spark, path) or not store.rename(draft, locate(spark, path)[1]):
+        raise FileExistsError(f"Another writer has created {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    store, location = locate(spark, path)
+    with closing(store.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

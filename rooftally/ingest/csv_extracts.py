@@ -17,7 +17,8 @@ from rooftally.operators.blocks import spread_by
 from rooftally.operators.columns import compute_once
 from rooftally.operators.dedup import greatest_per_key
 from rooftally.schemas import INT, LONG, OBSERVATION_KEY, TEXT, TIMESTAMP
-from rooftally.sources.versioned import KeyedTable, VersionedTable
+from rooftally.sources.keyed import KeyedTable
+from rooftally.sources.versioned import VersionedTable
 
 # The headers of an extract and the columns they fill.
 HEADERS = {

@@ -11,12 +11,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftally import files, schemas
-from rooftally.operators.joins import broadcast_if_small, join_null_safe, split_by_keys
-from rooftally.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +37,7 @@ class VersionedTable:
 
     def read_version(self, version: int) -> DataFrame:
         """The rows of one whole version, even if others have replaced it since."""
-        return self.read_folders([self._folder(version)])
+        return self.read_folders([self.folder(version)])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's contents."""
@@ -56,14 +53,14 @@ class VersionedTable:
         taken = [version_of(name) for name in names if name.startswith(f"{VERSION}=")]
         version = max(taken, default=0) + 1
         writer = rows.to(self.schema).write.partitionBy(*self.partition_by)
-        writer.parquet(self._folder(version))
+        writer.parquet(self.folder(version))
         return version
 
     def commit(self, version: int, whole: bool = True) -> None:
         """Show a staged version to readers, in place of the earlier ones or beside them."""
         kind = _WHOLE if whole else _ADDITION
         files.create_marker(self.spark, f"{self.path}/_commits/{version:010d}.{kind}")
-        logger.info("Committed %s", self._folder(version))
+        logger.info("Committed %s", self.folder(version))
 
     def folders(self) -> list[str]:
         """The version folders that make up the table now, oldest first. Others can be expired."""
@@ -71,9 +68,9 @@ class VersionedTable:
         for marker in files.list_names(self.spark, f"{self.path}/_commits"):
             number, _, kind = marker.partition(".")
             if kind == _WHOLE:
-                current = [self._folder(int(number))]
+                current = [self.folder(int(number))]
             elif kind == _ADDITION:
-                current.append(self._folder(int(number)))
+                current.append(self.folder(int(number)))
         return current
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
@@ -83,76 +80,11 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
+        """Where a version's files lie."""
         return f"{self.path}/{VERSION}={version}"
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, to which an upsert adds only the rows that are new or changed.
-
-    Of two rows with one key, that with the greater ``precedence`` stands, or else the later one.
-    This is settled when writing, and the rows that lose are listed beside the new version. So a
-    reader only has to skip those, and its filters still reach the files. When ``max_versions``
-    have piled up they are compacted into one; with None, stored rows are never rewritten.
-    """
-
-    versions: VersionedTable
-    key: Sequence[str]
-    precedence: Sequence[str] = ()
-    max_versions: int | None = 16
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current().to(self.versions.schema)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or update ``rows``, which must hold each key once. Doing so again adds nothing."""
-        if self.versions.folders():
-            self.apply(self.changes(checkpoint(rows)))
-        else:
-            self.versions.append(self._gathered(rows))
-
-    def changes(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` that would alter the table, each with the ``version`` it supersedes.
-
-        Reads ``rows`` several times. The table is scanned once, and only matching rows move.
-        """
-        rows = rows.to(self.versions.schema)
-        matching, _ = split_by_keys(self._current(), rows, self.key)
-        held = matching.select(*self.key, F.struct(*rows.columns).alias("_held"), VERSION)
-        differs = ~F.struct(*rows.columns).eqNullSafe(F.col("_held"))
-        rank, held_rank = (
-            F.struct(F.lit(0), *(F.col(f"{prefix}{name}") for name in self.precedence))
-            for prefix in ("", "_held.")
-        )
-        compared = join_null_safe(rows, held, self.key, "left")
-        return checkpoint(compared.where(differs & (rank >= held_rank)).drop("_held"))
-
-    def apply(self, changes: DataFrame) -> None:
-        """Store the result of ``changes`` as a new version, unless it is empty."""
-        if changes.isEmpty():
-            return
-        version = self.versions.stage(self._gathered(changes))
-        superseded = changes.select(*self.key, VERSION).dropna(subset=[VERSION])
-        superseded.write.parquet(f"{self.versions.path}/superseded/{version}")
-        self.versions.commit(version, whole=False)
-        if self.max_versions and len(self.versions.folders()) >= self.max_versions:
-            self.versions.replace(self._gathered(self.read()))
-
-    def _current(self) -> DataFrame:
-        folders = self.versions.folders()
-        rows, identity = self.versions.read_folders(folders), [*self.key, VERSION]
-        if len(folders) < 2:
-            return rows
-        lists = [f"{self.versions.path}/superseded/{version_of(folder)}" for folder in folders[1:]]
-        superseded = self.versions.spark.read.schema(rows.select(identity).schema).parquet(*lists)
-        return join_null_safe(rows, broadcast_if_small(superseded), identity, "left_anti")
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        return gather_by(rows, self.versions.partition_by)
-
-
 def version_of(folder: str) -> int:
     """The number of the version that lies in ``folder``."""
     return int(folder.rpartition("=")[2])

@@ -10,7 +10,8 @@ from rooftally.ingest.corrections import ISSUE_ORDER
 from rooftally.operators.joins import observations_for
 from rooftally.schemas import DATE, DOUBLE, INT, LONG, OBSERVATION_KEY, TEXT, TIMESTAMP
 from rooftally.sources.extracts import extract
-from rooftally.sources.versioned import KeyedTable, VersionedTable
+from rooftally.sources.keyed import KeyedTable
+from rooftally.sources.versioned import VersionedTable
 from rooftally.streaming.running import for_each_batch, upserting
 from rooftally.workspace import checkpoint
 
@@ -49,7 +50,7 @@ def track_current_values(corrections: DataFrame, folder: str) -> DataStreamWrite
 
 def current_value_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The values that ``track_current_values`` keeps."""
-    versions = VersionedTable(spark, f"{folder}/current_values", CURRENT_VALUES)
+    versions = VersionedTable(spark, f"{folder}/current_values", CURRENT_VALUES, ["acs_year"])
     return KeyedTable(versions, OBSERVATION_KEY)
 
 

@@ -16,8 +16,9 @@ from rooftally.plans.merge import merge_history
 from rooftally.plans.publish import PublishedTables
 from rooftally.schemas import BOOLEAN, DOUBLE, INT, LONG, OBSERVATION_KEY, TEXT, TEXTS
 from rooftally.sources.extracts import extract
+from rooftally.sources.keyed import KeyedTable
 from rooftally.sources.tables import Tables
-from rooftally.sources.versioned import KeyedTable, VersionedTable
+from rooftally.sources.versioned import VersionedTable
 from rooftally.streaming.running import for_each_batch
 from rooftally.workspace import checkpoint
 
@@ -86,7 +87,8 @@ def append_tract_values(
 ) -> DataStreamWriter:
     """Append each tract map value once, unless ``history`` already holds that very row.
 
-    History is read for a batch's periods only, and just the rows with its keys are shuffled.
+    History and the rows appended so far are read for a batch's periods only, and just the rows with
+    its keys are shuffled.
     """
     names = {"geography": "tract", "measure_1": "value"}
     known, values = (
@@ -117,14 +119,15 @@ def track_readiness(observations: DataFrame, folder: str) -> DataStreamWriter:
     shuffle, which a stateful de-duplication would not do, and the arrivals are kept in a table.
     """
     spark, county = observations.sparkSession, _COUNTY_RELEASE.names
-    arrivals = KeyedTable(VersionedTable(spark, f"{folder}/arrivals", _ARRIVALS), _ARRIVALS.names)
+    versions = VersionedTable(spark, f"{folder}/arrivals", _ARRIVALS, ["acs_year"])
+    arrivals = KeyedTable(versions, _ARRIVALS.names)
 
     def update(batch: DataFrame) -> None:
         arrived = checkpoint(batch.distinct())
         arrivals.upsert(arrived)
         missing = F.array_except(F.lit(REQUIRED_TABLES), F.collect_set("table_id"))
         status = (
-            split_by_keys(arrivals.read(), arrived, county)[0]
+            arrivals.look_up(arrived, county)
             .groupBy(*county)
             .agg(missing.alias("missing_tables"), F.count("tract").alias("tracts"))
             .withColumn("ready", (F.size("missing_tables") == 0) & (F.col("tracts") > 0))
@@ -142,12 +145,13 @@ def track_readiness(observations: DataFrame, folder: str) -> DataStreamWriter:
 
 def readiness_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The statuses that ``track_readiness`` keeps."""
-    versions = VersionedTable(spark, f"{folder}/readiness", READINESS)
+    versions = VersionedTable(spark, f"{folder}/readiness", READINESS, ["acs_year"])
     return KeyedTable(versions, _COUNTY_RELEASE.names)
 
 
 def _tract_value_table(spark: SparkSession, folder: str) -> KeyedTable:
-    versions = VersionedTable(spark, f"{folder}/tract_values", TRACT_VALUES, ["indicator"])
+    divisions = ["indicator", "period"]
+    versions = VersionedTable(spark, f"{folder}/tract_values", TRACT_VALUES, divisions)
     return KeyedTable(versions, TRACT_VALUES.names, max_versions=None)
 
 

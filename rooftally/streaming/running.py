@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rooftally import files
-from rooftally.sources.versioned import KeyedTable
+from rooftally.sources.keyed import KeyedTable
 
 # A backlog is worked off in batches of this size, so that a crash repeats little.
 BATCH_BYTES = 64 * 2**30

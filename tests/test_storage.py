@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rooftally import schemas
+from rooftally import files, schemas
+from rooftally.sources.keyed import KeyedTable
 from rooftally.sources.tables import Tables, read_observations
-from rooftally.sources.versioned import KeyedTable, VersionedTable
+from rooftally.sources.versioned import VersionedTable
 from rooftally.workspace import checkpoint, new_folder, shared_folder
 from tests.builders import bag, in_order, snapshot
 
@@ -44,7 +45,16 @@ def test_failed_and_uncommitted_writes_stay_invisible(spark, table):
     assert sorted(in_order(table.read())) == [("01", 1), ("04", 4)]
 
 
-def test_upserts_survive_compaction(spark, table):
+def test_a_text_file_is_written_once(spark, tmp_path):
+    path = str(tmp_path / "notes" / "area.json")
+    files.write_text(spark, path, "Zélal")
+    with pytest.raises(FileExistsError):
+        files.write_text(spark, path, "other")
+    assert files.read_text(spark, path) == "Zélal"
+
+
+def test_upserts_survive_compaction(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
     keyed = KeyedTable(table, ["code"], max_versions=3)
     for code, value in [("a", 9), ("b", 1), ("a", 2), ("b", None), (None, 5), (None, 4)]:
         keyed.upsert(one_row(spark, code, value))
