@@ -21,8 +21,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``."""
     parser = _parser()
     options = parser.parse_args(argv)
-    if getattr(options, "place", None) and not options.county:
-        parser.error("--place needs --county")
+    for name in ("place", "widen"):
+        if getattr(options, name, None) and not options.county:
+            parser.error(f"--{name} needs --county")
     for name in ("sheets", "stepwise"):
         if getattr(options, name, None) and not options.live:
             parser.error(f"--{name} needs --live")
@@ -55,6 +56,9 @@ def _parser() -> argparse.ArgumentParser:
         )
         update.add_argument("--county", help="five-digit state and county code; default: all")
         update.add_argument("--place", action="append", help="start of a place name; repeatable")
+        update.add_argument(
+            "--widen", action="store_true", help="add the places to those that the tables cover"
+        )
         update.add_argument(
             "--anchored-names", action="store_true", help="shorten names only at their end"
         )
@@ -71,6 +75,10 @@ def _parser() -> argparse.ArgumentParser:
     unite.set_defaults(action=_consolidate)
     unite.add_argument("--data", required=True, help="folder with the input tables")
     unite.add_argument("--tables", required=True, help="folder with the published tables")
+    unite.add_argument("--live", action="store_true", help="publish instead of previewing")
+    unite.add_argument(
+        "--show", nargs="+", choices=BY_NAME, metavar="INDICATOR", help="tables to look at"
+    )
 
     export = commands.add_parser("export", help="write the published tables as ordered CSV")
     export.set_defaults(action=_export)
@@ -89,13 +97,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def _update(options: argparse.Namespace) -> None:
     spark = build_session()
-    county = options.county
+    target = PublishedTables(spark, options.tables)
     run = Refresher(
         Tables(spark, options.data),
-        PublishedTables(spark, options.tables),
+        target,
         [spec for name, spec in BY_NAME.items() if name in (options.only or BY_NAME)],
-        Area(county[:2], county[2:], options.place or ()) if county else None,
+        _area(options, target),
         options.anchored_names,
+        widen=options.widen,
     )
     preview = not options.live
     if options.command == "refresh":
@@ -112,6 +121,14 @@ def _update(options: argparse.Namespace) -> None:
             outcome.table(BY_NAME[name]).show(truncate=False)
 
 
+def _area(options: argparse.Namespace, target: PublishedTables) -> Area | None:
+    if not options.county:
+        return None
+    held = target.area() if options.widen else None
+    places = [*(held.place_prefixes if held else ()), *(options.place or ())]
+    return Area(options.county[:2], options.county[2:], places)
+
+
 def _refresh_dashboards(options: argparse.Namespace) -> None:
     source = Tables(build_session(), options.data)
     target = DashboardTables(source.spark, options.tables)
@@ -122,8 +139,12 @@ def _refresh_dashboards(options: argparse.Namespace) -> None:
 
 
 def _consolidate(options: argparse.Namespace) -> None:
-    spark = build_session()
-    consolidate(Tables(spark, options.data), PublishedTables(spark, options.tables))
+    source = Tables(build_session(), options.data)
+    target = PublishedTables(source.spark, options.tables)
+    outcome = consolidate(source, target, preview=not options.live)
+    outcome.changes().show(truncate=False)
+    for name in options.show or ():
+        outcome.table(BY_NAME[name]).show(truncate=False)
 
 
 def _export(options: argparse.Namespace) -> None:

@@ -1,5 +1,6 @@
 """Uniting the dashboards' spreadsheet history with the central one, to retire the sheets."""
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +10,14 @@ from rooftally import schemas
 from rooftally.functions.measures import rounded
 from rooftally.functions.periods import parse_release, period_label, release_of
 from rooftally.indicators.definitions import INDICATORS, MAP_INDICATORS
-from rooftally.indicators.spec import Merge, belongs_to
+from rooftally.indicators.spec import Indicator, Merge, belongs_to
 from rooftally.ingest.sheets import OK, parse_sheet_rows
 from rooftally.operators.columns import compute_once
 from rooftally.operators.dedup import greatest_per_key
+from rooftally.plans.derive import count_by_indicator
 from rooftally.plans.merge import newest_copy, stored_rows
 from rooftally.plans.publish import PublishedTables
+from rooftally.plans.staging import ordered_table
 from rooftally.schemas import COMMON_LAYOUT, FIGURE_KEY, INDICATOR_VALUES, LONG, MEASURES, TEXT
 from rooftally.sources.tables import Tables
 from rooftally.sources.versioned import VersionedTable
@@ -29,37 +32,90 @@ QUARANTINED = schemas.schema(
 _NEWEST_SHEET_BATCH = -(2**32)
 
 
-def consolidate(source: Tables, target: PublishedTables) -> DataFrame:
-    """Publish both histories as one repaired set of tables, and quarantine what cannot be used.
+@dataclass(frozen=True)
+class Consolidation:
+    """What a consolidation published and set aside, or in a preview would.
 
-    Returns each published row with the number of repaired rows equal to it ``from_history`` and
-    ``from_sheets``. Rows that ``target`` holds already are merged in, so running this again after
-    a refresh loses nothing.
+    ``checked`` has every row that went in, repaired or with a ``reason``; ``united`` has the rows
+    of the tables.
     """
-    target.require_area(None)
-    checked = checkpoint(_repaired(_both_histories(source)))
-    quarantine_table(target).replace(checked.where(F.col("reason").isNotNull()))
 
-    parts = [checked.where(F.col("reason").isNull())]
+    checked: DataFrame
+    united: DataFrame
+
+    def rows(self) -> DataFrame:
+        """Each row of the tables, and how many equal it ``from_history`` and ``from_sheets``."""
+        return self.united.drop("batch", "row_id")
+
+    def table(self, indicator: Indicator) -> DataFrame:
+        """One indicator's table, under its display headers and in dashboard order."""
+        return ordered_table(self.united, indicator)
+
+    def quarantined(self) -> DataFrame:
+        """The rows that are left out, each with its source, its content and the reason."""
+        return self.checked.where(F.col("reason").isNotNull()).to(QUARANTINED)
+
+    def changes(self) -> DataFrame:
+        """Per indicator, even an empty one, what becomes of its rows; from one pass over them.
+
+        Rows come in as ``stored_rows`` of the central history, ``imported_rows`` of the sheets and
+        ``published_rows`` of the target. They end as ``quarantined_rows``, ``merged_rows`` or
+        ``dropped_rows``, which repeat another or lose to a larger value. ``repaired_rows`` were
+        usable once their text was tidied, and ``sheet_only_rows`` are merged rows that the sheets
+        have and the central history lacks.
+        """
+        value, is_usable = F.col("measure_1"), F.col("is_usable")
+
+        def has_the_kept_value(source: str) -> Column:
+            largest = F.max(F.when(F.col("source") == source, value))
+            return (_count_from(source) > 0) & largest.eqNullSafe(F.max(value))
+
+        origins = {"stored_rows": HISTORY, "imported_rows": SHEETS, "published_rows": PUBLISHED}
+        # Each usable group becomes one row of the tables.
+        groups = self.checked.groupBy(
+            *FIGURE_KEY,
+            F.when(~_keeps_largest(), value).alias("kept_apart"),
+            "measure_2",
+            F.col("reason").isNull().alias("is_usable"),
+        ).agg(
+            *(_count_from(source).alias(name) for name, source in origins.items()),
+            F.count("*").alias("rows"),
+            F.count_if("is_repaired").alias("repaired"),
+            (has_the_kept_value(SHEETS) & ~has_the_kept_value(HISTORY)).alias("is_sheet_only"),
+        )
+        return count_by_indicator(
+            groups,
+            INDICATORS,
+            **{name: F.sum(name) for name in origins},
+            quarantined_rows=F.sum(F.when(~is_usable, F.col("rows"))),
+            repaired_rows=F.sum(F.when(is_usable, F.col("repaired"))),
+            merged_rows=F.count_if(is_usable),
+            sheet_only_rows=F.count_if(is_usable & F.col("is_sheet_only")),
+            dropped_rows=F.sum(F.when(is_usable, F.col("rows") - 1)),
+        )
+
+
+def consolidate(source: Tables, target: PublishedTables, *, preview: bool = True) -> Consolidation:
+    """Unite both histories in one repaired set of tables, and quarantine what cannot be used.
+
+    Writes nothing unless it is called with ``preview=False``. Rows that ``target`` holds already
+    are merged in, so running this again after a refresh loses nothing.
+    """
+    target.require_area(None)
+    parts = [_repaired(_both_histories(source))]
     if published := [indicator for indicator in INDICATORS if target.has(indicator)]:
         # Published rows keep their order: they count as newer than any row of the sources.
         marks = {"source": F.lit(PUBLISHED), "batch": F.col("batch") + F.lit(2**58)}
         parts.append(target.history(published).withColumns(marks))
-    distinct = checkpoint(
-        _stacked(parts)
-        .groupBy(*COMMON_LAYOUT)
-        .agg(
-            F.count_if(F.col("source") == HISTORY).alias("from_history"),
-            F.count_if(F.col("source") == SHEETS).alias("from_sheets"),
-            *newest_copy(),
-        )
-    )
-    keeps_largest = belongs_to(spec for spec in INDICATORS if spec.merge is Merge.KEEP_LARGEST)
-    united = distinct.where(~keeps_largest).union(
-        greatest_per_key(distinct.where(keeps_largest), FIGURE_KEY, ["measure_1"])
-    )
-    target.publish(united)
-    return united.drop("batch", "row_id")
+    checked = _stacked(parts)
+    if preview:
+        return Consolidation(checked, _without_outdone(_distinct(checked)))
+
+    checked = checkpoint(checked)
+    outcome = Consolidation(checked, _without_outdone(checkpoint(_distinct(checked))))
+    quarantine_table(target).replace(outcome.quarantined())
+    target.publish(outcome.united)
+    return outcome
 
 
 def quarantine_table(target: PublishedTables) -> VersionedTable:
@@ -67,6 +123,27 @@ def quarantine_table(target: PublishedTables) -> VersionedTable:
     return VersionedTable(target.spark, f"{target.folder}/quarantined_history", QUARANTINED)
 
 
+def _distinct(checked: DataFrame) -> DataFrame:
+    """Each usable row once, with its copies in either history and the place of the newest."""
+    copies = _count_from(HISTORY).alias("from_history"), _count_from(SHEETS).alias("from_sheets")
+    usable = checked.where(F.col("reason").isNull())
+    return usable.groupBy(*COMMON_LAYOUT).agg(*copies, *newest_copy())
+
+
+def _without_outdone(distinct: DataFrame) -> DataFrame:
+    """Where an indicator keeps one row per figure, just that with the largest value."""
+    largest = greatest_per_key(distinct.where(_keeps_largest()), FIGURE_KEY, ["measure_1"])
+    return distinct.where(~_keeps_largest()).union(largest)
+
+
+def _keeps_largest() -> Column:
+    return belongs_to(spec for spec in INDICATORS if spec.merge is Merge.KEEP_LARGEST)
+
+
+def _count_from(source: str) -> Column:
+    return F.count_if(F.col("source") == source)
+
+
 def _both_histories(source: Tables) -> DataFrame:
     central = stored_rows(source.history).union(source.history.where(~belongs_to(INDICATORS)))
     central = central.withColumns(
@@ -85,8 +162,10 @@ def _both_histories(source: Tables) -> DataFrame:
 def _repaired(rows: DataFrame) -> DataFrame:
     """The rows with tidy values; one that is beyond repair has a ``reason`` and its ``content``."""
     texts = {name: F.nullif(F.trim(name), F.lit("")) for name in FIGURE_KEY[1:]}
+    rows = rows.withColumn("given_texts", F.array(*texts))
     rows = rows.withColumns(texts | {name: rounded(F.col(name)) for name in MEASURES})
     rows = rows.withColumn("period", _repaired_period(F.col("period")))
+    rows = rows.withColumn("is_repaired", F.array(*texts) != F.col("given_texts"))
     reason = (
         F.when(F.col("status") != OK, F.col("status"))
         .when(~belongs_to(INDICATORS), "other_indicator")
@@ -95,9 +174,9 @@ def _repaired(rows: DataFrame) -> DataFrame:
         .when(release_of(F.col("period")).isNull(), "bad_period")
     )
     content = F.when(F.col("reason").isNotNull(), F.coalesce(F.to_json("cells"), F.to_json("raw")))
-    return compute_once(rows, reason=reason).select(
-        *COMMON_LAYOUT, "source", "tab_id", "row_id", "batch", "reason", content.alias("content")
-    )
+    marks = ["source", "tab_id", "row_id", "batch", "is_repaired", "reason"]
+    checked = compute_once(rows, reason=reason)
+    return checked.select(*COMMON_LAYOUT, *marks, content.alias("content"))
 
 
 def _repaired_period(period: Column) -> Column:

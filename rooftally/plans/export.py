@@ -12,7 +12,7 @@ from rooftally.operators.joins import join_uneven
 from rooftally.operators.ranking import cut_into_slices, number_rows
 from rooftally.plans.merge import newest_copy
 from rooftally.plans.ordering import in_dashboard_order
-from rooftally.plans.staging import display_table, side_by_side
+from rooftally.plans.staging import written_side_by_side
 from rooftally.schemas import COMMON_LAYOUT, INDICATOR_VALUES, MEASURES, SHEET_ROWS
 
 # Standard CSV: quotes are doubled, not escaped with a backslash, and spaces are data.
@@ -35,15 +35,12 @@ def export_csv(
     first_copies = history.where(belongs_to(indicators)).groupBy(*COMMON_LAYOUT).agg(*newest_copy())
     ordered = cut_into_slices(in_dashboard_order(first_copies, indicators).drop("batch"))
 
-    def write(indicator: Indicator) -> None:
-        writer = display_table(ordered, indicator).write.options(**CSV_OPTIONS)
-        writer.csv(f"{folder}/{indicator.name}")
+    def write(indicator: Indicator, table: DataFrame) -> None:
+        table.write.options(**CSV_OPTIONS).csv(f"{folder}/{indicator.name}")
 
-    ordered.persist()
-    try:
-        list(side_by_side(history.sparkSession, write, indicators))
-    finally:
-        ordered.unpersist()
+    with written_side_by_side(ordered, indicators, write) as writes:
+        for written in writes:
+            written.result()
     return number_rows(ordered, ["indicator"]).select("position", "row_id", *COMMON_LAYOUT)
 
 

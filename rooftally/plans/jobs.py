@@ -55,6 +55,22 @@ def refresh_one_county(
     return run.target.rows()
 
 
+def refresh_widened_area(
+    spark: SparkSession, data_dir: str, state_fips: str = "17", county_fips: str = "113"
+) -> DataFrame:
+    """An office's last two yearly runs, between which the last place of its list was added.
+
+    ``carried_over`` tells the rows that the earlier run had published from those of the later one.
+    """
+    run = new_refresher(spark, data_dir)
+    area = Area.of_dashboards(run.source.dashboards, state_fips, county_fips)
+    former = replace(area, place_prefixes=area.place_prefixes[:-1])
+    replace(run, area=former).refresh(CURRENT_RELEASE - 1, preview=False)
+    earlier = run.target.rows()
+    replace(run, area=area, widen=True).refresh(CURRENT_RELEASE, preview=False)
+    return _marked_if_among(run.target.rows(), earlier, "carried_over")
+
+
 def refresh_release_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch a lapsed history up with every stored release, and show what each one added."""
     return new_refresher(spark, data_dir).catch_up_by_release()
@@ -77,7 +93,13 @@ def refresh_from_deliveries(
 def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the spreadsheets and the central history in one repaired set of published tables."""
     run = new_refresher(spark, data_dir)
-    return consolidate(run.source, run.target)
+    return consolidate(run.source, run.target, preview=False).rows()
+
+
+def consolidate_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What uniting the two histories would repair, drop and add per indicator. Writes nothing."""
+    run = new_refresher(spark, data_dir)
+    return consolidate(run.source, run.target).changes().drop("published_rows")
 
 
 def indicators_by_geoid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +138,7 @@ def dashboard_history_carryover(spark: SparkSession, data_dir: str) -> DataFrame
     for release in releases_up_to(CURRENT_RELEASE - 1, count=2):
         refresh_every_dashboard(source, target, release, preview=False)
     preview = refresh_every_dashboard(source, target, CURRENT_RELEASE)
-    held = target.rows().withColumn("published", F.lit(True))
-    return join_null_safe(preview, held, preview.columns, "left").fillna(False, ["published"])
+    return _marked_if_among(preview, target.rows(), "published")
 
 
 def dashboard_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,3 +272,9 @@ def _refresh_one(spark: SparkSession, data_dir: str, indicator: Indicator) -> Da
 
 def _read_back(published: PublishedTables, indicator: Indicator) -> DataFrame:
     return published.table(indicator).read().toDF(*indicator.plain_names)
+
+
+def _marked_if_among(rows: DataFrame, distinct: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether ``distinct`` has an equal row, null equal to null."""
+    marked = distinct.withColumn(name, F.lit(True))
+    return join_null_safe(rows, marked, rows.columns, "left").fillna(False, [name])

@@ -1,7 +1,8 @@
 """The published indicator tables: one versioned Parquet table each, under its display headers."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from rooftally import files
 from rooftally.indicators.definitions import INDICATORS
-from rooftally.indicators.spec import Indicator
+from rooftally.indicators.spec import Indicator, belongs_to
 from rooftally.plans.derive import count_by_indicator
-from rooftally.plans.staging import ordered_table, side_by_side, staged_by_indicator
-from rooftally.schemas import INDICATOR_VALUES
+from rooftally.plans.ordering import in_dashboard_order
+from rooftally.plans.staging import written_side_by_side
+from rooftally.schemas import COMMON_LAYOUT, INDICATOR_VALUES
 from rooftally.sources.extracts import Area
 from rooftally.sources.tables import require_text_geoid
 from rooftally.sources.versioned import VersionedTable, version_of
@@ -44,16 +46,25 @@ class PublishedTables:
         """The number of a published table's current version."""
         return version_of(self.table(indicator).folders()[0])
 
-    def require_area(self, area: Area | None) -> None:
-        """Refuse a run for ``area``, or with None for everywhere, on tables made for another."""
-        claimed = files.list_names(self.spark, f"{self.folder}/_area")
-        is_unused = not claimed and not any(
-            files.exists(self.spark, f"{self.folder}/{name}/_commits")
-            for name in files.list_names(self.spark, self.folder)
-        )
-        if not is_unused and claimed != ([area.name] if area else []):
-            held, asked = (claimed or ["everywhere"])[0], area.name if area else "everywhere"
-            raise ValueError(f"{self.folder} has the tables for {held}, not those for {asked}")
+    def area(self) -> Area | None:
+        """The area that the tables cover now; None if they cover everywhere or do not exist."""
+        records = self._area_records()
+        return Area(**json.loads(files.read_text(self.spark, records[-1]))) if records else None
+
+    def require_area(self, area: Area | None, *, widen: bool = False) -> None:
+        """Refuse a run for ``area``, or with None for everywhere, on tables made for another.
+
+        With ``widen``, the area may have places that the tables do not cover yet, but none fewer.
+        """
+        held = self.area()
+        if held == area or held is None and self._is_unused():
+            return
+        is_wider = held is not None and area is not None and area.includes(held)
+        if not (widen and is_wider):
+            raise ValueError(
+                f"{self.folder} has the tables for {held or 'everywhere'}, not those for "
+                f"{area or 'everywhere'}{'; widen them to add places' if is_wider else ''}"
+            )
 
     def rows(self, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
         """The published rows in the common layout."""
@@ -91,23 +102,39 @@ class PublishedTables:
         rows: DataFrame,
         indicators: Sequence[Indicator] = INDICATORS,
         area: Area | None = None,
+        *,
+        widen: bool = False,
     ) -> None:
         """Replace the tables of ``indicators`` with ``rows``, which cover ``area`` or everywhere.
 
-        The tables are written side by side but committed one after another. After a failure the
-        earlier ones are new and the others untouched, and running again completes the set.
+        One sort orders all tables. They are written side by side but committed one after another.
+        After a failure the earlier ones are new and the others untouched, and running again
+        completes the set.
         """
-        self.require_area(area)
-        if area and not files.exists(self.spark, marker := f"{self.folder}/_area/{area.name}"):
-            files.create_marker(self.spark, marker)
-
-        with staged_by_indicator(rows, indicators) as staged:
-
-            def write(indicator: Indicator) -> int:
-                return self.table(indicator).stage(ordered_table(staged, indicator))
-
-            for indicator, version in side_by_side(self.spark, write, indicators):
-                self.table(indicator).commit(version)
+        self.require_area(area, widen=widen)
+        own = rows.where(belongs_to(indicators)).select(*COMMON_LAYOUT, "batch", "row_id")
+
+        def stage(indicator: Indicator, table: DataFrame) -> int:
+            return self.table(indicator).stage(table)
+
+        with written_side_by_side(in_dashboard_order(own, indicators), indicators, stage) as staged:
+            # A run that gets no table written claims nothing. Any other has claimed its area before
+            # a reader sees its rows, so that no run for a narrower one can replace them.
+            staged[0].result()
+            if area and area != self.area():
+                record = f"{self.folder}/_area/{len(self._area_records()):010d}.json"
+                files.write_text(self.spark, record, json.dumps(asdict(area)))
+            for indicator, version in zip(indicators, staged):
+                self.table(indicator).commit(version.result())
+
+    def _area_records(self) -> list[str]:
+        """A file for each area that the tables have covered, oldest first."""
+        names = files.list_names(self.spark, f"{self.folder}/_area")
+        return [f"{self.folder}/_area/{name}" for name in names if name.endswith(".json")]
+
+    def _is_unused(self) -> bool:
+        tables = files.list_names(self.spark, self.folder)
+        return not any(files.exists(self.spark, f"{self.folder}/{t}/_commits") for t in tables)
 
 
 def _common_layout(indicator: Indicator) -> list[str]:

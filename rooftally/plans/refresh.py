@@ -88,6 +88,10 @@ class Refresher:
     a run needs a ``target`` of its own. ``anchored_names`` switches to the safer display names of
     ``functions.geography.anchored_name``. ``observations``, such as corrected or freshly delivered
     ones, take the place of those in ``source``.
+
+    ``widen`` lets ``area`` add places to those that ``target`` covers. Its published history stays,
+    and an added place starts with the releases of this run; ``catch_up`` brings its earlier ones.
+    After a live run the tables belong to the wider area.
     """
 
     source: Tables
@@ -96,6 +100,7 @@ class Refresher:
     area: Area | None = None
     anchored_names: bool = False
     observations: DataFrame | None = None
+    widen: bool = False
 
     def refresh(self, release: int, *, preview: bool = True) -> Outcome:
         """The yearly run: merge one release into each indicator's history."""
@@ -118,7 +123,7 @@ class Refresher:
         Returns the figures of ``Outcome.growth``, as they were counted after each release.
         """
         spark, steps = self.source.spark, []
-        self.target.require_area(self.area)
+        self.target.require_area(self.area, widen=self.widen)
         with scratch_folder(spark, "derived") as folder:
             derived = self.derive()
             derived.write.partitionBy("acs_year").parquet(folder)
@@ -188,7 +193,7 @@ class Refresher:
 
     def _finish(self, merged: DataFrame, preview: bool) -> Outcome:
         if preview:
-            self.target.require_area(self.area)
+            self.target.require_area(self.area, widen=self.widen)
         else:
-            self.target.publish(merged, self.indicators, self.area)
+            self.target.publish(merged, self.indicators, self.area, widen=self.widen)
         return Outcome(merged, self.indicators)

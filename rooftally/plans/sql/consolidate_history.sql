@@ -1,34 +1,10 @@
-WITH both_histories AS (
-    SELECT *, true AS is_central FROM (${stored_rows})
-    UNION ALL BY NAME
-    SELECT *, false AS is_central FROM (${import_sheet_history}) WHERE status = 'ok'
-),
-repaired AS (
+WITH counted AS (
     SELECT
-        indicator,
-        nullif(trim(geoid, ' '), '') AS geoid,
-        nullif(trim(geography, ' '), '') AS geography,
-        if(
-            regexp_full_match(trim(period, ' '), '[0-9]{4}'),
-            (try_cast(period AS INTEGER) - 4) || '-' || trim(period, ' '),
-            replace(trim(period, ' '), '–', '-')
-        ) AS period,
-        nullif(trim(dim_1, ' '), '') AS dim_1,
-        nullif(trim(dim_2, ' '), '') AS dim_2,
-        round(measure_1, 4) AS measure_1,
-        round(measure_2, 4) AS measure_2,
-        is_central
-    FROM both_histories
-),
-counted AS (
-    SELECT
-        * EXCLUDE (is_central),
+        * EXCLUDE (is_central, is_repaired, is_usable),
         count(*) FILTER (is_central) AS from_history,
         count(*) FILTER (NOT is_central) AS from_sheets
-    FROM repaired
-    WHERE geography IS NOT NULL
-        AND (geoid IS NOT NULL OR indicator NOT LIKE '%_by_tract')
-        AND regexp_full_match(period, '[0-9]{4}-[0-9]{4}')
+    FROM (${repaired_histories})
+    WHERE is_usable
     GROUP BY ALL
 )
 SELECT * FROM counted

@@ -1,30 +1,5 @@
-WITH prefixes AS (
-    SELECT unnest(place_prefixes) AS prefix FROM dashboards
-    WHERE state_fips = '17' AND county_fips = '113'
-),
-area AS (
-    SELECT 0 AS scope, * FROM observations
-    WHERE state_fips = '17' AND (
-        county_fips = '113'
-        OR geo_level = 'place'
-        AND EXISTS (FROM prefixes WHERE prefix <> '' AND starts_with(geo_name, prefix))
-    )
-),
-names AS (
-    WITH source AS (SELECT * FROM area)
-    SELECT DISTINCT geo_level, geoid, county_name, short_name FROM (${shown_observations})
-),
-source AS (SELECT * FROM area WHERE acs_year = 2019),
-kept_history AS (
-    SELECT 0 AS scope, * FROM (${stored_rows})
-    WHERE CASE
-        WHEN indicator LIKE '%_by_tract'
-            THEN geoid IN (SELECT geoid FROM names WHERE geo_level = 'tract')
-        WHEN indicator IN (
-            'housing_by_tenure_type', 'total_housing_units', 'median_home_value',
-            'median_gross_rent', 'owner_value_distribution'
-        ) THEN geography IN (SELECT short_name FROM names WHERE geo_level <> 'tract')
-        ELSE geography IN (SELECT county_name FROM names WHERE geo_level = 'county')
-    END
-)
+WITH prefixes AS (${county_prefixes}),
+area AS (${area_observations}),
+kept_history AS (${area_history}),
+source AS (SELECT * FROM area WHERE acs_year = 2019)
 SELECT * EXCLUDE (scope) FROM (${merged_rows})

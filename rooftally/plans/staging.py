@@ -1,34 +1,19 @@
 """Splitting rows of the common layout into one ordered display table per indicator."""
 
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rooftally.indicators.spec import Indicator, belongs_to
 from rooftally.plans.ordering import sort_keys
-from rooftally.workspace import scratch_folder
 
 Result = TypeVar("Result")
 
 
-@contextmanager
-def staged_by_indicator(rows: DataFrame, indicators: Sequence[Indicator]) -> Iterator[DataFrame]:
-    """``rows`` computed once, into a folder per indicator, so that each table reads only its own.
-
-    The folders last as long as the block. A single table shares nothing, and gets ``rows`` as is.
-    """
-    if len(indicators) == 1:
-        yield rows
-        return
-    with scratch_folder(rows.sparkSession, "staged") as folder:
-        rows.where(belongs_to(indicators)).write.partitionBy("indicator").parquet(folder)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def display_table(rows: DataFrame, indicator: Indicator) -> DataFrame:
     """One indicator's rows out of the common layout, under its display headers."""
     columns = [f"{name} AS `{header}`" for name, header in indicator.headers.items()]
@@ -40,14 +25,34 @@ def ordered_table(rows: DataFrame, indicator: Indicator) -> DataFrame:
     return display_table(rows.orderBy(*sort_keys(indicator)), indicator)
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[Indicator], Result], indicators: Sequence[Indicator]
-) -> Iterator[tuple[Indicator, Result]]:
-    """Run a Spark action for all indicators at once and yield the results in their order."""
-    with ThreadPoolExecutor(len(indicators)) as pool:
-        pending = [
-            pool.submit(inheritable_thread_target(spark)(action), indicator)
-            for indicator in indicators
-        ]
-        for indicator, future in zip(indicators, pending):
-            yield indicator, future.result()
+@contextmanager
+def written_side_by_side(
+    ordered: DataFrame,
+    indicators: Sequence[Indicator],
+    write: Callable[[Indicator, DataFrame], Result],
+) -> Iterator[list[Future[Result]]]:
+    """Start to ``write`` every indicator's display table out of rows that were sorted once.
+
+    The sorted partitions are cached, and each table takes its own rows from them in their order,
+    without a shuffle; the cache's statistics let it skip the batches of the other indicators. A
+    partition that is lost is sorted again between the same borders. The block ends when all writes
+    have, even if one fails.
+    """
+
+    def write_own(indicator: Indicator) -> Result:
+        return write(indicator, display_table(ordered, indicator))
+
+    in_session = inheritable_thread_target(ordered.sparkSession)
+    shared = _cached(ordered) if len(indicators) > 1 else nullcontext()
+    with shared, ThreadPoolExecutor(len(indicators)) as pool:
+        yield [pool.submit(in_session(write_own), indicator) for indicator in indicators]
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    try:
+        # Filled first, or every write would compute the partitions that no other has finished.
+        rows.persist().count()
+        yield
+    finally:
+        rows.unpersist()

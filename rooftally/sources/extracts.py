@@ -1,7 +1,5 @@
 """Cutting extracts out of the stored observations, with filters that reach the scan."""
 
-import hashlib
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,21 +19,28 @@ class Area:
     county_fips: str
     place_prefixes: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        # Areas are equal whatever the order of their places. An empty prefix names no place.
+        listed = tuple(sorted(set(filter(None, self.place_prefixes))))
+        object.__setattr__(self, "place_prefixes", listed)
+
+    def __str__(self) -> str:
+        return f"county {self.state_fips}{self.county_fips} with places {list(self.place_prefixes)}"
+
     @classmethod
     def of_dashboards(cls, dashboards: DataFrame, state_fips: str, county_fips: str) -> "Area":
         """A county with every place that one of its dashboards names."""
         own = dashboards.where(
             (F.col("state_fips") == state_fips) & (F.col("county_fips") == county_fips)
         )
-        prefixes = own.select(F.explode("place_prefixes")).dropna().distinct().collect()
-        return cls(state_fips, county_fips, sorted(prefix for (prefix,) in prefixes))
-
-    @property
-    def name(self) -> str:
-        """A file name that is the same for equal areas, in whatever order they list places."""
-        places = json.dumps(sorted(set(filter(None, self.place_prefixes))))
-        digest = hashlib.sha256(places.encode()).hexdigest()[:12]
-        return f"county-{self.state_fips}{self.county_fips}-places-{digest}"
+        prefixes = own.select(F.explode("place_prefixes")).distinct().collect()
+        return cls(state_fips, county_fips, [prefix for (prefix,) in prefixes])
+
+    def includes(self, other: "Area") -> bool:
+        """Whether this is the same county, with at least every place that ``other`` can match."""
+        if (self.state_fips, self.county_fips) != (other.state_fips, other.county_fips):
+            return False
+        return all(name.startswith(self.place_prefixes) for name in other.place_prefixes)
 
     def covers(self) -> Column:
         """Whether an observation belongs to the area."""

@@ -5,7 +5,9 @@ import pytest
 from rooftally.cli import main
 from rooftally.indicators.definitions import TOTAL_HOUSING_UNITS
 from rooftally.plans.export import read_export
-from tests.builders import county, in_order, make_tables, place, sheet_tab
+from rooftally.plans.publish import PublishedTables
+from rooftally.sources.extracts import Area
+from tests.builders import county, history, in_order, make_tables, place, sheet_tab
 
 
 def test_preview_publish_and_export_one_county(spark, tmp_path, capsys):
@@ -51,6 +53,30 @@ def test_dashboards_are_previewed_then_published_and_written_back_to_their_tabs(
     ]
 
 
+def test_widening_adds_the_named_places_to_those_already_covered(spark, tmp_path):
+    rows = [place(f"{name} city", "B25001_001", 1) for name in ("Ash", "Elm", "Yew")]
+    target = PublishedTables(spark, str(tmp_path / "tables"))
+    command = ["refresh", "--data", make_tables(spark, tmp_path, observations=rows).folder]
+    command += ["--tables", target.folder, "--release", "2019", "--live", "--county", "01001"]
+    command += ["--only", "total_housing_units"]
+    main([*command, "--place", "Ash"])
+    main([*command, "--place", "Elm", "--widen"])
+    assert target.area() == Area("01", "001", ["Ash", "Elm"])
+    published = target.table(TOTAL_HOUSING_UNITS).read().collect()
+    assert {row.Geography for row in published} == {"Ash, AB", "Elm, AB"}
+
+
+def test_consolidation_is_a_preview_unless_live(spark, tmp_path, capsys):
+    stored = history("total_housing_units", {"period": "2013", "measure_1": 7})
+    source, tables = make_tables(spark, tmp_path, indicator_history=stored), tmp_path / "tables"
+    command = ["consolidate", "--data", source.folder, "--tables", str(tables)]
+    main([*command, "--show", "total_housing_units"])
+    shown = capsys.readouterr().out
+    assert "repaired_rows" in shown and "2009-2013" in shown and not tables.exists()
+    main([*command, "--live"])
+    assert PublishedTables(spark, str(tables)).rows().count() == 1
+
+
 def test_any_job_can_be_listed_and_run(spark, small_data, tmp_path, capsys):
     main(["jobs"])
     assert "history_gaps" in capsys.readouterr().out

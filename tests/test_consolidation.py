@@ -1,14 +1,25 @@
 """Uniting spreadsheet and central history. The damaged rows are made up for these tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from rooftally.indicators.definitions import TOTAL_HOUSING_UNITS
+from rooftally.indicators.definitions import COST_BURDEN_BY_TENURE, TOTAL_HOUSING_UNITS
 from rooftally.plans.consolidate import consolidate, quarantine_table
 from rooftally.plans.publish import PublishedTables
 from rooftally.plans.refresh import Refresher
-from tests.builders import bag, county, history, in_order, make_tables, sheet_tab, stored_order
+from rooftally.workspace import shared_folder
+from tests.builders import (
+    bag,
+    county,
+    history,
+    in_order,
+    make_tables,
+    sheet_tab,
+    snapshot,
+    stored_order,
+)
 
 
 @pytest.fixture
@@ -36,9 +47,13 @@ def source(spark, tmp_path):
     )
 
 
+def counts_of(outcome):
+    return {row.indicator: row for row in outcome.changes().collect()}
+
+
 def test_rows_are_repaired_counted_or_quarantined_with_a_reason(spark, tmp_path, source):
     target = PublishedTables(spark, str(tmp_path / "published"))
-    united = consolidate(source, target)
+    united = consolidate(source, target, preview=False).rows()
     assert set(in_order(united.select("period", "measure_1", "from_history", "from_sheets"))) == {
         ("2009-2013", 53.1, 2, 1),
         ("2009-2013", 54, 1, 0),
@@ -60,9 +75,35 @@ def test_rows_are_repaired_counted_or_quarantined_with_a_reason(spark, tmp_path,
 
 def test_a_refresh_goes_on_from_the_result_and_a_rerun_loses_nothing(spark, tmp_path, source):
     target = PublishedTables(spark, str(tmp_path / "published"))
-    consolidate(source, target)
+    consolidate(source, target, preview=False)
     Refresher(source, target, [TOTAL_HOUSING_UNITS]).refresh(2019, preview=False)
     refreshed = stored_order(target.table(TOTAL_HOUSING_UNITS))
     assert [row[-1] for row in refreshed] == [60, 53.1, 54]
-    consolidate(source, target)
+    consolidate(source, target, preview=False)
     assert stored_order(target.table(TOTAL_HOUSING_UNITS)) == refreshed
+
+    before = snapshot(target.folder)
+    units = counts_of(consolidate(source, target))["total_housing_units"]
+    assert (units.published_rows, units.merged_rows, units.sheet_only_rows) == (3, 3, 0)
+    assert snapshot(target.folder) == before
+
+
+def test_a_preview_counts_and_shows_what_going_live_publishes(spark, tmp_path, source):
+    target = PublishedTables(spark, str(tmp_path / "published"))
+    shared, preview = snapshot(shared_folder(spark)), consolidate(source, target)
+    counts = {name: row[1:] for name, row in counts_of(preview).items()}
+    # Stored, imported, published; quarantined, repaired; merged, sheet only, dropped.
+    assert counts.pop("total_housing_units") == (5, 2, 0, 3, 3, 2, 0, 2)
+    assert counts.pop("cost_burden_by_tenure") == (2, 1, 0, 0, 1, 1, 1, 2)
+    assert counts.pop("median_gross_rent_by_tract") == (1, 0, 0, 1, 0, 0, 0, 0)
+    assert [*counts.values()] == [(0,) * 8] * 11
+
+    specs = (TOTAL_HOUSING_UNITS, COST_BURDEN_BY_TENURE)
+    shown, set_aside = [in_order(preview.table(spec)) for spec in specs], bag(preview.quarantined())
+    assert not Path(target.folder).exists()
+    assert snapshot(shared_folder(spark)).items() <= shared.items()
+
+    live = consolidate(source, target, preview=False)
+    assert [stored_order(target.table(spec)) for spec in specs] == shown
+    assert bag(quarantine_table(target).read()) == set_aside
+    assert counts_of(live) == counts_of(preview)

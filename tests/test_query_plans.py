@@ -53,6 +53,11 @@ def test_an_indicator_without_sums_needs_only_the_shuffle_of_its_merge(spark, sm
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_the_preview_of_a_consolidation_reads_the_history_once(spark, small_data, plan_of):
+    plan = plan_of(all_jobs()["consolidate_dry_run"](spark, small_data))
+    assert len(re.findall(r"FileScan.*indicator_history\.parquet", plan)) == 1
+
+
 def test_an_extract_from_the_store_skips_other_folders(spark, small_data, tmp_path, plan_of):
     store = ObservationStore(spark, str(tmp_path))
     store.load(Tables(spark, small_data).observations)

@@ -4,6 +4,7 @@ import csv
 import shutil
 from dataclasses import replace
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -273,7 +274,7 @@ def test_a_preview_writes_nothing_and_a_rerun_changes_nothing(spark, small_data,
     assert run.refresh(2019, preview=False).published_counts == expected_counts
     first = contents_of(target)
     assert shown.items() <= first.items()
-    assert not [*Path(shared_folder(spark)).glob("staged-*")]
+    assert snapshot(shared_folder(spark)).items() <= shared.items()
 
     changes = run.refresh(2019, preview=False).changes()
     assert changes.where("added_rows + dropped_rows > 0").isEmpty()
@@ -350,6 +351,31 @@ def test_a_table_spread_over_many_files_keeps_its_order(spark, small_data, targe
     assert stored_order(target.table(spec)) == in_one_file
 
 
+def test_one_sort_orders_all_tables_even_if_its_partitions_are_lost(
+    spark, small_data, target, many_partitions, monkeypatch
+):
+    run = Refresher(Tables(spark, small_data), target)
+    merged = run.refresh(2019).merged.checkpoint()
+    expected = {spec.name: in_order(staging.ordered_table(merged, spec)) for spec in INDICATORS}
+    context, stage = spark.sparkContext._jsc, VersionedTable.stage
+    cached_before = set(context.getPersistentRDDs())
+    all_have_started = Barrier(len(INDICATORS))
+
+    def stage_after_a_loss(table, rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "Sort" not in plan.partition("InMemoryRelation")[0]
+        if table.path.endswith(TOTAL_HOUSING_UNITS.name):
+            (sorted_rows,) = set(context.getPersistentRDDs()) - cached_before
+            context.sc().env().blockManager().master().removeRdd(sorted_rows, True)
+        all_have_started.wait(timeout=120)
+        return stage(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "stage", stage_after_a_loss)
+    run.refresh(2019, preview=False)
+    assert contents_of(target) == expected
+    assert set(context.getPersistentRDDs()) <= cached_before
+
+
 def test_csv_files_in_name_order_follow_the_positions(spark, small_data, tmp_path, many_partitions):
     exported = export_csv(Tables(spark, small_data).history, str(tmp_path))
     listed = exported.orderBy("position").collect()
