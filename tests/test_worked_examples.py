@@ -2,6 +2,7 @@
 
 import pytest
 
+from rooftally.indicators.definitions import TOTAL_HOUSING_UNITS
 from rooftally.registry import all_jobs
 from tests.builders import (
     at,
@@ -477,3 +478,135 @@ def test_sheet_history_audit(check):
             "total_housing_units", {"measure_1": 1200}, {"period": "2014-2018", "measure_1": 1300}
         ),
     )
+
+
+def test_pooled_median_home_value_keeps_tracts_without_a_county_together(check):
+    strays = [tract(2, "DP04_0082", 4), tract(3, "DP04_0082", 4, state_fips="02")]
+    check(
+        "pooled_median_home_value",
+        "area_level area homes median_value",
+        [
+            ("county", "01001", 2, 25_000),
+            ("county", None, 8, 75_000),
+            ("state", "01", 6, 62_500),
+            ("state", "02", 4, 75_000),
+            ("nation", "all", 10, 68_750),
+        ],
+        observations=[tract(1, "DP04_0081", 2), *(row | {"county_fips": None} for row in strays)],
+    )
+
+
+def test_without_margins_drops_that_column_and_no_row(spark, tmp_path):
+    rows = [county("A_1", 5, moe=1), county("A_1", 5, moe=1), place("Elm city", "A_1", None)]
+    folder = make_tables(spark, tmp_path, observations=rows).folder
+    result = all_jobs()["without_margins"](spark, folder)
+    assert [row.asDict() for row in result.collect()] == [county("A_1", 5)] * 2 + rows[2:]
+
+
+def test_without_repeats_takes_null_to_equal_null(check):
+    rows = [county("A_1", None), county("A_2", 0, moe=0), place("Elm city", "A_1", None)]
+    check(
+        "without_repeats",
+        "acs_year county_fips variable estimate moe",
+        [
+            (2019, "001", "A_1", None, None),
+            (2019, "001", "A_2", 0, 0),
+            (2019, None, "A_1", None, None),
+            (2018, "001", "A_1", None, None),
+        ],
+        observations=[*rows * 3, county("A_1", None, acs_year=2018)],
+    )
+
+
+def test_rows_per_figure_groups_by_all_columns_before_the_measures(spark, tmp_path):
+    owners = {"dim_1": "Owner Occupied", "dim_2": "Less than $5,000"}
+    revised = [owners | {"measure_1": 9}, owners | {"measure_1": 8, "measure_2": 1}]
+    stored = history("income_by_tenure", *revised, owners | {"period": "2013"}, {}, {}, {})
+    stored += history("total_housing_units", *revised, {"geography": "Elm, AB"})
+    job = all_jobs()["rows_per_figure"]
+    folder = make_tables(spark, tmp_path, indicator_history=stored).folder
+    assert job(spark, folder).columns == ["Geography", "Year", "Tenure", "Median HH Income", "Rows"]
+    assert set(in_order(job(spark, folder))) == {
+        ("Oak County, AB", "2015-2019", *owners.values(), 2),
+        ("Oak County, AB", "2013", *owners.values(), 1),
+        ("Oak County, AB", "2015-2019", None, None, 3),
+    }
+    assert set(in_order(job(spark, folder, TOTAL_HOUSING_UNITS))) == {
+        ("Oak County, AB", "2015-2019", 2),
+        ("Elm, AB", "2015-2019", 1),
+    }
+
+
+def test_republish_one_indicator_leaves_the_repeats_of_the_others(check):
+    label = "Estimate!!Owner-occupied!!All!!HOUSEHOLD INCOME!!Less than $5,000"
+    repeated = [{"period": "2009-2013", "measure_1": 7}] * 2
+    check(
+        "republish_one_indicator",
+        "indicator period measure_1",
+        [
+            ("income_by_tenure", "2015-2019", 9),
+            ("income_by_tenure", "2009-2013", 7),
+            *[("income_by_age", "2009-2013", 7)] * 2,
+        ],
+        indicator_history=history("income_by_tenure", *repeated)
+        + history("income_by_age", *repeated),
+        **labelled("S2503", {label: 9}),
+    )
+
+
+def test_dashboard_history_carryover(check):
+    header = ["Geography", "Year", "Total Units"]
+    values = {2016: 6, 2017: None, 2018: 8, 2019: 9}
+    check(
+        "dashboard_history_carryover",
+        "period measure_1 published",
+        [
+            ("2013-2017", None, True),
+            ("2014-2018", 8, True),
+            ("2015-2019", 5, True),
+            ("2015-2019", 9, False),
+        ],
+        dashboards=[{"dashboard_id": 1, **OAK}],
+        observations=[county("B25001_001", value, acs_year=year) for year, value in values.items()],
+        sheet_rows=sheet_tab(1, "total_housing_units", header, ["Oak", "2015-2019", "5"]),
+    )
+
+
+def office_tables():
+    """Two releases for a county whose two dashboards name Ash and Elm; another's names Yew."""
+    own = {"state_fips": "17", "county_fips": "113"}
+    rows = [place(f"{n} city", "B25001_001", None, state_fips="17") for n in ("Ash", "Elm", "Yew")]
+    rows += [county("DP04_0141P", 30, **own), county("DP04_0141P", 1, **own | ASH)]
+    units = ({"geography": f"{name}, AB", "period": "2013"} for name in ("Ash", "Elm", "Yew"))
+    return {
+        "state_names": [{"state_fips": "17", "state_name": "Abalia", "state_abbr": "AB"}],
+        "observations": [row | {"acs_year": year} for row in rows for year in (2018, 2019)],
+        "indicator_history": history("total_housing_units", *units, {"geography": "Ash, AB"})
+        + history("cost_burden_by_tenure", {"dim_1": "Renters", "measure_1": 20}),
+        "dashboards": [
+            {"dashboard_id": 1, **own, "place_prefixes": ["Elm", None, ""]},
+            {"dashboard_id": 2, **own, "place_prefixes": ["Ash", "Elm"]},
+            {"dashboard_id": 3, **own, "county_fips": "003", "place_prefixes": ["Yew"]},
+        ],
+    }
+
+
+def test_refresh_one_county_takes_the_places_of_all_its_dashboards(check):
+    periods = ("2013", "2015-2019")
+    places = [(name, period, None) for name in ("Ash, AB", "Elm, AB") for period in periods]
+    expected = [("Oak County, AB", "2015-2019", 30), *places]
+    check("refresh_one_county", "geography period measure_1", expected, **office_tables())
+
+
+def test_refresh_widened_area(check):
+    check(
+        "refresh_widened_area",
+        "geography period measure_1 carried_over",
+        [
+            ("Oak County, AB", "2014-2018", 30, True),
+            ("Oak County, AB", "2015-2019", 30, False),
+            *(("Ash, AB", period, None, True) for period in ("2013", "2014-2018", "2015-2019")),
+            ("Elm, AB", "2015-2019", None, False),
+        ],
+        **office_tables(),
+    )
