@@ -5,6 +5,7 @@ texts are cut there, known stretches are looked up with NumPy, and only new ones
 """
 
 import os
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -15,14 +16,17 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from rooftally.llm.arrays import offsets_of, ranges, raw_bytes
-from rooftally.llm.words import is_space, span_hashes
+from rooftally.llm.arrays import mixed, numbered, offsets_of, ranges, raw_bytes
+from rooftally.llm.words import PORTION_BYTES, is_space, spans
 
 # Ids are handed around as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 _SLOT_BITS = 22
 _POOL_IDS = 1 << 23
 _TEXTS_PER_CALL = 64
+# A slot holds a stretch of up to this many bytes itself. Longer ones are kept in a dictionary.
+_SHORT_BYTES = 15
+_DICTIONARY_BYTES, _ENTRY_BYTES = 32 << 20, 128
 # A control character, registered as a token so that the library encodes what it parts separately.
 _SEPARATOR = "\x02"
 # The first UTF-8 bytes of all white space beyond ASCII.
@@ -52,8 +56,8 @@ def worker_encoder(shared: Broadcast) -> "Encoder":
 class Encoder:
     """Encodes as ``Tokenizer.encode(text, add_special_tokens=False)`` does, in bounded memory.
 
-    A stretch is recognised by its 64-bit hash, in one of two neighbouring slots of a table. The
-    table is emptied when its pool of ids is full.
+    A stretch lies in one of two neighbouring slots of a table. A hash only chooses those slots: the
+    stretch is recognised by its bytes. The table is emptied when its memory is used up.
     """
 
     def __init__(self, definition: str, slot_bits: int = _SLOT_BITS, pool_ids: int = _POOL_IDS):
@@ -62,8 +66,9 @@ class Encoder:
         self._definition, self._separating = definition, _load(definition)
         self._separating.add_special_tokens([_SEPARATOR])
         self._shift = 64 - slot_bits
-        # Per slot: the hash, then the stretch's start in the pool and its number of ids.
-        self._slots = np.zeros((1 << slot_bits, 2), np.uint64)
+        # Per slot: a key's two halves, then the stretch's start in the pool and its number of ids.
+        self._slots = np.zeros((1 << slot_bits, 3), np.uint64)
+        self._long_stretches, self._long_bytes = {}, 0
         self._pool, self._used = np.zeros(pool_ids, ID_TYPE), 0
         self._splits = True
         whole, _ = _encode(self._separating, [_PROBE])
@@ -75,9 +80,12 @@ class Encoder:
         if not self._splits:
             ids, counts = self._encode_each(_strings(data, offsets[:-1], offsets[1:]))
             return ids, offsets_of(counts)
-        cuts = _cuts(data, offsets)
-        ids, counts = self._look_up(data, cuts[:-1], cuts[1:])
-        return ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        found, id_offsets = [np.empty(0, ID_TYPE)], np.zeros(len(offsets), np.int64)
+        for start, cuts in _pieces(data, offsets):
+            ids, counts = self._look_up(data[start : start + cuts[-1]], cuts[:-1], cuts[1:])
+            id_offsets += offsets_of(counts)[np.searchsorted(cuts[:-1], offsets - start)]
+            found.append(ids)
+        return np.concatenate(found), id_offsets
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Like ``encode``, with ``end_id`` after each text."""
@@ -88,25 +96,46 @@ class Encoder:
         self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the stretches, and how many each has."""
-        if self._used > 7 * len(self._pool) // 8:
-            self._slots[:], self._used = 0, 0
-        # Zero marks an empty slot.
-        hashes = np.maximum(span_hashes(data, starts, ends), 1)
-        slots = (hashes >> self._shift).view(np.int64)
-        known, places = self._slots.take(slots, axis=0).T
-        missing = np.flatnonzero(known != hashes)
-        beside, places[missing] = self._slots.take(slots[missing] ^ 1, axis=0).T
-        missing = missing[beside != hashes[missing]]
-
-        _, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        new = missing[first]
+        if self._used > 7 * len(self._pool) // 8 or self._long_bytes > _DICTIONARY_BYTES:
+            self._slots[:], self._used, self._long_stretches, self._long_bytes = 0, 0, {}, 0
+        head, tail = self._keys(data, starts, ends)
+        slots = (_key_hashes(head, tail) >> self._shift).view(np.int64)
+        held_head, held_tail, places = self._slots.take(slots, axis=0).T
+        missing = np.flatnonzero((held_head != head) | (held_tail != tail))
+        next_head, next_tail, places[missing] = self._slots.take(slots[missing] ^ 1, axis=0).T
+        missing = missing[(next_head != head[missing]) | (next_tail != tail[missing])]
+
+        distinct, which = numbered(spans(data, starts[missing], ends[missing]))
+        new = np.empty(len(distinct), np.int64)
+        new[which] = missing
         new_places = self._remember(*self._encode_together(_strings(data, starts[new], ends[new])))
-        self._slots[slots[new] ^ (known[new] != 0)] = np.column_stack([hashes[new], new_places])
+        free = slots[new] ^ (held_tail[new] != 0)
+        self._slots[free] = np.column_stack([head[new], tail[new], new_places])
         places[missing] = new_places[which]
 
         counts = (places & np.uint64(0xFFFFFFFF)).view(np.int64)
         return self._pool.take(ranges((places >> 32).view(np.int64), counts)), counts
 
+    def _keys(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Two numbers that no other stretch has: a short one's bytes and length, else a serial."""
+        padded, lengths = np.concatenate([data, np.zeros(16, np.uint8)]), ends - starts
+        eight_bytes_at = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
+        masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+        head = eight_bytes_at[starts] & masks.take(lengths, mode="clip")
+        tail = np.minimum(lengths, _SHORT_BYTES + 1).view(np.uint64) << 56
+        longer = np.flatnonzero(lengths > 8)
+        tail[longer] |= eight_bytes_at[starts[longer] + 8] & masks[(lengths[longer] - 8).clip(0, 7)]
+
+        long, serials = longer[lengths[longer] > _SHORT_BYTES], self._long_stretches
+        for place, text in zip(long.tolist(), spans(data, starts[long], ends[long]).to_pylist()):
+            if text not in serials:
+                serials[text] = len(serials)
+                self._long_bytes += len(text) + _ENTRY_BYTES
+            head[place] = serials[text]
+        return head, tail
+
     def _remember(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Add ids to the pool, and return where each stretch's lie."""
         start, self._used = self._used, self._used + len(ids)
@@ -151,6 +180,25 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndar
     return np.fromiter(chain.from_iterable(encoded), ID_TYPE), counts
 
 
+def _key_hashes(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    return mixed(head + tail * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Where each piece of whole stretches starts, and its ``_cuts`` counted from there."""
+    start, size = 0, PORTION_BYTES
+    while start < len(data):
+        window = data[start : start + size]
+        cuts = _cuts(window, (offsets - start).clip(0, len(window)))
+        # The last stretch may go on beyond the window.
+        cuts = cuts if start + size >= len(data) else cuts[:-1]
+        if len(cuts) == 1:
+            size *= 2
+        else:
+            yield start, cuts
+            start, size = start + cuts[-1], PORTION_BYTES
+
+
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where texts can be cut without changing their ids, the ends of the texts included.
 

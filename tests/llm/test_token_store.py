@@ -1,5 +1,6 @@
 """Encoding texts, compressing their ids with a grammar, and reading them back."""
 
+import tracemalloc
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, models
 
+from rooftally.llm import tokenizing
 from rooftally.llm.grammar import compress
 from rooftally.llm.token_store import TokenStore
 from rooftally.llm.tokenizing import Encoder, tokenizer_file
@@ -47,6 +49,30 @@ def test_encoding_by_stretches_equals_encoding_whole_texts(name, texts):
     assert found == [plain_ids(text, name) for text in texts]
 
 
+@pytest.mark.parametrize("name", [VOCABULARY, "word_bpe_49k.json"])
+def test_stretches_with_one_hash_keep_their_own_ids_across_pieces(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_key_hashes", lambda head, tail: head & 0)
+    monkeypatch.setattr(tokenizing, "PORTION_BYTES", 16)
+    encoder = Encoder(Path(tokenizer_file(name)).read_text())
+    texts = ["jntxbqdvaaaaaaab", "jgqdrpckoxjqahjc", "", "a", "a\0", "", prose(1, 200, 9)]
+    texts += [f"{'x' * length}{last}" for length in (7, 8, 14, 15, 16, 40) for last in "ab"]
+    for batch in [texts, *([text] for text in texts), ["".join(FRAGMENTS * 9), ""]]:
+        ids, offsets = encoder.encode(pa.array(batch))
+        found = [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
+        assert found == [plain_ids(text, name) for text in batch]
+
+
+def test_a_very_long_text_takes_little_more_memory_than_its_ids():
+    encoder, passage = Encoder(Path(tokenizer_file(VOCABULARY)).read_text()), f" {prose(0, 1000)}"
+    text = pa.array([passage * 4000])
+    tracemalloc.start()
+    ids, _ = encoder.encode(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(ids, np.tile(plain_ids(passage), 4000))
+    assert text.nbytes > 24 << 20 and peak < 2 * ids.nbytes + (40 << 20)
+
+
 def test_a_tokenizer_that_merges_across_spaces_is_given_whole_texts():
     vocabulary = {"f": 0, " ": 1, "t": 2, "f ": 3}
     encoder = Encoder(Tokenizer(models.BPE(vocabulary, [("f", " ")])).to_str())
