@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, each a function of a session and a folder.
 
-The folder holds ``documents.parquet``, and for some jobs ``labels.parquet`` or
-``embeddings.parquet``.
+The folder holds ``documents.parquet``, and for some jobs ``labels.parquet``, ``findings.parquet``
+or ``embeddings.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,9 @@ from rooftally.llm.frames import read_table
 from rooftally.llm.line_dedup import dedupe_lines
 from rooftally.llm.mixing import plan_mix
 from rooftally.llm.neighbour_graph import nearest_neighbours, usable_vectors
-from rooftally.llm.packing import cut_pieces, lanes_for, pack_pieces
+from rooftally.llm.packing import cut_pieces, lanes_and_tasks, pack_pieces
+from rooftally.llm.quartile_digest import digest_documents
+from rooftally.llm.secret_scan import fit_scanner, frequent_words
 from rooftally.llm.simhash import near_duplicate_groups
 from rooftally.llm.spelling import group_variants, letter_runs
 from rooftally.llm.substring_dedup import remove_repeated_passages
@@ -52,6 +54,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), **SIMHASH)
 
 
+def secret_findings(
+    spark: SparkSession, data_dir: str, findings: DataFrame | None = None
+) -> DataFrame:
+    """Each document's secrets, by a forest trained on labelled ``findings`` or on that table."""
+    docs = read_table(spark, data_dir, "documents")
+    findings = read_table(spark, data_dir, "findings") if findings is None else findings
+    return fit_scanner(findings, frequent_words(docs)).scan(docs)
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quartile digest, which changes little when its text does."""
+    return digest_documents(read_table(spark, data_dir, "documents"))
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed token ids; read back each document's place and checksum."""
     store = TokenStore(spark, new_folder(spark, "tokens")).write(
@@ -84,7 +100,8 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = cut_pieces(
         docs, tokenizer_file(PACKING_VOCABULARY), end_id=PACKING_END_ID, capacity=SEQUENCE_TOKENS
     )
-    return pack_pieces(_with_checksum(pieces), capacity=SEQUENCE_TOKENS, lanes=lanes_for(docs))
+    lanes, tasks = lanes_and_tasks(docs, SEQUENCE_TOKENS)
+    return pack_pieces(_with_checksum(pieces), capacity=SEQUENCE_TOKENS, lanes=lanes, tasks=tasks)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

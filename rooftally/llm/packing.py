@@ -22,7 +22,10 @@ from rooftally.llm.words import in_portions
 
 OPEN_BINS = 1024
 # Each lane ends with a few sequences partly filled, so lanes should not be much shorter.
-DOCUMENTS_PER_LANE = 8192
+PIECES_PER_LANE = 8192
+# Bytes of text that a lane holds at most, and that a task packs. A token has about four.
+LANE_BYTES, TASK_BYTES = 32 << 20, 128 << 20
+_TOKEN_BYTES, _ROW_BYTES = 4, 64
 _LANE_SHIFT = 36
 
 
@@ -99,14 +102,19 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity: i
 
 
 def pack_pieces(
-    pieces: DataFrame, *, capacity: int, lanes: int, open_bins: int = OPEN_BINS
+    pieces: DataFrame,
+    *,
+    capacity: int,
+    lanes: int,
+    tasks: int | None = None,
+    open_bins: int = OPEN_BINS,
 ) -> DataFrame:
     """Add ``sequence_id, offset, copy`` to pieces, which may carry their ids or any other columns.
 
     Offsets run from 0 without gaps. ``copy`` tells apart, from 0, the pieces with one ``doc_id``
     and ``piece``. A lane streams by in waves of about ``open_bins`` pieces, each from its longest
     piece to its shortest, so that short pieces find the gaps still open. Copies go to different
-    waves. The result is the same on every run and under any partitioning.
+    waves. The result is the same on every run, for any partitioning and number of ``tasks``.
     """
     if lanes < 1 or open_bins < 1:
         raise ValueError("Packing takes at least one lane and one open bin")
@@ -129,12 +137,12 @@ def pack_pieces(
     # Pieces without an id are told apart by content, or they would all share a lane.
     dealt_by = F.xxhash64(*identity, F.when(identity[0].isNull(), F.xxhash64("row")))
     copies = Window.partitionBy("lane", *identity).orderBy("row.length", F.xxhash64("row"))
-    waves = -(-DOCUMENTS_PER_LANE // open_bins)
+    waves = -(-PIECES_PER_LANE // open_bins)
     wave = (F.pmod(F.hash(*identity), F.lit(waves)) + F.col("copy")) % waves
     streams = (
         pieces.select(F.struct("*").alias("row"))
         .withColumn("lane", F.pmod(dealt_by, F.lit(lanes)))
-        .repartition(4 * lanes, "lane")
+        .repartition(tasks or lanes, "lane")
         .withColumn("copy", F.row_number().over(copies) - 1)
         .sortWithinPartitions("lane", wave, F.desc("row.length"), *identity, "copy")
     )
@@ -142,9 +150,14 @@ def pack_pieces(
     return streams.mapInArrow(pack, schema).select("row.*", "sequence_id", "offset", "copy")
 
 
-def lanes_for(docs: DataFrame) -> int:
-    """A number of lanes that suits this many documents."""
-    return docs.count() // DOCUMENTS_PER_LANE + 1
+def lanes_and_tasks(docs: DataFrame, capacity: int) -> tuple[int, int]:
+    """How many lanes suit the amount of text in ``docs``, and how many tasks should share them."""
+    rows, size = docs.agg(F.count("*"), F.nvl(F.sum(F.octet_length("text")), F.lit(0))).first()
+    pieces = rows + size // (_TOKEN_BYTES * capacity)
+    lanes = max(pieces // PIECES_PER_LANE, size // LANE_BYTES) + 1
+    # Lanes go to tasks by hash, so while they are few it takes spare tasks to keep them apart.
+    spread = min(4 * lanes, 16 * docs.sparkSession.sparkContext.defaultParallelism)
+    return lanes, max(spread, (size + _ROW_BYTES * rows) // TASK_BYTES)
 
 
 def pack_documents(
@@ -158,7 +171,8 @@ def pack_documents(
     No rows in, no rows out. Other columns are not read.
     """
     pieces = cut_pieces(docs, tokenizer_path, end_id=end_id, capacity=capacity)
-    return pack_pieces(pieces, capacity=capacity, lanes=lanes_for(docs), open_bins=open_bins)
+    lanes, tasks = lanes_and_tasks(docs, capacity)
+    return pack_pieces(pieces, capacity=capacity, lanes=lanes, tasks=tasks, open_bins=open_bins)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from rooftally.operators.columns import compute_once
 MAX_TRAINING_ROWS = 20_000
 DICTIONARY_WORDS = 2000
 _CONTEXT_CHARACTERS = 40
+_UNTRAINED = "if(features.length > 0, raise_error('No labelled findings to judge by'), 0)"
 
 # What a credential can look like: a private key, a quoted or assigned value, the password in an
 # address, or any long run of the characters that encodings use.
@@ -129,8 +130,8 @@ def fit_scanner(
 ) -> SecretScanner:
     """Train on ``findings``: ``candidate, before, after, path`` and the boolean ``is_secret``.
 
-    Findings without a candidate or a label are ignored. If none is left, nothing is known to be a
-    false positive, and the scanner reports every candidate.
+    Findings without a candidate or a label are ignored. If none is left there is no forest, and
+    the scanner fails on the first candidate that it would have to judge.
     """
     columns = ["candidate", "before", "after", "path", "is_secret"]
     usable = findings.select(columns).dropna(subset=["candidate", "is_secret"])
@@ -141,7 +142,7 @@ def fit_scanner(
         )
     )
     if rows.isEmpty():
-        return SecretScanner(dictionary, ["1"])
+        return SecretScanner(dictionary, [_UNTRAINED])
     names = rows.columns[:-1]
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, minInstancesPerNode=3, seed=seed

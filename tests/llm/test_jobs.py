@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from rooftally.crosscheck import statement
 from rooftally.llm import jobs
 from rooftally.llm.frames import limit_batches
+from rooftally.llm.quartile_digest import digest_of
 from rooftally.llm.tokenizing import tokenizer_file
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import by_id, words_of
@@ -52,6 +53,12 @@ def test_the_mix_meets_every_target_without_python_in_any_plan(spark, medium_dat
     assert not any(node in plan for plan in plans_run for node in ("Python", "Arrow", "Pandas"))
 
 
+def test_every_document_gets_the_fingerprint_of_its_text(spark, medium_data):
+    docs = rows_of(medium_data, "documents")
+    expected = {doc["doc_id"]: digest_of(doc["text"].encode()) for doc in docs}
+    assert dict(jobs.fingerprints(spark, medium_data).collect()) == expected
+
+
 def test_token_files_give_back_every_document(spark, medium_data):
     found, start = by_id(jobs.token_files(spark, medium_data)), 0
     for doc_id, ids in ids_by_document(medium_data, "byte_bpe_50k.json", 0).items():

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from rooftally.llm import packing
 from rooftally.llm.packing import BestFit, assemble_sequences, pack_documents, pack_pieces
 from rooftally.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents
@@ -63,6 +64,13 @@ def test_packing_is_tight_and_ignores_partitioning(spark):
     assert len(ends) < 1.005 * sum(ends.values()) / 4096
 
 
+def test_lanes_follow_the_amount_of_text_and_share_tasks(spark):
+    books = spark.range(100).selectExpr("repeat('a', 1000000) AS text")
+    assert packing.lanes_and_tasks(books, 4096)[0] == 3
+    lanes, tasks = packing.lanes_and_tasks(spark.range(10**8).selectExpr("'a' AS text"), 4096)
+    assert lanes == 10**8 // packing.PIECES_PER_LANE + 1 and tasks < lanes / 4
+
+
 def test_only_longer_documents_are_cut(spark):
     docs = documents(spark, ["a " * 7, "a " * 8, "a " * 15])
     packed = pack_documents(docs, tokenizer_file(VOCABULARY), end_id=1, capacity=8)

@@ -7,7 +7,10 @@ import random
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 
+from rooftally.llm import jobs, secret_scan
 from rooftally.llm.secret_scan import find_candidates, fit_scanner, frequent_words
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, by_id, documents, prose, texts_by_id
 
@@ -80,6 +83,35 @@ def test_odd_rows_and_no_rows(scanner, odd_docs, no_docs):
     assert scanner.scan(no_docs).collect() == []
 
 
-def test_without_labelled_findings_every_candidate_is_reported(spark):
+def test_without_labelled_findings_no_candidate_is_judged(spark):
     untrained = fit_scanner(spark.createDataFrame([], FINDINGS))
-    assert untrained.scan(documents(spark, ["a" * 16])).first().secrets == [(0, 16, 1.0)]
+    assert untrained.scan(documents(spark, ["no candidate"])).first().secrets == []
+    with pytest.raises(Exception, match="No labelled findings"):
+        untrained.scan(documents(spark, ["a" * 16])).collect()
+
+
+def test_the_compiled_trees_vote_as_those_that_were_fitted(spark, monkeypatch):
+    forests, fit = [], RandomForestClassifier.fit
+
+    def kept(classifier, rows):
+        forests.append(fit(classifier, rows))
+        return forests[-1]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", kept)
+    # Every fifth label is wrong on purpose, so that the trees grow deep and disagree.
+    noisy = [(*row[:4], row[4] ^ (n % 5 == 0)) for n in range(500) for row in [made_up_finding(n)]]
+    scanner = fit_scanner(spark.createDataFrame(noisy[:400], FINDINGS), trees=7)
+    scored = scanner.score(spark.createDataFrame(noisy[400:], FINDINGS))
+    rows, trees = scored.select("score", secret_scan._features(())).collect(), forests[0].trees
+    for score, features in rows:
+        assert score == sum(tree.predict(Vectors.dense(features)) for tree in trees) / 7
+    assert len({row.score for row in rows}) > 3
+
+
+def test_the_job_trains_on_the_findings_in_its_folder(spark, tmp_path):
+    findings = spark.createDataFrame([*map(made_up_finding, range(300))], FINDINGS)
+    findings.write.parquet(str(tmp_path / "findings.parquet"))
+    rows = [(n, "".join(row[:3]), row[3]) for n in range(600, 606) for row in [made_up_finding(n)]]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.secret_findings(spark, str(tmp_path))
+    assert by_id(found.where("n_secrets = 1")).keys() == {600, 601}
