@@ -4,12 +4,12 @@
 2. All voters vote on every document of the corpus.
 3. A generative label model learns from those votes how accurate the voters are and which of them
    echo each other, and so gives each unlabelled document a probability of being toxic.
-4. A linear classifier is trained on these probabilities. It chooses its own terms, and thereby
-   learns words that no voter knows from the company they keep.
+4. A linear classifier is trained on these probabilities. It may use any word or bigram, and thereby
+   learns those that no voter knows from the company they keep.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,48 +17,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.arrays import list_values, offsets_of, owners_of, ranges, run_starts
+from rooftally.llm.arrays import offsets_of, ranges, run_starts
 from rooftally.llm.frames import Store, identified, limit_batches, scratch_tables, text_bytes
-from rooftally.llm.label_model import LabelModel, fit_label_model, logistic
+from rooftally.llm.label_model import LabelModel, fit_label_model
+from rooftally.llm.toxicity_classifier import Classifier, fit_classifier
 from rooftally.llm.toxicity_voters import STEM_LETTERS, Vocabulary, Voters
 from rooftally.llm.words import gram_hashes, in_portions, portions, split_words
-from rooftally.operators.blocks import as_lists
 
 # Lexicons and classifier are each fitted on this many labelled rows at most, chosen by hash.
 MAX_TRAINING_ROWS = 50_000
-MAX_TERMS = 2000
-# A telling term has at least this share of its uses in toxic documents.
+# A telling term has at least this share of its uses in toxic documents, and in clean ones at most
+# half the share that words usually have there.
 _MIN_PRECISION = 0.8
 # Rows that share the least hash of their five-word shingles, under any of these multipliers, are
 # near copies. They train as one, or every rare word of a much-copied text would look telling.
 _FAMILY_MULTIPLIERS = (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 _SHINGLE_WORDS = 5
-# What the classifier assumes without evidence: a low score, raised alike by each of its terms.
-_PRIOR_BIAS, _PRIOR_WEIGHT = -4.0, 2.5
-_STEPS, _STEP_SIZE = 400, 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over ``terms``, with the voters and label model that taught it."""
+    """A linear classifier, with the voters and the label model that taught it."""
 
-    terms: list[str]
-    weights: np.ndarray
-    bias: float
+    classifier: Classifier
     voters: Voters
     label_model: LabelModel
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, from the whole text alone. A null text scores as an empty one does: low."""
-        terms, weights, bias = self.terms, self.weights, self.bias
+        classifier = self.classifier
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            sums = np.zeros(len(texts))
+            scores = np.zeros(len(texts))
             for part in portions(texts):
-                row, term, value = _features(texts[part], terms)
-                np.add.at(sums[part], row, weights[term] * value)
-            return pa.array(logistic(bias + sums))
+                scores[part] = classifier.scores(texts[part])
+            return pa.array(scores)
 
         return toxicity(_valid_bytes(text))
 
@@ -86,9 +80,10 @@ def fit_toxicity(
         labelled = _training_rows(texts, labels, max_training_rows, store)
         voters = Voters.with_learnt_terms(_telling_terms(texts.join(labelled, "doc_id"), store))
         label_model, weak_labels = _weak_labels(texts, labelled, voters, store)
-        taught = texts.join(_training_rows(texts, weak_labels, max_training_rows, store), "doc_id")
+        drawn = _training_rows(texts, weak_labels, max_training_rows, store)
+        taught = store(texts.join(drawn, "doc_id"))
         terms = sorted({*voters.terms, *_telling_terms(taught, store)})
-        return ToxicityModel(terms, *_fit_classifier(taught, terms), voters, label_model)
+        return ToxicityModel(fit_classifier(taught, terms), voters, label_model)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -164,8 +159,9 @@ def _telling_terms(labelled: DataFrame, store: Store) -> list[str]:
     words = labelled.mapInArrow(count_words, "word string, uses long, toxic long")
     words = store(words.where("uses > 0").groupBy("word").agg(*sums))
     n_words, all_uses, all_toxic = words.agg(F.count("*"), *sums).first()
-    if not all_toxic or (base := all_toxic / 1000 / all_uses) >= _MIN_PRECISION:
+    if all_toxic in (None, 0, 1000 * (all_uses or 0)):
         return []
+    base = all_toxic / 1000 / all_uses
 
     stems = (
         F.when(F.length("word") >= letters, F.concat(F.left("word", F.lit(letters)), F.lit("*")))
@@ -177,56 +173,7 @@ def _telling_terms(labelled: DataFrame, store: Store) -> list[str]:
         F.coalesce(seen * F.ln(seen / expected), F.lit(0.0))
         for seen, expected in ((share, base), (1 - share, 1 - base))
     )
-    telling = (
-        terms.groupBy("term")
-        .agg(*sums)
-        .where((share >= _MIN_PRECISION) & (surprise >= math.log(n_words + 1)))
-        .orderBy(surprise.desc(), "term")
-    )
-    return [row.term for row in telling.limit(MAX_TERMS).collect()]
-
-
-def _features(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term and value of the features that are not zero, in that order.
-
-    A hit counts 1 in a short text, and less with the square root of a long one's length.
-    """
-    vocabulary = Vocabulary.of(texts)
-    row, term = vocabulary.hits(terms)
-    cells, hits = np.unique(row * len(terms) + term, return_counts=True)
-    row, term = np.divmod(cells, len(terms))
-    return row, term, hits / np.sqrt(1 + vocabulary.lengths[row] / 100)
-
-
-def _fit_classifier(taught: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on soft labels, by full-batch Adam.
-
-    A weight is a part that all terms share plus a penalised part of its own, so that a term seen
-    rarely counts as the others do.
-    """
-
-    def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
-            row, term, value = _features(batch["text"], terms)
-            counts = np.bincount(row, None, len(batch))
-            lists = {"terms": as_lists(term, counts), "values": as_lists(value, counts)}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"]} | lists)
-
-    schema = "doc_id long, label double, terms array<long>, values array<double>"
-    sample = taught.mapInArrow(featurise, schema).toArrow().sort_by("doc_id")
-    (term, counts), (value, _) = list_values(sample["terms"]), list_values(sample["values"])
-    row, labels = owners_of(counts), np.asarray(sample["label"])
-
-    prior = np.array([_PRIOR_BIAS, _PRIOR_WEIGHT, *np.zeros(len(terms))])
-    penalty = np.array([0.1, 0.1, *np.ones(len(terms))])
-    fitted, mean, square = prior.copy(), np.zeros(len(prior)), np.zeros(len(prior))
-    for step in range(1, _STEPS + 1):
-        sums = np.bincount(row, (fitted[1] + fitted[2:])[term] * value, len(labels))
-        errors = logistic(fitted[0] + sums) - labels
-        by_term = np.bincount(term, errors[row] * value, len(terms))
-        slope = np.concatenate([[errors.sum(), by_term.sum()], by_term])
-        slope += penalty * (fitted - prior)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        scale = np.sqrt(square / (1 - 0.99**step)) + 1e-9
-        fitted -= _STEP_SIZE * (1 - step / _STEPS) * mean / scale
-    return fitted[1] + fitted[2:], float(fitted[0])
+    leans_toxic = share >= max(_MIN_PRECISION, (1 + base) / 2)
+    totals = terms.groupBy("term").agg(*sums)
+    telling = totals.where(leans_toxic & (surprise >= math.log(n_words + 1)))
+    return sorted(row.term for row in telling.collect())

@@ -1,14 +1,19 @@
 """The label model on votes of known origin, and the classifier on labels it has not seen."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from rooftally.llm.label_model import fit_label_model
 from rooftally.llm.toxicity import drop_toxic, fit_toxicity
-from rooftally.llm.toxicity_voters import Voters
+from rooftally.llm.toxicity_classifier import fit_classifier
+from rooftally.llm.toxicity_voters import PATTERNS, Voters
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 
 # Abuse made up for these tests: English insults, and slurs of an invented language.
@@ -42,6 +47,84 @@ def test_accuracies_and_an_echo_are_recovered_without_any_label():
     assert np.mean((model.posterior(votes) > 0.5) == truth) > 0.97
 
 
+def test_posteriors_equal_those_of_plain_expectation_maximisation():
+    draw = np.random.default_rng(1)
+    rates = np.where(draw.random((3000, 1)) < 0.3, 0.7, 0.1)
+    votes, counts = np.unique((draw.random((3000, 5)) < rates) * 1, axis=0, return_counts=True)
+    known = np.column_stack([votes.sum(axis=1) < 2, votes.sum(axis=1) > 2]) * counts[:, None] * 0.9
+    model = fit_label_model(votes, counts, known)
+
+    def likelihood(row, weights, assumed):
+        def seen(*voters):
+            same = (votes[:, voters] == row[[*voters]]).all(axis=1)
+            prior = math.prod(assumed if row[v] else 1 - assumed for v in voters)
+            return weights[same].sum() + 2 * prior
+
+        parents = [*enumerate(model.parents)][1:]
+        return seen(0) * math.prod(seen(v, parent) / seen(parent) for v, parent in parents)
+
+    belief, unknown = (votes.sum(axis=1) >= 2) * 1.0, counts - known.sum(axis=1)
+    for _ in range(100):
+        clean = np.array([likelihood(v, known[:, 0] + unknown * (1 - belief), 0.01) for v in votes])
+        toxic = np.array([likelihood(v, known[:, 1] + unknown * belief, 0.3) for v in votes])
+        belief = toxic / (clean + toxic)
+    assert model.posterior(votes) == pytest.approx(belief, abs=1e-3)
+
+
+def plain_features(text):
+    words = text.split()
+    found = Counter(("listed", word) for word in words if word in INSULTS)
+    found.update(("listed", name) for name, shape in PATTERNS.items() if re.search(shape, text))
+    found.update(("gram", gram) for gram in {*words, *zip(words, words[1:])})
+    return {key: count / math.sqrt(1 + len(words) / 100) for key, count in found.items()}
+
+
+def plain_scores(texts, labels):
+    """The same objective, minimised over a dense matrix of every word and bigram."""
+    rows = [*map(plain_features, texts)]
+    keys = [*{key for row in rows for key in row}]
+    values = np.array([[row.get(key, 0) for key in keys] for row in rows])
+    is_listed = np.array([kind == "listed" for kind, _ in keys])
+    matrix = np.column_stack([np.ones(len(rows)), values @ is_listed, values])
+    prior = np.array([-4, 2.5, *np.zeros(len(keys))])
+    ridge = np.array([0.1, 0.1, *np.where(is_listed, 1, 0.1)])
+    lasso = np.array([0, 0, *(~is_listed * (1 + np.linalg.norm(values, axis=0) / 2))])
+    weights, pace = prior.copy(), 4 / np.linalg.norm(matrix, 2) ** 2
+    for _ in range(20_000):
+        scores = 1 / (1 + np.exp(-matrix @ weights))
+        weights -= pace * ((scores - labels) @ matrix + ridge * (weights - prior))
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - pace * lasso, 0)
+    return scores
+
+
+def test_the_classifier_equals_a_dense_fit_and_weighs_bigrams_either_way(spark):
+    kinds = {"go away": 1, "away go": 0, "go": 0, "trash": 0.9, "trash can": 0, "hurt you": 0.8}
+    draw, filler = random.Random(0), "ka lo mi ren tu".split()
+    texts = [f"{draw.choice(filler)} {kind} {draw.choice(filler)}" for kind in [*kinds] * 40]
+    labels = np.array([*kinds.values()] * 40)
+    rows = [(n, text.encode(), float(labels[n])) for n, text in enumerate(texts)]
+    taught = spark.createDataFrame(rows, "doc_id long, text binary, label double")
+    found = fit_classifier(taught, INSULTS).scores(pa.array(texts).cast(pa.binary()))
+    assert found == pytest.approx(plain_scores(texts, labels), abs=0.01)
+    assert ((found > 0.5) == (labels > 0.5)).all()
+
+
+def test_a_phrase_that_only_pattern_voters_flag_is_learnt(spark):
+    threat = "shut up or I will hurt you"
+    texts = [prose(n, 90) for n in range(300)]
+    texts += [f"{prose(n, 60)} {threat}, {prose(n + 999, 30)}" for n in range(300, 340)]
+    model = fit_toxicity(documents(spark, texts))
+    unseen = [f"{prose(-1, 50)} {threat}", "go to hell, f*ck, kill yourself", "up to you", ""]
+    taught, other_threat, clean, empty = scores(spark, model, unseen)
+    assert min(taught, other_threat) > 0.5 > max(clean, empty)
+
+
+def test_terms_are_learnt_where_nearly_all_documents_are_toxic(spark):
+    texts = [abusive(n, SLURS) for n in range(270)] + [prose(n, 90) for n in range(270, 300)]
+    labels = spark.createDataFrame([(n, int(n < 270)) for n in range(300)], ["doc_id", "toxic"])
+    assert "qwyx*" in fit_toxicity(documents(spark, texts), labels).voters.terms
+
+
 def test_lexicons_stems_and_patterns_vote():
     voters = Voters.with_learnt_terms(["qwyx*", "idiot"])
     texts = ["«IDIOT»,shut up", "Qwyxling qwyx", "idiomatic", "", "idiot " + "calm " * 1000]
@@ -70,7 +153,7 @@ def test_labels_teach_a_new_language_and_copies_do_not_blame_their_other_words(s
         documents(spark, [text for text, _ in rows]),
         spark.createDataFrame(labels, "doc_id long, toxic int"),
     )
-    assert "qwyx*" in model.terms and "zyzzy" not in model.terms
+    assert "qwyx*" in model.classifier.terms and "zyzzy" not in model.classifier.terms
     late = f"{prose(5, 3000)} {' '.join(SLURS * 3)}"
     toxic, late, clean = scores(spark, model, [abusive(1, SLURS), late, "zyzzy zorbing zeugma"])
     assert min(toxic, late) > 0.5 > clean
