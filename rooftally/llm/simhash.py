@@ -8,7 +8,7 @@ A bucket that is too large for one task is covered again, on the bits its member
 in, until every bucket is small. No pair is lost that way and none is ever written out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -28,12 +28,14 @@ from rooftally.llm.frames import (
     texts_by_id,
     wrapped,
 )
+from rooftally.llm.words import pieces_of
 from rooftally.operators.joins import broadcast_if_few
 
 # Members of a bucket are compared with each other only if there are at most this many.
 BUCKET_ROWS = 1024
 _TASK_ROWS = 500_000
-_VOTING_SHINGLES = 1 << 15
+# A piece of text this long has fewer words than a 16-bit vote can count.
+_PIECE_BYTES = 1 << 16
 _MAX_DISTANCE = 6
 
 
@@ -42,17 +44,12 @@ def fingerprint(text: bytes, shingle_words: int = 3, seed: int = 42) -> int:
 
     Only A-Z are lower-cased. A text of fewer words is one shingle; one without words gives 0.
     """
-    words = text.lower().split()
-    if not words:
-        return 0
-    shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _VOTING_SHINGLES):
-        bits = np.unpackbits(hashes[start : start + _VOTING_SHINGLES].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little")
+    votes, voters = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "little")
 
 
 def covering_masks(free: int, radius: int) -> list[int]:
@@ -121,6 +118,17 @@ def link_fingerprints(
         return hashed.join(stored(labelled, "simhash-groups"), "bits")
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of a text, a piece of it at a time."""
+    words = []
+    for piece in pieces_of(text, limit=_PIECE_BYTES):
+        if more := piece.lower().split():
+            words = words[max(len(words) - size + 1, 0) :] + more
+            yield map(b" ".join, zip(*(words[shift:] for shift in range(size))))
+    if 0 < len(words) < size:
+        yield [b" ".join(words)]
+
+
 def _links(buckets: DataFrame, entries: int, radius: int) -> DataFrame:
     """Edges between nodes that connect exactly what the fingerprints within ``radius`` connect."""
 
@@ -141,16 +149,11 @@ def _links(buckets: DataFrame, entries: int, radius: int) -> DataFrame:
 
 def _small_buckets(distinct: DataFrame, radius: int, bucket_rows: int, store: Store) -> DataFrame:
     """``bucket, bits, node``, such that any two fingerprints within ``radius`` share a bucket."""
-    spark = distinct.sparkSession
     pending, masks, small = distinct.withColumn("outer", F.lit(0).cast("long")), {0}, None
     while True:
-        steps = sorted({(m, m | finer) for m in masks for finer in covering_masks(~m, radius)})
-        # A mask that adds no bit is final: its members differ in fewer bits than there are tables.
-        tables = spark.createDataFrame(
-            pa.table(dict(zip(["outer", "mask"], np.array(steps, np.uint64).view(np.int64).T)))
-        )
         bucket = F.xxhash64("outer", "mask", F.col("bits").bitwiseAND(F.col("mask")))
-        entries = pending.join(F.broadcast(tables), "outer").withColumn("bucket", bucket)
+        entries = _under_finer_masks(pending, masks, radius).withColumn("bucket", bucket)
+        # A mask that adds no bit is final: its members differ in fewer bits than there are tables.
         sizes = entries.where("mask != outer").groupBy("bucket", "mask").count()
         crowded = store(sizes.where(F.col("count") > bucket_rows))
         masks = {row.mask % 2**64 for row in crowded.select("mask").distinct().collect()}
@@ -162,3 +165,13 @@ def _small_buckets(distinct: DataFrame, radius: int, bucket_rows: int, store: St
             return small
         members = entries.join(crowded, "bucket", "left_semi")
         pending = store(members.select("bits", "node", F.col("mask").alias("outer")).distinct())
+
+
+def _under_finer_masks(pending: DataFrame, outer: set[int], radius: int) -> DataFrame:
+    """Each row once for every ``mask`` that covers the bits left free by its ``outer`` one."""
+    steps = sorted({(m, m | finer) for m in outer for finer in covering_masks(~m, radius)})
+    outers, masks = np.array(steps, np.uint64).view(np.int64).T
+    if len(outer) == 1:
+        return pending.withColumn("mask", F.explode(F.lit(masks)))
+    tables = pending.sparkSession.createDataFrame(pa.table({"outer": outers, "mask": masks}))
+    return pending.join(F.broadcast(tables), "outer")
