@@ -1,8 +1,10 @@
 """Mixing sources to target weights."""
 
+import math
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from rooftally.llm.mixing import apply_mix, plan_mix
@@ -52,6 +54,25 @@ def test_better_documents_are_drawn_more_often_in_proportion(spark):
     assert 3 < drawn[0] / drawn[1] < 5
 
 
+def test_the_chosen_documents_are_those_of_a_plain_sampler(spark, many_partitions):
+    rows = [(n, prose(n, 1 + n * n % 41), "ab"[n % 5 == 0]) for n in range(300)]
+    quality = 1 + F.col("doc_id") % 7
+    plan = by_id(plan_mix(documents(spark, rows), (3, 2), budget_share=0.9, quality=quality))
+
+    def key(doc_id):
+        seeded = xxhash.xxh64_intdigest(bytes(4), 42)
+        bits = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), seeded) >> 12
+        return -math.log((bits + 0.5) / 2**52) / (1 + doc_id % 7)
+
+    total = sum(len(words_of(text)) for _, text, _ in rows)
+    for source, share in (("a", 0.6), ("b", 0.4)):
+        sizes = {n: len(words_of(text)) for n, text, own in rows if own == source}
+        epochs, left = divmod(0.9 * total * share, sum(sizes.values()))
+        for doc_id in sorted(sizes, key=key):
+            assert plan[doc_id].copies == epochs + (sizes[doc_id] / 2 < left)
+            left -= sizes[doc_id]
+
+
 def test_the_draw_follows_the_seed_and_not_the_partitioning(spark, many_partitions):
     def drawn(partitions, seed):
         docs = corpus(spark, {"a": 200, "b": 20}, partitions=partitions)
