@@ -6,11 +6,13 @@ result is written as Parquet to the shared folder and read back, so that losing
 costs more than part of one stage. An empty table passes through all stages as an empty table.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.llm import jobs
-from rooftally.llm.frames import read_table, stored
+from rooftally.llm.frames import read_table, scratch_tables, stored
 from rooftally.llm.line_dedup import drop_repeated_lines
 from rooftally.llm.mixing import apply_mix, plan_mix
 from rooftally.llm.packing import pack_documents
@@ -22,8 +24,8 @@ from rooftally.llm.toxicity import drop_toxic
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic, by a model of these documents and ``labels``.
 
-    Rows are judged one by one on their whole text. Null and empty texts stay, as do clean rows
-    that are repeated or have no ``doc_id``.
+    Rows are judged one by one on their whole text, however long, and a score on the threshold is
+    toxic. Null and empty texts stay, as do clean rows that are repeated or have no ``doc_id``.
     """
     return drop_toxic(docs, jobs.trained_toxicity(docs, sf_dir), jobs.TOXIC_FROM)
 
@@ -31,6 +33,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that closely repeat earlier ones, and bring ``n_chars`` up to date.
 
+    Of equal lines the earliest stays, and texts and lines of any length are compared whole.
     A document that loses all its words goes; one that had none stays as it is. From here on there
     is one row per ``doc_id``: rows without one go, and of those that share one the greatest stays.
     """
@@ -40,19 +43,29 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each SimHash group. Texts without words form one group."""
+    """Keep the smallest ``doc_id`` of each SimHash group.
+
+    Null and empty texts form one group, and a very long text is fingerprinted whole. Rows without
+    ``doc_id`` go, and rows that share one count once, with the greatest text.
+    """
     return drop_near_duplicates(docs, **jobs.SIMHASH)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each row as often as the mix takes it, which may be never. Null is a source too."""
+    """Repeat each row as often as the mix takes it, which may be never.
+
+    Null is a source too. A null or empty text is held once per complete epoch, a very long one is
+    taken whole or not at all, and equal draws go to the smaller ``doc_id``. Rows without one go,
+    and rows that share one count once, with the greatest text.
+    """
     return apply_mix(docs, plan_mix(docs, **jobs.MIX))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, repeats included, in pieces with their places in the sequences.
 
-    A null or empty text is the end id alone, and a very long one fills several sequences.
+    A null or empty text is the end id alone, and a very long one fills several sequences. Of
+    equally good sequences the one used last takes a piece. A null ``doc_id`` stays null.
     """
     return pack_documents(
         docs,
@@ -72,8 +85,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's ``documents``, and return the last one's table."""
+    """Apply ``STAGES`` to the folder's ``documents``, and return the last one's table.
+
+    The table of any other stage is removed as soon as the next one has been written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as consumed:
+        for name, stage in earlier:
+            with ExitStack() as produced:
+                store = produced.enter_context(scratch_tables(spark, name))
+                docs = store(stage(spark, docs, sf_dir))
+                consumed.close()
+                consumed.push(produced.pop_all())
+        return stored(last_stage(spark, docs, sf_dir), last_name)
