@@ -1,6 +1,8 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -29,17 +31,20 @@ def data_folder(spark, tmp_path, rows):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
-    inputs = {}
+    inputs, earlier_files = {}, []
 
     def watched(name, stage):
         def run(spark, docs, folder):
-            inputs[name] = docs
+            assert not any(Path(urlparse(file).path).exists() for file in earlier_files)
+            earlier_files.extend(docs.inputFiles() if inputs else [])
+            inputs[name] = docs.checkpoint()
             return stage(spark, docs, folder)
 
         return name, run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
     packed = corpus_pipeline.run(spark, data_folder(spark, tmp_path, CORPUS)).collect()
+    assert not Path(urlparse(earlier_files[-1]).path).exists()
     assert len({str(docs.dtypes) for docs in inputs.values()}) == 1
 
     assert by_id(inputs["line_dedup"]).keys() == set(range(24)) - {20}
