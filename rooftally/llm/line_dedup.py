@@ -1,11 +1,12 @@
 """Removing every line that closely repeats an earlier one, by an exact set-similarity join.
 
 1. Count the words of the whole corpus, which fixes the order of words within a line.
-2. Keep the earliest line of each set of words. Exact copies never reach the join.
+2. Keep the earliest of the lines with one SHA-256. Exact copies never reach the join.
 3. Bring together the lines that share a word of their prefixes, and filter the pairs by length,
    position and bitmap. One earlier match is enough to remove a line, so each line names only its
    likeliest partner per word, and that pair's Jaccard similarity is verified on the texts.
-4. The few lines that this leaves unsettled are verified against all their remaining candidates.
+4. The lines that this leaves unsettled are verified against all their remaining candidates, which
+   they meet as ``line_meetings`` plans it.
 
 A word in the prefixes of many lines is split into cells of bounded size, in steps 3 and 4 alike.
 """
@@ -13,6 +14,7 @@ A word in the prefixes of many lines is split into cells of bounded size, in ste
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -31,7 +33,8 @@ from rooftally.llm.frames import (
     wrapped,
 )
 from rooftally.llm.line_filters import INDEXED, PAIR_SCHEMA, PROBES, SIGNATURE_SCHEMA, SPLIT
-from rooftally.llm.tallies import bits_for, look_up, tally_hashes
+from rooftally.llm.line_meetings import Meetings, in_cells
+from rooftally.llm.tallies import bits_for, bits_for_words, look_up, tally_hashes
 from rooftally.llm.words import WORD_PATTERN, in_portions
 from rooftally.operators.columns import compute_once
 from rooftally.operators.joins import broadcast_if_few
@@ -52,7 +55,7 @@ def dedupe_lines(
     Lines end at line feeds and are numbered from 0. A line is removed if the Jaccard similarity of
     its set of words to that of any earlier line is ``threshold`` or more. Earlier means a smaller
     ``doc_id``, or the same and a smaller number; lines are judged on the input, so the earlier line
-    may itself be removed. Equal sets are recognised by a 128-bit hash, all others on their words.
+    may itself be removed. Equal lines are recognised by their SHA-256, all others on their words.
 
     Lines without words are never removed. A null text stays null and has no lines. Texts and lines
     are compared whole, whatever their length. Rows without ``doc_id`` are left out, and rows that
@@ -77,7 +80,7 @@ def _cleaned(docs: DataFrame, threshold: float, cell_lines: int) -> DataFrame:
         raise ValueError("The threshold must lie between 0.001 and 1")
     docs = identified(docs)
     spark, texts = docs.sparkSession, id_and_text(docs)
-    counts = tally_hashes(texts, line_filters.word_hashes, bits_for(texts))
+    counts = tally_hashes(texts, line_filters.word_hashes, bits_for_words(texts))
     classes = spark.sparkContext.broadcast(line_filters.frequency_classes(counts))
     with scratch_tables(spark, "lines") as store:
         ratio = Fraction(threshold).limit_denominator(1000)
@@ -125,17 +128,19 @@ class _LineJoin:
         )
 
     def _distinct_lines(self) -> DataFrame:
-        """The signature of each set of words, under the earliest line that has it."""
+        """The signature of each distinct line, under its earliest place."""
         classes, threshold, crowd = self.classes, self.threshold, self.cell_lines
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lines in in_portions(map(line_filters.split_lines, batches)):
                 signed = line_filters.with_signatures(lines, classes.value, threshold, crowd)
-                yield signed.drop_columns("text")
+                digests = line_filters.line_digests(signed)
+                yield signed.drop_columns(["text", "further"]).append_column("digest", digests)
 
-        signed = self.texts.mapInArrow(sign, f"doc_id long, line_no int, {SIGNATURE_SCHEMA}")
+        schema = f"doc_id long, line_no int, {SIGNATURE_SCHEMA}, digest binary"
+        signed = self.texts.mapInArrow(sign, schema)
         earliest = F.min(F.struct(*_LINE, "size", "prefix", "rare", "bitmap"))
-        distinct = signed.groupBy("digest", "top").agg(earliest.alias("line"))
+        distinct = signed.groupBy("digest").agg(earliest.alias("line"))
         return self.store(distinct.select("line.*"))
 
     def _suspects(self, leads: DataFrame) -> DataFrame:
@@ -156,15 +161,14 @@ class _LineJoin:
             for lines in in_portions(map(likely_lines, batches)):
                 yield line_filters.with_signatures(lines, classes.value, threshold, crowd)
 
-        schema = f"doc_id long, line_no int, text binary, {SIGNATURE_SCHEMA}"
-        signed = self.texts.mapInArrow(sign, schema).drop("digest", "top")
-        return self.store(signed.join(wanted, _LINE))
+        schema = f"doc_id long, line_no int, text binary, {SIGNATURE_SCHEMA}, further array<int>"
+        return self.store(self.texts.mapInArrow(sign, schema).join(wanted, _LINE))
 
     def _leads(self, lines: DataFrame) -> DataFrame:
         """``best_leads`` of all ``lines``, each of which joins one cell of every prefix word."""
         threshold = self.threshold
         # Only words that are frequent in the corpus can be crowded, so only they are counted.
-        frequent = _prefix_words(lines, skipped=F.col("rare"))
+        frequent = _frequent_words(lines)
         cells = frequent.groupBy("word").agg(F.ceil(F.count("*") / self.cell_lines).alias("cells"))
         crowded = broadcast_if_few(self.store(cells.where("cells > 1")))
 
@@ -174,7 +178,7 @@ class _LineJoin:
                 frequent.join(crowded, "word", "left"),
                 F.array("word"),
                 F.col("position"),
-                _own_cell(F.coalesce("cells", F.lit(1))),
+                F.pmod(F.xxhash64(*_LINE, "word"), F.coalesce("cells", F.lit(1))),
                 role + F.when(F.col("cells").isNotNull(), SPLIT).otherwise(0),
             )
         )
@@ -190,70 +194,33 @@ class _LineJoin:
 
     def _settle(self, suspects: DataFrame, matched: DataFrame) -> DataFrame:
         """``matched``, and every unsettled suspect that has a match among all other suspects."""
-        most_before = None
+        meetings, most_before = Meetings(self.threshold, self.cell_lines, self.store), None
         while True:
             unsettled = suspects.where("unsettled").join(matched, _LINE, "left_anti")
             probes = self.store(unsettled.drop("text"))
-            grid = self._grid(probes, suspects)
-            most, amount = grid.agg(F.max("probe_cells"), F.sum("entries")).first()
+            visits = meetings.first_visits(probes, suspects)
+            grid = meetings.grid(visits)
+            most = grid.agg(F.max("rows")).first()[0]
             if most is None:
                 return matched
             if most == 1 or most_before is not None and 2 * most > most_before:
-                pairs = self._all_candidates(probes, suspects, broadcast_if_few(grid), amount)
+                pairs = self._all_candidates([*meetings.cheapest(visits, grid)])
                 return matched.union(self._verified(pairs, suspects))
             # The earliest line of every cell of a crowded word is left. Let those meet first.
             more = self._verified(self._leads(probes), suspects)
             matched, most_before = self.store(matched.union(more)), most
 
-    def _grid(self, probes: DataFrame, suspects: DataFrame) -> DataFrame:
-        """Per prefix word of a probe: into how many cells its probes and its lines are dealt."""
-        counts = (
-            _prefix_words(probes)
-            .select("word", F.lit(True).alias("probes"))
-            .union(_prefix_words(suspects).select("word", F.lit(False)))
-            .groupBy("word")
-            .agg(F.count_if("probes").alias("probes"), F.count_if(~F.col("probes")).alias("lines"))
-        )
-        probe_cells, line_cells = (F.ceil(F.col(n) / self.cell_lines) for n in ("probes", "lines"))
-        grid = counts.where("probes > 0 AND lines > 1").select(
-            "word",
-            probe_cells.alias("probe_cells"),
-            line_cells.alias("line_cells"),
-            (F.col("probes") * line_cells + F.col("lines") * probe_cells).alias("entries"),
-        )
-        return self.store(grid)
-
-    def _all_candidates(
-        self, probes: DataFrame, suspects: DataFrame, grid: DataFrame, amount: int
-    ) -> DataFrame:
-        """The filtered pairs of a probe and an earlier suspect.
-
-        A word's cells form a grid. A probe visits its row and a suspect its column, so that each
-        pair meets in one cell.
-        """
+    def _all_candidates(self, planned: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+        """The filtered pairs of a probe and an earlier suspect, from visits and their grids."""
         threshold = self.threshold
 
         def find(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from line_filters.all_candidates(pa.Table.from_batches(parcels), threshold)
 
-        rows, columns = F.col("probe_cells"), F.col("line_cells")
-        row_start = _own_cell(rows) * columns
-        visits = (
-            (probes, F.sequence(row_start, row_start + columns - 1), PROBES),
-            (suspects, F.sequence(_own_cell(columns), rows * columns - 1, columns), INDEXED),
-        )
-        probing, indexed = (
-            _entries(
-                _prefix_words(lines).join(grid, "word").withColumn("cell", F.explode(cells)),
-                F.array("word"),
-                F.col("position"),
-                F.col("cell"),
-                F.lit(role),
-            )
-            for lines, cells, role in visits
-        )
-        parcels = _parcels(probing.union(indexed), amount)
-        return parcels.groupBy("lot").applyInArrow(find, PAIR_SCHEMA)
+        placed = F.array(F.hash("key")), F.col("skipped"), F.col("cell"), F.col("role")
+        entries = reduce(DataFrame.union, (_entries(in_cells(*plan), *placed) for plan in planned))
+        amount = sum(grid.agg(F.sum("entries")).first()[0] or 0 for _, grid in planned)
+        return _parcels(entries, amount).groupBy("lot").applyInArrow(find, PAIR_SCHEMA)
 
     def _verified(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
         """The later line of each pair whose texts are similar enough."""
@@ -281,16 +248,11 @@ class _LineJoin:
         )
 
 
-def _prefix_words(lines: DataFrame, skipped: Column | None = None) -> DataFrame:
-    """A row per ``word`` of each prefix, but for the first ``skipped``, with its ``position``."""
-    skipped = F.lit(0) if skipped is None else skipped
-    words = F.posexplode(F.slice("prefix", skipped + 1, F.size("prefix")))
+def _frequent_words(lines: DataFrame) -> DataFrame:
+    """A row per ``word`` of each prefix that is not ``rare``, with its ``position``."""
+    words = F.posexplode(F.slice("prefix", F.col("rare") + 1, F.size("prefix")))
     exploded = lines.select("*", words.alias("position", "word"))
-    return exploded.withColumn("position", F.col("position") + skipped)
-
-
-def _own_cell(cells: Column) -> Column:
-    return F.pmod(F.xxhash64(*_LINE, "word"), cells)
+    return exploded.withColumn("position", F.col("position") + F.col("rare"))
 
 
 def _entries(

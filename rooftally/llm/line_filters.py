@@ -3,10 +3,14 @@
 A line is the set of its words, sorted from the rarest to the most frequent. Two similar lines must
 share a word early in that order (Xiao et al., 2008), and their bitmaps can differ in no more bits
 than the sets have words apart (Sandes et al., 2020). No filter ever rejects a similar pair.
+
+Words are told apart by their bytes. The filters see only their hashes, but words that share one
+merely look more alike than they are.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +20,7 @@ from rooftally.llm.arrays import (
     forward_pairs,
     list_values,
     mixed,
+    numbered,
     offsets_of,
     owners_of,
     places_in_runs,
@@ -24,17 +29,20 @@ from rooftally.llm.arrays import (
     run_starts,
 )
 from rooftally.llm.tallies import look_up
-from rooftally.llm.words import in_portions, split_words
+from rooftally.llm.words import in_portions, span_hashes, split_words
 from rooftally.operators.blocks import as_lists
 
-SIGNATURE_SCHEMA = "digest long, top long, size int, prefix array<int>, rare int, bitmap binary"
+SIGNATURE_SCHEMA = "size int, prefix array<int>, rare int, bitmap binary"
 PAIR_SCHEMA = "doc_id long, line_no int, earlier_doc_id long, earlier_line_no int"
 # What an entry is in its group for: to look for earlier lines, to be found, and whether the lines
 # that share its word were dealt over several groups.
 PROBES, INDEXED, SPLIT = 1, 2, 4
 
-# A word sorts by 14 bits for its line, 6 for its frequency class and 44 of its hash.
-_HASH_BITS, _WORD_BITS = 44, 50
+# A signature has this many words beyond the prefix, by which crowded words can be divided.
+FURTHER_WORDS = 3
+
+# A word sorts by its frequency class and then by this many bits of its hash.
+_HASH_BITS = 44
 _MAX_BITMAP_WORDS = 64
 _ENTRY = np.dtype(
     [
@@ -59,6 +67,12 @@ def line_hashes(lines: pa.RecordBatch) -> np.ndarray:
     return mixed(mixed(doc_ids) + numbers)
 
 
+def line_digests(lines: pa.RecordBatch) -> pa.Array:
+    """The SHA-256 of each ``text`` without the white space around it."""
+    texts = lines["text"].to_numpy(zero_copy_only=False)
+    return pa.array([sha256(text.strip()).digest() for text in texts], pa.binary())
+
+
 def frequency_classes(counts: np.ndarray | int) -> np.ndarray:
     """Counts on a scale of two steps per doubling, from 0 to 63."""
     steps = np.maximum(np.atleast_1d(counts), 1, dtype=np.float32)
@@ -86,27 +100,33 @@ def with_signatures(
 ) -> pa.RecordBatch:
     """One portion of lines, less the blank ones, with the columns of ``SIGNATURE_SCHEMA``.
 
-    ``digest`` and ``top`` identify the set of words. ``prefix`` has its rarest words, of which the
-    first ``rare`` occur fewer than ``crowd`` times in the whole corpus.
+    ``prefix`` has a line's rarest words, of which the first ``rare`` occur fewer than ``crowd``
+    times in the whole corpus. A last column, ``further``, has the next words, or zeros for them.
     """
     words = split_words(lines["text"])
-    hashes, counts = words.hashes(), np.diff(words.firsts)
-    filled = np.flatnonzero(counts)
-    keys = look_up(classes, hashes).astype(np.uint64)
-    keys <<= _HASH_BITS
+    distinct, code = numbered(words.as_array())
+    data, offsets = raw_bytes(distinct)
+    hashes = span_hashes(data, offsets[:-1], offsets[1:])
+    keys = look_up(classes, hashes).astype(np.uint64) << _HASH_BITS
     keys |= hashes & np.uint64(2**_HASH_BITS - 1)
-    line_keys = np.arange(len(filled), dtype=np.uint64) << _WORD_BITS
-    keys |= np.repeat(line_keys, counts[filled])
-    keys.sort()
-    keys = keys[run_starts(keys)]
+    order, ranks = np.argsort(keys), np.empty(len(keys), np.int64)
+    keys, ranks[order] = keys[order], np.arange(len(keys))
 
-    firsts = np.searchsorted(keys, line_keys)
-    sizes = np.diff(firsts, append=len(keys))
+    counts = np.diff(words.firsts)
+    filled = np.flatnonzero(counts)
+    uses = np.repeat(filled << 32, counts[filled]) | ranks.take(code)
+    uses.sort()
+    uses = uses[run_starts(uses)]
+    firsts, rank = np.searchsorted(uses, filled << 32), uses & 0xFFFFFFFF
+    sizes = np.diff(firsts, append=len(uses))
     prefix_sizes = sizes + sizes * -threshold.numerator // threshold.denominator + 1
-    crowded_class = frequency_classes(crowd).astype(np.uint64) << _HASH_BITS
-    rare = np.searchsorted(keys, line_keys | crowded_class) - firsts
+    first_crowded = np.searchsorted(keys, frequency_classes(crowd).astype(np.uint64) << _HASH_BITS)
+    rare = np.searchsorted(uses, filled << 32 | first_crowded) - firsts
+    beyond, short_keys = prefix_sizes[:, None] + np.arange(FURTHER_WORDS), keys.astype(np.int32)
+    further = short_keys[rank.take(firsts[:, None] + beyond, mode="clip")]
+    further[beyond >= sizes[:, None]] = 0
 
-    scrambled = mixed(keys << (64 - _WORD_BITS))
+    scrambled = mixed(keys).take(rank)
     widths = _bitmap_words(sizes)
     bitmap_offsets = offsets_of(widths)
     bitmaps = np.zeros(bitmap_offsets[-1], np.uint64)
@@ -115,12 +135,11 @@ def with_signatures(
     np.bitwise_xor.at(bitmaps, cells, np.uint64(1) << (scrambled >> 58))
 
     signature = {
-        "digest": np.add.reduceat(scrambled, firsts).view(np.int64),
-        "top": np.maximum.reduceat(hashes, words.firsts[filled]).view(np.int64),
         "size": sizes.astype(np.int32),
-        "prefix": as_lists(keys.take(ranges(firsts, prefix_sizes)).astype(np.int32), prefix_sizes),
+        "prefix": as_lists(short_keys[rank.take(ranges(firsts, prefix_sizes))], prefix_sizes),
         "rare": np.minimum(rare, prefix_sizes).astype(np.int32),
         "bitmap": as_binary(bitmaps, bitmap_offsets),
+        "further": as_lists(further.ravel(), np.full(len(further), FURTHER_WORDS)),
     }
     lines = lines if len(filled) == len(lines) else lines.take(filled)
     return pa.record_batch(dict(zip(lines.schema.names, lines.columns)) | signature)

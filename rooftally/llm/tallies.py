@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_BITS = 25
 # The table is summed in this many strips, by as many tasks.
@@ -51,6 +52,12 @@ def bits_for(rows: DataFrame) -> int:
     return min(max(rows.count().bit_length() + 4, 16), MAX_BITS)
 
 
+def bits_for_words(texts: DataFrame) -> int:
+    """A table size with a slot for every forty words or so of ``text``, up to the largest."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max((size // 256).bit_length(), 16), MAX_BITS)
+
+
 def look_up(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """What a table of counts, or one derived from it, holds for each hash."""
     return table.take(_slots(hashes, len(table).bit_length() - 1))

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import pytest
 
+from rooftally.llm import line_dedup, line_filters
 from rooftally.llm.line_dedup import dedupe_lines, drop_repeated_lines
 from tests.llm.corpus import ODD_ROWS, by_id, documents, edited, texts_by_id, words_of
 
@@ -58,6 +59,35 @@ def test_near_copies_around_the_threshold_and_around_each_bitmap_width(spark):
     assert 40 < sum(map(len, removals.values())) < 340
 
 
+def test_words_with_one_hash_are_still_different_words(spark, monkeypatch):
+    assert assert_matches_brute_force(spark, ["id 6363971", "id 6070784"]) == {0: [], 1: []}
+
+    span_hashes = line_filters.span_hashes
+    monkeypatch.setattr(line_filters, "span_hashes", lambda *spans: span_hashes(*spans) & 7)
+    draw = random.Random(0)
+    lines = [" ".join(draw.sample("abcdefghijklmn", draw.randint(1, 11))) for _ in range(400)]
+    removals = assert_matches_brute_force(spark, lines, cell_lines=20)
+    assert 50 < sum(map(len, removals.values())) < 350
+
+
+def test_the_shuffle_grows_with_the_lines_even_if_every_word_is_crowded(spark, monkeypatch):
+    amounts, parcels = [], line_dedup._parcels
+
+    def counted(entries, amount):
+        amounts[-1] += amount
+        return parcels(entries, amount)
+
+    monkeypatch.setattr(line_dedup, "_parcels", counted)
+    draw, vocabulary = random.Random(1), [f"w{n}" for n in range(300)]
+    for count in (5_000, 20_000):
+        lines = [draw.sample(vocabulary, 10) for _ in range(count)]
+        lines += [[*line[1:], "other"] for line in lines[:50]]
+        amounts.append(0)
+        found = dedupe_lines(documents(spark, map(" ".join, lines)), cell_lines=32)
+        assert by_id(found.where("text = ''")).keys() == set(range(count, count + 50))
+    assert amounts[1] < 6 * amounts[0]
+
+
 def test_odd_rows(odd_docs):
     found = by_id(dedupe_lines(odd_docs))
     expected = texts_by_id(ODD_ROWS) | {1: None, 8: ""}
