@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -10,11 +11,10 @@ from pyspark.sql import functions as F
 
 from rooftally import files
 from rooftally.indicators.definitions import INDICATORS
-from rooftally.indicators.spec import Indicator, belongs_to
+from rooftally.indicators.spec import Indicator
 from rooftally.plans.derive import count_by_indicator
-from rooftally.plans.ordering import in_dashboard_order
-from rooftally.plans.staging import written_side_by_side
-from rooftally.schemas import COMMON_LAYOUT, INDICATOR_VALUES
+from rooftally.plans.staging import sorted_once, written_side_by_side
+from rooftally.schemas import INDICATOR_VALUES
 from rooftally.sources.extracts import Area
 from rooftally.sources.tables import require_text_geoid
 from rooftally.sources.versioned import VersionedTable, version_of
@@ -68,8 +68,13 @@ class PublishedTables:
 
     def rows(self, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
         """The published rows in the common layout."""
-        parts = [self.table(spec).read().selectExpr(*_common_layout(spec)) for spec in indicators]
-        return reduce(DataFrame.union, parts)
+
+        def opened(indicator: Indicator) -> DataFrame:
+            return self.table(indicator).read().selectExpr(*_common_layout(indicator))
+
+        # Opening a table lists its commits and files, which is mostly waiting for the store.
+        with ThreadPoolExecutor(len(indicators)) as pool:
+            return reduce(DataFrame.union, pool.map(opened, indicators))
 
     def row_counts(self, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
         """The number of ``rows`` that a reader finds in each table."""
@@ -112,12 +117,14 @@ class PublishedTables:
         completes the set.
         """
         self.require_area(area, widen=widen)
-        own = rows.where(belongs_to(indicators)).select(*COMMON_LAYOUT, "batch", "row_id")
 
         def stage(indicator: Indicator, table: DataFrame) -> int:
             return self.table(indicator).stage(table)
 
-        with written_side_by_side(in_dashboard_order(own, indicators), indicators, stage) as staged:
+        with (
+            sorted_once(rows, indicators) as ordered,
+            written_side_by_side(ordered, indicators, stage) as staged,
+        ):
             # A run that gets no table written claims nothing. Any other has claimed its area before
             # a reader sees its rows, so that no run for a narrower one can replace them.
             staged[0].result()

@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from rooftally.indicators.spec import Indicator, belongs_to
-from rooftally.plans.ordering import sort_keys
+from rooftally.plans.ordering import in_dashboard_order, sort_keys
+from rooftally.schemas import COMMON_LAYOUT
+from rooftally.workspace import scratch_checkpoint
 
 Result = TypeVar("Result")
 
@@ -25,6 +27,20 @@ def ordered_table(rows: DataFrame, indicator: Indicator) -> DataFrame:
     return display_table(rows.orderBy(*sort_keys(indicator)), indicator)
 
 
+def sorted_once(
+    rows: DataFrame, indicators: Sequence[Indicator]
+) -> AbstractContextManager[DataFrame]:
+    """The rows of ``indicators``, one table after the other and each in dashboard order.
+
+    Rows that several tables share are checkpointed for the length of the block, so that neither
+    another write nor a lost executor makes Spark derive and sort them again.
+    """
+    if len(indicators) == 1:
+        return nullcontext(rows.orderBy(*sort_keys(indicators[0])))
+    ordered = in_dashboard_order(rows.where(belongs_to(indicators)), indicators)
+    return scratch_checkpoint(ordered.selectExpr(*COMMON_LAYOUT))
+
+
 @contextmanager
 def written_side_by_side(
     ordered: DataFrame,
@@ -34,9 +50,8 @@ def written_side_by_side(
     """Start to ``write`` every indicator's display table out of rows that were sorted once.
 
     The sorted partitions are cached, and each table takes its own rows from them in their order,
-    without a shuffle; the cache's statistics let it skip the batches of the other indicators. A
-    partition that is lost is sorted again between the same borders. The block ends when all writes
-    have, even if one fails.
+    without a shuffle; the cache's statistics let it skip the batches of the other indicators. The
+    block ends when all writes have, even if one fails.
     """
 
     def write_own(indicator: Indicator) -> Result:

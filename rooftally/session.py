@@ -20,9 +20,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Observations compress to about three bytes a row, so a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    # The sorted rows that tables are published from are cached; let their size decide how many
-    # partitions, and so files, they make.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The fourteen tables are written by near-identical plans, which can share compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -46,3 +46,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``checkpoint`` that only the enclosed steps read; it is removed after them."""
+    pinned = checkpoint(rows)
+    folder = pinned._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    try:
+        yield pinned
+    finally:
+        store, location = locate(rows.sparkSession, folder)
+        store.delete(location, True)

@@ -363,7 +363,7 @@ def test_one_sort_orders_all_tables_even_if_its_partitions_are_lost(
 
     def stage_after_a_loss(table, rows):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
-        assert "Sort" not in plan.partition("InMemoryRelation")[0]
+        assert "InMemoryRelation" in plan and "Sort" not in plan
         if table.path.endswith(TOTAL_HOUSING_UNITS.name):
             (sorted_rows,) = set(context.getPersistentRDDs()) - cached_before
             context.sc().env().blockManager().master().removeRdd(sorted_rows, True)
