@@ -17,16 +17,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import gathered, numbered, offsets_of, owners_of, run_starts
-from rooftally.llm.frames import Store, limit_batches, scratch_tables, stored, text_bytes
+from rooftally.llm.frames import Store, limit_batches, scratch_tables, stored, tasks_for, text_bytes
 from rooftally.llm.skyband import MERGED_ROWS, Skyband
 from rooftally.llm.words import pieces_of, portions, split_words
 from rooftally.operators.joins import broadcast_if_few
 
 SHARE_UNITS = 10**9
-# A tile has about this many terms, and the sources of two strips of about this many each.
-TILE_TERMS, STRIP_SOURCES = 8192, 128
+# A tile has the sources of two strips of about this many each, and so many terms for every source.
+STRIP_SOURCES, TERMS_PER_SOURCE = 128, 32
+_TASK_ROWS = 1_000_000
 _COUNTED_BYTES = 4 << 20
-_GROUP = ["lang", "source"]
+_GROUP, _TILE = ["lang", "source"], ["lang", "layer", "strips"]
 
 
 def audit_sources(
@@ -35,7 +36,7 @@ def audit_sources(
     min_documents: int = 30,
     smoothing: int = 5,
     top_terms: int = 50,
-    tile: tuple[int, int] = (TILE_TERMS, STRIP_SOURCES),
+    strip_sources: int = STRIP_SOURCES,
     merged_rows: int = MERGED_ROWS,
 ) -> DataFrame:
     """``lang, source, part, item, value, rank``: two rankings for every source of every language.
@@ -66,7 +67,7 @@ def audit_sources(
             .where("value > 0")
         )
         terms = _ranked(terms, "term").where(F.col("rank") <= top_terms)
-        pairs = _ranked(_distances(used, groups, smoothing, *tile), "pair")
+        pairs = _ranked(_distances(used, groups, smoothing, strip_sources), "pair")
         return stored(pairs.union(terms), "source-divergence")
 
 
@@ -105,7 +106,8 @@ def _kept_counts(docs: DataFrame, min_documents: int, store: Store) -> tuple[Dat
         .where(F.col("documents") >= min_documents)
         .drop("documents")
     )
-    used = store(counts.drop("documents").join(broadcast_if_few(kept), ["lang", "term"]))
+    # The vocabulary grows with the corpus, and takes far more memory than its files suggest.
+    used = store(counts.drop("documents").join(kept.hint("merge"), ["lang", "term"]))
     totals = store(
         docs.select(*_group_columns(), F.lit(0).cast("long").alias("count"))
         .unionByName(used.select(*_GROUP, "count"))
@@ -124,10 +126,9 @@ def _kept_counts(docs: DataFrame, min_documents: int, store: Store) -> tuple[Dat
     return used, broadcast_if_few(store(totals.join(broadcast_if_few(languages), "lang")))
 
 
-def _distances(
-    used: DataFrame, groups: DataFrame, smoothing: int, tile_terms: int, strip_sources: int
-) -> DataFrame:
+def _distances(used: DataFrame, groups: DataFrame, smoothing: int, strip_sources: int) -> DataFrame:
     """``lang, source, item, value`` for each two sources of a language, in both orders."""
+    tile_terms = TERMS_PER_SOURCE * F.least("sources", F.lit(2 * strip_sources))
     layers = F.greatest(F.ceil(F.col("terms") / tile_terms), F.lit(1))
     strips = F.ceil(F.col("sources") / strip_sources)
     entries = used.join(groups, _GROUP).withColumn("layer", F.pmod(F.xxhash64("term"), layers))
@@ -148,8 +149,11 @@ def _distances(
             (own == other).alias("is_single"),
         )
     )
+    most_copies = groups.agg(F.max(strips)).first()[0] or 0
+    tasks = tasks_for(used.sparkSession, used.count() * most_copies, _TASK_ROWS)
     return (
-        tiled.groupBy("lang", "layer", "strips")
+        tiled.repartition(tasks, *_TILE)
+        .groupBy(*_TILE)
         .applyInArrow(_tile_distances, "lang string, source string, item string, value long")
         .groupBy(*_GROUP, "item")
         .agg(F.sum("value").alias("value"))

@@ -75,7 +75,7 @@ def test_many_tiles_and_merges_with_a_source_that_has_half_the_rows(spark, many_
     draw = random.Random(0)
     sources = ["big"] * 9 + [f"s{number}" for number in range(8)] + ["é"]
     rows = [(draw.choice("xy"), draw.choice(sources), prose(n, 60)) for n in range(400)]
-    assert audit(spark, rows, 4, 3, tile=(50, 3), merged_rows=20) == plain_audit(rows, 4, 3)
+    assert audit(spark, rows, 4, 3, strip_sources=3, merged_rows=20) == plain_audit(rows, 4, 3)
 
 
 def test_odd_documents(spark):
