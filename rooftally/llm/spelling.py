@@ -1,13 +1,14 @@
 """Grouping the spelling variants of a vocabulary, by k-d trees over letter-count vectors.
 
-There is one tree per word length. Spark builds its upper levels, splitting every cell that is too
-large for a task at the count that halves it best, and sends each word down the tree of its own
-length and of the next. A search crosses a split only while the box beyond it is within one edit.
-The lower levels are built and searched inside tasks; see ``letter_tree``.
+There is one tree per word length. Its upper levels each split on one letter, chosen from counts
+over the whole vocabulary, until the cells are small enough for a task. Spark sends each word to the
+cells, of its own length and of the next, whose box lies within one edit. The lower levels are built
+and searched inside tasks; see ``letter_tree``.
 
-A cell that no count can split, such as a crowd of anagrams, is dealt into blocks instead.
+A cell that stays crowded, such as one full of anagrams, is dealt into blocks.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -29,7 +30,7 @@ LETTERS = r"[A-Za-zÀ-ÿ]"
 # few times as many.
 CELL_LETTERS = 1 << 18
 _SEARCHES_PER_WORD = 2
-# A split has to leave at least this share of a cell on either side, which bounds the tree's depth.
+# A split that leaves less than this share of the words on one side is not worth crossing.
 _LEAST_SHARE = 0.1
 _CELL = ["length", "cell"]
 
@@ -89,72 +90,64 @@ def group_variants(
 def _routed(words: DataFrame, cell_letters: int, store: Store) -> DataFrame:
     """A row for each word and each ``length`` and ``cell`` that may hold a word near it.
 
-    ``raised`` and ``lowered`` are the axes on which the search has stepped out of its way to get
-    there. A search for longer words starts with its step down used up.
+    A cell has a bit for every split that it lies above. One edit crosses at most one split upwards
+    and, unless it adds a letter, one downwards. Of two cells of one length, only that below the
+    first split between them searches the other. A word ``is_at_home`` in its own cell.
     """
 
     @F.arrow_udf("array<tinyint>")
     def point_of(words: pa.Array) -> pa.Array:
         return as_lists(letter_counts(words).ravel(), np.full(len(words), AXES))
 
-    placed = words.withColumn("point", point_of("word"))
-    searches = placed.withColumn("added", F.explode(F.lit([0, 1]))).select(
-        *placed.columns,
-        (F.length("word") + F.col("added")).alias("length"),
-        F.lit("").alias("cell"),
-        F.lit(None).cast("int").alias("raised"),
-        F.when(F.col("added") == 1, -1).alias("lowered"),
-    )
-    while True:
-        searches = store(searches)
-        splits = store(_splits(searches.where(_is_at_home()), cell_letters, store))
-        if splits.isEmpty():
-            return searches
-        searches = _descended(searches.join(broadcast_if_few(splits), _CELL, "left"))
-
-
-def _splits(residents: DataFrame, cell_letters: int, store: Store) -> DataFrame:
-    """Per crowded cell, the ``axis`` and the ``most`` that its lower half has on that axis."""
-    sizes = residents.groupBy(*_CELL).agg(F.count("*").alias("size"))
-    crowded = broadcast_if_few(store(sizes.where(F.col("size") > _cell_words(cell_letters))))
-    histograms = (
-        residents.join(crowded, _CELL)
-        .select(*_CELL, "size", F.posexplode("point").alias("axis", "most"))
-        .groupBy(*_CELL, "size", "axis", "most")
-        .count()
-    )
-    lower = F.sum("count").over(Window.partitionBy(*_CELL, "axis").orderBy("most"))
-    return (
-        histograms.withColumn("smaller", F.least(lower, F.col("size") - lower))
-        .where(F.col("smaller") >= _LEAST_SHARE * F.col("size"))
-        .groupBy(*_CELL)
-        .agg(F.max(F.struct("smaller", "axis", "most")).alias("best"))
-        .select(*_CELL, "best.axis", "best.most")
+    def bits_of_splits(has_margin: Callable[[Column], Column]) -> Column:
+        met = F.filter("splits", lambda split: has_margin(F.get("point", split.axis) - split.most))
+        return F.coalesce(met["bit"], F.array())
+
+    def crossings(up: Column) -> Column:
+        downs = F.filter("downs", lambda down: (down > up) & (F.col("added") == 0))
+        return F.transform(F.array_prepend(downs, 0), lambda down: F.col("home") + up - down)
+
+    placed = store(words.withColumns({"point": point_of("word"), "length": F.length("word")}))
+    levels = broadcast_if_few(store(_upper_levels(placed, cell_letters)))
+    zero = F.lit(0).cast("long")
+    searches = compute_once(
+        placed.withColumn("added", F.explode(F.lit([0, 1])))
+        .withColumn("length", F.col("length") + F.col("added"))
+        .join(levels, "length", "left"),
+        home=F.aggregate(bits_of_splits(lambda margin: margin > 0), zero, lambda a, b: a + b),
+        ups=bits_of_splits(lambda margin: margin == 0),
+        downs=bits_of_splits(lambda margin: margin == 1),
     )
+    cells = F.array_prepend(F.flatten(F.transform("ups", crossings)), F.col("home"))
+    is_at_home = (F.col("cell") == F.col("home")) & (F.col("added") == 0)
+    visits = searches.withColumn("cell", F.explode(cells))
+    return store(visits.select(*_CELL, "word", "n", is_at_home.alias("is_at_home")))
 
 
-def _descended(searches: DataFrame) -> DataFrame:
-    """The searches one level down: in the half that they lie in, and in the other if it is near.
+def _upper_levels(placed: DataFrame, cell_letters: int) -> DataFrame:
+    """``length, splits``: for each level an ``axis``, and the ``most`` that its lower half has.
 
-    Of two words of one length that a split parts, only the lower one crosses it, so a search steps
-    down only after it has stepped up, and each pair of cells is searched from one side.
+    The axes that halve the words best are taken, until the fullest cell should be small enough.
     """
-    axis, most, raised, lowered = map(F.col, ("axis", "most", "raised", "lowered"))
-    shift = raised.eqNullSafe(axis).cast("int") - lowered.eqNullSafe(axis).cast("int")
-    count = F.get("point", axis) + shift
-
-    def step(half: Column, raised: Column, lowered: Column) -> Column:
-        cell = F.concat("cell", half).alias("cell")
-        return F.struct(cell, raised.alias("raised"), lowered.alias("lowered"))
-
-    own_half = F.when(count > most, "1").when(count <= most, "0").otherwise("")
-    can_step_up = (count == most) & raised.isNull()
-    can_step_down = (count == most + 1) & (raised != axis) & lowered.isNull()
-    across = F.when(can_step_up, step(F.lit("1"), axis, lowered)).when(
-        can_step_down, step(F.lit("0"), raised, axis)
+    counts = placed.select("length", F.posexplode("point").alias("axis", "most"))
+    on_axis = Window.partitionBy("length", "axis")
+    size, lower = (F.sum("count").over(rows) for rows in (on_axis, on_axis.orderBy("most")))
+    best_first = Window.partitionBy("length").orderBy("larger", "axis")
+    fullest = F.col("size") * F.product("larger").over(best_first) / F.col("larger")
+    split = F.struct("axis", "most", F.expr("shiftleft(1L, axis) AS bit"))
+    return (
+        counts.groupBy(*counts.columns)
+        .count()
+        .withColumns({"size": size, "larger": F.greatest(lower, size - lower) / size})
+        .where(F.col("larger") <= 1 - _LEAST_SHARE)
+        .groupBy("length", "axis", "size")
+        .agg(F.min(F.struct("larger", "most")).alias("best"))
+        .select("*", "best.*")
+        .withColumn("fullest", fullest)
+        .where(F.col("fullest") > _cell_words(cell_letters))
+        .groupBy("length")
+        .agg(F.collect_list(split).alias("splits"))
     )
-    steps = F.array_compact(F.array(step(own_half, raised, lowered), across))
-    return searches.select("word", "n", "point", "length", F.inline(steps))
 
 
 def _near_pairs(searches: DataFrame, cell_letters: int, store: Store) -> DataFrame:
@@ -174,11 +167,10 @@ def _near_pairs(searches: DataFrame, cell_letters: int, store: Store) -> DataFra
         is_second = pc.and_(visitors["is_at_home"], pc.greater(pairs["word"], pairs["other"]))
         return pairs.filter(pc.invert(is_second))
 
-    visitors = searches.select(*_CELL, "word", "n", _is_at_home().alias("is_at_home"))
     cell_words = _cell_words(cell_letters)
     meetings = cogroup_in_blocks(
-        Side(visitors.where("is_at_home"), "word", cell_words),
-        Side(visitors, "word", _SEARCHES_PER_WORD * cell_words),
+        Side(searches.where("is_at_home"), "word", cell_words),
+        Side(searches, "word", _SEARCHES_PER_WORD * cell_words),
         _CELL,
         store,
     )
@@ -222,10 +214,5 @@ def _roots(formed: DataFrame, store: Store) -> DataFrame:
     return reduce(DataFrame.union, generations)
 
 
-def _is_at_home() -> Column:
-    """Whether a search is in the cell that holds its own word."""
-    return F.col("raised").isNull() & F.col("lowered").isNull()
-
-
 def _cell_words(cell_letters: int) -> Column:
     return F.ceil(cell_letters / F.col("length"))

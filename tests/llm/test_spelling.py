@@ -80,7 +80,7 @@ def test_cells_are_bounded_and_a_search_visits_few_of_them(spark):
     counted = spark.createDataFrame([(word, 5) for word in words], "word string, n long")
     with scratch_tables(spark, "test") as store:
         searches = spelling._routed(counted, 8 * 100, store).where("length = 8").collect()
-    residents = Counter(row.cell for row in searches if row.raised is None)
+    residents = Counter(row.cell for row in searches if row.is_at_home)
     assert residents.total() == len(words) and max(residents.values()) <= 100
     assert len(searches) < len(words) * len(residents) / 6
 
