@@ -1,8 +1,9 @@
 """The arithmetic on one block of a neighbour graph, as it runs inside tasks.
 
-Vectors are compared in eight-bit form. A vector's ``code`` is scaled so that its largest component
-is 127, and its ``weight`` says how large that component was. For a fixed ``a``, ranking by
-``dot(code_a, code_b) * weight_b`` is ranking by inner product, up to rounding.
+A vector's ``code``, in eight bits or unrounded, is scaled so that its largest component is 127, and
+its ``weight`` says how large that component was. For a fixed ``a``, ranking by
+``dot(code_a, code_b) * weight_b`` is ranking by inner product, up to rounding. Scores are kept as
+their difference from ``a``'s own, so that single precision still tells very close vectors apart.
 """
 
 import io
@@ -24,6 +25,7 @@ class Block(NamedTuple):
 
     ``members[i]`` lists the neighbourhood of ``nodes[i]`` as rows of ``ids``, ``codes``,
     ``weights`` and ``floors``, padded with the node itself. A floor is the score to beat.
+    ``is_fresh`` marks the members that have joined their neighbourhood in the last pass.
     """
 
     nodes: np.ndarray
@@ -32,9 +34,10 @@ class Block(NamedTuple):
     codes: np.ndarray
     weights: np.ndarray
     floors: np.ndarray
+    is_fresh: np.ndarray
 
     @classmethod
-    def of(cls, neighbourhoods: pa.Table, vectors: pa.Table) -> "Block":
+    def of(cls, neighbourhoods: pa.Table, vectors: pa.Table, code_type: type) -> "Block":
         neighbourhoods, vectors = neighbourhoods.sort_by("node"), vectors.sort_by("node")
         nodes, ids = np.asarray(neighbourhoods["node"]), np.asarray(vectors["node"])
         listed, counts = list_values(neighbourhoods["members"])
@@ -42,14 +45,17 @@ class Block(NamedTuple):
         row = owners_of(counts)
         members[row, places_in_runs(row)] = np.searchsorted(ids, listed)
         weights, floors = np.asarray(vectors["weight"]), np.asarray(vectors["floor"])
-        return cls(nodes, members.astype(np.int32), ids, _codes(vectors), weights, floors)
+        is_fresh = np.arange(counts.max()) < np.asarray(neighbourhoods["n_fresh"])[:, None]
+        codes = _codes(vectors, code_type)
+        return cls(nodes, members.astype(np.int32), ids, codes, weights, floors, is_fresh)
 
     @classmethod
-    def of_group(cls, vectors: pa.Table) -> "Block":
+    def of_group(cls, vectors: pa.Table, code_type: type) -> "Block":
         """A single neighbourhood of all ``vectors``, none of which has links yet."""
         ids, weights = np.asarray(vectors["node"]), np.asarray(vectors["weight"])
         members, floors = np.arange(len(ids))[None], np.full(len(ids), -np.inf, np.float32)
-        return cls(ids[:1], members, ids, _codes(vectors), weights, floors)
+        codes = _codes(vectors, code_type)
+        return cls(ids[:1], members, ids, codes, weights, floors, np.ones(members.shape, bool))
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "Block":
@@ -63,15 +69,17 @@ class Block(NamedTuple):
         return stream.getvalue()
 
     def introduce(self, degree: int) -> pa.Table:
-        """Offer each member the members of its neighbourhoods that beat its floor."""
+        """Offer each member those of its neighbourhoods that it has not met and beat its floor."""
         found = []
         for part in self._parts(len(self.members)):
-            members = self.members[part]
-            codes = self.codes.take(members, axis=0).astype(np.float32)
+            members, is_fresh = self.members[part], self.is_fresh[part]
+            codes = _floats(self.codes.take(members, axis=0))
             scores = codes @ codes.transpose(0, 2, 1).copy()
             scores *= self.weights[members][:, None, :]
+            scores = (scores - np.einsum("nii->ni", scores)[:, :, None]).astype(np.float32)
             better = scores > self.floors[members][:, :, None]
             better &= members[:, :, None] != members[:, None, :]
+            better &= is_fresh[:, :, None] | is_fresh[:, None, :]
             row, owner, other = np.nonzero(better)
             found.append((members[row, owner], members[row, other], scores[better]))
         owners, others, scores = map(np.concatenate, zip(*found))
@@ -85,13 +93,14 @@ class Block(NamedTuple):
         wanted, queries = np.asarray(visits["node"]), np.asarray(visits["owner"])
         rows = np.searchsorted(self.nodes, wanted) % len(self.nodes)
         rows = np.where(self.nodes[rows] == wanted, rows, wanted % len(self.nodes))
-        query_codes, floors = _codes(visits), np.asarray(visits["floor"])
+        query_codes, floors = _floats(_codes(visits, self.codes.dtype)), np.asarray(visits["floor"])
+        own_scores = (query_codes**2).sum(axis=1) * np.asarray(visits["weight"])
         found = []
         for part in self._parts(len(rows)):
             members = self.members[rows[part]]
-            codes = self.codes.take(members, axis=0).astype(np.float32)
-            scores = (codes @ query_codes[part, :, None].astype(np.float32))[:, :, 0]
-            scores *= self.weights[members]
+            codes = _floats(self.codes.take(members, axis=0))
+            scores = (codes @ query_codes[part, :, None])[:, :, 0] * self.weights[members]
+            scores = (scores - own_scores[part, None]).astype(np.float32)
             better = scores > floors[part, None]
             found.append((queries[part][np.nonzero(better)[0]], members[better], scores[better]))
         owners, others, scores = map(np.concatenate, zip(*found))
@@ -148,5 +157,9 @@ def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places.take(coded.indices)
 
 
-def _codes(rows: pa.Table) -> np.ndarray:
-    return raw_bytes(rows["code"])[0].view(np.int8).reshape(len(rows), -1)
+def _codes(rows: pa.Table, code_type: type) -> np.ndarray:
+    return raw_bytes(rows["code"])[0].view(code_type).reshape(len(rows), -1)
+
+
+def _floats(codes: np.ndarray) -> np.ndarray:
+    return codes.astype(np.promote_types(codes.dtype, np.float32), copy=False)

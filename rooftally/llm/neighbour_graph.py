@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product: NN-descent (Dong et al., 2011) and beam search.
 
 One graph spans all vectors. It starts from random groups. Each pass joins the graph with itself, so
-that the neighbours of a node, in either direction, meet each other and keep the better links. A
+that a node's new neighbours, in either direction, meet its others and all keep the better links. A
 query walks that graph greedily: it visits all nodes that are new among its best, until none is.
 
 Nodes are dealt into blocks of bounded size by hash, and a vector is sent once to each block that
@@ -10,7 +10,7 @@ neighbourhood grows with the data. Every pass ends in the shared folder. The fin
 there, partitioned by block: a search moves only the queries that are still walking.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +40,8 @@ _LINKS_PER_GROUP = 20_000
 _RANDOM_STARTS = 8
 # This many times the wanted number of nodes are scored again on the original vectors.
 _RESCORED = 3
+# The beam is doubled again only while that leaves at most this share of the misses.
+_MISSES_LEFT = 0.9
 
 
 @dataclass(frozen=True)
@@ -52,10 +54,17 @@ class NeighbourGraph:
     n_blocks: int
     dimension: int
     k: int
+    code_type: type
+    largest: float
 
     @classmethod
-    def build(cls, vectors: DataFrame, k: int, degree: int = DEGREE) -> "NeighbourGraph":
-        """Index the result of ``usable_vectors``, for searches that want ``k`` neighbours."""
+    def build(
+        cls, vectors: DataFrame, k: int, degree: int = DEGREE, code_type: type = np.int8
+    ) -> "NeighbourGraph":
+        """Index the result of ``usable_vectors``, for searches that want ``k`` neighbours.
+
+        Links and walks compare vectors in eight bits, or with ``np.float64`` as they are.
+        """
         if k < 1 or degree < 1:
             raise ValueError("Ask for at least one neighbour and one link")
         degree = max(degree, k)
@@ -71,13 +80,14 @@ class NeighbourGraph:
         count, dimension, largest = points.agg(
             F.count("*"), F.max(F.size("vector")), F.max(_largest_component())
         ).first()
-        block_nodes = max(1, _BLOCK_BYTES // (2 * degree * max(dimension or 0, 2 * degree)))
+        code_bytes = (dimension or 0) * np.dtype(code_type).itemsize
+        block_nodes = max(1, _BLOCK_BYTES // (2 * degree * max(code_bytes, 2 * degree)))
         n_blocks = _groups(points, count, block_nodes)
 
-        weight = (_largest_component() / F.lit(largest)).cast("float").alias("weight")
-        unlinked = points.select(F.col("node").alias("owner"), _code(), weight, *_no_links())
-        blocks = _descend(unlinked, count, degree, n_blocks)
-        return cls(points, blocks, count, n_blocks, dimension or 0, k)
+        coded = _coded(code_type, largest)
+        unlinked = points.select(F.col("node").alias("owner"), *coded, *_no_links())
+        blocks = _descend(unlinked, count, degree, n_blocks, code_type)
+        return cls(points, blocks, count, n_blocks, dimension or 0, k, code_type, largest)
 
     def search(self, queries: DataFrame, beam: int = BEAM) -> DataFrame:
         """``query_id, rank, vec_id, score`` for ``queries``, a result of ``usable_vectors``.
@@ -86,12 +96,12 @@ class NeighbourGraph:
         vectors in double precision, the largest first and ties to the smaller ``vec_id``.
         """
         beam = max(beam, _RESCORED * (self.k + 1))
-        queries = queries.where(F.size("vector") == self.dimension)
+        queries = _with_length(queries, max(self.dimension, 1))
         # A walk starts at the query's own vector, if that is in the graph, and at random nodes.
         starts = [F.xxhash64("vec_id", F.lit(start)) for start in range(_RANDOM_STARTS)]
         walks = queries.join(self.points, "vector", "left").select(
             F.col("vec_id").alias("owner"),
-            _code(),
+            *_coded(self.code_type, self.largest),
             *_no_links()[:2],
             F.array_compact(F.array("node", *starts)).alias("fresh"),
         )
@@ -118,7 +128,8 @@ class NeighbourGraph:
 
     def _visit(self, walks: DataFrame, beam: int) -> DataFrame | None:
         """What the queries find in the neighbourhoods of their fresh nodes, if any are left."""
-        visits = walks.select("owner", "code", _floor(beam), F.explode("fresh").alias("node"))
+        node = F.explode("fresh").alias("node")
+        visits = walks.select("owner", "code", "weight", _floor(beam), node)
         visits = visits.withColumn("block", _group_of("node", self.n_blocks))
         shares = F.ceil(F.count("*") / _VISITS_PER_GROUP)
         loads = settled(visits.groupBy("block").agg(shares.alias("shares")))
@@ -143,44 +154,45 @@ class NeighbourGraph:
 def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``vec_id, vector`` in double precision, for the rows that can take part in a search.
 
-    Vectors that are null, empty or zero, that hold a null or non-finite component, or whose length
-    is not the most common one, take no part. Neither do rows without an id; rows that share one
-    count once (see ``identified``). Other columns are not read.
+    Vectors that are null, empty or zero, or that hold a null or non-finite component, take no part.
+    Neither do rows without an id; rows that share one count once (see ``identified``). Shorter
+    vectors are filled up with zeros. Other columns are not read.
     """
     vectors = rows.select(
         F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")
     )
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     vectors = vectors.where(finite & F.exists("vector", lambda x: x != 0))
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), "length").first()
-    vectors = vectors.where(F.size("vector") == (usual.length if usual else 0))
-    return identified(vectors, "vec_id", "vector")
+    longest = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+    return identified(_with_length(vectors, longest), "vec_id", "vector")
 
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, *, min_recall: float = 0.93, beam: int = BEAM
 ) -> DataFrame:
-    """Build a graph and search it, with the beam doubled until recall is ``min_recall`` or more.
+    """Build a graph and search it with a recall of ``min_recall`` or more, or else fail.
 
     Both inputs come from ``usable_vectors``. Returns the rows of ``NeighbourGraph.search``, which
     are all other vectors where there are fewer than ``k``, and the measured ``recall``. No vectors
     or no queries give no rows.
+
+    After a miss, wider beams are tried on the measured queries alone. Where they do not help,
+    rounding has hidden the neighbours, and the graph is built again from the unrounded vectors.
     """
-    graph = NeighbourGraph.build(vectors, k)
-    drawn = queries.where(F.size("vector") == graph.dimension).orderBy(F.xxhash64("vec_id"))
-    truth = exact_neighbours(vectors, drawn.limit(RECALL_QUERIES), k).groupBy("query_id")
-    truth = settled(truth.agg(F.min("score").alias("least"), F.count("*").alias("wanted")))
-    wanted = truth.agg(F.sum("wanted")).first()[0]
-    # A row that ties with a query's last true neighbour, up to rounding, is as good as that one.
-    is_hit = F.col("score") >= F.col("least") - 1e-12 * F.abs("least")
-    while True:
+    for code_type in (np.int8, np.float64):
+        graph = NeighbourGraph.build(vectors, k, code_type=code_type)
+        drawn = queries.orderBy(F.xxhash64("vec_id")).limit(RECALL_QUERIES)
+        recall_of = _recall_gauge(vectors, _with_length(drawn, graph.dimension), k)
         found = graph.search(queries, beam)
-        hits = found.join(F.broadcast(truth), "query_id").where(is_hit).count()
-        recall = hits / wanted if wanted else 1.0
-        if recall >= min_recall or beam >= 4 * graph.n_points:
+        width, recall, helps = beam, recall_of(found), True
+        while recall < min_recall and helps and width < graph.n_points:
+            width, missed = 2 * width, 1 - recall
+            recall = recall_of(graph.search(drawn, width))
+            helps = 1 - recall <= _MISSES_LEFT * missed
+        if recall >= min_recall:
+            found = found if width == beam else graph.search(queries, width)
             return found.withColumn("recall", F.lit(recall))
-        beam *= 2
+    raise RuntimeError(f"The graph reaches a recall of {recall:.3f}, not {min_recall}")
 
 
 def exact_neighbours(vectors: DataFrame, few_queries: DataFrame, k: int) -> DataFrame:
@@ -204,30 +216,48 @@ def exact_neighbours(vectors: DataFrame, few_queries: DataFrame, k: int) -> Data
     return _ranked(vectors.mapInArrow(nearest, "query_id long, vec_id long, score double"), k)
 
 
-def _descend(unlinked: DataFrame, count: int, degree: int, n_blocks: int) -> DataFrame:
+def _recall_gauge(vectors: DataFrame, drawn: DataFrame, k: int) -> Callable[[DataFrame], float]:
+    """A function that gives the share of the ``drawn`` queries' true neighbours in a result."""
+    truth = exact_neighbours(vectors, drawn, k).groupBy("query_id")
+    truth = settled(truth.agg(F.min("score").alias("least"), F.count("*").alias("wanted")))
+    wanted = truth.agg(F.sum("wanted")).first()[0]
+    # A row that ties with a query's last true neighbour, up to rounding, is as good as that one.
+    is_hit = F.col("score") >= F.col("least") - 1e-12 * F.abs("least")
+
+    def recall_of(found: DataFrame) -> float:
+        hits = found.join(F.broadcast(truth), "query_id").where(is_hit).count()
+        return hits / wanted if wanted else 1.0
+
+    return recall_of
+
+
+def _descend(
+    unlinked: DataFrame, count: int, degree: int, n_blocks: int, code_type: type
+) -> DataFrame:
     """``block, data``: the finished graph over ``count`` nodes, one ``Block`` to a row."""
 
     def introduce(nodes: pa.Table, vectors: pa.Table) -> pa.Table:
-        return Block.of(nodes, vectors).introduce(degree)
+        return Block.of(nodes, vectors, code_type).introduce(degree)
 
     def freeze(nodes: pa.Table, vectors: pa.Table) -> pa.Table:
-        data = Block.of(nodes, vectors).to_bytes()
+        data = Block.of(nodes, vectors, code_type).to_bytes()
         return pa.table({"block": nodes["block"][:1], "data": [data]})
 
     with scratch_tables(unlinked.sparkSession, "descent") as store:
         graph = store(unlinked)
-        offers = _first_offers(graph, count, degree)
+        offers = _first_offers(graph, count, degree, code_type)
         while True:
             graph = store(_accepted(graph, offers, degree, n_blocks))
             fresh, links = graph.agg(F.sum(F.size("fresh")), F.sum(F.size("links"))).first()
-            blocks = _neighbourhood_blocks(graph, degree, n_blocks)
-            if not fresh or fresh < _SETTLED_SHARE * links:
+            is_settled = not fresh or fresh < _SETTLED_SHARE * links
+            blocks = _neighbourhood_blocks(graph, degree, n_blocks, min_fresh=int(not is_settled))
+            if is_settled:
                 frozen = blocks.applyInArrow(freeze, "block long, data binary")
                 return settled_by(frozen, "block", _groups(frozen, n_blocks, _BLOCKS_PER_TASK))
             offers = blocks.applyInArrow(introduce, LINKS_SCHEMA)
 
 
-def _first_offers(graph: DataFrame, count: int, degree: int) -> DataFrame:
+def _first_offers(graph: DataFrame, count: int, degree: int, code_type: type) -> DataFrame:
     """Links to start from: each node's best within a few random groups."""
     groups = max(1, count // max(_GROUP_NODES, 4 * degree))
     dealt = graph.select(
@@ -237,25 +267,32 @@ def _first_offers(graph: DataFrame, count: int, degree: int) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.lit(_FIRST_GROUPS))).alias("deal"),
     ).withColumn("group", F.pmod(F.xxhash64("deal", "node"), F.lit(groups)))
     return dealt.groupBy("deal", "group").applyInArrow(
-        lambda group: Block.of_group(group).introduce(degree), LINKS_SCHEMA
+        lambda group: Block.of_group(group, code_type).introduce(degree), LINKS_SCHEMA
     )
 
 
-def _neighbourhood_blocks(graph: DataFrame, degree: int, n_blocks: int) -> PandasCogroupedOps:
+def _neighbourhood_blocks(
+    graph: DataFrame, degree: int, n_blocks: int, min_fresh: int
+) -> PandasCogroupedOps:
     """Per block: its nodes with their ``members``, and the vectors of those members.
 
     A neighbourhood is a node, its links, and the ``degree`` nodes that rank it best among theirs.
+    Its ``n_fresh`` new members come first; with fewer than ``min_fresh`` it is left out.
     """
-    edges = graph.select("owner", F.posexplode(F.array_prepend("links", F.col("owner"))))
-    outgoing = edges.select("owner", "col", F.lit(0))
-    both_ways = outgoing.union(edges.where("pos > 0").select("col", "owner", "pos"))
+    edges = graph.select("owner", "fresh", F.posexplode(F.array_prepend("links", F.col("owner"))))
+    is_fresh = F.array_contains("fresh", F.col("col"))
+    outgoing = edges.select("owner", "col", F.lit(0), is_fresh)
+    both_ways = outgoing.union(edges.where("pos > 0").select("col", "owner", "pos", is_fresh))
     closest_first = Window.partitionBy("node").orderBy("place", F.xxhash64("member", "node"))
+    fresh = F.collect_set(F.when(F.col("is_fresh"), F.col("member")))
+    members = F.array_union(fresh, F.collect_list("member"))
     neighbourhoods = settled(
-        both_ways.toDF("node", "member", "place")
+        both_ways.toDF("node", "member", "place", "is_fresh")
         .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= 2 * degree + 1)
         .groupBy("node")
-        .agg(F.collect_set("member").alias("members"))
+        .agg(members.alias("members"), F.size(fresh).alias("n_fresh"))
+        .where(F.col("n_fresh") >= min_fresh)
         .withColumn("block", _group_of("node", n_blocks))
     )
     needs = neighbourhoods.select("block", F.explode("members").alias("owner"))
@@ -301,14 +338,25 @@ def _ranked(scored: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _code() -> Column:
+def _coded(code_type: type, largest: float | None) -> list[Column]:
+    """Each vector's ``code``, and its ``weight`` against the ``largest`` component in the graph."""
+
     @F.arrow_udf("binary")
-    def eight_bit_code(vectors: pa.Array) -> pa.Array:
+    def code_of(vectors: pa.Array) -> pa.Array:
         matrix = as_matrix(vectors)
-        codes = np.rint(127 * (matrix / np.abs(matrix).max(axis=1, keepdims=True))).astype(np.int8)
+        peaks = np.abs(matrix).max(axis=1, keepdims=True, initial=np.nextafter(0, 1))
+        codes = 127 * (matrix / peaks)
+        codes = np.rint(codes).astype(np.int8) if code_type is np.int8 else codes
         return as_binary(codes.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
-    return eight_bit_code("vector").alias("code")
+    weight = F.least(_largest_component() / F.lit(largest), F.lit(1.0))
+    weight = weight.cast("float") if code_type is np.int8 else weight
+    return [code_of("vector").alias("code"), weight.alias("weight")]
+
+
+def _with_length(vectors: DataFrame, length: int) -> DataFrame:
+    zeros = F.array_repeat(F.lit(0.0), length - F.size("vector"))
+    return vectors.withColumn("vector", F.slice(F.concat("vector", zeros), 1, length))
 
 
 def _largest_component() -> Column:

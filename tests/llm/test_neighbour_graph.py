@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rooftally.llm import neighbour_graph
+from rooftally.llm.graph_blocks import Block
 from rooftally.llm.neighbour_graph import NeighbourGraph, nearest_neighbours, usable_vectors
 from tests.llm.corpus import with_clashing_columns
 
@@ -67,9 +68,36 @@ def test_the_reported_recall_is_the_true_one(spark):
     assert rows[0].recall >= 0.93
 
 
+def test_neighbours_that_rounding_hides_are_found_on_the_unrounded_vectors(spark):
+    matrix = np.random.default_rng(3).normal(size=(1000, 32))
+    matrix[:, 0] = 1000
+    vectors = embeddings(spark, enumerate(matrix.tolist()))
+    rows = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20, beam=512).collect()
+    assert recall_against_brute_force(rows, matrix, 20) >= 0.93
+
+
+def test_a_recall_out_of_reach_is_an_error(spark):
+    vectors = embeddings(spark, [(0, [1.0]), (1, [2.0])])
+    with pytest.raises(RuntimeError, match="recall of 1.000"):
+        nearest_neighbours(vectors, vectors, 1, min_recall=1.1)
+
+
+def test_vectors_of_any_length_take_part(spark):
+    vectors = embeddings(spark, enumerate([[1.0, 1.0], [2.0, 1.0], [4.0], [0.0, 2.0, 9.0]]))
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), 5).collect()
+    assert [(row.vec_id, row.score) for row in sorted(found)] == [(2, 4), (1, 3), (3, 2)]
+
+
+def test_members_that_have_met_are_not_introduced_again():
+    ids, codes = np.arange(4), np.ones((4, 2), np.int8)
+    weights, floors = np.ones(4, np.float32), np.full(4, -np.inf, np.float32)
+    offers = Block(ids[:1], ids[None], ids, codes, weights, floors, ids[None] == 0).introduce(3)
+    assert offers["links"].to_pylist() == [[1, 2, 3], [0], [0], [0]]
+
+
 def test_copies_tie_to_the_smaller_id_and_unusable_rows_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
-    unusable = [None, [], [0.0, 0.0], [9.0, None], [9.0, nan], [inf, 1.0], [9.0, 9.0, 9.0]]
+    unusable = [None, [], [0.0, 0.0], [9.0, None], [9.0, nan], [inf, 1.0]]
     rows = [(n, [1.0, 0.0]) for n in range(50)] + list(enumerate(unusable, 100))
     rows += [(60, [2.0, 1.0]), (60, [2.0, 1.0]), (61, [-1.0, 0.0]), (None, [9.0, 9.0])]
     vectors = embeddings(spark, rows)
