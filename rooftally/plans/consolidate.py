@@ -15,7 +15,7 @@ from rooftally.ingest.sheets import OK, parse_sheet_rows
 from rooftally.operators.columns import compute_once
 from rooftally.operators.dedup import greatest_per_key
 from rooftally.plans.derive import count_by_indicator
-from rooftally.plans.merge import newest_copy, stored_rows
+from rooftally.plans.merge import newest_copy
 from rooftally.plans.publish import PublishedTables
 from rooftally.plans.staging import ordered_table
 from rooftally.schemas import COMMON_LAYOUT, FIGURE_KEY, INDICATOR_VALUES, LONG, MEASURES, TEXT
@@ -145,8 +145,12 @@ def _count_from(source: str) -> Column:
 
 
 def _both_histories(source: Tables) -> DataFrame:
-    central = stored_rows(source.history).union(source.history.where(~belongs_to(INDICATORS)))
-    central = central.withColumns(
+    def unless_unused(name: str) -> Column:
+        is_unused = belongs_to(spec for spec in INDICATORS if name not in spec.headers)
+        return F.when(~is_unused, F.col(name))
+
+    used = {name: unless_unused(name) for name in INDICATOR_VALUES.names}
+    central = source.history.withColumns(used).withColumns(
         {"source": F.lit(HISTORY), "raw": F.struct(*INDICATOR_VALUES.names), "status": F.lit(OK)}
     )
     sheets = parse_sheet_rows(source.read("sheet_rows")).withColumns(
