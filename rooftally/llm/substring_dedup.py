@@ -8,9 +8,13 @@ find the repeats exactly. A word is shuffled about three times, not once for eve
 Two things keep buckets even. Equal strings are reduced to the earliest before they travel, and
 again while they arrive. And the windows of a very frequent minimiser travel one by one, each to the
 bucket that its own hash names.
+
+A very long text is worked through in pieces, so a task holds little more than the text itself.
 """
 
-from collections.abc import Iterator
+import sys
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -35,7 +39,14 @@ from rooftally.llm.arrays import (
 )
 from rooftally.llm.frames import stored, tasks_for, texts_by_id
 from rooftally.llm.tallies import bits_for, look_up, tally_hashes
-from rooftally.llm.words import gram_hashes, in_portions, portions, split_words
+from rooftally.llm.words import (
+    PORTION_BYTES,
+    gram_hashes,
+    in_portions,
+    pieces_of,
+    portions,
+    split_words,
+)
 
 # A bucket holds about this many strings, and a minimiser that has a quarter as many is split.
 BUCKET_STRINGS = 60_000
@@ -60,16 +71,34 @@ class _Windows:
 
     size: int
     minimiser: int
+    piece_bytes: int = PORTION_BYTES
+
+    def in_pieces(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int]]:
+        """Some whole texts, or a piece of a long one, with the number of words before it.
+
+        Pieces overlap by one word less than a window, so each window lies in exactly one.
+        """
+        for docs in (b[part] for b in batches for part in portions(b["text"], self.piece_bytes)):
+            if len(docs) > 1:
+                yield docs, 0
+                continue
+            words, before = [], 0
+            for piece in pieces_of(docs["text"][0].as_buffer(), limit=self.piece_bytes):
+                words += piece.split()
+                text = pa.array([b" ".join(words)])
+                yield pa.record_batch({"doc_id": docs["doc_id"], "text": text}), before
+                done = max(len(words) - self.size + 1, 0)
+                words, before = words[done:], before + done
 
     def minimisers(self, docs: pa.RecordBatch) -> Iterator[np.ndarray]:
         """The minimiser of each stretch."""
-        for portion in in_portions([docs]):
+        for portion, _ in self.in_pieces([docs]):
             words = split_words(portion["text"])
             doc, _, keys = self._of(words.hashes(), words.firsts)
             yield keys[run_starts(doc, keys)]
 
-    def stretches(self, docs: pa.RecordBatch, frequent: np.ndarray) -> pa.RecordBatch:
-        """The stretches of some documents, each with the ``key`` that chooses its bucket."""
+    def stretches(self, docs: pa.RecordBatch, before: int, frequent: np.ndarray) -> pa.RecordBatch:
+        """The stretches of one of ``in_pieces``, each with the ``key`` that chooses its bucket."""
         spaced = [b" ".join(text.split()) for text in docs["text"].to_pylist()]
         words = split_words(pa.array(spaced, pa.binary()))
         hashes = words.hashes()
@@ -84,7 +113,7 @@ class _Windows:
         ends = words.ends[first_word + counts + self.size - 2]
         columns = [
             docs["doc_id"].take(doc),
-            first_word - words.firsts[doc],
+            before + first_word - words.firsts[doc],
             counts,
             _substrings(words.data, words.starts[first_word], ends),
         ]
@@ -135,6 +164,7 @@ def repeated_spans(
     *,
     minimiser_words: int = 4,
     bucket_strings: int = BUCKET_STRINGS,
+    piece_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """``doc_id, start, stop``: words, counted from 0, in a window that also starts earlier.
 
@@ -143,13 +173,14 @@ def repeated_spans(
     if window_words < 1 or minimiser_words < 1:
         raise ValueError("Windows and minimisers have at least one word")
     spark, texts = docs.sparkSession, texts_by_id(docs)
-    windows = _Windows(window_words, min(minimiser_words, window_words))
+    windows = _Windows(window_words, min(minimiser_words, window_words), piece_bytes)
     counts = tally_hashes(texts, windows.minimisers, bits_for(texts) - 4)
     frequent = spark.sparkContext.broadcast(counts > counts.mean() + bucket_strings / 4)
     tasks = tasks_for(spark, int(counts.sum()), _BUCKETS_PER_TASK * bucket_strings)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches = (windows.stretches(docs, frequent.value) for docs in in_portions(batches))
+        pieces = windows.in_pieces(batches)
+        stretches = (windows.stretches(*piece, frequent.value) for piece in pieces)
         for waiting in gathered(stretches, _SENT_BYTES):
             yield _parcels(_without_copies(waiting), _BUCKETS_PER_TASK * tasks)
 
@@ -172,7 +203,9 @@ def repeated_spans(
     )
 
 
-def remove_repeated_passages(docs: DataFrame, window_words: int = 20, **options: int) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window_words: int = 20, *, piece_bytes: int = PORTION_BYTES, **options: int
+) -> DataFrame:
     """``doc_id, n_words, n_removed, removed_spans, text``, with the kept words joined by spaces.
 
     A window is ``window_words`` consecutive words of one document. A word is removed if a window
@@ -183,12 +216,16 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20, **options:
     whatever their length. Rows without ``doc_id`` are left out, and rows that share one count once
     (see ``identified``). No rows in, no rows out. Other columns are not read.
     """
-    spans = repeated_spans(docs, window_words, **options).groupBy("doc_id")
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_cut_out(portion, piece_bytes) for portion in in_portions(batches))
+
+    spans = repeated_spans(docs, window_words, piece_bytes=piece_bytes, **options).groupBy("doc_id")
     edges = spans.agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias("edges"))
     return (
         texts_by_id(docs)
         .join(stored(edges, "repeated-spans"), "doc_id", "left")
-        .mapInArrow(lambda batches: map(_cut_out, in_portions(batches)), _RESULT_SCHEMA)
+        .mapInArrow(cut_out, _RESULT_SCHEMA)
         .withColumn("text", F.col("text").cast("string"))
     )
 
@@ -266,27 +303,40 @@ def _merged_spans(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     )
 
 
-def _cut_out(docs: pa.RecordBatch) -> pa.RecordBatch:
+def _cut_out(docs: pa.RecordBatch, piece_bytes: int) -> pa.RecordBatch:
     """The result rows of documents whose ``edges`` list the starts and stops of their spans."""
     edges, counts = list_values(docs["edges"])
     spans = _merged_spans(owners_of(counts // 2), edges[0::2], edges[1::2])
     span_offsets = np.searchsorted(spans["doc_id"], np.arange(len(docs) + 1))
     starts, stops = spans["start"].to_pylist(), spans["stop"].to_pylist()
-    n_words, n_kept, texts = [], [], []
-    for text, low, high in zip(docs["text"].to_pylist(), span_offsets, span_offsets[1:]):
-        words, kept = text.split(), []
-        for begin, end in zip([0, *stops[low:high]], [*starts[low:high], None]):
-            kept += words[begin:end]
-        n_words.append(len(words))
-        n_kept.append(len(kept))
-        texts.append(b" ".join(kept))
+    n_words, texts = [], []
+    for text, low, high in zip(docs["text"], span_offsets, span_offsets[1:]):
+        begins, ends = [0, *stops[low:high]], [*starts[low:high], sys.maxsize]
+        count, kept = _words_between(pieces_of(text.as_buffer(), limit=piece_bytes), begins, ends)
+        n_words.append(count)
+        texts.append(kept)
+    removed_before = offsets_of(np.subtract(spans["stop"], spans["start"]))
     removed = spans.drop_columns("doc_id").to_struct_array()
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"],
             "n_words": n_words,
-            "n_removed": np.subtract(n_words, n_kept),
+            "n_removed": np.diff(removed_before[span_offsets]),
             "removed_spans": pa.ListArray.from_arrays(span_offsets.astype(np.int32), removed),
             "text": pa.array(texts, pa.binary()),
         }
     )
+
+
+def _words_between(
+    pieces: Iterable[bytes], begins: list[int], ends: list[int]
+) -> tuple[int, bytes]:
+    """How many words a text has, and those from each of ``begins`` to its end, joined by spaces."""
+    joined, seen = [], 0
+    for words in map(bytes.split, pieces):
+        here, kept = slice(bisect_right(ends, seen), bisect_left(begins, seen + len(words))), []
+        for begin, end in zip(begins[here], ends[here]):
+            kept += words[max(begin - seen, 0) : end - seen]
+        joined.append(b" ".join(kept))
+        seen += len(words)
+    return seen, b" ".join(filter(None, joined))

@@ -1,9 +1,13 @@
 """Removing repeated passages, against a set of all windows."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from rooftally.llm import substring_dedup
 from rooftally.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import ODD_ROWS, by_id, documents, edited, prose, texts_by_id, words_of
 
@@ -53,6 +57,31 @@ def test_texts_of_two_words_where_many_windows_are_permutations(spark, window):
     assert_matches_brute_force(documents(spark, texts), dict(enumerate(texts)), window)
 
 
+@pytest.mark.parametrize(("window", "piece_bytes"), [(1, 30), (20, 9), (20, 400)])
+def test_windows_and_spans_reach_across_the_pieces_of_a_text(spark, window, piece_bytes):
+    passage = prose("shared", 90, 7)
+    texts = [f"{prose(n, 11 * n)} {passage}{' ' * 99 * n} {prose(-n, 30)}" for n in range(6)]
+    texts += [None, " " * 900, "ha " * 200, f"{passage} {'z' * 900} {passage}"]
+    docs, texts = documents(spark, texts), dict(enumerate(texts))
+    assert_matches_brute_force(docs, texts, window, piece_bytes=piece_bytes)
+
+
+def test_a_very_long_text_takes_little_more_memory_than_its_bytes():
+    passage, windows = prose(0, 1000), substring_dedup._Windows(20, 4)
+    text = " ".join([passage] * 4000).encode()
+    docs = pa.record_batch({"doc_id": [1], "text": [text], "edges": [[1000, 2000]]})
+    frequent = np.zeros(256, bool)
+    tracemalloc.start()
+    stretches = (windows.stretches(*piece, frequent) for piece in windows.in_pieces([docs]))
+    count = sum(np.sum(part["windows"].to_numpy()) for part in stretches)
+    kept = substring_dedup._cut_out(docs, windows.piece_bytes)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 4_000_000 - 19
+    assert kept["text"][0].as_py() == " ".join([passage] * 3999).encode()
+    assert len(text) > 24 << 20 and peak < 2 * len(text) + (20 << 20)
+
+
 def test_odd_rows(odd_docs):
     found = assert_matches_brute_force(odd_docs, texts_by_id(ODD_ROWS), 20)
     assert found[8][:2] == (60, 60) and found[1] == (0, 0, [], "")
