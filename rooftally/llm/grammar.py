@@ -2,9 +2,11 @@
 
 Frequent pairs of neighbouring symbols are replaced by new symbols, again and again. A pass replaces
 all frequent pairs at once; where two overlap, the more frequent one wins, as it would if they were
-replaced one after the other.
+replaced one after the other. A very long shard is worked through in parts, which add their rules to
+one grammar.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,8 @@ from rooftally.llm.arrays import offsets_of, places_in_runs, run_starts
 MIN_USES = 4
 # Passes stop when one shortens the sequence by less than this share.
 MIN_GAIN = 0.02
+# No more ids than this are compressed or expanded at once, as each takes some fifty bytes then.
+PART_IDS = 1 << 20
 _TABLE_BITS = 20
 
 
@@ -30,18 +34,29 @@ class Grammar(NamedTuple):
     lengths: np.ndarray
     sequence: np.ndarray
 
-    def decode(self, start: int = 0, stop: int | None = None) -> np.ndarray:
+    def decode(
+        self, start: int = 0, stop: int | None = None, part_ids: int = PART_IDS
+    ) -> np.ndarray:
         """The ids from ``start`` up to ``stop``; only the symbols that cover them are expanded."""
+        sizes = np.concatenate([np.ones(len(self.terminals), np.int64), self.lengths])
+        found, before = [self.terminals[:0]], 0
+        for symbols in _parts(self.sequence, part_ids):
+            places = before + offsets_of(sizes.take(symbols))
+            end = places[-1] if stop is None else min(stop, places[-1])
+            for low in range(max(start, before), end, part_ids):
+                found.append(self._expand(symbols, places, sizes, low, min(low + part_ids, end)))
+            before = places[-1]
+        return np.concatenate(found)
+
+    def _expand(
+        self, symbols: np.ndarray, places: np.ndarray, sizes: np.ndarray, start: int, stop: int
+    ) -> np.ndarray:
+        """The ids from ``start`` up to ``stop``, of ``symbols`` that begin at ``places``."""
         base = len(self.terminals)
-        sizes = np.concatenate([np.ones(base, np.int64), self.lengths])
-        places = offsets_of(sizes.take(self.sequence))
-        stop = places[-1] if stop is None else min(stop, places[-1])
-        if start >= stop:
-            return self.terminals[:0]
         first, last = np.searchsorted(places, start, "right") - 1, np.searchsorted(places, stop)
 
         # A symbol sits at the place of its first id. Opening it leaves its left half there.
-        symbols, at = self.sequence[first:last].astype(np.intp), places[first:last] - places[first]
+        symbols, at = symbols[first:last].astype(np.intp), places[first:last] - places[first]
         spelled = np.empty(places[last] - places[first], np.intp)
         left, right = self.rules.T.astype(np.intp, order="C")
         while len(symbols):
@@ -54,23 +69,33 @@ class Grammar(NamedTuple):
         return self.terminals.take(spelled[start - places[first] : stop - places[first]])
 
 
-def compress(ids: np.ndarray, min_uses: int = MIN_USES, min_gain: float = MIN_GAIN) -> Grammar:
+def compress(
+    ids: np.ndarray, min_uses: int = MIN_USES, min_gain: float = MIN_GAIN, part_ids: int = PART_IDS
+) -> Grammar:
     """A grammar that decodes to ``ids``."""
-    terminals = np.flatnonzero(np.bincount(ids)).astype(np.uint32)
+    parts = _parts(ids, part_ids)
+    used = (np.flatnonzero(np.bincount(part)) for part in parts)
+    terminals = reduce(np.union1d, used).astype(np.uint32)
     numbering = np.zeros(ids.max(initial=0) + 1, np.uint32)
     numbering[terminals] = np.arange(len(terminals))
-    sequence = numbering.take(ids)
-    rules, sizes = np.empty((0, 2), np.uint32), np.ones(len(terminals), np.uint32)
-
-    while len(sequence) >= 2 * min_uses:
-        places, pairs, uses = _choose(sequence, len(sizes), min_uses)
-        sequence[places] = len(sizes) + uses
-        sequence = np.delete(sequence, places + 1)
-        rules = np.concatenate([rules, pairs])
-        sizes = np.concatenate([sizes, sizes[pairs[:, 0]] + sizes[pairs[:, 1]]])
-        if len(places) <= min_gain * len(sequence):
-            break
-    return Grammar(terminals, rules, sizes[len(terminals) :], sequence)
+    rules, sizes, shortened = np.empty((0, 2), np.uint32), np.ones(len(terminals), np.uint32), []
+
+    for sequence in map(numbering.take, parts):
+        while len(sequence) >= 2 * min_uses:
+            places, pairs, uses = _choose(sequence, len(sizes), min_uses)
+            sequence[places] = len(sizes) + uses
+            sequence = np.delete(sequence, places + 1)
+            rules = np.concatenate([rules, pairs])
+            sizes = np.concatenate([sizes, sizes[pairs[:, 0]] + sizes[pairs[:, 1]]])
+            if len(places) <= min_gain * len(sequence):
+                break
+        shortened.append(sequence)
+    return Grammar(terminals, rules, sizes[len(terminals) :], np.concatenate(shortened))
+
+
+def _parts(values: np.ndarray, limit: int) -> list[np.ndarray]:
+    """One or more consecutive parts of about equal length, which is ``limit`` at most."""
+    return np.array_split(values, max(-(-len(values) // limit), 1))
 
 
 def _choose(

@@ -50,9 +50,9 @@ class TokenStore:
 
         Texts are range-partitioned by ``doc_id`` once; each task cuts its range into shards of
         whole documents with about ``shard_tokens`` ids. A null or empty text is the end id alone,
-        and a very long one makes a large shard. Rows without ``doc_id`` are left out, and rows that
-        share one count once (see ``identified``). No rows make an empty store. Other columns are
-        not read.
+        and a very long one makes a large shard, which is compressed in parts. Rows without
+        ``doc_id`` are left out, and rows that share one count once (see ``identified``). No rows
+        make an empty store. Other columns are not read.
         """
         shared = broadcast_encoder(self.spark, tokenizer_path)
 

@@ -88,6 +88,27 @@ def test_any_range_of_a_grammar_decodes_to_the_same_range_of_ids(ids, data):
     assert grammar.decode(start, stop).tolist() == (ids * 3)[start:stop]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from([0, 1, 2, 70_000]), max_size=100), st.data())
+def test_a_grammar_made_in_parts_decodes_in_parts_of_any_other_size(ids, data):
+    written, read = (data.draw(st.integers(least, 80)) for least in (8, 1))
+    grammar = compress(np.array(ids * 3, np.uint32), min_uses=2, part_ids=written)
+    start, stop = (data.draw(st.integers(0, 3 * len(ids) + 1)) for _ in range(2))
+    assert grammar.decode(part_ids=read).tolist() == ids * 3
+    assert grammar.decode(start, stop, read).tolist() == (ids * 3)[start:stop]
+
+
+def test_a_very_long_shard_takes_little_more_memory_than_its_ids():
+    ids = (np.random.default_rng(0).zipf(1.3, 10_000_000) % 50_000).astype(np.uint32)
+    tracemalloc.start()
+    grammar = compress(ids)
+    decoded = grammar.decode()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(decoded, ids) and len(grammar.sequence) < 0.7 * len(ids)
+    assert peak < 3 * ids.nbytes + (40 << 20)
+
+
 def test_repeats_shrink_to_a_few_rules_whose_lengths_are_right():
     for ids in (np.zeros(4096, np.uint32), np.tile(np.arange(16, dtype=np.uint32), 256)):
         grammar = compress(ids)
