@@ -3,11 +3,15 @@
 A generous pattern proposes candidates. Their length, character transitions, dictionary coverage,
 path and neighbouring words go to a forest that was trained on labelled findings. Its trees are
 compiled into ``CASE`` expressions, so a scan reads the texts once and shuffles only findings.
+
+The findings also teach which words announce a secret and which a harmless string, so the scan is
+not bound to the English ones listed here.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -21,6 +25,8 @@ from rooftally.operators.columns import compute_once
 MAX_TRAINING_ROWS = 20_000
 DICTIONARY_WORDS = 2000
 _CONTEXT_CHARACTERS = 40
+# A word is learnt if the share of secrets after it is this many standard errors from the usual.
+_STANDARD_ERRORS = 3
 _UNTRAINED = "if(features.length > 0, raise_error('No labelled findings to judge by'), 0)"
 
 # What a credential can look like: a private key, a quoted or assigned value, the password in an
@@ -48,17 +54,25 @@ _PLACEHOLDER_WORDS = (
 ).split()
 
 
+class Cues(NamedTuple):
+    """The learnt words that stand before a ``secret`` and before a ``harmless`` string."""
+
+    secret: Sequence[str] = ()
+    harmless: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class SecretScanner:
-    """A dictionary, and a forest as one SQL expression per tree that gives 1 for a secret."""
+    """Known words, and a forest as one SQL expression per tree that gives 1 for a secret."""
 
     dictionary: Sequence[str]
     trees: Sequence[str]
+    cues: Cues = Cues()
 
     def score(self, candidates: DataFrame) -> DataFrame:
         """Add ``score``, the share of trees that take a row of ``find_candidates`` for a secret."""
         votes = F.expr(" + ".join(self.trees))
-        described = compute_once(candidates, features=_features(self.dictionary))
+        described = compute_once(candidates, features=_features(self.dictionary, self.cues))
         return described.withColumn("score", votes / len(self.trees)).drop("features")
 
     def scan(self, docs: DataFrame, path: str = "source", threshold: float = 0.5) -> DataFrame:
@@ -88,20 +102,25 @@ class SecretScanner:
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """``doc_id, path, start, length, candidate, before, after`` for documents with distinct ids."""
+    """``doc_id, path, start, length, candidate, before, after`` for documents with distinct ids.
+
+    ``before`` and ``after`` reach into the adjacent candidates, since a long name is one itself.
+    """
     texts = docs.select("doc_id", "text", F.col(path).cast("string").alias("path"))
     found = compute_once(texts, found=F.regexp_extract_all("text", F.lit(CANDIDATE_PATTERN), 0))
     parted = compute_once(found.where(F.size("found") > 0), gaps=F.split("text", CANDIDATE_PATTERN))
 
     def with_neighbours(candidate: Column, number: Column) -> Column:
         gap, context = F.get("gaps", number), F.lit(_CONTEXT_CHARACTERS)
+        before = F.concat_ws("", F.get("found", number - 1), gap)
+        after = F.concat_ws("", F.get("gaps", number + 1), F.get("found", number + 1))
         return F.struct(
             number.alias("number"),
             F.length(gap).alias("gap"),
             F.length(candidate).alias("length"),
             candidate.alias("candidate"),
-            F.right(gap, context).alias("before"),
-            F.left(F.get("gaps", number + 1), context).alias("after"),
+            F.right(before, context).alias("before"),
+            F.left(after, context).alias("after"),
         )
 
     so_far = Window.partitionBy("doc_id").orderBy("number")
@@ -135,23 +154,45 @@ def fit_scanner(
     """
     columns = ["candidate", "before", "after", "path", "is_secret"]
     usable = findings.select(columns).dropna(subset=["candidate", "is_secret"])
-    drawn = usable.orderBy(F.xxhash64(*columns), *columns).limit(max_training_rows)
+    drawn = settled(usable.orderBy(F.xxhash64(*columns), *columns).limit(max_training_rows))
+    if drawn.isEmpty():
+        return SecretScanner(dictionary, [_UNTRAINED])
+    cues = _learnt_cues(drawn)
     rows = settled(
-        drawn.withColumn("features", _features(dictionary)).select(
+        compute_once(drawn, features=_features(dictionary, cues)).select(
             "features.*", F.col("is_secret").cast("double").alias("label")
         )
     )
-    if rows.isEmpty():
-        return SecretScanner(dictionary, [_UNTRAINED])
     names = rows.columns[:-1]
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, minInstancesPerNode=3, seed=seed
     ).fit(VectorAssembler(inputCols=names, outputCol="features").transform(rows))
     described = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
-    return SecretScanner(dictionary, [_as_sql(lines, names) for lines in described])
+    return SecretScanner(dictionary, [_as_sql(lines, names) for lines in described], cues)
 
 
-def _features(dictionary: Sequence[str]) -> Column:
+def _learnt_cues(findings: DataFrame) -> Cues:
+    """The words after which secrets are more, or less, frequent than chance explains."""
+    share = F.avg(F.col("is_secret").cast("int"))
+    usual = findings.agg(share).first()[0]
+    words = findings.groupBy(_word_before().alias("word")).agg(
+        ((share - usual) * F.sqrt(F.count("*"))).alias("lean")
+    )
+    chance = _STANDARD_ERRORS * (usual * (1 - usual)) ** 0.5
+    telling = sorted(words.where((F.col("word") != "") & (F.abs("lean") > chance)).collect())
+    return Cues(
+        secret=[row.word for row in telling if row.lean > 0],
+        harmless=[row.word for row in telling if row.lean < 0],
+    )
+
+
+def _word_before() -> Column:
+    """The lower-case word that directly precedes a candidate; empty if there is none."""
+    before = F.lower(F.coalesce("before", F.lit("")))
+    return F.regexp_extract(before, r"(?<!\p{L})(\p{L}++)\P{L}{1,8}$", 1)
+
+
+def _features(dictionary: Sequence[str], cues: Cues) -> Column:
     """What the forest sees of a candidate, as a struct of doubles."""
     candidate, length = F.col("candidate"), F.greatest(F.length("candidate"), F.lit(1))
     before, after, path = (F.lower(F.coalesce(c, F.lit(""))) for c in ("before", "after", "path"))
@@ -159,6 +200,9 @@ def _features(dictionary: Sequence[str]) -> Column:
     def share(pattern: str) -> Column:
         return F.regexp_count(candidate, F.lit(pattern)) / length
 
+    def follows(listed: str, learnt: Sequence[str]) -> Column:
+        return before.rlike(rf"{listed}\W{{1,8}}$") | _word_before().isin(*learnt)
+
     features = {
         "length": length,
         "transitions": share("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"),
@@ -169,8 +213,8 @@ def _features(dictionary: Sequence[str]) -> Column:
         "dictionary_coverage": _coverage(dictionary),
         "sample_path": path.rlike(_SAMPLE_PATHS),
         "settings_path": path.rlike(_SETTINGS_PATHS),
-        "secret_word_before": before.rlike(rf"(?:{_SECRET_WORDS})\w*\W{{1,5}}$"),
-        "harmless_word_before": before.rlike(rf"(?<![a-z])(?:{_HARMLESS_WORDS})\W{{1,5}}$"),
+        "secret_word_before": follows(rf"(?:{_SECRET_WORDS})\w*", cues.secret),
+        "harmless_word_before": follows(f"(?<![a-z])(?:{_HARMLESS_WORDS})", cues.harmless),
         "assigned": before.rlike(r"""[=:] ?["']?$"""),
         "host_after": after.startswith("@") & before.contains("://"),
         "secret_word_near": F.concat_ws(" ", before, after).rlike(_SECRET_WORDS),

@@ -50,6 +50,14 @@ def test_each_shape_is_a_candidate_at_its_place_in_code_points(spark):
     assert (rows[0].before, rows[-1].after) == ("😀 é pw: '", " end")
 
 
+def test_a_name_that_is_long_enough_to_be_a_candidate_still_announces_its_value(spark, scanner):
+    name, value = "backup_storage_api_key", made_up_finding(6001)[1]
+    docs = documents(spark, [f"{name} = {value}"])
+    first, second = find_candidates(docs).orderBy("start").collect()
+    assert first.after == f" = {value}"[:40] and second.before == f"{name} = "
+    assert [secret.start for secret in scanner.scan(docs).first().secrets] == [second.start]
+
+
 def test_held_out_findings_are_told_apart_without_python_in_the_plan(spark, scanner):
     findings = {seed: made_up_finding(seed) for seed in range(1000, 1300)}
     rows = [
@@ -64,6 +72,19 @@ def test_held_out_findings_are_told_apart_without_python_in_the_plan(spark, scan
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "UDF"))
 
 
+def test_neighbouring_words_that_no_list_has_are_learnt_from_the_findings(spark):
+    def finding(seed):
+        value = random.Random(seed).randbytes(16).hex()
+        name = ["Schlüssel", "Prüfsumme", "Wert", "Wert"][seed % 4]
+        return f'{name} = "', value, '"', None, seed % 2 == 0
+
+    scanner = fit_scanner(spark.createDataFrame([*map(finding, range(200))], FINDINGS))
+    assert scanner.cues == (["schlüssel"], ["prüfsumme"])
+    rows = [(n, "".join(finding(n)[:3])) for n in range(1000, 1080) if n % 4 < 2]
+    found = by_id(scanner.scan(documents(spark, rows)))
+    assert {n for n, row in found.items() if row.n_secrets} == set(range(1000, 1080, 4))
+
+
 def test_a_secret_at_the_end_of_a_very_long_text_is_found(spark, scanner):
     before, value, after, *_ = made_up_finding(6000)
     text = f"{LONG_TEXT} {before}{value}{after}"
@@ -102,7 +123,8 @@ def test_the_compiled_trees_vote_as_those_that_were_fitted(spark, monkeypatch):
     noisy = [(*row[:4], row[4] ^ (n % 5 == 0)) for n in range(500) for row in [made_up_finding(n)]]
     scanner = fit_scanner(spark.createDataFrame(noisy[:400], FINDINGS), trees=7)
     scored = scanner.score(spark.createDataFrame(noisy[400:], FINDINGS))
-    rows, trees = scored.select("score", secret_scan._features(())).collect(), forests[0].trees
+    rows = scored.select("score", secret_scan._features((), scanner.cues)).collect()
+    trees = forests[0].trees
     for score, features in rows:
         assert score == sum(tree.predict(Vectors.dense(features)) for tree in trees) / 7
     assert len({row.score for row in rows}) > 3
