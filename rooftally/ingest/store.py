@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftally import files
+from rooftally.operators.joins import join_null_safe
+from rooftally.operators.shuffles import OBSERVATIONS_PER_TASK, bundled, tasks_for, unbundled
 from rooftally.schemas import OBSERVATIONS
-from rooftally.sources.versioned import VersionedTable, gather_by
+from rooftally.sources.versioned import VersionedTable
 
 DIVISIONS = ("acs_year", "table_id", "geo_level")
 
@@ -21,8 +23,7 @@ class ObservationStore:
 
     def load(self, observations: DataFrame) -> None:
         """Replace the releases found in ``observations``; other releases keep their files."""
-        distinct = observations.select(*OBSERVATIONS.names).distinct()
-        self._versions().append(gather_by(distinct, DIVISIONS))
+        self._versions().append(_distinct_by_division(observations.select(*OBSERVATIONS.names)))
 
     def read(self) -> DataFrame:
         """Every release as it was last loaded."""
@@ -55,3 +56,26 @@ def describe_divisions(stored: DataFrame, fetched: DataFrame) -> DataFrame:
         .withColumn("repeats_dropped", F.col("count") - F.col("stored_rows"))
         .drop("count")
     )
+
+
+def _distinct_by_division(observations: DataFrame) -> DataFrame:
+    """Drop the repeats and bring each folder's rows together, in one shuffle of bundles.
+
+    The divisions are laid end to end and cut into equal shares. A task thus writes to few folders,
+    and a large division is spread over several tasks by geography.
+    """
+    tasks = tasks_for(observations, rows_per_task=OBSERVATIONS_PER_TASK)
+    sizes = observations.groupBy(*DIVISIONS).count()
+    spans = sizes.withColumns(
+        {
+            "start": F.sum("count").over(Window.orderBy(*DIVISIONS)) - F.col("count"),
+            "total": F.sum("count").over(Window.partitionBy()),
+        }
+    )
+    task = F.expr(f"int((start + pmod(xxhash64(geoid), count)) * {tasks} div total)")
+    bundles = (
+        join_null_safe(bundled(observations), F.broadcast(spans), DIVISIONS)
+        .select(*observations.columns, task.alias("task"))
+        .repartitionById(tasks, "task")
+    )
+    return unbundled(bundles, observations.columns)
