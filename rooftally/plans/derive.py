@@ -22,6 +22,7 @@ from rooftally.functions.periods import period_label
 from rooftally.indicators.definitions import INDICATORS, MAP_INDICATORS
 from rooftally.indicators.spec import Indicator, Total, belongs_to, has_trait, may_feed
 from rooftally.operators.joins import join_variables, with_state_names
+from rooftally.operators.shuffles import OBSERVATIONS_PER_TASK, tasks_for
 from rooftally.schemas import (
     COMMON_LAYOUT,
     DIMENSIONS,
@@ -43,7 +44,12 @@ def derive_indicators(
 ) -> DataFrame:
     """The indicators' new rows for every release in ``observations``; see ``summarize``."""
     selected = select_observations(observations, catalog, indicators)
-    return summarize(selected, state_names, indicators, scope=scope, anchored_names=anchored_names)
+    tasks = None
+    if _has_sums(indicators):
+        tasks = tasks_for(observations, rows_per_task=OBSERVATIONS_PER_TASK)
+    return summarize(
+        selected, state_names, indicators, scope=scope, anchored_names=anchored_names, tasks=tasks
+    )
 
 
 def derive_by_geoid(
@@ -88,18 +94,25 @@ def summarize(
     *,
     scope: Sequence[str] = (),
     anchored_names: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Turn the result of ``select_observations`` into new rows in the common layout.
 
     The rows also carry their ``acs_year`` and, as ``row_id``, their place in the publisher's order.
     Equal rows may remain; the merge removes them in a shuffle that it needs anyway.
+
+    Given a number of ``tasks``, a geography's rows travel together, which lets them compress well.
     """
-    has_sums = any(indicator.total is not Total.AS_PUBLISHED for indicator in indicators)
+
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(tasks, *scope, "acs_year", *keys) if tasks else rows
+
+    has_sums = _has_sums(indicators)
     needed = ["state_fips", "geo_name", "indicator", *DIMENSIONS, "measure", "estimate"]
     rows = selected.select(*scope, *OBSERVATION_KEY, *needed)
     as_published = has_trait(indicators, lambda spec: spec.total is Total.AS_PUBLISHED)
     rows = with_geography(
-        rows.distinct() if has_sums else rows, state_names, indicators, anchored_names
+        dealt(rows, "geoid").distinct() if has_sums else rows, state_names, indicators, anchored_names
     ).withColumns(
         {
             "geoid": F.when(has_trait(indicators, lambda spec: spec.is_map), F.col("geoid")),
@@ -111,6 +124,7 @@ def summarize(
         }
     )
     if has_sums:
+        rows = dealt(rows, "geoid", "geography")
         # A row shown as published has a source of its own, so it stays a group of one.
         rows = rows.groupBy(*scope, *FIGURE_KEY, "acs_year", "row_id", "source").agg(
             *(_total(indicators, F.col(name)).alias(name) for name in MEASURES)
@@ -205,6 +219,10 @@ def count_by_indicator(
     return listed.select("indicator").join(found, "indicator", "left").fillna(0)
 
 
+def _has_sums(indicators: Sequence[Indicator]) -> bool:
+    return any(indicator.total is not Total.AS_PUBLISHED for indicator in indicators)
+
+
 def _use(indicator: Indicator) -> Column:
     """What ``indicator`` makes of a variable and its label; null if it does not select it."""
     feeds = " ".join(

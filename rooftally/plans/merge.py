@@ -44,6 +44,7 @@ def merge_history(
     indicators: Sequence[Indicator] = INDICATORS,
     *,
     scope: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Merge derived rows into ``history`` by each indicator's rule, in a single shuffle.
 
@@ -53,15 +54,19 @@ def merge_history(
     Beside the common layout, each row has the ``batch`` and ``row_id`` of its newest copy, for
     sorting; ``stored_copies``, the number of stored rows that it stands for; ``is_added``, if it
     equals none of them; and the ``acs_year`` that derived it, if any.
+
+    Given a number of ``tasks``, a geography's rows travel together, which lets them compress well.
     """
+    rows = stack(new_rows, history, indicators)
+    if tasks:
+        rows = rows.repartition(tasks, *scope, "geoid", "geography", "period")
     keeps_both = has_trait(indicators, lambda spec: spec.merge is Merge.KEEP_BOTH)
     value, is_stored = F.col("measure_1"), F.col("is_stored")
     copies = F.count_if(is_stored)
     is_added = (copies == 0) | ~F.max(value).eqNullSafe(F.max(F.when(is_stored, value)))
     bookkeeping = ["batch", "row_id", "stored_copies", "is_added", "acs_year"]
     return (
-        stack(new_rows, history, indicators)
-        .groupBy(*scope, *FIGURE_KEY, F.when(keeps_both, value).alias("kept_apart"), "measure_2")
+        rows.groupBy(*scope, *FIGURE_KEY, F.when(keeps_both, value).alias("kept_apart"), "measure_2")
         .agg(
             F.max(value).alias("measure_1"),
             *newest_copy(),

@@ -19,23 +19,35 @@ def sort_keys(indicator: Indicator) -> list[Column | str]:
 
 
 def in_dashboard_order(
-    rows: DataFrame, indicators: Sequence[Indicator] = INDICATORS, *, scope: Sequence[str] = ()
+    rows: DataFrame,
+    indicators: Sequence[Indicator] = INDICATORS,
+    *,
+    scope: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Sort by ``scope``, by indicator and then by each one's ``sort_keys``, in one shuffle."""
+    """Sort by ``scope``, by indicator and then by each one's ``sort_keys``, in one shuffle.
+
+    Given a number of ``tasks``, each sorts an equal share, and rows travel without their sort keys.
+    """
     users: dict[tuple[int, SortKey], list[Indicator]] = defaultdict(list)
     for indicator in indicators:
         for depth, key in enumerate(indicator.order):
             users[depth, key].append(indicator)
 
     # A key is null, and so decides nothing, in the rows of indicators that do not use it.
-    values, directions = {}, []
+    values, directions, ranges = {}, [], []
     for depth, key in sorted(users, key=lambda entry: entry[0]):
         name = f"_sort_key_{len(values)}"
         values[name] = F.when(belongs_to(users[depth, key]), _sort_value(key))
         directions.append(_directed(F.col(name), key))
+        ranges.append(_directed(values[name], key))
 
     ties = ["row_id", *INDICATOR_VALUES.names]
-    return rows.withColumns(values).orderBy(*scope, "indicator", *directions, *ties).drop(*values)
+    order = [*scope, "indicator", *directions, *ties]
+    if not tasks:
+        return rows.withColumns(values).orderBy(*order).drop(*values)
+    shares = rows.repartitionByRange(tasks, *scope, "indicator", *ranges, *ties)
+    return shares.withColumns(values).sortWithinPartitions(*order).drop(*values)
 
 
 def _directed(value: Column, key: SortKey) -> Column:

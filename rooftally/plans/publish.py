@@ -109,12 +109,13 @@ class PublishedTables:
         area: Area | None = None,
         *,
         widen: bool = False,
+        tasks: int | None = None,
     ) -> None:
         """Replace the tables of ``indicators`` with ``rows``, which cover ``area`` or everywhere.
 
         One sort orders all tables. They are written side by side but committed one after another.
         After a failure the earlier ones are new and the others untouched, and running again
-        completes the set.
+        completes the set. A caller that knows the size of ``rows`` can name the sort's ``tasks``.
         """
         self.require_area(area, widen=widen)
 
@@ -122,7 +123,7 @@ class PublishedTables:
             return self.table(indicator).stage(table)
 
         with (
-            sorted_once(rows, indicators) as ordered,
+            sorted_once(rows, indicators, tasks) as ordered,
             written_side_by_side(ordered, indicators, stage) as staged,
         ):
             # A run that gets no table written claims nothing. Any other has claimed its area before

@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rooftally import files
 from rooftally.functions.literals import is_one_of
+from rooftally.functions.periods import period_label
 from rooftally.indicators.definitions import INDICATORS
 from rooftally.indicators.spec import Indicator, belongs_to
 from rooftally.operators.joins import broadcast_if_few
+from rooftally.operators.shuffles import tasks_for
 from rooftally.plans.derive import (
     count_by_indicator,
     derive_indicators,
@@ -27,7 +29,7 @@ from rooftally.plans.publish import PublishedTables
 from rooftally.plans.staging import ordered_table
 from rooftally.sources.extracts import Area, extract, releases_in
 from rooftally.sources.tables import Tables, require_text_geoid
-from rooftally.workspace import scratch_folder
+from rooftally.workspace import scratch_checkpoint, scratch_folder
 
 _GROWTH = "acs_year int, indicator string, published_rows long, added_rows long"
 
@@ -129,11 +131,12 @@ class Refresher:
             derived.write.partitionBy("acs_year").parquet(folder)
             derived = spark.read.schema(derived.schema).parquet(folder)
             for release in releases_in(self._observations()):
-                new_rows = extract(derived, releases=[release])
-                merged = merge_history(new_rows, self.history(), self.indicators)
+                # The first merge leaves no repeats, so a later one can only change its own period.
+                in_period = F.col("period").eqNullSafe(period_label(F.lit(release)))
+                is_due = in_period if steps else F.lit(True)
                 steps += [
                     (release, row.indicator, row.merged_rows, row.added_rows)
-                    for row in self._finish(merged, preview=False).changes().collect()
+                    for row in self._publish_step(extract(derived, releases=[release]), is_due)
                 ]
         return spark.createDataFrame(steps, _GROWTH)
 
@@ -191,9 +194,21 @@ class Refresher:
         names = broadcast_if_few(named.select("indicator", name))
         return history.select("*", name).join(names, names.columns, "left_semi").drop("shown_as")
 
-    def _finish(self, merged: DataFrame, preview: bool) -> Outcome:
+    def _publish_step(self, new_rows: DataFrame, is_due: Column) -> list[Row]:
+        """Merge into the history rows that are due, publish all rows, and return the changes."""
+        history = self.history()
+        due = history.where(is_due)
+        others = history.where(~is_due).withColumns(
+            {"stored_copies": F.lit(1), "is_added": F.lit(False)}
+        )
+        merged = merge_history(new_rows, due, self.indicators, tasks=tasks_for(new_rows, due))
+        with scratch_checkpoint(merged) as pinned:
+            rows = pinned.unionByName(others, allowMissingColumns=True)
+            return self._finish(rows, preview=False, tasks=tasks_for(rows)).changes().collect()
+
+    def _finish(self, merged: DataFrame, preview: bool, tasks: int | None = None) -> Outcome:
         if preview:
             self.target.require_area(self.area, widen=self.widen)
         else:
-            self.target.publish(merged, self.indicators, self.area, widen=self.widen)
+            self.target.publish(merged, self.indicators, self.area, widen=self.widen, tasks=tasks)
         return Outcome(merged, self.indicators)

@@ -28,7 +28,7 @@ def ordered_table(rows: DataFrame, indicator: Indicator) -> DataFrame:
 
 
 def sorted_once(
-    rows: DataFrame, indicators: Sequence[Indicator]
+    rows: DataFrame, indicators: Sequence[Indicator], tasks: int | None = None
 ) -> AbstractContextManager[DataFrame]:
     """The rows of ``indicators``, one table after the other and each in dashboard order.
 
@@ -37,7 +37,7 @@ def sorted_once(
     """
     if len(indicators) == 1:
         return nullcontext(rows.orderBy(*sort_keys(indicators[0])))
-    ordered = in_dashboard_order(rows.where(belongs_to(indicators)), indicators)
+    ordered = in_dashboard_order(rows.where(belongs_to(indicators)), indicators, tasks=tasks)
     return scratch_checkpoint(ordered.selectExpr(*COMMON_LAYOUT))
 
 

@@ -2,8 +2,11 @@
 
 import re
 
+from rooftally.indicators import definitions
 from rooftally.ingest.store import ObservationStore
-from tests.builders import bag, make_tables, tract
+from rooftally.plans import refresh
+from rooftally.plans.publish import PublishedTables
+from tests.builders import bag, county, history, in_order, make_tables, stored_order, tract
 
 
 def hash_shuffles(plan):
@@ -25,3 +28,28 @@ def test_the_store_is_loaded_in_one_shuffle_of_bundles(spark, tmp_path, plans_ru
     assert plan[: plan.index("MapInArrow")].count("Exchange") == 1
     assert not any("variable" in keys for keys, _ in hash_shuffles(plan))
     assert bag(store.read()) == bag(fetched.distinct())
+
+
+def test_later_releases_of_a_catch_up_merge_only_their_own_period(spark, tmp_path, monkeypatch):
+    specs = [definitions.TOTAL_HOUSING_UNITS, definitions.COST_BURDEN_BY_TENURE]
+    periods = ["2005-2009", "2005-2009", None, "2015-2019"]
+    source = make_tables(
+        spark,
+        tmp_path,
+        observations=[county("B25001_001", 7, acs_year=year) for year in (2018, 2019)],
+        indicator_history=history(specs[0].name, *({"period": p, "measure_1": 7} for p in periods)),
+    )
+    merged, merge = [], refresh.merge_history
+
+    def counted(new_rows, stored, *args, **kwargs):
+        merged.append(stored.count())
+        return merge(new_rows, stored, *args, **kwargs)
+
+    monkeypatch.setattr(refresh, "merge_history", counted)
+    target = PublishedTables(spark, str(tmp_path / "published"))
+    growth = refresh.Refresher(source, target, specs).catch_up_by_release()
+    assert merged == [4, 1]
+    own = growth.where(growth.indicator == specs[0].name).drop("indicator")
+    assert sorted(in_order(own)) == [(2018, 4, 1), (2019, 4, 0)]
+    shown = [row[1] for row in stored_order(target.table(specs[0]))]
+    assert shown == ["2015-2019", "2014-2018", "2005-2009", None]
