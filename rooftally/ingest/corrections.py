@@ -7,6 +7,13 @@ from rooftally import schemas
 from rooftally.operators.dedup import aggregate_by_key, greatest_per_key
 from rooftally.operators.joins import observations_for, split_by_keys
 from rooftally.operators.ranking import SLICE, cut_into_slices
+from rooftally.operators.shuffles import (
+    OBSERVATIONS_PER_TASK,
+    SUBJECT,
+    gathered,
+    subject,
+    tasks_for,
+)
 from rooftally.schemas import LONG, OBSERVATION_KEY, OBSERVATIONS, TEXT, TIMESTAMP
 from rooftally.sources.versioned import VersionedTable
 
@@ -28,10 +35,14 @@ def upsert_corrections(observations: DataFrame, corrections: DataFrame) -> DataF
     of the feed can be applied in any order and more than once.
 
     Only the corrected keys are sorted to find their winner; all other rows just lose their repeats.
+    One shuffle of the observations serves both, and the corrected keys come to them.
     """
+    tasks = tasks_for(observations, corrections, rows_per_task=OBSERVATIONS_PER_TASK)
+    observations = gathered(observations, tasks)
     if "action" not in observations.columns:
         observations = observations.withColumn("action", F.lit("kept"))
-    touched, untouched = split_by_keys(observations, corrections, OBSERVATION_KEY)
+    wanted = corrections.withColumn(SUBJECT, subject()).repartition(tasks, SUBJECT)
+    touched, untouched = split_by_keys(observations, wanted, OBSERVATION_KEY, dealt_by=SUBJECT)
     candidates = touched.withColumn("was_fetched", F.col("action") != "inserted").unionByName(
         corrections.withColumn("was_fetched", F.lit(False)), allowMissingColumns=True
     )
@@ -48,7 +59,7 @@ def upsert_corrections(observations: DataFrame, corrections: DataFrame) -> DataF
         .otherwise("inserted")
     )
     corrected = winners.withColumn("action", action).select(*CORRECTED.names)
-    return corrected.unionByName(untouched.distinct(), allowMissingColumns=True)
+    return corrected.unionByName(untouched.drop(SUBJECT), allowMissingColumns=True)
 
 
 def corrected_table(spark: SparkSession, folder: str) -> VersionedTable:

@@ -70,17 +70,26 @@ def join_salted(
 
 
 def split_by_keys(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, dealt_by: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose ``keys`` may occur in ``wanted``, which is cheap to count, and the others.
 
     Keys are compared by hash, null equal to null. Hashes are small enough to broadcast by the
     million, which sorts the rows out during their scan; beyond that the join shuffles.
+
+    ``dealt_by`` names a column of both frames by which ``rows`` are partitioned already: a hash
+    that a few keys share. Then only the wanted hashes move, however many they are.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
-    if wanted.count() <= BROADCAST_HASHES:
-        hashes = F.broadcast(hashes)
-    matches = F.xxhash64(*keys) == F.col("_wanted")
+    key = F.xxhash64(*keys)
+    if dealt_by:
+        groups = wanted.groupBy(F.col(dealt_by).alias("_dealt"))
+        hashes = groups.agg(F.collect_set(key).alias("_wanted")).hint("shuffle_hash")
+        matches = (F.col(dealt_by) == F.col("_dealt")) & F.array_contains("_wanted", key)
+    else:
+        hashes = wanted.select(key.alias("_wanted")).distinct()
+        if wanted.count() <= BROADCAST_HASHES:
+            hashes = F.broadcast(hashes)
+        matches = key == F.col("_wanted")
     return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
 
 

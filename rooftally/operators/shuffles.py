@@ -10,7 +10,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,6 +21,7 @@ ROWS_PER_TASK = 250_000
 OBSERVATIONS_PER_TASK = 1_250_000
 # The columns that are the same in all that one survey table says about a geography in a release.
 HEADING = ("acs_year", "table_id", "geo_level", "state_fips", "county_fips", "geoid", "geo_name")
+SUBJECT = "_subject"
 
 
 def tasks_for(*frames: DataFrame, rows_per_task: int | None = None) -> int:
@@ -79,3 +80,14 @@ def unbundled(bundles: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select(*shared, F.inline_outer(F.concat(largest, F.array_except(others, largest))))
         .select(*columns)
     )
+
+
+def gathered(observations: DataFrame, tasks: int) -> DataFrame:
+    """The distinct whole observations, shuffled once, as bundles, by an added ``SUBJECT``."""
+    bundles = bundled(observations).withColumn(SUBJECT, subject()).repartition(tasks, SUBJECT)
+    return unbundled(bundles, [*observations.columns, SUBJECT])
+
+
+def subject() -> Column:
+    """A hash of a row's release and geography."""
+    return F.xxhash64("acs_year", "geoid")

@@ -3,10 +3,21 @@
 import re
 
 from rooftally.indicators import definitions
+from rooftally.ingest.corrections import upsert_corrections
 from rooftally.ingest.store import ObservationStore
+from rooftally.operators import joins
 from rooftally.plans import refresh
 from rooftally.plans.publish import PublishedTables
-from tests.builders import bag, county, history, in_order, make_tables, stored_order, tract
+from tests.builders import (
+    bag,
+    correction,
+    county,
+    history,
+    in_order,
+    make_tables,
+    stored_order,
+    tract,
+)
 
 
 def hash_shuffles(plan):
@@ -53,3 +64,18 @@ def test_later_releases_of_a_catch_up_merge_only_their_own_period(spark, tmp_pat
     assert sorted(in_order(own)) == [(2018, 4, 1), (2019, 4, 0)]
     shown = [row[1] for row in stored_order(target.table(specs[0]))]
     assert shown == ["2015-2019", "2014-2018", "2005-2009", None]
+
+
+def test_corrections_too_many_to_broadcast_cause_no_further_shuffle(
+    spark, tmp_path, monkeypatch, configure
+):
+    monkeypatch.setattr(joins, "BROADCAST_HASHES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "200"})
+    rows = [county("A_1", 1), county("A_2", 2), tract(1, "A_1", 3)]
+    issued = [correction(1, 0, county("A_1", 10)), correction(2, 0, county("A_3", 30))]
+    source = make_tables(spark, tmp_path, observations=rows * 2, corrections=issued)
+    result = upsert_corrections(source.observations, source.corrections)
+    _, untouched = re.split(r"\n   \+- ", plan_of(result))
+    assert [keys for keys, _ in hash_shuffles(untouched)] == ["_subject"] * 2
+    expected = [(2, "kept"), (3, "kept"), (10, "updated"), (30, "inserted")]
+    assert sorted(in_order(result.select("estimate", "action"))) == expected
