@@ -12,6 +12,7 @@ from rooftally.functions.text import mentions
 from rooftally.indicators.definitions import COST_BURDEN_BY_TENURE
 from rooftally.operators.dedup import distinct_observations
 from rooftally.operators.joins import join_variables
+from rooftally.operators.shuffles import OBSERVATIONS_PER_TASK, SUBJECT, gathered, tasks_for
 from rooftally.schemas import VARIABLE_KEY
 from rooftally.sources.extracts import extract
 from rooftally.sources.tables import Tables
@@ -19,7 +20,9 @@ from rooftally.sources.tables import Tables
 
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations with each repeated fetch reduced to one row, null equal to null."""
-    return Tables(spark, data_dir).observations.distinct()
+    observations = Tables(spark, data_dir).observations
+    tasks = tasks_for(observations, rows_per_task=OBSERVATIONS_PER_TASK)
+    return gathered(observations, tasks).drop(SUBJECT)
 
 
 def owned_homes_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import re
 
+import pytest
+
 from rooftally.indicators import definitions
 from rooftally.ingest.corrections import upsert_corrections
 from rooftally.ingest.store import ObservationStore
 from rooftally.operators import joins
 from rooftally.plans import refresh
 from rooftally.plans.publish import PublishedTables
+from rooftally.steps import summing
 from tests.builders import (
     bag,
     correction,
@@ -79,3 +82,16 @@ def test_corrections_too_many_to_broadcast_cause_no_further_shuffle(
     assert [keys for keys, _ in hash_shuffles(untouched)] == ["_subject"] * 2
     expected = [(2, "kept"), (3, "kept"), (10, "updated"), (30, "inserted")]
     assert sorted(in_order(result.select("estimate", "action"))) == expected
+
+
+@pytest.mark.parametrize("batch_rows", ["3", "1000"])
+def test_bundles_lose_exactly_the_rows_that_distinct_drops(spark, tmp_path, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    values = [0.0, -0.0, None, float("nan"), -float("nan"), 1.5]
+    rows = [county("A_1", value, geoid=geoid) for geoid in ("01001", None) for value in values]
+    rows += [county("A_1", 1.5, moe=1), county("A_1", 1.5, geo_name=None), {}]
+    source = make_tables(spark, tmp_path, observations=rows + rows[::-1])
+    result = summing.without_repeats(spark, source.folder)
+    assert [keys for keys, _ in hash_shuffles(plan_of(result))] == ["_subject"]
+    expected = source.observations.distinct()
+    assert sorted(map(repr, result.collect())) == sorted(map(repr, expected.collect()))
