@@ -7,12 +7,15 @@ from rooftally.functions.measures import DECIMALS, or_zero, rounded
 from rooftally.functions.periods import release_of
 from rooftally.functions.text import all_of
 from rooftally.operators.dedup import aggregate_by_key
-from rooftally.operators.joins import join_salted, join_uneven
+from rooftally.operators.joins import join_salted, join_uneven, split_by_keys
+from rooftally.operators.shuffles import tasks_for
 from rooftally.schemas import FIGURE_KEY, MEASURES
 from rooftally.workspace import checkpoint
 
 # Two values agree if they are closer than this.
 _AGREEMENT = 10.0**-DECIMALS
+# A figure with more rows than this, stored and derived ones together, is not audited in one piece.
+CROWDED_ROWS = 256
 _FIGURE = ("figure_hash", "figure")
 _CELLS = {f"{name}_cell": name for name in MEASURES}
 
@@ -69,9 +72,41 @@ def find_gaps(history: DataFrame, last_release: int) -> DataFrame:
 def audit_history(history: DataFrame, derived: DataFrame) -> DataFrame:
     """For each history row: how many ``derived`` rows show its figure, and whether one agrees.
 
-    Most figures have one source. Places that share a name give a figure many values on both sides;
-    of those, only values in the same or a bordering cell of a fine grid are compared.
+    Most figures have a few rows, which meet in a single shuffle. Places that share a name give a
+    figure many values on both sides; only such figures take the further shuffles that spread them.
+    Reads both frames several times.
     """
+    figures = history.select(*FIGURE_KEY).union(derived.select(*FIGURE_KEY))
+    key = F.xxhash64(*FIGURE_KEY).alias("figure_hash")
+    crowded = checkpoint(figures.groupBy(key).count().where(F.col("count") > CROWDED_ROWS))
+    tasks = tasks_for(figures)
+    if crowded.isEmpty():
+        return _audit_by_figure(history, derived, tasks)
+    sides = (rows.select("*", key) for rows in (history, derived))
+    many, few = zip(*(split_by_keys(rows, crowded, ["figure_hash"]) for rows in sides))
+    return _audit_by_figure(*few, tasks).unionByName(_audit_by_cell(*map(checkpoint, many)))
+
+
+def _audit_by_figure(history: DataFrame, derived: DataFrame, tasks: int) -> DataFrame:
+    """Compare all values of each figure. A geography's rows travel together, and compress well."""
+    is_source = F.col("is_source")
+    stored = history.select(*FIGURE_KEY, *MEASURES, "row_id", F.lit(False).alias("is_source"))
+    offered = derived.select(*FIGURE_KEY, *MEASURES, F.lit(True).alias("is_source"))
+    both = stored.unionByName(offered, allowMissingColumns=True)
+    figures = aggregate_by_key(
+        both.repartition(tasks, "geoid", "geography", "period"),
+        FIGURE_KEY,
+        F.array_distinct(F.collect_list(F.when(is_source, F.struct(*MEASURES)))).alias("offered"),
+        F.collect_list(F.when(~is_source, F.struct("row_id", *MEASURES))).alias("stored"),
+    )
+    sources = F.size("offered").cast("bigint")
+    return figures.select("indicator", "period", "offered", F.inline("stored")).select(
+        "row_id", "indicator", "period", *_verdict(sources, F.col("offered"))
+    )
+
+
+def _audit_by_cell(history: DataFrame, derived: DataFrame) -> DataFrame:
+    """Compare only a figure's values in the same or a bordering cell of a fine grid."""
     sources = checkpoint(_by_figure(derived, *MEASURES).distinct())
     summaries = sources.groupBy(*_FIGURE).agg(
         F.count("*").alias("sources"),
@@ -84,19 +119,17 @@ def audit_history(history: DataFrame, derived: DataFrame) -> DataFrame:
     stored = stored.withColumns({cell: _grid_cell(F.col(name)) for cell, name in _CELLS.items()})
     stored = join_uneven(stored, nearby, [*_FIGURE, *_CELLS], "left", spread_by="row_id")
     candidates = F.when(F.col("sources") == 1, F.array("sole_source")).otherwise(F.col("nearby"))
+    verdict = _verdict(or_zero(F.col("sources")), candidates)
+    return stored.select("row_id", "figure.indicator", "figure.period", *verdict)
+
+
+def _verdict(sources: Column, candidates: Column) -> list[Column]:
+    """A row's ``sources`` and ``status``, given the values that it could agree with."""
     agrees = F.exists(
         candidates, lambda source: all_of(_agree(source[name], F.col(name)) for name in MEASURES)
     )
-    status = (
-        F.when(F.col("sources").isNull(), "no_source").when(agrees, "match").otherwise("differs")
-    )
-    return stored.select(
-        "row_id",
-        "figure.indicator",
-        "figure.period",
-        or_zero(F.col("sources")).alias("sources"),
-        status.alias("status"),
-    )
+    status = F.when(sources == 0, "no_source").when(agrees, "match").otherwise("differs")
+    return [sources.alias("sources"), status.alias("status")]
 
 
 def _rival_sources_by_cell(sources: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftally.codes import CURRENT_RELEASE
 from rooftally.plans.derive import derive_indicators
 from rooftally.quality import catalog, coverage, dashboards, history, outliers, reliability, sums
+from rooftally.schemas import COMMON_LAYOUT
 from rooftally.sources.extracts import extract
 from rooftally.sources.tables import Tables
+from rooftally.workspace import checkpoint
 
 
 def variable_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,7 @@ def history_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published figure checked against what the stored observations give today."""
     tables = Tables(spark, data_dir)
     derived = derive_indicators(tables.observations, tables.catalog, tables.state_names)
-    return history.audit_history(tables.history, derived)
+    return history.audit_history(tables.history, checkpoint(derived.select(*COMMON_LAYOUT)))
 
 
 def estimate_jump_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

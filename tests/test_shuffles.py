@@ -10,6 +10,7 @@ from rooftally.ingest.store import ObservationStore
 from rooftally.operators import joins
 from rooftally.plans import refresh
 from rooftally.plans.publish import PublishedTables
+from rooftally.quality import jobs as quality
 from rooftally.steps import summing
 from tests.builders import (
     bag,
@@ -18,6 +19,7 @@ from tests.builders import (
     history,
     in_order,
     make_tables,
+    place,
     stored_order,
     tract,
 )
@@ -95,3 +97,20 @@ def test_bundles_lose_exactly_the_rows_that_distinct_drops(spark, tmp_path, conf
     assert [keys for keys, _ in hash_shuffles(plan_of(result))] == ["_subject"]
     expected = source.observations.distinct()
     assert sorted(map(repr, result.collect())) == sorted(map(repr, expected.collect()))
+
+
+@pytest.mark.parametrize("namesakes", [3, 300])
+def test_only_crowded_figures_are_audited_on_the_grid(spark, tmp_path, namesakes):
+    rows = [place("Elm city", "B25001_001", n + 0.00049, geoid=f"01{n}") for n in range(namesakes)]
+    stored = [{"geography": "Elm, AB", "measure_1": value} for value in (1.00052, 1.0006, None)]
+    source = make_tables(
+        spark,
+        tmp_path,
+        observations=[*rows, county("B25001_001", 5)],
+        indicator_history=history("total_housing_units", *stored, {"measure_1": 5}, {"dim_1": "x"}),
+    )
+    audit = quality.history_source_audit(spark, source.folder)
+    assert ("_salt" in plan_of(audit)) == (namesakes == 300)
+    expected = [(namesakes, status) for status in ("match", "differs", "differs")]
+    expected += [(1, "match"), (0, "no_source")]
+    assert in_order(audit.orderBy("row_id").select("sources", "status")) == expected
