@@ -14,6 +14,7 @@ from rooftally.operators.joins import (
     join_variables,
     with_state_names,
 )
+from rooftally.operators.shuffles import by_geography
 from rooftally.schemas import OBSERVATION_KEY, VARIABLE_KEY
 from rooftally.sources.extracts import extract
 from rooftally.workspace import checkpoint
@@ -71,7 +72,7 @@ def total_by_class(observations: DataFrame, code_sets: DataFrame) -> DataFrame:
     """Each geography's estimates summed per class, once skipping gaps and once strictly."""
     classified = observations.join(broadcast_if_small(class_of_each_code(code_sets)), "variable")
     return (
-        distinct_observations(classified, "label", "estimate")
+        distinct_observations(by_geography(classified), "label", "estimate")
         .groupBy("acs_year", "geoid", "label")
         .agg(
             F.count("*").alias("members"),

@@ -30,6 +30,11 @@ def tasks_for(*frames: DataFrame, rows_per_task: int | None = None) -> int:
     return max(needed, frames[0].sparkSession.sparkContext.defaultParallelism)
 
 
+def by_geography(observations: DataFrame) -> DataFrame:
+    """Deal out a cheap selection, so that grouping within a release and geography needs no more."""
+    return observations.repartition(tasks_for(observations), "acs_year", "geoid")
+
+
 def bundled(observations: DataFrame) -> DataFrame:
     """One row for each ``HEADING`` in a batch of rows, with a list in each of the other columns.
 

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from rooftally.analysis import jobs as analysis
 from rooftally.indicators import definitions
 from rooftally.ingest.corrections import upsert_corrections
 from rooftally.ingest.store import ObservationStore
-from rooftally.operators import joins
+from rooftally.operators import joins, shuffles
 from rooftally.plans import refresh
 from rooftally.plans.publish import PublishedTables
 from rooftally.quality import jobs as quality
@@ -114,3 +115,15 @@ def test_only_crowded_figures_are_audited_on_the_grid(spark, tmp_path, namesakes
     expected = [(namesakes, status) for status in ("match", "differs", "differs")]
     expected += [(1, "match"), (0, "no_source")]
     assert in_order(audit.orderBy("row_id").select("sources", "status")) == expected
+
+
+def test_class_totals_take_one_shuffle_that_grows_with_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 4)
+    tracts = spark.sparkContext.defaultParallelism + 3
+    rows = [tract(n, code, 2) for n in range(tracts) for code in ("A_1", "A_2")]
+    sets = [{"set_id": 1, "label": "Both", "variables": ["A_1", "A_2"]}]
+    source = make_tables(spark, tmp_path, observations=rows * 2, code_sets=sets)
+    totals = analysis.code_set_totals(spark, source.folder)
+    after_lookup, _ = plan_of(totals).split("BroadcastHashJoin")
+    assert hash_shuffles(after_lookup) == [("acs_year, geoid", tracts)]
+    assert bag(totals.select("members", "total")) == {(2, 4): tracts}
