@@ -12,7 +12,13 @@ from rooftally.functions.text import mentions
 from rooftally.indicators.definitions import COST_BURDEN_BY_TENURE
 from rooftally.operators.dedup import distinct_observations
 from rooftally.operators.joins import join_variables
-from rooftally.operators.shuffles import OBSERVATIONS_PER_TASK, SUBJECT, gathered, tasks_for
+from rooftally.operators.shuffles import (
+    OBSERVATIONS_PER_TASK,
+    SUBJECT,
+    by_geography,
+    gathered,
+    tasks_for,
+)
 from rooftally.schemas import VARIABLE_KEY
 from rooftally.sources.extracts import extract
 from rooftally.sources.tables import Tables
@@ -45,7 +51,7 @@ def folded_value_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = join_variables(extract(tables.observations, tables=[codes.HOUSING_PROFILE]), brackets)
     percent, estimate = F.col("is_percent"), F.col("estimate")
     return (
-        distinct_observations(rows, "bracket", percent, estimate)
+        distinct_observations(by_geography(rows), "bracket", percent, estimate)
         .groupBy("acs_year", "geoid", "bracket")
         .agg(
             lenient_sum(if_else(percent, None, estimate)).alias("units"),

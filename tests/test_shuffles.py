@@ -17,6 +17,7 @@ from tests.builders import (
     bag,
     correction,
     county,
+    entry,
     history,
     in_order,
     make_tables,
@@ -127,3 +128,15 @@ def test_class_totals_take_one_shuffle_that_grows_with_the_rows(spark, tmp_path,
     after_lookup, _ = plan_of(totals).split("BroadcastHashJoin")
     assert hash_shuffles(after_lookup) == [("acs_year, geoid", tracts)]
     assert bag(totals.select("members", "total")) == {(2, 4): tracts}
+
+
+def test_folded_brackets_take_one_shuffle_that_grows_with_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 4)
+    tracts = spark.sparkContext.defaultParallelism + 3
+    kinds = {"DP04_0081": "Estimate", "DP04_0081P": "Percent"}
+    rows = [tract(n, code, value) for n in range(tracts) for code, value in zip(kinds, (8, 2))]
+    labels = [entry(code, f"{kinds[code]}!!VALUE!!Owner-occupied units!!Low") for code in kinds]
+    source = make_tables(spark, tmp_path, observations=rows * 2, variable_catalog=labels)
+    folded = summing.folded_value_brackets(spark, source.folder)
+    assert hash_shuffles(plan_of(folded)) == [("acs_year, geoid", tracts)]
+    assert bag(folded.select("bracket", "units", "percentage")) == {("Low", 8, 2): tracts}
