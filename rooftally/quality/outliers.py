@@ -1,10 +1,13 @@
 """Estimates that jump implausibly between releases, such as slipped decimal points."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.measures import value_where
 from rooftally.operators.ranking import with_exact_median
+from rooftally.operators.shuffles import OBSERVATIONS_PER_TASK, tasks_for
 from rooftally.schemas import OBSERVATION_KEY
 from rooftally.sources.extracts import releases_in
 from rooftally.workspace import checkpoint
@@ -13,6 +16,8 @@ from rooftally.workspace import checkpoint
 MAD_TO_SIGMA = 1.4826
 SMALLEST_SPREAD = 1e-6
 
+# One variable and level is spread over one in this many tasks.
+_TASKS_PER_BLOCK = 64
 _STEP = "struct<acs_year:int,previous:double,estimate:double>"
 
 
@@ -23,7 +28,7 @@ def implausible_jumps(observations: DataFrame, threshold: float = 6.0) -> DataFr
     """
     pairs = _year_on_year(observations.where(F.col("estimate") > 0))
     # Sketching sorts by group, which is several times faster on one number than on three columns.
-    grouped = checkpoint(pairs.withColumn("peers", F.xxhash64("acs_year", "geo_level", "variable")))
+    grouped = pairs.withColumn("peers", F.xxhash64("acs_year", "geo_level", "variable"))
     jump = F.log(F.col("estimate") / F.col("previous"))
     excess = jump - F.col("usual")
     centred = with_exact_median(grouped, "peers", jump, "usual")
@@ -36,18 +41,30 @@ def implausible_jumps(observations: DataFrame, threshold: float = 6.0) -> DataFr
 
 
 def _year_on_year(observations: DataFrame) -> DataFrame:
-    """Each estimate beside that of the year before, shuffled as one row per series."""
+    """Each estimate beside that of the year before, checkpointed as one row per series.
+
+    A task gets many geographies of a few variables, so it can sketch its peer groups in memory,
+    without sorting its rows first.
+    """
     years = releases_in(observations)
-    estimates = {year: value_where(F.col("acs_year") == year) for year in years}
+    estimates = {year: f"estimate_{place}" for place, year in enumerate(years)}
+    tasks = tasks_for(observations, rows_per_task=OBSERVATIONS_PER_TASK)
+    block = F.pmod(F.xxhash64("geoid"), F.lit(ceil(tasks / _TASKS_PER_BLOCK)))
+    values = (value_where(F.col("acs_year") == year).alias(estimates[year]) for year in years)
+    series = checkpoint(
+        observations.withColumn("block", block)
+        .repartition(tasks, "variable", "geo_level", "block")
+        .groupBy("geoid", "variable", "geo_level", "block")
+        .agg(F.struct(*values).alias("values"))
+        .select("geoid", "variable", "geo_level", "values.*")
+    )
     steps = [
         F.struct(F.lit(year), estimates[year - 1], estimates[year]).cast(_STEP)
         for year in years
         if year - 1 in estimates
     ]
     return (
-        observations.groupBy("geoid", "variable", "geo_level")
-        .agg(F.array(*steps).cast(f"array<{_STEP}>").alias("steps"))
-        .select("*", F.inline("steps"))
+        series.select("*", F.inline(F.array(*steps).cast(f"array<{_STEP}>")))
         .dropna(subset=["previous", "estimate"])
         .select(*OBSERVATION_KEY, "geo_level", "previous", "estimate")
     )

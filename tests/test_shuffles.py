@@ -140,3 +140,20 @@ def test_folded_brackets_take_one_shuffle_that_grows_with_the_rows(spark, tmp_pa
     folded = summing.folded_value_brackets(spark, source.folder)
     assert hash_shuffles(plan_of(folded)) == [("acs_year, geoid", tracts)]
     assert bag(folded.select("bracket", "units", "percentage")) == {("Low", 8, 2): tracts}
+
+
+def test_jumps_are_kept_as_one_row_per_series(spark, tmp_path, plans_run):
+    years = (2017, 2018, 2019)
+    rows = [tract(n, "A_1", 100 + n * (y - 2017), acs_year=y) for n in range(9) for y in years]
+    rows[-1]["estimate"] *= 10
+    source = make_tables(spark, tmp_path, observations=rows)
+    jumps = quality.estimate_jump_outliers(spark, source.folder)
+    assert "Generate" not in plans_run[0]
+    assert [keys for keys, _ in hash_shuffles(plans_run[0])] == ["variable, geo_level, block"]
+    assert in_order(jumps.select("acs_year", "geoid")) == [(2019, "01001000008")]
+
+
+@pytest.mark.parametrize("rows", [[], [county("A_1", 1)]])
+def test_fewer_than_two_releases_have_no_jumps(spark, tmp_path, rows):
+    source = make_tables(spark, tmp_path, observations=rows)
+    assert quality.estimate_jump_outliers(spark, source.folder).isEmpty()
