@@ -22,6 +22,7 @@ from tests.builders import (
     in_order,
     make_tables,
     place,
+    sheet_tab,
     stored_order,
     tract,
 )
@@ -157,3 +158,19 @@ def test_jumps_are_kept_as_one_row_per_series(spark, tmp_path, plans_run):
 def test_fewer_than_two_releases_have_no_jumps(spark, tmp_path, rows):
     source = make_tables(spark, tmp_path, observations=rows)
     assert quality.estimate_jump_outliers(spark, source.folder).isEmpty()
+
+
+def test_sheets_meet_the_history_in_one_shuffle(spark, tmp_path):
+    cells = [["Oak County, AB", "2015-2019", "5"], ["Oak County, AB", "2015-2019", "7"]]
+    cells += [["Elm, AB", "2015-2019", "5"]]
+    name, header = "total_housing_units", ["Geography", "Year", "Total Units"]
+    source = make_tables(
+        spark,
+        tmp_path,
+        sheet_rows=sheet_tab(1, name, header, *cells),
+        indicator_history=history(name, *({"measure_1": value} for value in (5, 5, 6))),
+    )
+    audit = quality.sheet_history_audit(spark, source.folder)
+    assert len(hash_shuffles(plan_of(audit))) == 1 and "Join" not in plan_of(audit)
+    expected = [(2, "match"), (2, "differs"), (0, "no_source")]
+    assert in_order(audit.orderBy("row_no").select("sources", "status")) == expected
