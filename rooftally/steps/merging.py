@@ -10,6 +10,7 @@ from rooftally.indicators.definitions import INCOME_BY_TENURE, INDICATORS, MAP_I
 from rooftally.indicators.spec import NEWEST_BATCH, NEWEST_PERIOD, Indicator, Merge
 from rooftally.operators.dedup import greatest_per_key
 from rooftally.operators.ranking import cut_into_slices, number_rows
+from rooftally.operators.shuffles import tasks_for
 from rooftally.plans.jobs import new_refresher
 from rooftally.plans.merge import stack, stored_rows
 from rooftally.plans.ordering import in_dashboard_order
@@ -91,6 +92,7 @@ def rebuild_tract_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _positions(tables: Tables, indicators: Sequence[Indicator]) -> DataFrame:
-    ordered = in_dashboard_order(stored_rows(tables.history, indicators), indicators)
+    stored = stored_rows(tables.history, indicators)
+    ordered = in_dashboard_order(stored, indicators, tasks=tasks_for(stored))
     numbered = number_rows(cut_into_slices(ordered), ["indicator"])
     return numbered.select("position", "row_id", "batch", *COMMON_LAYOUT)

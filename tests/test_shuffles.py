@@ -12,7 +12,7 @@ from rooftally.operators import joins, shuffles
 from rooftally.plans import refresh
 from rooftally.plans.publish import PublishedTables
 from rooftally.quality import jobs as quality
-from rooftally.steps import summing
+from rooftally.steps import merging, summing
 from tests.builders import (
     bag,
     correction,
@@ -174,3 +174,14 @@ def test_sheets_meet_the_history_in_one_shuffle(spark, tmp_path):
     assert len(hash_shuffles(plan_of(audit))) == 1 and "Join" not in plan_of(audit)
     expected = [(2, "match"), (2, "differs"), (0, "no_source")]
     assert in_order(audit.orderBy("row_no").select("sources", "status")) == expected
+
+
+def test_a_longer_history_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch, plans_run):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    stored = history("total_housing_units", *({"batch": n} for n in range(2 * tasks)))
+    source = make_tables(spark, tmp_path, indicator_history=stored)
+    positions = merging.history_in_dashboard_order(spark, source.folder)
+    assert re.findall(r"Exchange rangepartitioning\(.*, (\d+)\), ", plans_run[0]) == [str(tasks)]
+    batches = [row.batch for row in positions.orderBy("position").collect()]
+    assert batches == [*reversed(range(2 * tasks))]
