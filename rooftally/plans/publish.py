@@ -1,20 +1,26 @@
 """The published indicator tables: one versioned Parquet table each, under its display headers."""
 
 import json
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally import files
 from rooftally.indicators.definitions import INDICATORS
 from rooftally.indicators.spec import Indicator
 from rooftally.plans.derive import count_by_indicator
-from rooftally.plans.staging import sorted_once, written_side_by_side
-from rooftally.schemas import INDICATOR_VALUES
+from rooftally.plans.staging import (
+    filed_by_indicator,
+    ordered_table,
+    side_by_side,
+    sorted_once,
+    written_side_by_side,
+)
+from rooftally.schemas import INDICATOR_HISTORY, INDICATOR_VALUES
 from rooftally.sources.extracts import Area
 from rooftally.sources.tables import require_text_geoid
 from rooftally.sources.versioned import VersionedTable, version_of
@@ -126,14 +132,52 @@ class PublishedTables:
             sorted_once(rows, indicators, tasks) as ordered,
             written_side_by_side(ordered, indicators, stage) as staged,
         ):
-            # A run that gets no table written claims nothing. Any other has claimed its area before
-            # a reader sees its rows, so that no run for a narrower one can replace them.
-            staged[0].result()
-            if area and area != self.area():
-                record = f"{self.folder}/_area/{len(self._area_records()):010d}.json"
-                files.write_text(self.spark, record, json.dumps(asdict(area)))
-            for indicator, version in zip(indicators, staged):
-                self.table(indicator).commit(version.result())
+            self._commit(staged, indicators, area)
+
+    def publish_each(
+        self,
+        rows_of: Callable[[Indicator], DataFrame],
+        indicators: Sequence[Indicator] = INDICATORS,
+        area: Area | None = None,
+        *,
+        widen: bool = False,
+    ) -> None:
+        """``publish`` for rows that can be read one indicator at a time, as published ones can.
+
+        Each table takes its own rows out of ``rows_of(indicator)``, and sorts them with only its
+        own columns and keys, straight into its files.
+        """
+        self.require_area(area, widen=widen)
+
+        def stage(indicator: Indicator) -> int:
+            return self.table(indicator).stage(ordered_table(rows_of(indicator), indicator))
+
+        with side_by_side(self.spark, indicators, stage) as staged:
+            self._commit(staged, indicators, area)
+
+    def replace_where(
+        self, is_replaced: Column, rows: DataFrame, indicators: Sequence[Indicator] = INDICATORS
+    ) -> None:
+        """Publish tables again, with ``rows`` in place of those that meet ``is_replaced``."""
+        with filed_by_indicator(rows.select(*INDICATOR_HISTORY.names)) as filed:
+
+            def rows_of(indicator: Indicator) -> DataFrame:
+                kept = self.history([indicator]).where(~is_replaced.eqNullSafe(True))
+                return kept.unionByName(filed)
+
+            self.publish_each(rows_of, indicators)
+
+    def _commit(
+        self, staged: Sequence[Future[int]], indicators: Sequence[Indicator], area: Area | None
+    ) -> None:
+        # A run that gets no table written claims nothing. Any other has claimed its area before
+        # a reader sees its rows, so that no run for a narrower one can replace them.
+        staged[0].result()
+        if area and area != self.area():
+            record = f"{self.folder}/_area/{len(self._area_records()):010d}.json"
+            files.write_text(self.spark, record, json.dumps(asdict(area)))
+        for indicator, version in zip(indicators, staged):
+            self.table(indicator).commit(version.result())
 
     def _area_records(self) -> list[str]:
         """A file for each area that the tables have covered, oldest first."""

@@ -6,12 +6,12 @@ from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.indicators.spec import Indicator, belongs_to
 from rooftally.plans.ordering import in_dashboard_order, sort_keys
 from rooftally.schemas import COMMON_LAYOUT
-from rooftally.workspace import scratch_checkpoint
+from rooftally.workspace import scratch_checkpoint, scratch_folder
 
 Result = TypeVar("Result")
 
@@ -57,10 +57,27 @@ def written_side_by_side(
     def write_own(indicator: Indicator) -> Result:
         return write(indicator, display_table(ordered, indicator))
 
-    in_session = inheritable_thread_target(ordered.sparkSession)
     shared = _cached(ordered) if len(indicators) > 1 else nullcontext()
-    with shared, ThreadPoolExecutor(len(indicators)) as pool:
-        yield [pool.submit(in_session(write_own), indicator) for indicator in indicators]
+    with shared, side_by_side(ordered.sparkSession, indicators, write_own) as writes:
+        yield writes
+
+
+@contextmanager
+def side_by_side(
+    spark: SparkSession, indicators: Sequence[Indicator], job: Callable[[Indicator], Result]
+) -> Iterator[list[Future[Result]]]:
+    """Start ``job`` for every indicator. The block ends when all jobs have, even if one fails."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(indicators)) as pool:
+        yield [pool.submit(in_session(job), indicator) for indicator in indicators]
+
+
+@contextmanager
+def filed_by_indicator(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once for the block, so that an indicator's can be read on their own."""
+    with scratch_folder(rows.sparkSession, "by-indicator") as folder:
+        rows.write.partitionBy("indicator").parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

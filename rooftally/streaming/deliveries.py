@@ -11,9 +11,11 @@ from rooftally.indicators.definitions import INDICATORS, MAP_INDICATORS
 from rooftally.indicators.spec import belongs_to
 from rooftally.ingest.csv_extracts import ExtractTables
 from rooftally.operators.joins import join_null_safe, split_by_keys
+from rooftally.operators.shuffles import tasks_for
 from rooftally.plans.derive import map_rows, select_with_units, summarize, unit
 from rooftally.plans.merge import merge_history
 from rooftally.plans.publish import PublishedTables
+from rooftally.plans.staging import filed_by_indicator
 from rooftally.schemas import BOOLEAN, DOUBLE, INT, LONG, OBSERVATION_KEY, TEXT, TEXTS
 from rooftally.sources.extracts import extract
 from rooftally.sources.keyed import KeyedTable
@@ -55,8 +57,13 @@ def refresh_continuously(
     received = KeyedTable(versions, [*OBSERVATION_KEY, "indicator"])
     if unpublished := [indicator for indicator in INDICATORS if not target.has(indicator)]:
         nothing = summarize(received.read().limit(0), static.state_names, unpublished)
-        target.publish(merge_history(nothing, static.history, unpublished), unpublished)
+        inherited = merge_history(
+            nothing, static.history, unpublished, tasks=tasks_for(static.history)
+        )
+        with filed_by_indicator(inherited.select(*schemas.INDICATOR_HISTORY.names)) as filed:
+            target.publish_each(lambda _: filed, unpublished)
     base_versions = _pinned_versions(target, f"{folder}/base")
+    in_period = F.col("period") == period_label(F.lit(release))
 
     def refresh(batch: DataFrame) -> None:
         fresh = received.changes(checkpoint(batch.distinct()))
@@ -64,16 +71,19 @@ def refresh_continuously(
         due = [indicator for indicator in INDICATORS if indicator.name in names]
         if not due:
             return
-        period = period_label(F.lit(release)).alias("period")
-        touched = checkpoint(fresh.select("unit", period).distinct())
-        earlier, _ = split_by_keys(received.read().where(belongs_to(due)), touched, ["unit"])
-        new_rows = summarize(earlier.union(fresh.to(_SELECTED)), static.state_names, due)
+        touched = checkpoint(fresh.select("unit").distinct())
+        held = received.read().where(belongs_to(due))
+        tasks = tasks_for(held, fresh)
+        earlier, _ = split_by_keys(held, touched, ["unit"])
+        arrived = earlier.union(fresh.to(_SELECTED))
+        new_rows = summarize(arrived, static.state_names, due, tasks=tasks)
         (base, _), (_, untouched) = (
-            split_by_keys(history.withColumn("unit", unit()), touched, touched.columns)
+            split_by_keys(history.where(in_period).withColumn("unit", unit()), touched, ["unit"])
             for history in (target.history(due, base_versions), target.history(due))
         )
-        merged = merge_history(new_rows, base, due)
-        target.publish(merged.unionByName(untouched, allowMissingColumns=True), due)
+        merged = merge_history(new_rows, base, due, tasks=tasks)
+        current = merged.unionByName(untouched, allowMissingColumns=True)
+        target.replace_where(in_period, current, due)
         # Last, so that a batch that is repeated after a crash is still found to be new.
         received.apply(fresh)
 

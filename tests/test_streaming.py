@@ -21,6 +21,7 @@ from tests.builders import (
     at,
     correction,
     county,
+    history,
     in_order,
     make_tables,
     snapshot,
@@ -148,6 +149,32 @@ def test_a_stream_keeps_what_was_published_before_and_ignores_repeats(spark, tmp
     assert snapshot(table.path) == before
 
 
+def test_a_batch_only_sorts_and_writes_the_rows_of_other_periods(spark, tmp_path, plans_run):
+    periods = ["2014-2018", None, "2016-2020", "2015-2019"]
+    stored = history(TOTAL_HOUSING_UNITS.name, *({"period": p, "measure_1": 1} for p in periods))
+    source = make_tables(spark, tmp_path, indicator_history=stored)
+    target, landing = PublishedTables(spark, str(tmp_path / "output")), tmp_path / "landing"
+    write_rows(landing / "first.parquet", "observations", [county("B25001_001", 2)])
+    stream = read_stream(spark, str(landing), OBSERVATIONS)
+    writer = deliveries.refresh_continuously(stream, source, target, 2019)
+    plans_run.clear()
+    catch_up(writer)
+
+    def reads_whole_table(plan):
+        scans = re.findall(r"FileScan.*Total Units.*", plan)
+        return any("EqualTo(Year,2015-2019)" not in scan for scan in scans)
+
+    (plan,) = filter(reads_whole_table, plans_run)
+    assert plan.count("Exchange") == 1 and not re.search("Join|Aggregate", plan)
+    assert [row[1:] for row in stored_order(target.table(TOTAL_HOUSING_UNITS))] == [
+        ("2016-2020", 1),
+        ("2015-2019", 2),
+        ("2015-2019", 1),
+        ("2014-2018", 1),
+        (None, 1),
+    ]
+
+
 def test_a_batch_reads_only_its_own_part_of_the_static_tables(spark, tmp_path, plans_run):
     rent = tract(1, "DP04_0134", 700, acs_year=2017)
     feed = [correction(1, 0, rent | {"estimate": 900})]
