@@ -45,6 +45,7 @@ def merge_history(
     *,
     scope: Sequence[str] = (),
     tasks: int | None = None,
+    is_published: bool = False,
 ) -> DataFrame:
     """Merge derived rows into ``history`` by each indicator's rule, in a single shuffle.
 
@@ -56,6 +57,7 @@ def merge_history(
     equals none of them; and the ``acs_year`` that derived it, if any.
 
     Given a number of ``tasks``, a geography's rows travel together, which lets them compress well.
+    ``is_published`` promises a ``PublishedTables.history``, which is quicker to merge.
     """
     rows = stack(new_rows, history, indicators)
     if tasks:
@@ -69,7 +71,7 @@ def merge_history(
         rows.groupBy(*scope, *FIGURE_KEY, F.when(keeps_both, value).alias("kept_apart"), "measure_2")
         .agg(
             F.max(value).alias("measure_1"),
-            *newest_copy(),
+            *(_newest_published_copy() if is_published else newest_copy()),
             copies.alias("stored_copies"),
             is_added.alias("is_added"),
             F.max("acs_year").alias("acs_year"),
@@ -94,3 +96,14 @@ def newest_copy() -> list[Column]:
         F.expr("max(batch) AS batch"),
         F.expr(f"bigint(min(row_id - batch * {shift}) + max(batch) * {shift}) AS row_id"),
     ]
+
+
+def _newest_published_copy() -> list[Column]:
+    """``newest_copy`` without wide numbers.
+
+    A figure's new rows all share one batch, and of published rows the first is the newest.
+    """
+    return [
+        F.expr("max(batch) AS batch"),
+        F.expr("if(max(batch) > 0, min(if(is_stored, NULL, row_id)), -max(batch)) AS row_id"),
+    ]

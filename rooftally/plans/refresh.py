@@ -26,7 +26,7 @@ from rooftally.plans.derive import (
 )
 from rooftally.plans.merge import merge_history, unmerged
 from rooftally.plans.publish import PublishedTables
-from rooftally.plans.staging import ordered_table
+from rooftally.plans.staging import filed_by_indicator, ordered_table
 from rooftally.sources.extracts import Area, extract, releases_in
 from rooftally.sources.tables import Tables, require_text_geoid
 from rooftally.workspace import scratch_checkpoint, scratch_folder
@@ -106,8 +106,7 @@ class Refresher:
 
     def refresh(self, release: int, *, preview: bool = True) -> Outcome:
         """The yearly run: merge one release into each indicator's history."""
-        merged = merge_history(self.derive([release]), self.history(), self.indicators)
-        return self._finish(merged, preview)
+        return self._merge(self.derive([release]), preview)
 
     def catch_up(self, *, preview: bool = True) -> Outcome:
         """Merge every stored release into history.
@@ -115,8 +114,7 @@ class Refresher:
         A release only brings rows of its own period, so one pass gives the same rows, in the same
         order, as a refresh per release, oldest first, while history is rewritten only once.
         """
-        merged = merge_history(self.derive(), self.history(), self.indicators)
-        return self._finish(merged, preview)
+        return self._merge(self.derive(), preview)
 
     def catch_up_by_release(self) -> DataFrame:
         """Merge and publish one stored release after the other, oldest first; always live.
@@ -194,6 +192,21 @@ class Refresher:
         names = broadcast_if_few(named.select("indicator", name))
         return history.select("*", name).join(names, names.columns, "left_semi").drop("shown_as")
 
+    def _merge(self, new_rows: DataFrame, preview: bool) -> Outcome:
+        """Merge ``new_rows`` into history: table by table, if all of it is published already."""
+        merged = merge_history(new_rows, self.history(), self.indicators)
+        if preview or len(self.indicators) == 1 or not all(map(self.target.has, self.indicators)):
+            return self._finish(merged, preview)
+        self.target.require_area(self.area, widen=self.widen)
+        with filed_by_indicator(new_rows) as filed:
+
+            def rows_of(indicator: Indicator) -> DataFrame:
+                own = filed.where(belongs_to([indicator])), self.target.history([indicator])
+                return merge_history(*own, [indicator], tasks=tasks_for(*own), is_published=True)
+
+            self.target.publish_each(rows_of, self.indicators, self.area, widen=self.widen)
+        return Outcome(merged, self.indicators)
+
     def _publish_step(self, new_rows: DataFrame, is_due: Column) -> list[Row]:
         """Merge into the history rows that are due, publish all rows, and return the changes."""
         history = self.history()

@@ -333,6 +333,23 @@ def test_a_run_that_fails_midway_is_completed_by_the_next(spark, small_data, tar
     assert bag(target.rows()) == expected
 
 
+def test_published_tables_are_merged_and_sorted_straight_into_their_files(
+    spark, small_data, tmp_path, target, many_partitions, plans_run
+):
+    run = Refresher(Tables(spark, small_data), target)
+    target.publish(run.source.history.union(run.source.history.where("row_id % 3 = 0")))
+    in_one_sort = PublishedTables(spark, str(tmp_path / "in_one_sort"))
+    in_one_sort.publish(run.refresh(2019).merged)
+
+    plans_run.clear()
+    run.refresh(2019, preview=False)
+    assert contents_of(target) == contents_of(in_one_sort)
+    derivation, *writes = plans_run
+    assert "observations.parquet" in derivation and target.folder not in derivation
+    assert [plan.count(target.folder) for plan in writes] == [1] * len(INDICATORS)
+    assert not any("observations.parquet" in plan or "decimal" in plan for plan in writes)
+
+
 def test_a_table_spread_over_many_files_keeps_its_order(spark, small_data, target, configure):
     spec = definitions.INCOME_BY_TENURE
     run = Refresher(Tables(spark, small_data), target, [spec])
